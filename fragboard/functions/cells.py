@@ -35,12 +35,3 @@ def plain_decimal(score: Column) -> Column:
     digits = F.regexp_replace(F.substring_index(text, "E-", 1), r"\.0\z|\.", "")
     zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).try_cast("int") - 1)
     return F.when(text.contains("E-"), F.concat(F.lit("0."), zeros, digits)).otherwise(text)
-
-
-def computed_once(**columns: Column) -> Column:
-    """Select ``columns`` so that later filters read their values instead of recomputing them.
-
-    Spark copies a column's expression into every filter that is pushed below it, which multiplies
-    the cost of a long one. Filters are not pushed below a generator's output.
-    """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))

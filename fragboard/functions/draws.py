@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fragboard.functions.ids import uuid_from_hex
+from fragboard.functions.ids import keyed_uuid
 
 _DOUBLE_BITS = 53
 _FEISTEL_PASSES = 3
@@ -46,8 +46,7 @@ class Draws:
 
     def uuid(self, *keys: Column | str) -> Column:
         """A lowercase UUID v4."""
-        halves = [F.lpad(F.hex(self.stream(half).bits(*keys)), 16, "0") for half in ("high", "low")]
-        return uuid_from_hex(F.lower(F.concat(*halves)))
+        return keyed_uuid(f"{self.seed}/{self.purpose}", *keys)
 
     def permuted_cell(
         self, line: Column, column: Column, shape: tuple[int, int], *keys: Column | str

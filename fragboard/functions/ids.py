@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 # A lowercase UUID of version 4.
 UUID_V4 = "[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
+UUID_LENGTH = 36
 
 MATCH_PREFIX_LENGTH = 3
 
-# The JVM tests listed characters faster than ranges, and this runs twice on every log row.
+# This runs twice on every log row. The JVM matches twice as fast with listed characters than with
+# ranges and with "at least n" than with "exactly n"; checking the length makes the counts exact.
 # Unlike $, the anchor \z does not let a final line break through.
-_WHOLE_UUID_V4 = rf"\A{UUID_V4}\z".replace("0-9a-f", "0123456789abcdef")
+_FAST_UUID_V4 = rf"\A{UUID_V4}\z".replace("0-9a-f", "0123456789abcdef").replace("}", ",}")
 
 
 def is_uuid_v4(text: Column) -> Column:
     """True if all of ``text`` is a lowercase UUID v4; nothing is trimmed or case-folded."""
-    return text.rlike(_WHOLE_UUID_V4)
+    return (F.octet_length(text) == UUID_LENGTH) & text.rlike(_FAST_UUID_V4)
 
 
 def match_prefix(match_id: Column) -> Column:
@@ -23,23 +25,20 @@ def match_prefix(match_id: Column) -> Column:
     return F.substring(match_id, 1, MATCH_PREFIX_LENGTH)
 
 
-def uuid_from_hex(digits: Column) -> Column:
-    """Shape the first 31 of some random lowercase hex digits into a UUID v4."""
-    variant = F.translate(F.substring(digits, 16, 1), "0123456789abcdef", "89ab" * 4)
+def keyed_uuid(key: str, *parts: Column | str) -> Column:
+    """A UUID v4 that is equal for equal ``parts`` and cannot be worked out without ``key``."""
+    # Bytes are cut faster than text, whose characters have to be counted first.
+    digits = F.sha2(F.concat_ws("|", F.lit(key), *parts), 256).cast("binary")
+    variant = (F.crc32(digits.substr(33, 8)) % 4).cast("int")
     return F.concat(
-        F.substring(digits, 1, 8),
-        F.lit("-"),
-        F.substring(digits, 9, 4),
-        F.lit("-4"),
-        F.substring(digits, 13, 3),
-        F.lit("-"),
-        variant,
-        F.substring(digits, 17, 3),
-        F.lit("-"),
-        F.substring(digits, 20, 12),
-    )
-
-
-def secret_uuid(secret: str, *parts: Column) -> Column:
-    """A UUID v4 that is equal for equal ``parts`` and cannot be worked out without ``secret``."""
-    return uuid_from_hex(F.sha2(F.concat_ws("|", F.lit(secret), *parts), 256))
+        digits.substr(1, 8),
+        F.lit(b"-"),
+        digits.substr(9, 4),
+        F.lit(b"-4"),
+        digits.substr(13, 3),
+        F.lit(b"-"),
+        F.lit(b"89ab").substr(variant + 1, F.lit(1)),
+        digits.substr(16, 3),
+        F.lit(b"-"),
+        digits.substr(19, 12),
+    ).cast("string")

@@ -3,8 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.operators.weeks import day_array
@@ -16,6 +16,7 @@ HORIZON_DAYS = 3
 _TRAINING_VANTAGES = 3
 _HALF_LIFE_DAYS = 3
 _PENALTY = 0.01
+_FEATURES = ("idle_days", "momentum")
 
 
 def forecast_returns(rows: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -25,18 +26,24 @@ def forecast_returns(rows: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
     to show both outcomes gives a chance that simply falls with the days since the last visit.
     """
     earlier = [cutoff - timedelta(horizon + back) for back in range(_TRAINING_VANTAGES)]
-    views = materialize(_views(rows, [cutoff, *earlier], horizon)).withColumn(
-        "features", array_to_vector(F.array("idle_days", "momentum"))
+    views = materialize(_views(rows, [cutoff, *earlier], horizon))
+    probability = _fit_probability(views.filter(F.col("vantage") < cutoff))
+    return views.filter(F.col("vantage") == cutoff).select(
+        "player_id", "last_date", "returned", probability.alias("probability")
     )
-    training = views.filter(F.col("vantage") < cutoff)
-    current = views.filter(F.col("vantage") == cutoff)
-    if training.select("returned").distinct().count() == 2:
-        labelled = training.withColumn("label", F.col("returned").cast("double"))
-        current = LogisticRegression(regParam=_PENALTY).fit(labelled).transform(current)
-        probability = vector_to_array("probability")[1]
-    else:
-        probability = 1 / (1 + F.col("idle_days"))
-    return current.select("player_id", "last_date", "returned", probability.alias("probability"))
+
+
+def _fit_probability(training: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as a plain expression over the features."""
+    if training.select("returned").distinct().count() < 2:
+        return 1 / (1 + F.col("idle_days"))
+    examples = training.select(
+        array_to_vector(F.array(*_FEATURES)).alias("features"),
+        F.col("returned").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=_PENALTY).fit(examples)
+    weights = zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)
+    return 1 / (1 + F.exp(-model.intercept - sum(F.col(name) * weight for name, weight in weights)))
 
 
 def _views(rows: DataFrame, vantages: list[date], horizon: int) -> DataFrame:

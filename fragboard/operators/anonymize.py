@@ -4,9 +4,8 @@ import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fragboard.functions.ids import secret_uuid
+from fragboard.functions.ids import keyed_uuid
 
 
 def rekey_matches(rows: DataFrame, by: Sequence[str] = (), secret: str | None = None) -> DataFrame:
@@ -16,5 +15,4 @@ def rekey_matches(rows: DataFrame, by: Sequence[str] = (), secret: str | None =
     knows ``secret`` can link the ids; by default it is random and forgotten. It is part of the
     query plan, so Spark's event log is as sensitive as the old ids.
     """
-    parts = [F.col(name) for name in (*by, "match_id")]
-    return rows.withColumn("match_id", secret_uuid(secret or secrets.token_hex(16), *parts))
+    return rows.withColumn("match_id", keyed_uuid(secret or secrets.token_hex(16), *by, "match_id"))

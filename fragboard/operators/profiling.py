@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fragboard.game import KILL_COUNTS, LOG_COLUMNS, MAX_MATCH_SIZE, MIN_MATCH_SIZE, SEATS
+from fragboard.game import (
+    KILL_COUNTS,
+    LOG_COLUMNS,
+    MAX_KILLS,
+    MAX_MATCH_SIZE,
+    MIN_MATCH_SIZE,
+    SEATS,
+)
 from fragboard.operators.boards import stack
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.workspace import materialize
@@ -89,24 +96,17 @@ def match_shapes(rows: DataFrame) -> DataFrame:
     return shapes.withColumn("is_usual", usual_size & (F.col("nb_players") <= SEATS))
 
 
-def kill_cube(rows: DataFrame) -> DataFrame:
-    """Rows, mean kills and exact distinct ids at every level of day, operator and kill count.
-
-    A plain cube with two distinct counts would copy each row 24 times. Here the kill counts seen
-    with an id are folded into a bit mask first, so only day and operator are rolled up per id, and
-    the masks are unfolded once the ids are gone.
-    """
-    cell = ["log_date", "operator_id"]
-    totals = rows.groupBy(*cell, "nb_kills").agg(
+def kill_cube(rows: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
+    """Rows, mean kills and exact distinct ids at every level of day, operator and kill count."""
+    cell = ["log_date", "operator_id", "nb_kills"]
+    totals = rows.groupBy(*cell).agg(
         F.count("*").alias("nb_rows"), F.sum("nb_kills").alias("total_kills")
     )
-    levels = totals.cube(*cell, "nb_kills").agg(
+    levels = totals.cube(*cell).agg(
         F.sum("nb_rows").alias("nb_rows"), F.sum("total_kills").alias("total_kills")
     )
-    for id_column, measure in (("match_id", "nb_matches"), ("player_id", "nb_players")):
-        ids = _ids_per_level(rows, id_column).withColumnRenamed("count", measure)
-        levels = levels.unionByName(ids, allowMissingColumns=True)
-    return levels.groupBy(*cell, "nb_kills").agg(
+    parts = levels.unionByName(_ids_per_level(rows, roster.ids), allowMissingColumns=True)
+    return parts.groupBy(*cell).agg(
         F.sum("nb_rows").alias("nb_rows"),
         (F.sum("total_kills") / F.sum("nb_rows")).alias("mean_kills"),
         F.sum("nb_matches").alias("nb_matches"),
@@ -114,22 +114,37 @@ def kill_cube(rows: DataFrame) -> DataFrame:
     )
 
 
-def _ids_per_level(rows: DataFrame, id_column: str) -> DataFrame:
-    day, operator = "log_date", "operator_id"
-    masks = rows.groupBy(id_column, day, operator).agg(
-        F.bit_or(F.expr("shiftleft(1, nb_kills)")).alias("mask")
-    )
-    levels = [[id_column, *level] for level in ([day, operator], [day], [operator], [])]
-    rolled_up = masks.groupingSets(levels, id_column, day, operator).agg(
-        F.bit_or("mask").alias("mask")
-    )
-    kill_levels = F.lit([None, *KILL_COUNTS]).cast("array<smallint>")
+def _ids_per_level(rows: DataFrame, operator_ids: list[int]) -> DataFrame:
+    """Partial counts of distinct matches and players, which add up within each cell of the cube.
+
+    A plain cube with two distinct counts would copy each row 24 times. Here an id is shuffled once
+    per day, with one bit for each combination of operator and kill count that it was seen with.
+    """
+    width = MAX_KILLS + 1
+    per_word = 63 // width
+    words = [f"word_{word}" for word in range(len(operator_ids) // per_word + 1)]
+    slots = [divmod(position, per_word) for position in range(len(operator_ids))]
+
+    position = F.array_position(F.lit(operator_ids).cast("array<bigint>"), F.col("operator_id"))
+    bit = f"shiftleft(1L, cast(position % {per_word} * {width} + nb_kills as int))"
+    marked = rows.withColumn("position", position - 1).withColumns(
+        {name: F.expr(f"if(position div {per_word} = {n}, {bit}, 0)") for n, name in enumerate(words)}
+    )
+    ids, merged = ["match_id", "player_id"], [F.bit_or(name).alias(name) for name in words]
+    daily = marked.groupingSets([["log_date", name] for name in ids], "log_date", *ids).agg(*merged)
+    levels = daily.groupingSets([["log_date", *ids], ids], "log_date", *ids).agg(*merged)
+
+    kill_masks = [f"(shiftright({words[n]}, {slot * width}) & {2**width - 1})" for n, slot in slots]
+    with_any_operator = " | ".join(["0L", *kill_masks])
+    masks = F.posexplode(F.expr(f"array({', '.join([*kill_masks, with_any_operator])})"))
     return (
-        rolled_up.groupBy(day, operator, "mask")
-        .count()
-        .withColumn("nb_kills", F.explode(kill_levels))
+        levels.select("log_date", *ids, masks.alias("position", "mask"))
+        .filter(F.col("mask") != 0)
+        .groupBy("log_date", "position", "mask")
+        .agg(F.count("match_id").alias("nb_matches"), F.count("player_id").alias("nb_players"))
+        .withColumn("operator_id", F.get(F.lit(operator_ids).cast("array<bigint>"), "position"))
+        .withColumn("nb_kills", F.explode(F.lit([None, *KILL_COUNTS]).cast("array<smallint>")))
         .filter(F.col("nb_kills").isNull() | (F.getbit("mask", "nb_kills") == 1))
-        .drop("mask")
     )
 
 

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from fragboard.operators.skew import lookup
 from fragboard.workspace import materialize
 
-_ROWS_PER_BIN = 50_000
+# Small bins sort fastest; large ones keep the table of bins short when only one is sorted.
+_ROWS_PER_SORTED_BIN = 250
+_ROWS_PER_COUNTED_BIN = 50_000
+_MIN_BIN_BITS = 6
 _MAX_BIN_BITS = 18
 
 
@@ -64,7 +67,7 @@ def with_draw_position(rows: DataFrame, nb_rows: int) -> DataFrame:
     Draws are uniform 64-bit numbers, so their leading bits cut the rows into even bins without any
     sampling. ``rows`` is read twice.
     """
-    binned = rows.withColumn("bin", _draw_bin(nb_rows))
+    binned = rows.withColumn("bin", _draw_bin(nb_rows // _ROWS_PER_SORTED_BIN))
     # There are at most 2 ** _MAX_BIN_BITS bins.
     offsets = F.broadcast(_bin_offsets(binned, by=[]).select("bin", "nb_before"))
     ties = [name for name in rows.columns if name != "draw"]
@@ -82,7 +85,7 @@ def draw_cutoffs(rows: DataFrame, by: Sequence[str], share: float, nb_rows: int)
     A group for which that is no row has no cutoff. Groups have about ``nb_rows`` rows and distinct
     draws. ``rows`` is read twice, and only the one bin that holds the cutoff is sorted.
     """
-    binned = rows.select(*by, "draw", _draw_bin(nb_rows).alias("bin"))
+    binned = rows.select(*by, "draw", _draw_bin(nb_rows // _ROWS_PER_COUNTED_BIN).alias("bin"))
     group_size = F.sum("nb_rows").over(Window.partitionBy(*by))
     wanted = F.floor(group_size * F.lit(Decimal(str(share)))).cast("bigint")
     cut_bins = (
@@ -99,8 +102,8 @@ def draw_cutoffs(rows: DataFrame, by: Sequence[str], share: float, nb_rows: int)
     )
 
 
-def _draw_bin(nb_rows: int) -> Column:
-    bits = min(max((nb_rows // _ROWS_PER_BIN).bit_length(), 6), _MAX_BIN_BITS)
+def _draw_bin(nb_bins: int) -> Column:
+    bits = min(max(nb_bins.bit_length(), _MIN_BIN_BITS), _MAX_BIN_BITS)
     return F.shiftright("draw", 64 - bits)
 
 

@@ -12,8 +12,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragboard.functions.cells import computed_once
 from fragboard.functions.draws import Draws
+from fragboard.functions.once import with_columns_once
 from fragboard.game import (
     KILL_COUNTS,
     LOG_COLUMNS,
@@ -86,7 +86,7 @@ class SyntheticLog:
             F.col("line"), F.col("column"), (per_batch, MAX_MATCH_SIZE), "batch_no"
         )
         return (
-            grid.select("batch_no", computed_once(match_no=match_no, row_no=row_no))
+            with_columns_once(grid, {"match_no": match_no, "row_no": row_no})
             .filter(F.col("batch_no") * per_batch + F.col("match_no") < self.nb_matches)
             .filter(F.col("row_no") < self._match_size())
         )
@@ -105,13 +105,14 @@ class SyntheticLog:
         seat = self._draws("seat").below(SEATS, *cell)
         pick = self._draws("operator").below(len(operators), *cell).cast("int")
         kills = MIN_KILLS + self._draws("kills").below(len(KILL_COUNTS), *cell)
-        return cells.withColumn("player_no", (SEATS * F.col("match_no") + seat) % pool).withColumns(
+        return with_columns_once(
+            cells.withColumn("player_no", (SEATS * F.col("match_no") + seat) % pool),
             {
                 "player_id": self._draws("player").uuid("batch_no", "player_no"),
                 "match_id": self._draws("match").uuid("batch_no", "match_no"),
                 "operator_id": F.get(F.lit(operators).cast("array<bigint>"), pick),
                 "nb_kills": kills.cast("smallint"),
-            }
+            },
         )
 
     def _fault_draw(self) -> Column:

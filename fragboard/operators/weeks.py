@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fragboard.game import WEEK_DAYS
+from fragboard.session import concurrently
 
 
 def logged_days(rows: DataFrame, day_column: str = "log_date") -> list[date]:
@@ -19,24 +20,21 @@ def logged_days(rows: DataFrame, day_column: str = "log_date") -> list[date]:
     return sorted(row[0] for row in rows.select(day_column).distinct().collect())
 
 
-def latest_days(log: DataFrame, condition: Column, count: int = WEEK_DAYS) -> list[date]:
-    """The latest ``count`` days with a row that meets ``condition``, in ascending order.
+def latest_days(
+    rows: DataFrame, candidates: Sequence[date], count: int = WEEK_DAYS
+) -> list[date]:
+    """The latest ``count`` of the ascending ``candidates`` on which ``rows`` has data.
 
-    Only the newest days are searched, going further back while too few qualify, and a task stops
-    testing a day once it has found such a row.
+    Only the newest days are probed, and a probe stops at its first row. That is far cheaper than
+    `logged_days` when ``rows`` is a long archive behind a costly filter.
     """
-    candidates, found = logged_days(log), []
-    step = count + WEEK_DAYS // 2
+    found = []
     while candidates and len(found) < count:
-        candidates, newest = candidates[:-step], candidates[-step:]
-        witnesses = (
-            on_days(log, newest)
-            .groupBy("log_date")
-            .agg(F.first(F.when(condition, True), ignorenulls=True).alias("qualifies"))
-        )
-        found += [row.log_date for row in witnesses.collect() if row.qualifies]
-        step *= 2
-    return sorted(found)[-count:]
+        missing = count - len(found)
+        candidates, newest = candidates[:-missing], candidates[-missing:]
+        empty = concurrently(rows.sparkSession, *[on_days(rows, [day]).isEmpty for day in newest])
+        found += [day for day, is_empty in zip(newest, empty, strict=True) if not is_empty]
+    return sorted(found)
 
 
 def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragboard.game import WEEK_DAYS
-from fragboard.operators.validation import is_valid, valid_rows
+from fragboard.operators.validation import valid_rows
 from fragboard.operators.weeks import latest_days, logged_days, on_days
 from fragboard.sources.logs import DATED_LOG_SCHEMA, LINE_SCHEMA, write_lines
 from fragboard.sources.roster import Roster
@@ -67,7 +67,7 @@ class Dataset:
 
     def latest_days(self, count: int = WEEK_DAYS) -> list[date]:
         """The latest ``count`` days with valid rows."""
-        return latest_days(self.match_log, is_valid(self.roster), count)
+        return latest_days(self.rows, logged_days(self.match_log), count)
 
     def latest_week(self) -> DataFrame:
         """The valid rows of the latest seven days that have any."""

@@ -75,7 +75,8 @@ def profile_match_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_kill_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile at every level of day, operator and kill count; null stands for all."""
-    return profiling.kill_cube(Dataset(spark, data_dir).rows)
+    data = Dataset(spark, data_dir)
+    return profiling.kill_cube(data.rows, data.roster)
 
 
 def fit_log_model(spark: SparkSession, data_dir: str) -> DataFrame:

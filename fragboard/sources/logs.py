@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from fragboard.functions.cells import computed_once, leading_fields, unquoted, whole_number
+from fragboard.functions.cells import leading_fields, unquoted, whole_number
+from fragboard.functions.once import with_columns_once
 from fragboard.game import LOG_COLUMNS
 from fragboard.sources.files import Location
 from fragboard.sources.local import local_table
@@ -92,8 +93,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
     Further fields are ignored, and a missing field or an unreadable number becomes null.
     """
-    fields = _field_reader(spark).option("recursiveFileLookup", True).csv(str(path))
-    return fields.select(_typed_cells(*map(F.col, LOG_COLUMNS)))
+    return _typed(_field_reader(spark).option("recursiveFileLookup", True).csv(str(path)))
 
 
 def read_log_files(spark: SparkSession, files: Sequence[LogFile]) -> DataFrame:
@@ -116,7 +116,7 @@ def read_log_files(spark: SparkSession, files: Sequence[LogFile]) -> DataFrame:
         return local_table(spark, f"{DATED_LOG_SCHEMA}, log_file string")
     located = [scan.withColumn("log_file", F.col("_metadata.file_path")) for scan in scans]
     fields = reduce(lambda first, second: first.unionByName(second), located)
-    return fields.select("log_date", _typed_cells(*map(F.col, LOG_COLUMNS)), "log_file")
+    return _typed(fields).select("log_date", *LOG_COLUMNS, "log_file")
 
 
 def read_daily_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,8 +127,8 @@ def read_daily_logs(spark: SparkSession, folder: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the four typed cells of each ``line``, keeping every row and every other column."""
     split = lines.withColumn("fields", leading_fields(F.col("line"), len(LOG_COLUMNS)))
-    fields = [F.get("fields", position) for position in range(len(LOG_COLUMNS))]
-    return split.select(*lines.columns, _typed_cells(*fields))
+    fields = {name: F.get("fields", position) for position, name in enumerate(LOG_COLUMNS)}
+    return _typed(split.withColumns(fields).drop("fields"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -151,18 +151,24 @@ def write_log(rows: DataFrame, path: str, by_day: bool = False) -> None:
 
 def read_exported_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what `write_log` wrote by day, down to commas, quotes and line breaks in ids."""
-    rows = spark.read.schema(DATED_LOG_SCHEMA).options(**LOSSLESS_CSV).csv(folder)
-    return rows.select("log_date", *LOG_COLUMNS)
+    # Read as UTF-8, an id that opens a file with U+FEFF would lose it as a byte order mark. Latin-1
+    # passes every byte through.
+    reader = spark.read.schema(DATED_LOG_SCHEMA).options(**LOSSLESS_CSV, encoding="ISO-8859-1")
+    ids = {name: F.encode(name, "ISO-8859-1").cast("string") for name in ("player_id", "match_id")}
+    return reader.csv(folder).withColumns(ids).select("log_date", *LOG_COLUMNS)
 
 
 def _field_reader(spark: SparkSession, schema: str = _FIELD_SCHEMA) -> DataFrameReader:
     return spark.read.schema(schema).options(**_DAMAGED_CSV)
 
 
-def _typed_cells(player: Column, match: Column, operator: Column, kills: Column) -> Column:
-    return computed_once(
-        player_id=F.nullif(unquoted(player), F.lit("")),
-        match_id=F.nullif(unquoted(match), F.lit("")),
-        operator_id=whole_number(unquoted(operator), "bigint"),
-        nb_kills=whole_number(unquoted(kills), "smallint"),
-    )
+def _typed(fields: DataFrame) -> DataFrame:
+    """Turn the text of the four fields into cells, which become the last columns."""
+    player, match, operator, kills = (unquoted(F.col(name)) for name in LOG_COLUMNS)
+    cells = {
+        "player_id": F.nullif(player, F.lit("")),
+        "match_id": F.nullif(match, F.lit("")),
+        "operator_id": whole_number(operator, "bigint"),
+        "nb_kills": whole_number(kills, "smallint"),
+    }
+    return with_columns_once(fields, cells)

@@ -18,6 +18,9 @@ from fragboard.sources.files import Location
 
 REPLAY_BATCHES = 3
 
+# Keeps a replayed batch in enough files to occupy many tasks.
+_MAX_ROWS_PER_FILE = 250_000
+
 # State that is never evicted belongs on disk rather than on the executors' heaps.
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,7 +42,7 @@ def read_feed(
 def replay(table: DataFrame, folder: str, nb_batches: int = REPLAY_BATCHES) -> DataFrame:
     """Deal a table out as files into the empty ``folder``, and stream it in several batches."""
     spark = table.sparkSession
-    rows_per_file = max(1, -(-table.count() // nb_batches))
+    rows_per_file = min(max(1, -(-table.count() // nb_batches)), _MAX_ROWS_PER_FILE)
     table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     nb_files = len(Location(spark, folder).children())
     return read_feed(spark, folder, table.schema, max(1, round(nb_files / nb_batches)))
