@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fragboard.operators.ranking import with_standing
 from fragboard.operators.scores import player_match_totals
-from fragboard.operators.skew import every_shard, lookup, shard_count
+from fragboard.operators.skew import Lookup, every_shard, shard_count
 from fragboard.session import concurrently
 from fragboard.workspace import materialize
 
@@ -34,28 +34,28 @@ def rate_players(rows: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         rows.sparkSession, lambda: _numbered(totals, "player"), lambda: _numbered(totals, "match")
     )
     seats = materialize(_seats(totals, players, matches))
-    ratings = players.select("player_no", "player_seats", F.lit(AVERAGE).alias("rating"))
+    ratings = players.table.select("player_no", "player_seats", F.lit(AVERAGE).alias("rating"))
     for sweep in range(1, sweeps + 1):
         ratings = _sweep(ratings, seats)
         if sweep % _SWEEPS_PER_PLAN == 0:
             ratings = materialize(ratings)
-    rated = ratings.filter(F.col("nb_matches") > 0).join(players, "player_no")
+    rated = ratings.filter(F.col("nb_matches") > 0).join(players.table, "player_no")
     return rated.select("player_id", "nb_matches", "rating")
 
 
-def _numbered(totals: DataFrame, side: str) -> DataFrame:
+def _numbered(totals: DataFrame, side: str) -> Lookup:
     """Give each player or match a number, which is lighter to shuffle, and count its seats."""
     ids = totals.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_seats"))
-    return materialize(ids.withColumn(f"{side}_no", F.monotonically_increasing_id()))
+    numbered = ids.withColumn(f"{side}_no", F.monotonically_increasing_id())
+    return Lookup(numbered, [f"{side}_id"], weight=f"{side}_seats")
 
 
-def _seats(totals: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
+def _seats(totals: DataFrame, players: Lookup, matches: Lookup) -> DataFrame:
     """One row per player and match, with the result and the seat's shard on either side.
 
     Each player also sits alone in a match of their own, whose sum hands their rating back to them.
     """
-    seated = lookup(totals, players, ["player_id"], weight="player_seats", spread="match_id")
-    seated = lookup(seated, matches, ["match_id"], weight="match_seats", spread="player_no")
+    seated = matches.attach(players.attach(totals, spread="match_id"), spread="player_no")
     numbered = materialize(seated.drop("player_id", "match_id"))
     nb_others = F.nullifzero(F.col("match_seats") - 1)
     played = with_standing(numbered, ["match_no"], "nb_kills", member="player_no").select(
@@ -66,7 +66,7 @@ def _seats(totals: DataFrame, players: DataFrame, matches: DataFrame) -> DataFra
         nb_others.alias("nb_others"),
         ((F.col("nb_lower") + (F.col("nb_equal") - 1) / 2) / nb_others).alias("result"),
     )
-    alone = players.select(
+    alone = players.table.select(
         "player_no",
         (-1 - F.col("player_no")).alias("match_no"),
         F.lit(0).alias("player_shard"),

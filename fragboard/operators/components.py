@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.functions.draws import Draws
-from fragboard.operators.skew import lookup
-from fragboard.workspace import materialize, materialize_counted
+from fragboard.operators.skew import Lookup
+from fragboard.workspace import materialize_counted
 
 # Once contraction has left no more edges than this, one task finishes them.
 REMAINDER_EDGES = 250_000
@@ -27,9 +27,9 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     """
     steps = []
     for step in count():
-        moves = materialize(_choose_hosts(edges, Draws(step, "contraction")))
+        moves = Lookup(_choose_hosts(edges, Draws(step, "contraction")), ["node"], weight="degree")
         edges, nb_edges = materialize_counted(_contract(edges, moves))
-        steps.append(moves)
+        steps.append(moves.table)
         if nb_edges <= remainder_edges:
             break
     labels = _finish(edges) if nb_edges else None
@@ -39,24 +39,22 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
 
 def _choose_hosts(edges: DataFrame, priorities: Draws) -> DataFrame:
-    ends = F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")])
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     stays = priorities.bits("node") <= priorities.bits("other")
-    offers = edges.select(F.inline(ends)).select(
-        "node", F.when(stays, F.col("node")).otherwise(F.col("other")).alias("host")
-    )
+    offers = both_ways.withColumn("host", F.when(stays, F.col("node")).otherwise(F.col("other")))
     return offers.groupBy("node").agg(
         F.min_by("host", priorities.bits("host")).alias("host"), F.count("*").alias("degree")
     )
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    for end, other in ("ab", "ba"):
-        hosts = moves.toDF(end, f"host_{end}", "degree")
-        edges = lookup(edges, hosts, [end], weight="degree", spread=other).drop("degree")
-    between_hosts = edges.filter(F.col("host_a") != F.col("host_b"))
-    return between_hosts.select(
-        F.least("host_a", "host_b").alias("a"), F.greatest("host_a", "host_b").alias("b")
-    ).distinct()
+def _contract(edges: DataFrame, moves: Lookup) -> DataFrame:
+    """Replace both ends of every edge by their hosts, and drop the loops and repeats."""
+    for end, other in (("a", "b"), ("b", "a")):
+        moved = moves.attach(edges.withColumn("node", F.col(end)), spread=other)
+        edges = moved.select(*edges.columns, F.col("host").alias(f"host_{end}"))
+    hosts = ("host_a", "host_b")
+    ordered = edges.select(F.least(*hosts).alias("a"), F.greatest(*hosts).alias("b"))
+    return ordered.filter(F.col("a") != F.col("b")).distinct()
 
 
 def _follow(moves: DataFrame, host_labels: DataFrame | None) -> DataFrame:
@@ -69,7 +67,7 @@ def _follow(moves: DataFrame, host_labels: DataFrame | None) -> DataFrame:
         .join(host_labels.withColumnRenamed("node", "host"), "host", "left")
         .withColumn("component", F.coalesce("component", "host"))
     )
-    labelled = lookup(moves, materialize(hosts), ["host"], weight="nb_guests", spread="node")
+    labelled = Lookup(hosts, ["host"], weight="nb_guests").attach(moves, spread="node")
     return labelled.select("node", "component")
 
 

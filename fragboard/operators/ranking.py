@@ -6,15 +6,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fragboard.operators.skew import lookup
+from fragboard.operators.skew import Lookup
 from fragboard.workspace import materialize
 
-# Small bins sort fastest; large ones keep the table of bins short when only one is sorted.
-_ROWS_PER_SORTED_BIN = 250
-_ROWS_PER_COUNTED_BIN = 50_000
-_MIN_BIN_BITS = 6
+_ROWS_PER_BIN = 250
 _MAX_BIN_BITS = 18
 
+# By the Chernoff bound, a cutoff misses a band of this many standard errors with odds of 1e-20.
+_BAND = 10
+
 
 def with_standing(rows: DataFrame, by: Sequence[str], score: str, member: str) -> DataFrame:
     """Add how many rows of the group score higher, the same (itself included) and lower.
@@ -31,7 +31,7 @@ def with_standing(rows: DataFrame, by: Sequence[str], score: str, member: str) -
         .withColumn("nb_lower", at_most - F.col("nb_equal"))
         .withColumn("nb_higher", F.sum("nb_equal").over(group) - at_most)
     )
-    return lookup(rows, materialize(standings), [*by, score], weight="nb_equal", spread=member)
+    return Lookup(standings, [*by, score], weight="nb_equal").attach(rows, spread=member)
 
 
 def with_sorted_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,9 +67,11 @@ def with_draw_position(rows: DataFrame, nb_rows: int) -> DataFrame:
     Draws are uniform 64-bit numbers, so their leading bits cut the rows into even bins without any
     sampling. ``rows`` is read twice.
     """
-    binned = rows.withColumn("bin", _draw_bin(nb_rows // _ROWS_PER_SORTED_BIN))
-    # There are at most 2 ** _MAX_BIN_BITS bins.
-    offsets = F.broadcast(_bin_offsets(binned, by=[]).select("bin", "nb_before"))
+    bits = min((nb_rows // _ROWS_PER_BIN + 1).bit_length(), _MAX_BIN_BITS)
+    binned = rows.withColumn("bin", F.shiftright("draw", 64 - bits))
+    # This window and the broadcast hold at most 2 ** _MAX_BIN_BITS rows.
+    nb_before = F.sum("count").over(Window.orderBy("bin")) - F.col("count")
+    offsets = F.broadcast(binned.groupBy("bin").count().select("bin", nb_before.alias("nb_before")))
     ties = [name for name in rows.columns if name != "draw"]
     in_bin = F.row_number().over(Window.partitionBy("bin").orderBy("draw", *ties))
     return (
@@ -79,35 +81,26 @@ def with_draw_position(rows: DataFrame, nb_rows: int) -> DataFrame:
     )
 
 
-def draw_cutoffs(rows: DataFrame, by: Sequence[str], share: float, nb_rows: int) -> DataFrame:
+def draw_cutoffs(rows: DataFrame, by: Sequence[str], share: float, min_rows: Column) -> DataFrame:
     """For each group of n rows, the ``cutoff`` that exactly floor(n * share) draws do not exceed.
 
-    A group for which that is no row has no cutoff. Groups have about ``nb_rows`` rows and distinct
-    draws. ``rows`` is read twice, and only the one bin that holds the cutoff is sorted.
+    A group has at least ``min_rows`` rows, whose draws are distinct and uniform 64-bit numbers. Its
+    cutoff therefore lies in a narrow band around ``share``. The draws on either side of the band
+    are only counted, which leaves some square root of the wanted number to be sorted. A group in
+    which no row is wanted has no cutoff.
     """
-    binned = rows.select(*by, "draw", _draw_bin(nb_rows // _ROWS_PER_COUNTED_BIN).alias("bin"))
-    group_size = F.sum("nb_rows").over(Window.partitionBy(*by))
-    wanted = F.floor(group_size * F.lit(Decimal(str(share)))).cast("bigint")
-    cut_bins = (
-        _bin_offsets(binned, by)
-        .withColumn("cut_position", wanted - F.col("nb_before"))
-        .filter(F.col("cut_position").between(1, F.col("nb_rows")))
-    )
-    in_bin = F.row_number().over(Window.partitionBy(*by, "bin").orderBy("draw"))
-    return (
-        binned.join(materialize(cut_bins), [*by, "bin"])
-        .withColumn("in_bin", in_bin)
-        .filter(F.col("in_bin") == F.col("cut_position"))
-        .select(*by, F.col("draw").alias("cutoff"))
+    margin = _BAND * F.sqrt(share / min_rows) + _BAND**2 / min_rows
+    low, high = (((share + side - 0.5) * 2.0**64).try_cast("bigint") for side in (-margin, margin))
+    in_band = F.least(F.greatest("draw", low), high)
+    group = Window.partitionBy(*by)
+    nb_wanted = F.floor(F.sum("count").over(group) * F.lit(Decimal(str(share))))
+    nb_surplus = F.sum("count").over(group.orderBy("draw")) - nb_wanted
+    cuts = (
+        rows.groupBy(*by, in_band.alias("draw"))
+        .count()
+        .withColumn("nb_surplus", nb_surplus)
+        .filter(F.col("nb_surplus").between(0, F.col("count") - 1))
     )
-
-
-def _draw_bin(nb_bins: int) -> Column:
-    bits = min(max(nb_bins.bit_length(), _MIN_BIN_BITS), _MAX_BIN_BITS)
-    return F.shiftright("draw", 64 - bits)
-
-
-def _bin_offsets(binned: DataFrame, by: Sequence[str]) -> DataFrame:
-    bins = binned.groupBy(*by, "bin").agg(F.count("*").alias("nb_rows"))
-    running = F.sum("nb_rows").over(Window.partitionBy(*by).orderBy("bin"))
-    return bins.withColumn("nb_before", running - F.col("nb_rows"))
+    not_exact = F.raise_error("The draws are not distinct and uniform; try another seed")
+    cutoff = F.when(F.col("count") == 1, F.col("draw")).otherwise(not_exact)
+    return cuts.select(*by, cutoff.alias("cutoff"))

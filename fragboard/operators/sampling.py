@@ -9,7 +9,7 @@ from fragboard.functions.draws import Draws
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators.ranking import draw_cutoffs, with_draw_position
 from fragboard.operators.skew import expand_copies
-from fragboard.workspace import materialize, materialize_counted
+from fragboard.workspace import materialize, materialize_measured
 
 CORRUPTION_RATIO = 0.001
 SAMPLE_MATCHES = 1000
@@ -45,17 +45,17 @@ def sample_matches(rows: DataFrame, seed: int, nb_matches: int = SAMPLE_MATCHES)
 def corrupt_rows(rows: DataFrame, seed: int, ratio: float = CORRUPTION_RATIO) -> DataFrame:
     """Give exactly floor(n * ratio) rows a ``fault``, with the damaged cells in ``out_*``."""
     drawn, nb_rows = _with_draws(rows, Draws(seed, "faults"))
-    faulty = with_faults(drawn, fault_cutoffs(drawn, [], ratio, nb_rows), by=[])
+    faulty = with_faults(drawn, fault_cutoffs(drawn, [], ratio, F.lit(max(nb_rows, 1))), by=[])
     return faulty.select(
         *rows.columns, "fault", *[damaged(name).alias(f"out_{name}") for name in LOG_COLUMNS]
     )
 
 
-def fault_cutoffs(drawn: DataFrame, by: Sequence[str], ratio: float, nb_rows: int) -> DataFrame:
-    """The highest ``draw`` to be damaged in each group of about ``nb_rows`` rows."""
+def fault_cutoffs(drawn: DataFrame, by: Sequence[str], ratio: float, min_rows: Column) -> DataFrame:
+    """The highest ``draw`` to be damaged in each group, which has at least ``min_rows`` rows."""
     if not 0 <= ratio <= 1:
         raise ValueError(f"The corruption ratio must lie between 0 and 1, not {ratio}")
-    return materialize(draw_cutoffs(drawn, by, ratio, nb_rows))
+    return materialize(draw_cutoffs(drawn, by, ratio, min_rows))
 
 
 def with_faults(drawn: DataFrame, cutoffs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -90,6 +90,6 @@ def _with_draws(rows: DataFrame, draws: Draws) -> tuple[DataFrame, int]:
         .agg(F.count("*").alias("nb_copies"))
         .withColumn("row_hash", draws.bits(*rows.columns, *nulls))
     )
-    stored, nb_rows = materialize_counted(counted, weight="nb_copies")
+    stored, nb_rows = materialize_measured(counted, F.zeroifnull(F.sum("nb_copies")))
     draw = draws.stream("copy").bits("row_hash", "copy_no")
     return expand_copies(stored).select(*rows.columns, draw.alias("draw")), nb_rows

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.workspace import materialize_measured
+
 ROWS_PER_SHARD = 100_000
 
-# Bounds the broadcast in `lookup`. A key beyond that many holds under 1/10,000 of the rows.
+# Bounds the broadcast in `Lookup`. A key beyond that many holds under 1/10,000 of the rows.
 _MAX_SPLIT_KEYS = 10_000
 
 
@@ -21,29 +23,37 @@ def every_shard(nb_shards: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), nb_shards - 1))
 
 
-def lookup(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, spread: str
-) -> DataFrame:
-    """Inner-join ``rows`` to ``facts``, which has one row per key and is read twice.
+class Lookup:
+    """A table with one row of facts per key, to be joined to rows among which a key may be heavy.
 
-    ``facts[weight]`` says how many rows a key has. The rows of a heavy key are spread over shards
-    by a hash of ``rows[spread]``, and only the facts of such keys are repeated.
+    ``facts[weight]`` says how many rows a key has. The rows of a heavy key are spread over shards,
+    and only the facts of such keys are repeated.
     """
-    split_keys = F.broadcast(
-        facts.filter(F.col(weight) > ROWS_PER_SHARD)
-        .select(*keys, shard_count(F.col(weight)).alias("nb_shards"))
-        .orderBy(F.desc("nb_shards"), *keys)
-        .limit(_MAX_SPLIT_KEYS)
-    )
-    nb_shards = F.coalesce("nb_shards", F.lit(1))
-
-    def sharded(table: DataFrame, shard: Column) -> DataFrame:
-        marked = table.join(split_keys, list(keys), "left")
-        return marked.withColumn("shard", shard).drop("nb_shards")
 
-    spread_rows = sharded(rows, F.pmod(F.xxhash64(spread), nb_shards).cast("int"))
-    repeated_facts = sharded(facts, every_shard(nb_shards))
-    return spread_rows.join(repeated_facts, [*keys, "shard"]).drop("shard")
+    def __init__(self, facts: DataFrame, keys: Sequence[str], weight: str):
+        self.table, heaviest = materialize_measured(facts, F.max(weight))
+        self._keys, self._weight = list(keys), weight
+        self._is_skewed = (heaviest or 0) > ROWS_PER_SHARD
+
+    def attach(self, rows: DataFrame, spread: str) -> DataFrame:
+        """Inner-join the facts to ``rows``, choosing each row's shard by its value of ``spread``."""
+        if not self._is_skewed:
+            return rows.join(self.table, self._keys)
+        split_keys = F.broadcast(
+            self.table.select(*self._keys, shard_count(F.col(self._weight)).alias("nb_shards"))
+            .filter(F.col("nb_shards") > 1)
+            .orderBy(F.desc("nb_shards"), *self._keys)
+            .limit(_MAX_SPLIT_KEYS)
+        )
+        nb_shards = F.coalesce("nb_shards", F.lit(1))
+
+        def sharded(table: DataFrame, shard: Column) -> DataFrame:
+            marked = table.join(split_keys, self._keys, "left")
+            return marked.withColumn("shard", shard).drop("nb_shards")
+
+        spread_rows = sharded(rows, F.pmod(F.xxhash64(spread), nb_shards).cast("int"))
+        repeated_facts = sharded(self.table, every_shard(nb_shards))
+        return spread_rows.join(repeated_facts, [*self._keys, "shard"]).drop("shard")
 
 
 def expand_copies(counted: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Who plays with whom: frequent opponents, fixed squads and pools that never meet."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragboard.game import SEATS
 from fragboard.operators.components import connected_components
 from fragboard.operators.scores import player_match_totals
-from fragboard.operators.skew import lookup
+from fragboard.operators.skew import Lookup
 from fragboard.workspace import materialize
 
 MIN_SHARED_MATCHES = 3
@@ -53,13 +53,14 @@ def squads(rows: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     """Groups joined by pairs who play at least half of each one's matches together."""
     matches = materialize(lineups(rows))
     seats = matches.select(F.explode("players.player_id").alias("player_id"))
-    played = materialize(seats.groupBy("player_id").agg(F.count("*").alias("nb_played")))
+    counts = seats.groupBy("player_id").agg(F.count("*").alias("nb_played"))
+    played = Lookup(counts, ["player_id"], weight="nb_played")
     links = head_to_head(matches, min_matches).select(
         F.col("player_a").alias("a"), F.col("player_b").alias("b"), "nb_matches"
     )
-    for end, other in ("ab", "ba"):
-        links = lookup(links, played.toDF(end, "nb_played"), [end], "nb_played", spread=other)
-        links = links.filter(2 * F.col("nb_matches") >= F.col("nb_played")).drop("nb_played")
+    for end, other in (("a", "b"), ("b", "a")):
+        counted = played.attach(links.withColumn("player_id", F.col(end)), spread=other)
+        links = counted.filter(2 * F.col("nb_matches") >= F.col("nb_played")).select(links.columns)
     members = materialize(connected_components(materialize(links.select("a", "b"))))
     named = _with_group_facts(members)
     return named.select(
@@ -76,12 +77,13 @@ def pools(rows: DataFrame) -> DataFrame:
     pairs would.
     """
     seats = materialize(rows.select("match_id", "player_id").distinct())
-    matches = materialize(
-        seats.groupBy("match_id").agg(F.min("player_id").alias("a"), F.count("*").alias("nb_seats"))
+    hubs = seats.groupBy("match_id").agg(
+        F.min("player_id").alias("a"), F.count("*").alias("nb_seats")
     )
-    seated = lookup(seats, matches, ["match_id"], weight="nb_seats", spread="player_id")
+    matches = Lookup(hubs, ["match_id"], weight="nb_seats")
+    seated = matches.attach(seats, spread="player_id")
     links = materialize(seated.select("a", F.col("player_id").alias("b")).distinct())
-    led = matches.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("nb_led"))
+    led = matches.table.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("nb_led"))
     members = materialize(connected_components(links).join(led, "node", "left"))
     named = _with_group_facts(members, F.sum("nb_led").alias("pool_matches"))
     return named.select(
@@ -92,8 +94,8 @@ def pools(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_group_facts(members: DataFrame, *more) -> DataFrame:
+def _with_group_facts(members: DataFrame, *more: Column) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("lowest_id"), F.count("*").alias("nb_players"), *more
     )
-    return lookup(members, materialize(groups), ["component"], weight="nb_players", spread="node")
+    return Lookup(groups, ["component"], weight="nb_players").attach(members, spread="node")

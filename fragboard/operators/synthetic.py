@@ -126,10 +126,11 @@ class SyntheticLog:
             _quotient(F.col("id"), per_batch).alias("batch_no"),
             (F.col("id") % per_batch).alias("match_no"),
         )
-        cells = matches.withColumn("row_no", F.explode(F.sequence(F.lit(0), self._match_size() - 1)))
-        drawn = cells.select("batch_no", self._fault_draw().alias("draw"))
-        batch_rows = int(per_batch * MATCH_SIZE_MEAN)
-        return fault_cutoffs(drawn, ["batch_no"], self.corruption_ratio, batch_rows)
+        row_no = F.explode(F.sequence(F.lit(0), self._match_size() - 1))
+        drawn = matches.withColumn("row_no", row_no).withColumn("draw", self._fault_draw())
+        in_batch = F.least(F.lit(per_batch), self.nb_matches - F.col("batch_no") * per_batch)
+        min_rows = in_batch * MIN_MATCH_SIZE
+        return fault_cutoffs(drawn, ["batch_no"], self.corruption_ratio, min_rows)
 
 
 def _range(spark: SparkSession, length: int, per_task: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fragboard.operators.boards import rank_boards
 from fragboard.operators.scores import TALLY_SCHEMA, add_tallies, tally, tally_scores
-from fragboard.operators.skew import lookup
+from fragboard.operators.skew import Lookup
 from fragboard.operators.weeks import logged_days, on_days
 from fragboard.plans.daily import store_boards
 from fragboard.sources.day_table import DayTable
@@ -74,14 +74,9 @@ class RestatedBoards:
         tallies = self._tallies.read(days)
         other_days = [day for day in self._tallies.days() if day > days[0] and day not in days]
         if other_days:
-            continued = matches.filter("last_date > log_date").select("match_id", "nb_tallies")
-            late = lookup(
-                self._tallies.read(other_days),
-                materialize(continued),
-                ["match_id"],
-                weight="nb_tallies",
-                spread="player_id",
-            )
+            spanning = matches.filter("last_date > log_date").select("match_id", "nb_tallies")
+            continued = Lookup(spanning, ["match_id"], weight="nb_tallies")
+            late = continued.attach(self._tallies.read(other_days), spread="player_id")
             tallies = tallies.unionByName(late.drop("nb_tallies"))
         scores = tally_scores(add_tallies(tallies))
         dated = scores.join(matches.select("match_id", "log_date"), "match_id")

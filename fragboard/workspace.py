@@ -5,9 +5,10 @@ Intermediate results go there rather than to executor disks, so that they outliv
 
 import tempfile
 from datetime import date
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fragboard.sources.files import Location
@@ -46,18 +47,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame, weight: str | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows, or add up their ``weight``, on the way."""
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and take the aggregate ``measure`` of the rows while they are written."""
     written = Observation()
-    total = F.sum(weight) if weight else F.count("*")
-    table = materialize(rows.observe(written, total.alias("total")))
-    return table, written.get["total"] or 0
+    table = materialize(rows.observe(written, measure.alias("measure")))
+    return table, written.get["measure"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows."""
+    return materialize_measured(rows, F.count("*"))
 
 
 def materialize_with_days(
     rows: DataFrame, day_column: str = "log_date"
 ) -> tuple[DataFrame, list[date]]:
-    """Like `materialize`, and note on the way which days have rows, in ascending order."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.collect_set(day_column).alias("days")))
-    return table, sorted(written.get["days"])
+    """Like `materialize`, and list the days that have rows, in ascending order."""
+    table, days = materialize_measured(rows, F.collect_set(day_column))
+    return table, sorted(days)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fragboard.operators.buckets import nest_by_match_prefix
 from fragboard.operators.ranking import with_standing
-from fragboard.operators.skew import expand_copies, lookup
+from fragboard.operators.skew import Lookup, expand_copies
 from fragboard.sources.local import local_table
 from tests.datasets import random_rows
 from tests.support import bag, log_table, row
@@ -38,7 +38,7 @@ def test_a_lookup_spreads_a_heavy_key_and_loses_no_row(spark, tiny_shards, plain
     members = [(0 if member < 900 else member % 50, member) for member in range(1000)]
     rows = local_table(spark, "key int, member int", members)
     facts = rows.groupBy("key").count().filter("key != 7")
-    joined = lookup(rows, facts, ["key"], weight="count", spread="member")
+    joined = Lookup(facts, ["key"], weight="count").attach(rows, spread="member")
     assert bag(joined) == bag(rows.join(facts, "key"))
     assert largest_task_share(joined) < 0.25
 
