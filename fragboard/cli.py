@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from fragboard.operators.profiling import profile
+from fragboard.operators.sampling import SAMPLE_MATCHES
 from fragboard.operators.synthetic import BATCH_MATCHES
 from fragboard.operators.validation import valid_rows
-from fragboard.plans import backfill, catch_up, daily, generate, reporting
+from fragboard.plans import backfill, catch_up, daily, exports, generate, reporting
 from fragboard.plans.archive import LogArchive
 from fragboard.session import get_session
-from fragboard.sources.logs import find_log_files, read_log
+from fragboard.sources.logs import find_log_files, read_daily_logs, read_log
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.sources.snapshots import SnapshotStore
 
@@ -69,7 +70,8 @@ def _reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store placeholder boards for the days before the run day."""
-    store, days = SnapshotStore(spark, options.root), backfill.days_before(options.day, options.days)
+    store = SnapshotStore(spark, options.root)
+    days = backfill.days_before(options.day, options.days)
     backfill.backfill(store, options.log, days, _roster(spark, options))
 
 
@@ -106,6 +108,18 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Loaded {len(files)} new files")
 
 
+def _anonymize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the valid rows of daily logs under new match ids."""
+    rows = valid_rows(read_daily_logs(spark, options.logs), _roster(spark, options))
+    exports.export_anonymized(rows, options.output)
+
+
+def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cut a small log of whole matches from a large one."""
+    rows = valid_rows(read_log(spark, options.log), _roster(spark, options))
+    exports.export_sample(rows, options.output, _seed(options), options.matches)
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the profile of a log's valid rows."""
     measures = profile(valid_rows(read_log(spark, options.log), _roster(spark, options)))
@@ -137,8 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, "logs", "root", "roster")
     add("reprocess", _reprocess, "logs", "root", "roster")
     add("archive", _archive, "logs", "output", "roster")
+    add("anonymize", _anonymize, "logs", "output", "roster")
     add("profile", _profile, "log", "roster")
 
+    command = add("sample", _sample, "log", "output", "seed", "roster")
+    command.add_argument("--matches", type=int, default=SAMPLE_MATCHES, help="matches to keep")
+
     command = add("backfill", _backfill, "log", "day", "root", "roster")
     command.add_argument("--days", type=int, default=backfill.BACKFILL_DAYS, help="days to fill")
 

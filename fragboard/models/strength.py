@@ -30,7 +30,7 @@ def fit_strengths(picks: DataFrame, roster: Roster, penalty: float = 0) -> dict[
 
     Without a ``penalty``, an operator that has no rows has no strength.
     """
-    totals = {row.operator_id: row for row in _operator_totals(picks).collect()}
+    totals = {row.operator_id: row for row in _operator_totals(picks).take(len(roster.ids))}
     if not totals:
         return {}
     operators = [operator for operator in roster.ids if penalty or operator in totals]

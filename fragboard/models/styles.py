@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fragboard.models.vectors import dot, operator_mix, pick_vectors
 from fragboard.operators.player_stats import MIN_PLAYER_ROWS, operator_picks
+from fragboard.operators.skew import broadcast_if_small
 from fragboard.session import concurrently
 from fragboard.sources.local import local_table
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
-from fragboard.workspace import materialize, materialize_counted
+from fragboard.workspace import materialize_counted
 
 STYLES = 5
 
@@ -45,7 +46,7 @@ def play_styles(
     styled = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     mean_mix = F.array(*[F.avg(F.col("mix")[position]) for position in range(roster.size)])
-    centres = materialize(styled.groupBy("style").agg(mean_mix.alias("centre")))
+    centres = broadcast_if_small(styled.groupBy("style").agg(mean_mix.alias("centre")))
     offset = F.zip_with("mix", "centre", lambda share, mean: share - mean)
     return styled.join(centres, "style").select(
         "player_id", "nb_rows", "style", F.sqrt(dot(offset, offset)).alias("distance")

@@ -29,7 +29,8 @@ def operator_mix() -> Column:
 
 def dot(first: Column, second: Column) -> Column:
     """The dot product of two arrays of doubles."""
-    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    products = F.zip_with(first, second, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def gram_matrix(rows: DataFrame, vector: Column) -> np.ndarray:

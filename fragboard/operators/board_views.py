@@ -17,6 +17,7 @@ from fragboard.operators.boards import (
 )
 from fragboard.operators.ranking import with_standing
 from fragboard.operators.scores import tally, tally_scores
+from fragboard.operators.skew import broadcast_if_small
 from fragboard.operators.weeks import in_rolling_weeks
 from fragboard.workspace import materialize
 
@@ -128,4 +129,4 @@ def top_match_scoreboards(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> Data
 def _rows_of_top_matches(rows: DataFrame, size: int) -> DataFrame:
     board = match_board(rows, _DAY, size)
     renamed = board.withColumnsRenamed({"place": "match_place", "nb_kills": "match_score"})
-    return rows.join(materialize(renamed), _DAY_MATCH)
+    return rows.join(broadcast_if_small(renamed), _DAY_MATCH)

@@ -7,6 +7,7 @@ top of several boards merged is the top of all their candidates.
 
 Spark cuts every list to its length within each partition before it shuffles the survivors, so
 ranking by a handful of operators or days does not gather the candidates in a handful of tasks.
+It does so for lists of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000) entries.
 """
 
 from collections.abc import Iterable, Sequence

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fragboard.functions.ids import match_prefix
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators.ranking import with_sorted_position
-from fragboard.workspace import materialize_counted
+from fragboard.operators.skew import broadcast_if_small, expand_copies
 
 SLICE_ROWS = 500_000
 
@@ -26,13 +26,19 @@ def nest_by_match_prefix(rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataF
     """
     rows = with_match_prefix(rows)
     sizes = rows.groupBy(*_BUCKET).count()
-    large, nb_large = materialize_counted(sizes.filter(F.col("count") > slice_rows).drop("count"))
-    if not nb_large:
+    large = broadcast_if_small(sizes.filter(F.col("count") > slice_rows).drop("count"))
+    if large.isEmpty():
         return _nest(rows.withColumn("slice_no", F.lit(1)))
     whole = rows.join(large, _BUCKET, "left_anti").withColumn("slice_no", F.lit(1))
-    numbered = with_sorted_position(rows.join(large, _BUCKET, "left_semi"), _BUCKET, _SORT_ORDER)
+    return _nest(whole.unionByName(_sliced(rows.join(large, _BUCKET, "left_semi"), slice_rows)))
+
+
+def _sliced(rows: DataFrame, slice_rows: int) -> DataFrame:
+    # Numbering the copies of a row lets the sort split even a flood of them between tasks.
+    copies = expand_copies(rows.groupBy(rows.columns).agg(F.count("*").alias("nb_copies")))
+    numbered = with_sorted_position(copies, _BUCKET, [*_SORT_ORDER, "copy_no"])
     slice_no = F.ceil(F.col("position") / slice_rows).cast("int")
-    return _nest(whole.unionByName(numbered.withColumn("slice_no", slice_no).drop("position")))
+    return numbered.select(*rows.columns, slice_no.alias("slice_no"))
 
 
 def _nest(sliced: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
 
 In each step every node joins the neighbour with the lowest random priority, or stays if its own is
-lower. That removes a constant share of the nodes whatever the graph's shape, so a chain of a million
-links takes a few dozen steps where passing labels along it would take a million.
+lower. That removes a constant share of the nodes whatever the graph's shape, so a chain of a
+million links takes a few dozen steps where passing labels along it would take a million.
 """
 
 from itertools import count

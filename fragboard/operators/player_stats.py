@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragboard.operators.ranking import with_standing
+from fragboard.operators.skew import broadcast_if_small
 from fragboard.operators.weeks import day_array, logged_days, trailing_week
 from fragboard.workspace import materialize
 
@@ -124,7 +125,7 @@ def outliers(
     nb_rows = F.sum("nb_rows")
     norms = picks.groupBy("operator_id").agg((F.sum("total_kills") / nb_rows).alias("norm"))
     players = materialize(
-        picks.join(materialize(norms), "operator_id")
+        picks.join(broadcast_if_small(norms), "operator_id")
         .groupBy("player_id")
         .agg(
             nb_rows.alias("nb_rows"),

@@ -44,7 +44,7 @@ def daily_quality(log: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
 
 
 def unknown_operators(log: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
-    """Each operator id that the roster lacks, with the rows and players that adding it would save."""
+    """Each operator id that the roster lacks, with the rows and players that it would bring in."""
     unknown = log.filter(F.col("operator_id").isNotNull() & ~has_known_operator(roster))
     recoverable = has_possible_kills() & has_wellformed_ids()
     marked = unknown.withColumn("saved_player", F.when(recoverable, F.col("player_id")))
@@ -98,7 +98,8 @@ def delivery_differences(first: DataFrame, resent: DataFrame) -> DataFrame:
         for rows, is_resent in ((first, False), (resent, True))
     )
     counts = both.groupBy("log_date", *LOG_COLUMNS).agg(
-        F.count_if(~F.col("is_resent")).alias("nb_first"), F.count_if("is_resent").alias("nb_resent")
+        F.count_if(~F.col("is_resent")).alias("nb_first"),
+        F.count_if("is_resent").alias("nb_resent"),
     )
     difference = (
         F.when(F.col("nb_first") == 0, "added")
@@ -124,8 +125,9 @@ def snapshot_coverage(
         found = found.unionByName(entries, allowMissingColumns=True)
     found = materialize(found)
     span = found.agg(F.sequence(F.min("log_date"), F.max("log_date")).alias("days"))
+    calendar = span.select(F.explode("days").alias("log_date"))
     days = (
-        found.unionByName(span.select(F.explode("days").alias("log_date")), allowMissingColumns=True)
+        found.unionByName(calendar, allowMissingColumns=True)
         .groupBy("log_date")
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
     )

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fragboard.operators.skew import Lookup
+from fragboard.operators.skew import Lookup, broadcast_if_small
 from fragboard.workspace import materialize
 
 _ROWS_PER_BIN = 250
@@ -38,12 +38,10 @@ def with_sorted_position(rows: DataFrame, by: Sequence[str], order: Sequence[str
     """Add ``position``, which counts from 1 through each group in the given order.
 
     The rows are sorted across the cluster, and each range is then shifted by the number of the
-    group's rows before it. Rows that are equal in ``order`` must be interchangeable: the partition
-    they came from breaks the tie, so that even a flood of copies is split between ranges.
+    group's rows before it. No two rows of a group may be equal in ``order``.
     """
     ranged = materialize(
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "origin")
+        rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .select(
             *rows.columns,
@@ -56,7 +54,7 @@ def with_sorted_position(rows: DataFrame, by: Sequence[str], order: Sequence[str
     )
     last_position = F.sum("nb_rows").over(Window.partitionBy(*by).orderBy("range_no"))
     shifts = ranges.select(*by, "range_no", (last_position - F.col("last_serial")).alias("shift"))
-    return ranged.join(materialize(shifts), [*by, "range_no"]).select(
+    return ranged.join(broadcast_if_small(shifts), [*by, "range_no"]).select(
         *rows.columns, (F.col("serial") + F.col("shift")).alias("position")
     )
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fragboard.functions.draws import Draws
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators.ranking import draw_cutoffs, with_draw_position
-from fragboard.operators.skew import expand_copies
-from fragboard.workspace import materialize, materialize_measured
+from fragboard.operators.skew import broadcast_if_small, expand_copies
+from fragboard.workspace import materialize_measured
 
 CORRUPTION_RATIO = 0.001
 SAMPLE_MATCHES = 1000
@@ -39,7 +39,7 @@ def sample_matches(rows: DataFrame, seed: int, nb_matches: int = SAMPLE_MATCHES)
     """All rows of ``nb_matches`` matches, each match being as likely as any other."""
     matches = rows.select("match_id").distinct()
     chosen = matches.orderBy(Draws(seed, "sample").bits("match_id"), "match_id").limit(nb_matches)
-    return rows.join(materialize(chosen), "match_id", "left_semi").select(rows.columns)
+    return rows.join(broadcast_if_small(chosen), "match_id", "left_semi").select(rows.columns)
 
 
 def corrupt_rows(rows: DataFrame, seed: int, ratio: float = CORRUPTION_RATIO) -> DataFrame:
@@ -55,7 +55,7 @@ def fault_cutoffs(drawn: DataFrame, by: Sequence[str], ratio: float, min_rows: C
     """The highest ``draw`` to be damaged in each group, which has at least ``min_rows`` rows."""
     if not 0 <= ratio <= 1:
         raise ValueError(f"The corruption ratio must lie between 0 and 1, not {ratio}")
-    return materialize(draw_cutoffs(drawn, by, ratio, min_rows))
+    return broadcast_if_small(draw_cutoffs(drawn, by, ratio, min_rows))
 
 
 def with_faults(drawn: DataFrame, cutoffs: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -43,7 +43,8 @@ def distinct_id_estimates(rows: DataFrame) -> DataFrame:
 def daily_player_sketches(rows: DataFrame) -> DataFrame:
     """For each day and operator, the row count and a sketch of the players."""
     return rows.groupBy("log_date", "operator_id").agg(
-        F.count("*").alias("nb_rows"), F.hll_sketch_agg("player_id", _REGISTER_BITS).alias("players")
+        F.count("*").alias("nb_rows"),
+        F.hll_sketch_agg("player_id", _REGISTER_BITS).alias("players"),
     )
 
 
@@ -63,36 +64,27 @@ def score_quantiles(rows: DataFrame, percentiles: Sequence[int] = PERCENTILES) -
 
     Scores repeat so much that their histogram is a small summary, and the result is exact.
     """
-    on_operator = F.col("operator_id").isNotNull()
-    total, size = F.col("total_kills"), F.col("nb_rows")
-    # A player's tally is listed twice: as a value of its own, and under its match to be folded.
-    own = F.struct(
-        F.when(on_operator, "operator_mean").otherwise("player_total").alias("measure"),
-        F.when(on_operator, total / size).otherwise(total).alias("value"),
-        F.lit(None).cast("string").alias("whole_match"),
+    of_player, total = F.col("player_id").isNotNull(), F.col("total_kills")
+    scores = tally(rows, ["log_date"]).withColumns(
+        {
+            "measure": F.when(of_player, "player_total").otherwise("operator_mean"),
+            "value": F.when(of_player, total).otherwise(total / F.col("nb_rows")),
+        }
     )
-    of_match = F.struct(
-        F.lit(None).cast("string").alias("measure"),
-        F.lit(None).cast("double").alias("value"),
-        F.col("match_id").alias("whole_match"),
+    # One pass both counts equal scores and folds each match's players into the match's measures.
+    score, match = ["log_date", "measure", "value"], ["log_date", "match_id"]
+    groups = scores.groupingSets([score, match], *score, "match_id").agg(
+        F.count("*").alias("nb_scores"),
+        F.sum(F.when(of_player, F.col("nb_rows"))).alias("size"),
+        F.max(F.when(of_player, total)).alias("best"),
     )
-    folded = (
-        tally(rows, ["log_date"])
-        .select("*", F.inline(F.when(on_operator, F.array(own)).otherwise(F.array(own, of_match))))
-        .groupBy("log_date", "measure", "value", "whole_match")
-        .agg(F.count("*").alias("count"), F.sum(size).alias("size"), F.max(total).alias("best"))
-    )
-    is_match = F.col("whole_match").isNotNull()
+    is_match = F.col("match_id").isNotNull()
     match_values = F.create_map(F.lit("match_size"), "size", F.lit("match_best"), "best")
     values = F.when(is_match, match_values).otherwise(F.create_map("measure", "value"))
     histogram = (
-        folded.select(
-            "log_date",
-            F.explode(values).alias("measure", "value"),
-            F.when(is_match, 1).otherwise(F.col("count")).alias("count"),
-        )
-        .groupBy("log_date", "measure", "value")
-        .agg(F.sum("count").alias("count"))
+        groups.select(*match, "nb_scores", F.explode(values).alias("measure", "value"))
+        .groupBy(*score)
+        .agg(F.sum(F.when(is_match, 1).otherwise(F.col("nb_scores"))).alias("count"))
     )
     return _percentiles(histogram, ["log_date", "measure"], percentiles)
 

@@ -5,14 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragboard.workspace import materialize_measured
+from fragboard.workspace import materialize_counted, materialize_measured
 
 ROWS_PER_SHARD = 100_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # Bounds the broadcast in `Lookup`. A key beyond that many holds under 1/10,000 of the rows.
 _MAX_SPLIT_KEYS = 10_000
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join, and broadcast it if its count allows; else it is shuffled."""
+    table, nb_rows = materialize_counted(rows)
+    return F.broadcast(table) if nb_rows <= MAX_BROADCAST_ROWS else table
+
+
 def shard_count(nb_rows: Column) -> Column:
     """The number of shards over which a key with ``nb_rows`` rows is spread."""
     return F.greatest(F.ceil(nb_rows / ROWS_PER_SHARD), F.lit(1)).cast("int")
@@ -36,7 +43,7 @@ class Lookup:
         self._is_skewed = (heaviest or 0) > ROWS_PER_SHARD
 
     def attach(self, rows: DataFrame, spread: str) -> DataFrame:
-        """Inner-join the facts to ``rows``, choosing each row's shard by its value of ``spread``."""
+        """Inner-join the facts to ``rows``, choosing each row's shard by its ``spread`` column."""
         if not self._is_skewed:
             return rows.join(self.table, self._keys)
         split_keys = F.broadcast(

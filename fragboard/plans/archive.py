@@ -36,12 +36,12 @@ class LogArchive:
         return {name for note in self._record.children() for name in json.loads(note.read_note())}
 
     def load_table(self, log: DataFrame, name: str, roster: Roster = DEFAULT_ROSTER) -> None:
-        """Add the valid rows of a log that is already in columns; the same ``name`` adds it once."""
+        """Add the valid rows of a log that is already in columns, once per ``name``."""
         rows = valid_rows(log, roster).select("log_date", *LOG_COLUMNS)
         self._table.replace(rows.withColumn("source", F.lit(f"table-{name}")))
 
     def load_files(self, log_folder: str, roster: Roster = DEFAULT_ROSTER) -> list[LogFile]:
-        """Add the valid rows of the files in ``log_folder`` that are new, and return those files."""
+        """Add the valid rows of the new files in ``log_folder``, and return those files."""
         loaded = self.loaded_files()
         files = [f for f in find_log_files(self._spark, log_folder) if f.name not in loaded]
         if files:

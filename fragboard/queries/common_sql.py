@@ -119,7 +119,9 @@ def store_after(rows: str) -> str:
 
 def latest_week(store: str) -> str:
     """The entries of each board's latest seven days."""
-    return f"(FROM {store} QUALIFY dense_rank() OVER (PARTITION BY board ORDER BY log_date DESC) <= 7)"
+    return f"""(
+        FROM {store} QUALIFY dense_rank() OVER (PARTITION BY board ORDER BY log_date DESC) <= 7
+    )"""
 
 
 def report_lines(entries: str) -> str:

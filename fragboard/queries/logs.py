@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fragboard.game import LOG_COLUMNS
-from fragboard.operators import anonymize, buckets, validation
+from fragboard.operators import buckets, validation
 from fragboard.operators.boards import stack
 from fragboard.plans.archive import LogArchive
+from fragboard.plans.exports import export_anonymized
 from fragboard.plans.quarantine import SortedLines, sort_lines
 from fragboard.queries.dataset import Dataset
 from fragboard.session import concurrently
 from fragboard.sources import logs
-from fragboard.workspace import materialize, scratch_folder
+from fragboard.workspace import scratch_folder
 
 
 def scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +100,7 @@ def match_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rekey_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows under new match ids, as a written table that holds no trace of the old."""
-    return materialize(anonymize.rekey_matches(Dataset(spark, data_dir).rows))
+    """The valid rows under new match ids, as read back from the logs written for sharing."""
+    folder = scratch_folder(spark, "anonymized")
+    export_anonymized(Dataset(spark, data_dir).rows, folder)
+    return logs.read_exported_logs(spark, folder)

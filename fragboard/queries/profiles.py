@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fragboard.game import LOG_COLUMNS
-from fragboard.operators import profiling, sketches
+from fragboard.operators import cube, profiling, sketches
 from fragboard.operators.validation import valid_rows
 from fragboard.queries.dataset import Dataset
 from fragboard.sources.day_table import DayTable
@@ -76,7 +76,7 @@ def profile_match_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_kill_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile at every level of day, operator and kill count; null stands for all."""
     data = Dataset(spark, data_dir)
-    return profiling.kill_cube(data.rows, data.roster)
+    return cube.kill_cube(data.rows, data.roster)
 
 
 def fit_log_model(spark: SparkSession, data_dir: str) -> DataFrame:

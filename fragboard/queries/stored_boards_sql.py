@@ -48,6 +48,8 @@ FROM {ranked_boards("entries", ties=", log_date, source")}
 """
 
 RESTATE_LATE_MATCHES = f"""
-WITH whole AS (SELECT * REPLACE (min(log_date) OVER (PARTITION BY match_id) AS log_date) FROM {VALID})
+WITH whole AS (
+    SELECT * REPLACE (min(log_date) OVER (PARTITION BY match_id) AS log_date) FROM {VALID}
+)
 SELECT board, {_OPERATOR_ENTRY} FROM {daily_boards("whole")}
 """

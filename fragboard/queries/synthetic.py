@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators import sampling
 from fragboard.plans import generate
+from fragboard.plans.exports import export_sample
 from fragboard.queries.dataset import SEED, Dataset
-from fragboard.sources.logs import write_log
-from fragboard.workspace import materialize, scratch_folder
+from fragboard.workspace import scratch_folder
 
 BULK_BATCHES = 10
 
@@ -47,6 +47,4 @@ def shuffle_log(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
 
 def sample_matches(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Write a log of 1,000 whole matches chosen at random, and return its rows."""
-    sample = materialize(sampling.sample_matches(Dataset(spark, data_dir).rows, seed))
-    write_log(sample, scratch_folder(spark, "sample"))
-    return sample
+    return export_sample(Dataset(spark, data_dir).rows, scratch_folder(spark, "sample"), seed)

@@ -11,7 +11,7 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from fragboard.functions.cells import leading_fields, unquoted, whole_number
@@ -132,16 +132,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Lay lines out unchanged as text files, one folder per ``log_date``, replacing the target."""
-    writer = lines.select("log_date", "line").write.partitionBy("log_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    """Add lines, unchanged, to ``folder`` as text files in one subfolder per ``log_date``."""
+    lines.select("log_date", "line").write.partitionBy("log_date").mode("append").text(folder)
 
 
 def write_log(rows: DataFrame, path: str, by_day: bool = False) -> None:
     """Write rows, valid or not, as a log; ``by_day`` gives each ``log_date`` its own folder.
 
-    The target is replaced, never appended to. A null becomes an empty field.
+    A null becomes an empty field. An earlier log at ``path`` is replaced, never appended to, but a
+    folder that holds anything else is refused.
     """
+    target = Location(rows.sparkSession, path)
+    entries = target.children() if target.is_folder() else []
+    if not all(entry.name.startswith(("part-", _DAY_FOLDER)) for entry in entries):
+        raise FileExistsError(f"{path} holds more than a log, so it is not replaced")
     days = ["log_date"] if by_day else []
     writer = rows.select(*LOG_COLUMNS, *days).write.partitionBy(*days).mode("overwrite")
     writer.options(

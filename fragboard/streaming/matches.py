@@ -24,7 +24,8 @@ class MatchSummaries:
 
     Spark's state holds running totals per match and per match and player, so a lobby that never
     closes is spread over the cluster and its past is never read again. A batch rewrites only the
-    days on which its matches began.
+    days on which its matches began. A player is new to a match if all their rows in it carry the
+    timestamp of the same batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, roster: Roster = DEFAULT_ROSTER):
@@ -33,8 +34,8 @@ class MatchSummaries:
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         rows = valid_rows(log, self._roster).withColumn("batch_time", F.current_timestamp())
-        levels = rows.groupingSets([["match_id", "player_id"], ["match_id"]], "match_id", "player_id")
-        totals = levels.agg(
+        seat = ["match_id", "player_id"]
+        totals = rows.groupingSets([seat, ["match_id"]], *seat).agg(
             F.min("log_date").alias("first_date"),
             F.max("log_date").alias("last_date"),
             F.count("*").alias("nb_rows"),
@@ -78,7 +79,7 @@ class MatchSummaries:
 
     @staticmethod
     def _fold(parts: DataFrame) -> DataFrame:
-        """One row per match: new players add up, and of running totals the highest is the latest."""
+        """One row per match: new players add up, and the highest running total is the latest."""
         best_first = F.struct(-F.coalesce("best_total", F.lit(-1)), "best_player_id")
         return parts.groupBy("match_id").agg(
             F.min("first_date").alias("first_date"),

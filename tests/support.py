@@ -8,7 +8,9 @@ from unittest import mock
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from fragboard.queries.common_sql import VALID
 from fragboard.sources.local import local_table
@@ -69,16 +71,20 @@ def physical_plan(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+def frame(table) -> pd.DataFrame:
+    return table.toArrow().to_pandas()
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(sql).to_arrow_table()
 
 
 def valid_frame(data_dir: str) -> pd.DataFrame:
     """The valid rows of a data set's match log, found without Spark."""
-    return database(data_dir).sql(f"FROM {VALID}").to_arrow_table().to_pandas()
+    return run_sql(f"FROM {VALID}", data_dir).to_pandas()
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
@@ -91,8 +97,9 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
     pd.testing.assert_frame_equal(in_order(actual), in_order(expected), rtol=1e-9, atol=1e-10)
 
 
-def assert_matches_sql(table, sql: str, data_dir: str) -> None:
-    actual, expected = table.toArrow(), database(data_dir).sql(sql).to_arrow_table()
+def assert_matches_sql(table: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    actual = table.toArrow() if isinstance(table, DataFrame) else table
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [f.type.id for f in expected.schema]
     assert_same_rows(actual.to_pandas(), expected.to_pandas())

@@ -27,6 +27,15 @@ def test_a_new_installation(run, tmp_path, capsys):
     assert "matches\tall\t40.0\n" in capsys.readouterr().out
 
 
+def test_sharing_an_anonymized_sample(run, tmp_path):
+    write_text(tmp_path / "logs/matches20241027.log", [line(1, n) for n in range(9)] * 2)
+    assert run("anonymize --logs ~/logs --output ~/shared") == 0
+    assert run("sample --log ~/shared --matches 4 --output ~/sample") == 0
+    lines = b"".join(visible_files(tmp_path / "sample").values()).decode().split()
+    assert (len(lines), len(set(lines))) == (8, 4)
+    assert set(lines).isdisjoint(line(1, n) for n in range(9))
+
+
 def test_a_roster_table_decides_whether_a_log_is_usable(run, tmp_path, capsys):
     write_text(tmp_path / "logs/matches20241027.log", [line(1, 1, operator=254)])
     write_table(tmp_path / "roster.parquet", "operator_roster", [(254,)])

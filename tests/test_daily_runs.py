@@ -11,7 +11,7 @@ from fragboard.queries import daily_runs
 from fragboard.queries.common_sql import candidates, ranked_boards, valid_lines
 from fragboard.sources.logs import find_log_files
 from fragboard.sources.snapshots import SnapshotStore
-from tests.support import bag, database, line, match, october, stopped_at, visible_files, write_text
+from tests.support import bag, line, match, october, run_sql, stopped_at, visible_files, write_text
 
 
 def write_logs(folder: Path, logs: dict[int, list[str]]) -> str:
@@ -125,8 +125,8 @@ def test_backfilling_twice_leaves_one_copy_per_day_and_no_original_id(store, tmp
 
 def test_placeholders_copy_the_boards_under_ids_of_their_own(spark, awkward_dir):
     copies = daily_runs.backfill_snapshots(spark, awkward_dir).toArrow().to_pandas()
-    boards = database(awkward_dir).sql(f"FROM {ranked_boards(candidates(valid_lines()))}")
-    originals = boards.to_arrow_table().to_pandas().rename(columns={"match_id": "original"})
+    boards = run_sql(f"FROM {ranked_boards(candidates(valid_lines()))}", awkward_dir)
+    originals = boards.to_pandas().rename(columns={"match_id": "original"})
     pairs = copies.merge(originals, on=["board", "operator_id", "place", "nb_kills"])
 
     assert len(copies) == len(pairs) == 10 * len(originals)

@@ -17,7 +17,7 @@ from fragboard.sources import logs
 from fragboard.sources.local import local_table
 from fragboard.sources.roster import Roster
 from tests.datasets import BAD_IDS, INVALID_LINES, ODD_VALID_LINES
-from tests.support import bag, line, log_table, match, october, player, row, valid_frame, write_text
+from tests.support import bag, line, log_table, october, player, row, valid_frame, write_text
 
 
 def line_table(spark, texts):
@@ -101,13 +101,21 @@ def test_a_missing_log_folder_is_an_error(spark, tmp_path):
 
 def test_an_export_replaces_its_target_and_keeps_any_text(spark, tmp_path):
     texts = [text for text in BAD_IDS if text != ""]
-    texts += ['"', '""', "\r", "\n", "\n\n", "a\rb", "\ufeffa", "#a", "\0", " a ", "\\N", '\\"', "🎯"]
+    texts += ['"', '""', "\r", "\n", "\n\n", "a\rb"]
+    texts += ["\ufeffa", "#a", "\0", " a ", "\\N", '\\"', "🎯"]
     rows = [(october(1 + n), text, text, -3, 32767) for n, text in enumerate(texts)] * 2
     logs.write_log(log_table(spark, [row(1, 1, day=31)]), str(tmp_path), by_day=True)
     logs.write_log(log_table(spark, rows), str(tmp_path), by_day=True)
     assert bag(logs.read_exported_logs(spark, str(tmp_path))) == Counter(rows)
 
 
+def test_an_export_does_not_replace_a_folder_of_other_files(spark, tmp_path):
+    write_text(tmp_path / "notes.txt", ["keep me"])
+    with pytest.raises(FileExistsError):
+        logs.write_log(log_table(spark, [row(1, 1)]), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_roster_too_large_to_list_is_joined_with_the_same_results(spark):
     table = local_table(spark, "operator_id bigint", [(14,), (24,), (300,)])
     listed, joined = Roster(table), Roster(table, max_listed=2)

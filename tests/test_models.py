@@ -13,11 +13,17 @@ from fragboard.queries import models
 from fragboard.queries.dataset import Dataset
 from fragboard.queries.models import CUTOFF
 from fragboard.sources.roster import Roster
-from tests.support import assert_same_rows, bag, log_table, match, october, player, row, valid_frame
-
-
-def frame(table) -> pd.DataFrame:
-    return table.toArrow().to_pandas()
+from tests.support import (
+    assert_same_rows,
+    bag,
+    frame,
+    log_table,
+    match,
+    october,
+    player,
+    row,
+    valid_frame,
+)
 
 
 def split_at_cutoff(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -38,7 +44,8 @@ def test_ratings_equal_a_player_by_player_computation(spark, awkward_dir, tiny_s
         scores = scores.droplevel("match_id")
         for name, own in scores.items():
             others = scores.drop(name)
-            meetings[name].append(((others < own).mean() + (others == own).mean() / 2, others.index))
+            result = (others < own).mean() + (others == own).mean() / 2
+            meetings[name].append((result, others.index))
     rating = dict.fromkeys(meetings, 0.5)
     for _ in range(10):
         credit = {
@@ -56,12 +63,14 @@ def test_ratings_equal_a_player_by_player_computation(spark, awkward_dir, tiny_s
 def test_playing_alone_earns_no_rating(spark):
     rows = [row(1, 1, kills=3), row(2, 1, kills=0), row(2, 2), row(3, 3)]
     rated = ratings.rate_players(log_table(spark, rows), sweeps=1).collect()
-    assert {r.player_id: r.rating for r in rated} == pytest.approx({player(1): 2 / 3, player(2): 1 / 3})
+    expected = {player(1): 2 / 3, player(2): 1 / 3}
+    assert {entry.player_id: entry.rating for entry in rated} == pytest.approx(expected)
 
 
 def test_strengths_solve_the_penalised_least_squares_problem(spark, awkward_dir):
     rows = valid_frame(awkward_dir)
-    operators, players = (pd.get_dummies(rows[c], dtype=float) for c in ("operator_id", "player_id"))
+    operators = pd.get_dummies(rows.operator_id, dtype=float)
+    players = pd.get_dummies(rows.player_id, dtype=float)
     design = np.hstack([operators, players])
     penalty = np.diag([0] * operators.shape[1] + [10] * players.shape[1])
     solution = np.linalg.solve(design.T @ design + penalty, design.T @ rows.nb_kills)
@@ -82,7 +91,8 @@ def test_predicted_kills_beat_the_players_own_means(spark, sample_dir):
     picks = scored.groupby(["player_id", "operator_id"]).nb_kills
     assert (picks.transform("size") == scored.nb_rows).all()
     assert np.allclose(picks.transform("mean"), scored.actual_mean)
-    assert ((scored.predicted - scored.nb_kills) ** 2).sum() < ((baseline - later.nb_kills) ** 2).sum()
+    error = np.linalg.norm(scored.predicted - scored.nb_kills)
+    assert error < np.linalg.norm(baseline - later.nb_kills)
 
 
 def test_kills_are_predicted_for_newcomers_but_not_without_history(spark):
@@ -127,7 +137,8 @@ def test_every_player_has_the_style_of_the_nearest_centre(spark, sample_dir):
     rows = valid_frame(sample_dir)
     picks = pd.crosstab(rows.player_id, rows.operator_id)
     mixes = picks.div(picks.sum(axis=1), axis=0)[picks.sum(axis=1) >= 25]
-    styled = frame(models.cluster_play_styles(spark, sample_dir)).set_index("player_id").sort_index()
+    styled = frame(models.cluster_play_styles(spark, sample_dir))
+    styled = styled.set_index("player_id").sort_index()
     centres = mixes.groupby(styled["style"]).mean()
     distances = np.linalg.norm(mixes.to_numpy()[:, None] - centres.to_numpy(), axis=2)
 

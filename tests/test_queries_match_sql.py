@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -26,13 +27,32 @@ WITH_SQL = [pytest.param(q, sql, id=q.__name__) for q, sql in queries_and_sql()
 WITHOUT_SQL = [pytest.param(q, id=q.__name__) for q, sql in queries_and_sql() if not sql]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The pending result of each selected case. Small queries leave cores idle, so they overlap."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["query"], case["data"]): pool.submit(
+            run, case["query"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, data, query, sql):
-    data_dir = request.getfixturevalue(f"{data}_dir")
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(request, results, data, query, sql):
+    assert_matches_sql(results[query, data].result(), sql, request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)
-def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_other_queries_give_no_rows_for_empty_tables(results, data, query):
+    assert results[query, data].result().num_rows == 0

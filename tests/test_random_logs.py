@@ -1,7 +1,6 @@
 """Synthetic, damaged, shuffled and sampled logs: exact counts, fair draws and repeatability."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -16,15 +15,11 @@ from fragboard.plans.generate import generate_log
 from fragboard.queries import synthetic
 from fragboard.sources.logs import read_log
 from tests.datasets import random_rows
-from tests.support import assert_same_rows, bag, database, log_table, row, valid_frame
+from tests.support import assert_same_rows, bag, frame, log_table, row, run_sql, valid_frame
 
 SIGMAS = 5
 
 
-def frame(table) -> pd.DataFrame:
-    return table.toArrow().to_pandas()
-
-
 def assert_shares(values: pd.Series, shares: dict) -> None:
     counts = values.value_counts()
     assert set(counts.index) <= set(shares)
@@ -140,7 +135,7 @@ def test_equal_rows_are_separate_candidates_for_faults(spark, tiny_shards, ratio
 
 def test_a_shuffle_numbers_all_rows_and_favours_no_value(spark, awkward_dir, tiny_shards):
     rows = frame(synthetic.shuffle_log(spark, awkward_dir))
-    log = database(awkward_dir).sql("FROM match_log").to_arrow_table().to_pandas()
+    log = run_sql("FROM match_log", awkward_dir).to_pandas()
     assert_same_rows(rows.drop(columns="row_no"), log)
     assert sorted(rows.row_no) == list(range(1, len(log) + 1))
     for name in log.columns:

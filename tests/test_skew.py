@@ -30,7 +30,7 @@ def plain_shuffles(spark):
 
 
 def largest_task_share(table) -> float:
-    sizes = Counter(entry.task for entry in table.withColumn("task", F.spark_partition_id()).collect())
+    sizes = bag(table.select(F.spark_partition_id()))
     return max(sizes.values()) / sizes.total()
 
 

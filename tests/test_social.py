@@ -29,7 +29,8 @@ def groups_of(links) -> set[frozenset]:
 
 
 def players_by_match(data_dir: str) -> list[list[str]]:
-    return [sorted(set(players)) for _, players in valid_frame(data_dir).groupby("match_id").player_id]
+    matches = valid_frame(data_dir).groupby("match_id").player_id
+    return [sorted(set(players)) for _, players in matches]
 
 
 @pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])

@@ -18,11 +18,11 @@ from tests import datasets
 from tests.support import (
     assert_matches_sql,
     bag,
-    database,
     log_table,
     match,
     october,
     row,
+    run_sql,
     stopped_at,
     visible_files,
 )
@@ -106,10 +106,10 @@ def test_match_boards(store, crash_and_resume):
 
 def test_rolling_reports(store, crash_and_resume):
     data_dir = crash_and_resume(LiveReports(store), "log_lines")
-    lines = sorted(database(data_dir).sql(streams_sql.STREAM_ROLLING_REPORTS).fetchall())
+    lines = run_sql(streams_sql.STREAM_ROLLING_REPORTS, data_dir).sort_by("line_no").to_pandas()
     published = visible_files(store.report_folder)
     for report in REPORTS:
-        expected = "".join(f"{text}\n" for board, _, text in lines if board == report.board)
+        expected = "".join(f"{text}\n" for text in lines[lines.board == report.board].line)
         assert published[report.file_name(october(23))].decode() == expected
 
 
