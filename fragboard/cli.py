@@ -99,7 +99,10 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _rehearse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load-test an empty root, from placeholder history to the reports."""
     store, roster = SnapshotStore(spark, options.root), _roster(spark, options)
-    generate.rehearse(store, options.log, options.day, options.matches, _seed(options), roster)
+    seed = _seed(options)
+    times = generate.rehearse(store, options.log, options.day, options.matches, seed, roster)
+    for step, seconds in times.items():
+        print(f"{step} took {seconds:.1f} s")
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import LOG_COLUMNS
 from fragboard.workspace import materialize
 
@@ -81,6 +82,7 @@ def unusual_matches(rows: DataFrame, threshold: float = HOLD_BACK_SCORE) -> Data
     )
 
 
+@on_packed_ids
 def _match_measures(rows: DataFrame) -> DataFrame:
     copies = rows.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("nb_rows"))
     players = copies.groupBy("match_id", "player_id").agg(

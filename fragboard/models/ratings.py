@@ -11,6 +11,7 @@ The mean of the others is the match's sum of ratings less the player's own, so n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.operators.ranking import with_standing
 from fragboard.operators.scores import player_match_totals
 from fragboard.operators.skew import Lookup, every_shard, shard_count
@@ -25,6 +26,7 @@ _PRIOR_MATCHES = 2
 _SWEEPS_PER_PLAN = 5
 
 
+@on_packed_ids
 def rate_players(rows: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """The rating and number of matches of every player who has met another."""
     if sweeps < 1:

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.operators.weeks import day_array
 from fragboard.workspace import materialize
 
@@ -19,6 +20,7 @@ _PENALTY = 0.01
 _FEATURES = ("idle_days", "momentum")
 
 
+@on_packed_ids
 def forecast_returns(rows: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """For each player seen before ``cutoff``, the chance of playing in the ``horizon`` from it on.
 

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import MAX_KILLS, MIN_KILLS
 from fragboard.models.vectors import gram_matrix, pick_vectors
 from fragboard.operators.player_stats import operator_picks
@@ -47,6 +48,7 @@ def fit_strengths(picks: DataFrame, roster: Roster, penalty: float = 0) -> dict[
     return dict(zip(operators, strengths.tolist(), strict=True))
 
 
+@on_packed_ids
 def adjusted_strengths(rows: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
     """Each operator's plain mean kills, and its strength with the players' skill taken out."""
     picks = materialize(operator_picks(rows))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.models.vectors import dot, operator_mix, pick_vectors
 from fragboard.operators.player_stats import MIN_PLAYER_ROWS, operator_picks
 from fragboard.operators.skew import broadcast_if_small
@@ -22,6 +23,7 @@ _RESTARTS = 5
 _MAX_ITERATIONS = 100
 
 
+@on_packed_ids
 def play_styles(
     rows: DataFrame,
     seed: int,

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.models.vectors import dot, gram_matrix, operator_mix, pick_vectors
 from fragboard.operators.player_stats import operator_picks
 from fragboard.sources.local import local_table
@@ -20,6 +21,7 @@ SUGGESTIONS = 3
 _RELATIVE_PENALTY = 2.0
 
 
+@on_packed_ids
 def recommend_operators(
     rows: DataFrame, roster: Roster = DEFAULT_ROSTER, count: int = SUGGESTIONS
 ) -> DataFrame:

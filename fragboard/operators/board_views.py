@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import MATCH_BOARD_SIZE, WEEK_DAYS
 from fragboard.operators.boards import (
     DEFAULT_SIZES,
@@ -62,6 +63,7 @@ def rolling_changes(
     return places.withColumn("movement", movement)
 
 
+@on_packed_ids
 def cut_ties(rows: DataFrame, sizes: BoardSizes = DEFAULT_SIZES) -> DataFrame:
     """For each daily list, the score of its last place and the matches that tie with it."""
     one_list = Window.partitionBy("log_date", "operator_id")

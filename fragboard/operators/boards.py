@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import MATCH_BOARD, MATCH_BOARD_SIZE, OPERATOR_BOARD, OPERATOR_BOARD_SIZE
 from fragboard.operators.scores import match_best_totals, operator_match_means, tally, tally_scores
 
@@ -56,6 +57,7 @@ def top_entries(
     return placed if size is None else placed.filter(F.col("place") <= size)
 
 
+@on_packed_ids
 def operator_board(
     rows: DataFrame, by: Sequence[str] = (), size: int = OPERATOR_BOARD_SIZE, min_rows: int = 1
 ) -> DataFrame:
@@ -65,11 +67,13 @@ def operator_board(
     return top_entries(qualified, [*by, "operator_id"], size)
 
 
+@on_packed_ids
 def match_board(rows: DataFrame, by: Sequence[str] = (), size: int = MATCH_BOARD_SIZE) -> DataFrame:
     """The matches with the highest single-player totals."""
     return top_entries(match_best_totals(rows, by), by, size)
 
 
+@on_packed_ids
 def both_boards(
     rows: DataFrame, by: Sequence[str] = (), sizes: BoardSizes = DEFAULT_SIZES
 ) -> DataFrame:

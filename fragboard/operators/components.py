@@ -84,4 +84,4 @@ def _finish(edges: DataFrame) -> DataFrame:
                 parent = parent[parent]
         yield pd.DataFrame({"node": nodes, "component": nodes[parent]})
 
-    return edges.coalesce(1).mapInPandas(label, "node string, component string")
+    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import KILL_COUNTS, MAX_KILLS
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 
@@ -37,6 +38,7 @@ def kill_cube(rows: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
     )
 
 
+@on_packed_ids
 def _id_counts(rows: DataFrame, operator_ids: Sequence[int]) -> DataFrame:
     """Counts of distinct matches and players that add up within each group of the cube."""
     operators = F.lit(operator_ids).cast("array<bigint>")

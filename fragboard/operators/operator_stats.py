@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import OPERATOR_BOARD_SIZE
 from fragboard.operators.weeks import on_days, trailing_week
 from fragboard.workspace import materialize
@@ -59,6 +60,7 @@ def week_drift(rows: DataFrame, old_days: Sequence[date], new_days: Sequence[dat
     )
 
 
+@on_packed_ids
 def pair_lift(rows: DataFrame) -> DataFrame:
     """How much more often than by chance one player uses two operators within a match.
 
@@ -86,6 +88,7 @@ def pair_lift(rows: DataFrame) -> DataFrame:
     )
 
 
+@on_packed_ids
 def top_players(rows: DataFrame, size: int = OPERATOR_BOARD_SIZE) -> DataFrame:
     """For each operator, the players with the most kills, the lower id first on a tie."""
     totals = rows.groupBy("operator_id", "player_id").agg(

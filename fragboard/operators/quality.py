@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragboard.functions.ids import is_uuid_v4
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators.boards import stack
 from fragboard.operators.validation import (
@@ -57,6 +58,7 @@ def unknown_operators(log: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFr
     )
 
 
+@on_packed_ids
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """The matches with equal rows on a day, and their scores with and without the repeats."""
     match = ["log_date", "match_id"]
@@ -78,6 +80,7 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     return matches.filter(F.col("nb_rows") > F.col("nb_distinct"))
 
 
+@on_packed_ids
 def late_rows(rows: DataFrame) -> DataFrame:
     """How many rows reach the logs how many days after their match's first day."""
     match_days = rows.groupBy("match_id", "log_date").agg(F.count("*").alias("nb_rows"))

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Tallies are stored with packed ids.
 TALLY_SCHEMA = (
-    "match_id string, operator_id bigint, player_id string, nb_rows bigint, total_kills bigint"
+    "match_id binary, operator_id bigint, player_id binary, nb_rows bigint, total_kills bigint"
 )
 
 

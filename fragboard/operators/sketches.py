@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragboard.functions.ids import match_prefix
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import WEEK_DAYS
 from fragboard.operators.scores import tally
 from fragboard.operators.weeks import in_rolling_weeks
@@ -59,6 +60,7 @@ def rolling_player_estimates(
     )
 
 
+@on_packed_ids
 def score_quantiles(rows: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Daily percentiles of match sizes, player totals, match scores and operator means.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import on_packed_ids
 from fragboard.game import SEATS
 from fragboard.operators.components import connected_components
 from fragboard.operators.scores import player_match_totals
@@ -12,50 +13,20 @@ from fragboard.workspace import materialize
 MIN_SHARED_MATCHES = 3
 
 
-def lineups(rows: DataFrame) -> DataFrame:
-    """The ``players`` of each match that fits the seats, by id and with their totals.
-
-    A larger match is a lobby or a reused id. One player more than the seats proves that, so each
-    partition passes on no more than that many of a match, and a lobby is never gathered.
-    """
-    seat_no = F.row_number().over(Window.partitionBy("match_id").orderBy("player_id"))
-    seated = player_match_totals(rows).withColumn("seat_no", seat_no)
-    return (
-        seated.filter(F.col("seat_no") <= SEATS + 1)
-        .groupBy("match_id")
-        .agg(F.sort_array(F.collect_list(F.struct("player_id", "nb_kills"))).alias("players"))
-        .filter(F.size("players") <= SEATS)
-    )
-
-
-def head_to_head(matches: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
-    """The record of every two players who share at least ``min_matches`` of the `lineups`.
-
-    Ten seats make at most 45 meetings, so the work is linear in the number of matches.
-    """
-    firsts = matches.select("players", F.posexplode("players").alias("position", "a"))
-    meetings = firsts.select(
-        "a", F.explode(F.slice("players", F.col("position") + 2, SEATS)).alias("b")
-    )
-    lead = F.col("a.nb_kills") - F.col("b.nb_kills")
-    records = meetings.groupBy(
-        F.col("a.player_id").alias("player_a"), F.col("b.player_id").alias("player_b")
-    ).agg(
-        F.count("*").alias("nb_matches"),
-        F.count_if(lead > 0).alias("a_wins"),
-        F.count_if(lead < 0).alias("b_wins"),
-        F.count_if(lead == 0).alias("nb_draws"),
-    )
-    return records.filter(F.col("nb_matches") >= min_matches)
+@on_packed_ids
+def frequent_pairs(rows: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
+    """The head-to-head record of every two players who met in at least ``min_matches`` matches."""
+    return _head_to_head(_lineups(rows), min_matches)
 
 
+@on_packed_ids
 def squads(rows: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     """Groups joined by pairs who play at least half of each one's matches together."""
-    matches = materialize(lineups(rows))
+    matches = materialize(_lineups(rows))
     seats = matches.select(F.explode("players.player_id").alias("player_id"))
     counts = seats.groupBy("player_id").agg(F.count("*").alias("nb_played"))
     played = Lookup(counts, ["player_id"], weight="nb_played")
-    links = head_to_head(matches, min_matches).select(
+    links = _head_to_head(matches, min_matches).select(
         F.col("player_a").alias("a"), F.col("player_b").alias("b"), "nb_matches"
     )
     for end, other in (("a", "b"), ("b", "a")):
@@ -70,6 +41,7 @@ def squads(rows: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     )
 
 
+@on_packed_ids
 def pools(rows: DataFrame) -> DataFrame:
     """Groups joined by any shared match, however large, with their numbers of players and matches.
 
@@ -94,6 +66,43 @@ def pools(rows: DataFrame) -> DataFrame:
     )
 
 
+def _lineups(rows: DataFrame) -> DataFrame:
+    """The ``players`` of each match that fits the seats, by id and with their totals.
+
+    A larger match is a lobby or a reused id. One player more than the seats proves that, so each
+    partition passes on no more than that many of a match, and a lobby is never gathered.
+    """
+    seat_no = F.row_number().over(Window.partitionBy("match_id").orderBy("player_id"))
+    seated = player_match_totals(rows).withColumn("seat_no", seat_no)
+    return (
+        seated.filter(F.col("seat_no") <= SEATS + 1)
+        .groupBy("match_id")
+        .agg(F.sort_array(F.collect_list(F.struct("player_id", "nb_kills"))).alias("players"))
+        .filter(F.size("players") <= SEATS)
+    )
+
+
+def _head_to_head(matches: DataFrame, min_matches: int) -> DataFrame:
+    """The record of every two players who share at least ``min_matches`` of the lineups.
+
+    Ten seats make at most 45 meetings, so the work is linear in the number of matches.
+    """
+    firsts = matches.select("players", F.posexplode("players").alias("position", "a"))
+    meetings = firsts.select(
+        "a", F.explode(F.slice("players", F.col("position") + 2, SEATS)).alias("b")
+    )
+    lead = F.col("a.nb_kills") - F.col("b.nb_kills")
+    records = meetings.groupBy(
+        F.col("a.player_id").alias("player_a"), F.col("b.player_id").alias("player_b")
+    ).agg(
+        F.count("*").alias("nb_matches"),
+        F.count_if(lead > 0).alias("a_wins"),
+        F.count_if(lead < 0).alias("b_wins"),
+        F.count_if(lead == 0).alias("nb_draws"),
+    )
+    return records.filter(F.col("nb_matches") >= min_matches)
+
+
 def _with_group_facts(members: DataFrame, *more: Column) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("lowest_id"), F.count("*").alias("nb_players"), *more

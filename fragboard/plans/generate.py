@@ -1,6 +1,7 @@
 """Writing synthetic logs, and rehearsing the daily run on one."""
 
 from datetime import date
+from timeit import timeit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,6 @@ from fragboard.operators.sampling import CORRUPTION_RATIO
 from fragboard.operators.synthetic import BATCH_MATCHES, SyntheticLog
 from fragboard.plans.backfill import backfill, days_before
 from fragboard.plans.daily import process_and_report
-from fragboard.session import concurrently
 from fragboard.sources.logs import write_log
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.sources.snapshots import SnapshotStore
@@ -49,17 +49,21 @@ def rehearse(
     nb_matches: int,
     seed: int,
     roster: Roster = DEFAULT_ROSTER,
-) -> None:
-    """Load-test an empty store: backfill it, write a corrupted log below it and process that."""
+) -> dict[str, float]:
+    """Load-test an empty store, and return the seconds that each step took.
+
+    The store is backfilled from the sample, and then processes a corrupted log of ``nb_matches``
+    matches, which is written below its root.
+    """
     if store.operator_boards.days() or store.match_boards.days():
         raise ValueError(f"A rehearsal would replace the snapshots in {store.root}")
-    log_path = f"{store.root}/logs/matches{day:%Y%m%d}.log"
-    concurrently(
-        store.spark,
-        lambda: backfill(store, sample_log_path, days_before(day), roster),
-        lambda: generate_log(store.spark, log_path, nb_matches, seed, CORRUPTION_RATIO, roster),
-    )
-    process_and_report(store, log_path, day, roster)
+    spark, log = store.spark, f"{store.root}/rehearsal/matches{day:%Y%m%d}.log"
+    steps = {
+        "backfill": lambda: backfill(store, sample_log_path, days_before(day), roster),
+        "generate": lambda: generate_log(spark, log, nb_matches, seed, CORRUPTION_RATIO, roster),
+        "process": lambda: process_and_report(store, log, day, roster),
+    }
+    return {name: timeit(step, number=1) for name, step in steps.items()}
 
 
 def _write(spark: SparkSession, log: SyntheticLog, path: str) -> DataFrame:

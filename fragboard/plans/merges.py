@@ -26,7 +26,7 @@ def career_table(spark: SparkSession, path: str) -> MergedTable:
 
 def merge_careers(table: MergedTable, rows: DataFrame, days: Iterable[date]) -> list[date]:
     """Merge the valid ``rows`` of those of ``days`` that are new, and return those days."""
-    return table.merge(days, lambda careers, new: extend_careers(careers, on_days(rows, new)))
+    return table.merge(days, lambda careers, new: extend_careers(on_days(rows, new), careers))
 
 
 def all_time_table(spark: SparkSession, path: str) -> MergedTable:

@@ -1,52 +1,66 @@
-"""Splitting log lines into a clean table and a quarantine, so that bad feeds can be traced."""
+"""Sorting log lines into a clean table and a quarantine, so that bad feeds can be traced."""
 
-from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators.validation import judge_lines
-from fragboard.session import concurrently
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.logs import LINE_SCHEMA, LOG_SCHEMA
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 
-CLEAN_SCHEMA = f"log_date date, line_no bigint, {LOG_SCHEMA}"
-QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reason string"
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
+_CLEAN_SCHEMA = f"log_date date, line_no bigint, {LOG_SCHEMA}"
+_QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reason string"
 
 
-@dataclass(frozen=True)
 class SortedLines:
-    """Valid lines as typed rows in ``clean``, and all others with a reason in ``quarantine``."""
+    """Valid lines as typed rows in ``clean``, and all others with a reason in ``quarantine``.
 
-    clean: DayTable
-    quarantine: DayTable
+    Both tables are partitioned by day. They are the two ``sink`` partitions of one folder, so that
+    a single pass over the lines writes both.
+    """
 
-    @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "SortedLines":
-        return cls(
-            DayTable(spark, f"{root}/clean", CLEAN_SCHEMA),
-            DayTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA),
-        )
+    def __init__(self, spark: SparkSession, root: str, roster: Roster = DEFAULT_ROSTER):
+        self._root, self._roster = root, roster
+        self.clean = DayTable(spark, f"{root}/sink={CLEAN}", _CLEAN_SCHEMA)
+        self.quarantine = DayTable(spark, f"{root}/sink={QUARANTINE}", _QUARANTINE_SCHEMA)
+
+    def replace_days(self, lines: DataFrame) -> None:
+        """Replace every day of ``lines`` in both tables, even where one of them now gets no row."""
+        written = self._write(lines)
+        self.clean.replace_with_nothing(written[QUARANTINE] - written[CLEAN])
+        self.quarantine.replace_with_nothing(written[CLEAN] - written[QUARANTINE])
 
+    def add_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Add lines to tables that are filled batch by batch; a repeated batch replaces itself."""
+        self._write(lines.withColumn("batch_id", F.lit(batch_id)), "batch_id")
 
-def split_lines(lines: DataFrame, roster: Roster = DEFAULT_ROSTER) -> tuple[DataFrame, DataFrame]:
-    """The rows for the clean table and those for the quarantine; each line is in exactly one."""
-    judged = judge_lines(lines, roster)
-    return (
-        judged.filter(F.col("reason").isNull()).select("log_date", "line_no", *LOG_COLUMNS),
-        judged.filter(F.col("reason").isNotNull()).select("log_date", "line_no", "line", "reason"),
-    )
-
-
-def sort_lines(tables: SortedLines, lines: DataFrame, roster: Roster = DEFAULT_ROSTER) -> None:
-    """Replace every day of ``lines`` in both tables, even where one of them now gets no row."""
-    clean, rejected = split_lines(lines, roster)
-    clean_days, rejected_days = concurrently(
-        lines.sparkSession,
-        lambda: tables.clean.replace_and_list(clean),
-        lambda: tables.quarantine.replace_and_list(rejected),
-    )
-    tables.clean.replace_with_nothing(set(rejected_days) - set(clean_days))
-    tables.quarantine.replace_with_nothing(set(clean_days) - set(rejected_days))
+    def read(self) -> DataFrame:
+        """The rows of both tables, each marked with its ``sink``."""
+        clean = self.clean.read().withColumn("sink", F.lit(CLEAN))
+        rejected = self.quarantine.read().withColumn("sink", F.lit(QUARANTINE))
+        return clean.unionByName(rejected, allowMissingColumns=True)
+
+    def _write(self, lines: DataFrame, *parts: str) -> dict[str, set[date]]:
+        """Replace the partitions that get rows, and return the days written to each table."""
+        is_clean = F.col("reason").isNull()
+        routed = judge_lines(lines, self._roster).withColumns(
+            {
+                "sink": F.when(is_clean, CLEAN).otherwise(QUARANTINE),
+                "line": F.when(~is_clean, F.col("line")),
+                **{name: F.when(is_clean, F.col(name)) for name in LOG_COLUMNS},
+            }
+        )
+        days = [
+            F.collect_set(F.when(F.col("sink") == sink, F.col("log_date"))).alias(sink)
+            for sink in (CLEAN, QUARANTINE)
+        ]
+        written = Observation()
+        writer = routed.observe(written, *days).write.partitionBy("sink", "log_date", *parts)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._root)
+        return {sink: set(days) for sink, days in written.get.items()}

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import pack_ids, unpack_ids
 from fragboard.operators.boards import rank_boards
 from fragboard.operators.scores import TALLY_SCHEMA, add_tallies, tally, tally_scores
 from fragboard.operators.skew import Lookup
@@ -14,7 +15,7 @@ from fragboard.sources.day_table import DayTable
 from fragboard.sources.snapshots import SnapshotStore
 from fragboard.workspace import materialize
 
-_SIGHTING_SCHEMA = "log_date date, match_id string, nb_tallies bigint"
+_SIGHTING_SCHEMA = "log_date date, match_id binary, nb_tallies bigint"
 
 
 class RestatedBoards:
@@ -36,7 +37,7 @@ class RestatedBoards:
         order, and a day that comes again replaces its earlier delivery. The sightings are stored
         last, so a run that stopped halfway finds the same days to rewrite when it is repeated.
         """
-        days = self._tallies.replace_and_list(tally(rows, ["log_date"]))
+        days = self._tallies.replace_and_list(tally(pack_ids(rows), ["log_date"]))
         if not days:
             return []
         sighted = materialize(
@@ -80,4 +81,4 @@ class RestatedBoards:
             tallies = tallies.unionByName(late.drop("nb_tallies"))
         scores = tally_scores(add_tallies(tallies))
         dated = scores.join(matches.select("match_id", "log_date"), "match_id")
-        return rank_boards(dated, by=["log_date"])
+        return unpack_ids(rank_boards(dated, by=["log_date"]))

@@ -51,15 +51,15 @@ def qualified_operator_board(
 
 def rolling_operator_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator board of the latest seven logged days, on which each day is scored alone."""
-    entries = scores.operator_match_means(Dataset(spark, data_dir).latest_week(), _DAY)
-    board = boards.merge_operator_boards([entries], ties=_DAY)
+    daily = boards.operator_board(Dataset(spark, data_dir).latest_week(), _DAY)
+    board = boards.merge_operator_boards([daily], ties=_DAY)
     return board.select("operator_id", "place", "match_id", "log_date", "nb_kills")
 
 
 def rolling_match_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match board of the latest seven logged days, on which each day is scored alone."""
-    entries = scores.match_best_totals(Dataset(spark, data_dir).latest_week(), _DAY)
-    board = boards.merge_match_boards([entries], ties=_DAY)
+    daily = boards.match_board(Dataset(spark, data_dir).latest_week(), _DAY)
+    board = boards.merge_match_boards([daily], ties=_DAY)
     return board.select("place", "match_id", "log_date", "nb_kills")
 
 

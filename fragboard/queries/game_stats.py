@@ -62,7 +62,7 @@ def outlier_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_player_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head-to-head record of players who met in at least three matches."""
-    return social.head_to_head(social.lineups(Dataset(spark, data_dir).rows))
+    return social.frequent_pairs(Dataset(spark, data_dir).rows)
 
 
 def player_squads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from fragboard.operators import buckets, validation
 from fragboard.operators.boards import stack
 from fragboard.plans.archive import LogArchive
 from fragboard.plans.exports import export_anonymized
-from fragboard.plans.quarantine import SortedLines, sort_lines
+from fragboard.plans.quarantine import SortedLines
 from fragboard.queries.dataset import Dataset
 from fragboard.session import concurrently
 from fragboard.sources import logs
@@ -57,8 +57,8 @@ def filter_kill_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after all lines are sorted: each rejected line with its place and reason."""
     data = Dataset(spark, data_dir)
-    tables = SortedLines.at(spark, scratch_folder(spark, "lines"))
-    sort_lines(tables, data.log_lines, data.roster)
+    tables = SortedLines(spark, scratch_folder(spark, "lines"), data.roster)
+    tables.replace_days(data.log_lines)
     return tables.quarantine.read()
 
 

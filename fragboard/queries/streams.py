@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragboard.game import LOG_COLUMNS
 from fragboard.operators.boards import stack
 from fragboard.plans.reporting import REPORTS
 from fragboard.queries.dataset import RUN_DAY, Dataset
@@ -22,7 +21,7 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = LineIngest(spark, scratch_folder(spark, "ingest"), data.roster)
     job.start(_replayed(data.log_lines)).awaitTermination()
-    return job.read().select("log_date", "line_no", "sink", *LOG_COLUMNS)
+    return job.read()
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

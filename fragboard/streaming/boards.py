@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fragboard.functions.packing import pack_ids, unpack_ids
 from fragboard.game import MATCH_BOARD_SIZE, OPERATOR_BOARD_SIZE
 from fragboard.operators.boards import rank_boards, top_entries
 from fragboard.operators.scores import (
@@ -34,7 +35,7 @@ class LiveOperatorBoards:
     """
 
     _KEY = ["log_date", "operator_id", "match_id"]
-    _SCHEMA = "log_date date, operator_id bigint, match_id string, nb_rows bigint, total bigint"
+    _SCHEMA = "log_date date, operator_id bigint, match_id binary, nb_rows bigint, total bigint"
 
     def __init__(self, store: SnapshotStore, roster: Roster = DEFAULT_ROSTER):
         self._store, self._roster = store, roster
@@ -45,13 +46,13 @@ class LiveOperatorBoards:
         return start(log, self._refresh, self._root, every)
 
     def _refresh(self, log: DataFrame, batch_id: int) -> None:
-        groups = valid_rows(log, self._roster).groupBy(self._KEY)
+        groups = pack_ids(valid_rows(log, self._roster)).groupBy(self._KEY)
         sums = groups.agg(F.count("*").alias("nb_rows"), F.sum("nb_kills").alias("total"))
         days = self._sums.replace_and_list(of_batch(sums, batch_id))
         mean = F.sum("total") / F.sum("nb_rows")
         means = self._sums.read(days).groupBy(self._KEY).agg(mean.alias("nb_kills"))
         boards = top_entries(means, ["log_date", "operator_id"], OPERATOR_BOARD_SIZE)
-        self._store.replace_operator_boards(boards)
+        self._store.replace_operator_boards(unpack_ids(boards))
 
 
 class LiveMatchBoards:
@@ -68,11 +69,12 @@ class LiveMatchBoards:
         self._leaders = batch_table(store.spark, f"{self._root}/leaders", MATCH_SNAPSHOT_SCHEMA)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        totals = player_match_totals(valid_rows(log, self._roster), _DAY)
+        totals = player_match_totals(pack_ids(valid_rows(log, self._roster)), _DAY)
         return start(totals, self._refresh, self._root, every, large_state=True)
 
     def _refresh(self, changed_totals: DataFrame, batch_id: int) -> None:
-        days = self._leaders.replace_and_list(of_batch(self._best(changed_totals), batch_id))
+        leaders = unpack_ids(self._best(changed_totals))
+        days = self._leaders.replace_and_list(of_batch(leaders, batch_id))
         self._store.replace_match_boards(self._best(self._leaders.read(days)))
 
     @staticmethod
@@ -104,10 +106,10 @@ class LiveReports:
         return max(days, default=None)
 
     def _refresh(self, lines: DataFrame, batch_id: int) -> None:
-        rows = valid_rows(parse_lines(lines), self._roster)
+        rows = pack_ids(valid_rows(parse_lines(lines), self._roster))
         days = self._tallies.replace_and_list(of_batch(tally(rows, _DAY), batch_id))
         if days:
             scores = tally_scores(add_tallies(self._tallies.read(days), _DAY), _DAY)
-            store_boards(self._store, rank_boards(scores, _DAY))
+            store_boards(self._store, unpack_ids(rank_boards(scores, _DAY)))
         if day := self.report_day():
             publish_reports(self._store, day)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fragboard.game import LOG_COLUMNS
 from fragboard.operators.validation import is_valid
-from fragboard.plans.quarantine import CLEAN_SCHEMA, QUARANTINE_SCHEMA, split_lines
-from fragboard.session import concurrently
+from fragboard.plans.quarantine import SortedLines
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
-from fragboard.streaming.feeds import batch_table, of_batch, start
+from fragboard.streaming.feeds import start
 
 ALERT_PERCENT = 2
 
@@ -19,29 +19,18 @@ _STATUS_SCHEMA = (
 
 
 class LineIngest:
-    """Appends each arriving line, exactly once, to the ``clean`` table or the ``quarantine``."""
+    """Appends each arriving line, exactly once, to the clean table or the quarantine."""
 
     def __init__(self, spark: SparkSession, root: str, roster: Roster = DEFAULT_ROSTER):
-        self._root, self._roster = root, roster
-        self.clean = batch_table(spark, f"{root}/clean", CLEAN_SCHEMA)
-        self.quarantine = batch_table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self._root = root
+        self.tables = SortedLines(spark, f"{root}/lines", roster)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(lines, self._append, self._root, every)
+        return start(lines, self.tables.add_batch, self._root, every)
 
     def read(self) -> DataFrame:
         """Every line taken in so far, with its ``sink`` and, if it is clean, its values."""
-        clean = self.clean.read().withColumn("sink", F.lit("clean"))
-        rejected = self.quarantine.read().withColumn("sink", F.lit("quarantine"))
-        return clean.unionByName(rejected, allowMissingColumns=True).drop("batch_id")
-
-    def _append(self, lines: DataFrame, batch_id: int) -> None:
-        clean, rejected = split_lines(lines, self._roster)
-        concurrently(
-            lines.sparkSession,
-            lambda: self.clean.replace(of_batch(clean, batch_id)),
-            lambda: self.quarantine.replace(of_batch(rejected, batch_id)),
-        )
+        return self.tables.read().select("log_date", "line_no", "sink", *LOG_COLUMNS)
 
 
 class QualityAlerts:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fragboard.functions.packing import pack_ids, unpack_ids
 from fragboard.operators.validation import valid_rows
 from fragboard.operators.weeks import logged_days
 from fragboard.sources.day_table import DayTable
@@ -33,7 +34,8 @@ class MatchSummaries:
         self._table = DayTable(spark, f"{root}/summaries", _SUMMARY_SCHEMA, day_column="first_date")
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = valid_rows(log, self._roster).withColumn("batch_time", F.current_timestamp())
+        stamped = log.withColumn("batch_time", F.current_timestamp())
+        rows = pack_ids(valid_rows(stamped, self._roster))
         seat = ["match_id", "player_id"]
         totals = rows.groupingSets([seat, ["match_id"]], *seat).agg(
             F.min("log_date").alias("first_date"),
@@ -75,7 +77,7 @@ class MatchSummaries:
                 "best_player_id": F.col("player_id"),
             }
         )
-        return self._fold(parts)
+        return unpack_ids(self._fold(parts))
 
     @staticmethod
     def _fold(parts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fragboard.operators.boards import both_boards
 from fragboard.operators.weeks import on_days
 from fragboard.plans import merges
 from fragboard.plans.archive import LogArchive
-from fragboard.plans.quarantine import SortedLines, sort_lines
+from fragboard.plans.quarantine import SortedLines
 from fragboard.plans.restate import RestatedBoards
 from fragboard.sources.local import local_table
 from fragboard.sources.logs import LINE_SCHEMA
@@ -48,9 +48,9 @@ def test_the_archive_takes_each_file_once_even_across_a_stop(spark, tmp_path):
 def test_sorting_a_day_again_replaces_it_in_both_tables(spark, tmp_path):
     def sort(*lines):
         dated = [(october(day), n, text) for n, (day, text) in enumerate(lines)]
-        sort_lines(tables, local_table(spark, LINE_SCHEMA, dated))
+        tables.replace_days(local_table(spark, LINE_SCHEMA, dated))
 
-    tables = SortedLines.at(spark, str(tmp_path))
+    tables = SortedLines(spark, str(tmp_path))
     sort((25, "kept"), (25, line(1, 1)), (26, "was broken"), (27, line(1, 2)))
     sort((26, line(1, 3)), (27, "now broken"))
     assert bag(tables.clean.read(), "match_id") == Counter([(match(1),), (match(3),)])

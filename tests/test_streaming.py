@@ -28,6 +28,7 @@ from tests.support import (
 )
 
 REPLACE = "fragboard.sources.day_table.DayTable.replace"
+ADD_BATCH = "fragboard.plans.quarantine.SortedLines.add_batch"
 
 
 class Feed(NamedTuple):
@@ -50,14 +51,14 @@ class Feed(NamedTuple):
 def crash_and_resume(spark, tmp_path):
     """Run a job on three batches, crashing after a write of the second; return the data set."""
 
-    def run(job, table: str = "match_log", after_crash=lambda: None) -> str:
+    def run(job, table: str = "match_log", write: str = REPLACE, after_crash=lambda: None) -> str:
         rows = datasets.random_rows(6, [20, 21, 23], 50) + [row(1, 1, kills=9, day=21)] * 20
         rows = datasets.as_lines(rows) if table == "log_lines" else rows
         rng = random.Random(0)
         rows.sort(key=lambda values: rng.gauss(-values[0].day, 1.5))
         third, feed = len(rows) // 3, Feed(spark, tmp_path / "feed", table)
         feed.run(job, rows[:third])
-        with stopped_at(REPLACE, after=True):
+        with stopped_at(write, after=True):
             feed.run(job, rows[third:-third])
         after_crash()
         feed.run(job, rows[-third:])
@@ -68,10 +69,9 @@ def crash_and_resume(spark, tmp_path):
 
 def test_line_ingest(spark, store, crash_and_resume):
     job = LineIngest(spark, store.root)
-    data_dir = crash_and_resume(job, "log_lines")
-    columns = ["log_date", "line_no", "sink", "player_id", "match_id", "operator_id", "nb_kills"]
-    assert_matches_sql(job.read().select(columns), streams_sql.STREAM_INGEST_LINES, data_dir)
-    assert {text[-5:] for (text,) in bag(job.quarantine.read(), "line")} == {",14,9"}
+    data_dir = crash_and_resume(job, "log_lines", ADD_BATCH)
+    assert_matches_sql(job.read(), streams_sql.STREAM_INGEST_LINES, data_dir)
+    assert {text[-5:] for (text,) in bag(job.tables.quarantine.read(), "line")} == {",14,9"}
 
 
 def test_quality_alerts(spark, store, crash_and_resume):
