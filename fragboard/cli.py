@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from fragboard.operators.profiling import profile
@@ -34,9 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     try:
-        options.run(get_session(), options)
-    except daily.NoValidRowsError as error:
-        print(error, file=sys.stderr)
+        options.run(get_session(settings={"spark.driver.memory": options.memory}), options)
+    except (AnalysisException, OSError, ValueError) as error:
+        print(f"fragboard: {error}", file=sys.stderr)
         return 1
     return 0
 
@@ -140,6 +141,7 @@ def _seed(options: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fragboard", description="Leaderboards from match logs.")
+    parser.add_argument("--memory", default="4g", help="Spark's heap, unless spark-submit set it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fragboard.game import MATCH_BOARD, OPERATOR_BOARD, WEEK_DAYS
 from fragboard.operators.boards import merge_match_boards, merge_operator_boards, stack
 from fragboard.operators.reports import match_report_lines, operator_report_lines
-from fragboard.operators.weeks import in_rolling_weeks
+from fragboard.operators.weeks import day_array, in_rolling_weeks
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.report_files import write_reports
 from fragboard.sources.snapshots import SnapshotStore
@@ -36,8 +36,7 @@ class Report:
 
     def write(self, entries: DataFrame, folder: str, day: date) -> None:
         """Write the best of ``entries`` as this report for ``day``."""
-        lines = self.lines(entries.withColumn("as_of", F.lit(day)))
-        write_reports(lines, folder, [self.file_name(day)])
+        write_reports(self.lines(_as_of(entries, day)), folder, [self.file_name(day)])
 
 
 OPERATOR_REPORT = Report(
@@ -54,7 +53,7 @@ def latest_snapshots(table: DayTable, count: int = WEEK_DAYS) -> DataFrame:
 
 def publish_reports(store: SnapshotStore, day: date) -> None:
     """Write both reports from each board's latest stored week; ``day`` only names the files."""
-    _publish(store, [day], lambda table: latest_snapshots(table).withColumn("as_of", F.lit(day)))
+    _publish(store, [day], lambda table: _as_of(latest_snapshots(table), day))
 
 
 def publish_reports_as_of(store: SnapshotStore, days: Sequence[date]) -> None:
@@ -69,6 +68,10 @@ def publish_reports_as_of(store: SnapshotStore, days: Sequence[date]) -> None:
     _publish(store, days, weeks)
 
 
+def _as_of(entries: DataFrame, day: date) -> DataFrame:
+    return entries.withColumn("as_of", F.explode(day_array([day])))
+
+
 def _publish(
     store: SnapshotStore, days: Sequence[date], weeks: Callable[[DayTable], DataFrame]
 ) -> None:
