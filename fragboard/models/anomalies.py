@@ -11,8 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragboard.functions.packing import on_packed_ids
+from fragboard.functions.packing import on_packed_ids, pack_ids, unpack_ids
 from fragboard.game import LOG_COLUMNS
+from fragboard.operators.boards import rank_boards
+from fragboard.operators.scores import tally, tally_scores
+from fragboard.operators.skew import broadcast_if_small
 from fragboard.workspace import materialize
 
 HOLD_BACK_SCORE = 6.0
@@ -82,6 +85,15 @@ def unusual_matches(rows: DataFrame, threshold: float = HOLD_BACK_SCORE) -> Data
     )
 
 
+def screened_boards(rows: DataFrame, threshold: float = HOLD_BACK_SCORE) -> DataFrame:
+    """Both boards of every day without the matches held back, whose places go to the next best."""
+    held_back = unusual_matches(rows, threshold).filter("held_back").select("match_id")
+    by_day = ["log_date"]
+    scores = tally_scores(tally(pack_ids(rows), by_day), by_day)
+    cleared = scores.join(broadcast_if_small(pack_ids(held_back)), "match_id", "left_anti")
+    return unpack_ids(rank_boards(cleared, by_day))
+
+
 @on_packed_ids
 def _match_measures(rows: DataFrame) -> DataFrame:
     copies = rows.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("nb_rows"))

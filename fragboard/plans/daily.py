@@ -12,13 +12,14 @@ from fragboard.plans.reporting import publish_reports
 from fragboard.sources.logs import LogFile, read_log, read_log_files
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.sources.snapshots import SnapshotStore
-from fragboard.workspace import materialize_with_days
+from fragboard.workspace import materialize_with_days, scratch_scope
 
 
 class NoValidRowsError(ValueError):
     """A log holds no valid row, which points to a broken feed rather than a quiet day."""
 
 
+@scratch_scope()
 def store_boards(store: SnapshotStore, boards: DataFrame) -> list[date]:
     """Compute daily boards once, store them in place of those days' snapshots and name the days."""
     computed, days = materialize_with_days(boards)

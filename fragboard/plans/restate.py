@@ -13,7 +13,7 @@ from fragboard.operators.weeks import logged_days, on_days
 from fragboard.plans.daily import store_boards
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.snapshots import SnapshotStore
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize, scratch_scope
 
 _SIGHTING_SCHEMA = "log_date date, match_id binary, nb_tallies bigint"
 
@@ -30,6 +30,7 @@ class RestatedBoards:
         self._tallies = DayTable(spark, f"{root}/tallies", f"log_date date, {TALLY_SCHEMA}")
         self._sightings = DayTable(spark, f"{root}/sightings", _SIGHTING_SCHEMA)
 
+    @scratch_scope()
     def apply(self, rows: DataFrame) -> list[date]:
         """Apply the valid rows of one or more whole days, and return the days that were rewritten.
 

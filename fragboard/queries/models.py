@@ -49,3 +49,8 @@ def predict_player_return(spark: SparkSession, data_dir: str, cutoff: date = CUT
 def score_unusual_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's distance from normal play, and whether it looks boosted or replayed."""
     return anomalies.unusual_matches(Dataset(spark, data_dir).rows)
+
+
+def screened_daily_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both boards of every day, without the lobbies and the boosted or replayed matches."""
+    return anomalies.screened_boards(Dataset(spark, data_dir).rows)

@@ -1,26 +1,28 @@
 """The streaming jobs, each run to its end on a table that is replayed in several batches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fragboard.operators.boards import stack
 from fragboard.plans.reporting import REPORTS
 from fragboard.queries.dataset import RUN_DAY, Dataset
-from fragboard.session import concurrently
 from fragboard.sources.report_files import read_reports
 from fragboard.streaming.boards import LiveMatchBoards, LiveOperatorBoards, LiveReports
 from fragboard.streaming.feeds import replay
 from fragboard.streaming.ingest import LineIngest, QualityAlerts
 from fragboard.streaming.matches import MatchSummaries
 from fragboard.streaming.players import ActivePlayers
-from fragboard.workspace import scratch_folder
+from fragboard.workspace import scratch_folder, scratch_scope
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line once, as found in the clean table or the quarantine."""
     data = Dataset(spark, data_dir)
     job = LineIngest(spark, scratch_folder(spark, "ingest"), data.roster)
-    job.start(_replayed(data.log_lines)).awaitTermination()
+    _replay(data.log_lines, job.start)
     return job.read()
 
 
@@ -28,7 +30,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of invalid rows, and whether it is high enough for an alert."""
     data = Dataset(spark, data_dir)
     job = QualityAlerts(spark, scratch_folder(spark, "alerts"), data.roster)
-    job.start(_replayed(data.match_log)).awaitTermination()
+    _replay(data.match_log, job.start)
     return job.read()
 
 
@@ -36,7 +38,7 @@ def stream_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's exact numbers of active and of first-seen players."""
     data = Dataset(spark, data_dir)
     job = ActivePlayers(spark, scratch_folder(spark, "players"), data.roster)
-    job.start(_replayed(data.match_log)).awaitTermination()
+    _replay(data.match_log, job.start)
     return job.read()
 
 
@@ -44,7 +46,7 @@ def stream_match_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per match, over all the batches and days that held its rows."""
     data = Dataset(spark, data_dir)
     job = MatchSummaries(spark, scratch_folder(spark, "matches"), data.roster)
-    job.start(_replayed(data.match_log)).awaitTermination()
+    _replay(data.match_log, job.start)
     return job.read()
 
 
@@ -52,7 +54,7 @@ def stream_operator_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's stored operator board after the last batch."""
     data = Dataset(spark, data_dir)
     store = data.empty_store()
-    LiveOperatorBoards(store, data.roster).start(_replayed(data.match_log)).awaitTermination()
+    _replay(data.match_log, LiveOperatorBoards(store, data.roster).start)
     return store.read_operator_boards()
 
 
@@ -60,16 +62,16 @@ def stream_match_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's stored match board after the last batch."""
     data = Dataset(spark, data_dir)
     store = data.empty_store()
-    LiveMatchBoards(store, data.roster).start(_replayed(data.match_log)).awaitTermination()
+    _replay(data.match_log, LiveMatchBoards(store, data.roster).start)
     return store.read_match_boards()
 
 
 def stream_rolling_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of both rolling reports as published after the last batch of log lines."""
     data = Dataset(spark, data_dir)
-    store, lines = concurrently(spark, data.stocked_store, lambda: _replayed(data.log_lines))
+    store = data.stocked_store()
     job = LiveReports(store, data.roster)
-    job.start(lines).awaitTermination()
+    _replay(data.log_lines, job.start)
     published, day = read_reports(spark, store.report_folder), job.report_day() or RUN_DAY
     return stack(
         published.filter(F.col("file_name") == report.file_name(day)).select(
@@ -79,5 +81,6 @@ def stream_rolling_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _replayed(table: DataFrame) -> DataFrame:
-    return replay(table, scratch_folder(table.sparkSession, "feed"))
+@scratch_scope()
+def _replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    start(replay(table, scratch_folder(table.sparkSession, "feed"))).awaitTermination()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,6 +31,7 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
 
     Every action has ended by the time this returns or raises.
     """
+    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
     return [action.result() for action in running]

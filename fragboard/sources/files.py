@@ -1,6 +1,6 @@
 """File operations on whichever file system Spark is configured for."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
@@ -48,25 +48,31 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in listing)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
-    def make_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        self._make_new_folder()
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Make this folder, which must be new, and return the function that removes it again.
+
+        If that is never called, the folder is removed when the application ends.
+        """
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+        def remove() -> None:
+            self._file_system.delete(self._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+        return remove
+
     @contextmanager
     def staging_folder(self) -> Iterator["Location"]:
         """Lend a new hidden subfolder in which files can be prepared, and remove it afterwards."""
         staging = self / f".staging-{uuid4().hex}"
-        staging._make_new_folder()
+        remove = staging.make_temporary_folder()
         try:
             yield staging
         finally:
-            staging._file_system.delete(staging._hadoop_path, True)
-
-    def _make_new_folder(self) -> None:
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._hadoop_path)
+            remove()
 
     def publish_as(self, target: "Location") -> None:
         """Rename this finished file to ``target``, so that no reader sees it half-written."""

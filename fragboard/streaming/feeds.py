@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.files import Location
+from fragboard.workspace import scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -70,8 +71,13 @@ def start(
     The stream looks for input at intervals such as ``every="1 minute"``. Without an interval it
     works off the input that is there, and ends.
     """
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            on_batch(rows, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    writer = changes.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     with _defaults(changes.sparkSession, _ON_DISK_STATE if large_state else {}):
         return writer.option("checkpointLocation", f"{root}/progress").start()
 

@@ -4,6 +4,9 @@ Intermediate results go there rather than to executor disks, so that they outliv
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from fragboard.sources.files import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,12 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
+    """Make a new shared folder that ends with the `scratch_scope`, or else the application."""
     folder = Location(spark, shared_folder(spark)) / f"fragboard-{label}-{uuid4().hex}"
-    folder.make_temporary_folder()
+    remove = folder.make_temporary_folder()
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block, or a decorated function, takes as soon as it ends.
+
+    No DataFrame that reads that space may be used afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 

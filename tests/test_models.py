@@ -10,10 +10,12 @@ from fragboard.game import OPERATOR_IDS
 from fragboard.models import anomalies, ratings, returns, strength, styles, taste
 from fragboard.operators.synthetic import SyntheticLog
 from fragboard.queries import models
+from fragboard.queries.common_sql import VALID, daily_boards
 from fragboard.queries.dataset import Dataset
 from fragboard.queries.models import CUTOFF
 from fragboard.sources.roster import Roster
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     bag,
     frame,
@@ -207,6 +209,16 @@ def test_planted_matches_are_held_back_and_normal_ones_are_not(spark):
     assert scored.score[match(4)] > anomalies.HOLD_BACK_SCORE > 2 * scored.score.median()
 
 
+def test_screened_boards_are_the_boards_of_the_cleared_matches(spark, sample_dir):
+    scored = frame(models.score_unusual_matches(spark, sample_dir))
+    held_back = list(scored[scored.held_back].match_id)
+    assert 0 < len(held_back) < 0.05 * len(scored)
+    cleared = f"(FROM {VALID} WHERE match_id NOT IN {held_back})"
+    columns = "board, log_date, operator_id, place, match_id, nb_kills"
+    sql = f"SELECT {columns} FROM {daily_boards(cleared)}"
+    assert_matches_sql(models.screened_daily_boards(spark, sample_dir), sql, sample_dir)
+
+
 def test_a_lone_match_is_normal(spark):
     scored = anomalies.unusual_matches(log_table(spark, [row(1, 1)])).first()
     assert (scored.score, scored.held_back) == (pytest.approx(0, abs=1e-9), False)

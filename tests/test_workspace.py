@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from fragboard import workspace
+from fragboard.session import concurrently
 from fragboard.sources.files import Location
 from tests.support import visible_files, write_text
 
@@ -21,6 +22,18 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert f"{workspace.shared_folder(spark).removeprefix('file:')}/fragboard-" in file
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    def take() -> Location:
+        return Location(spark, workspace.scratch_folder(spark, "test"))
+
+    before = take()
+    with workspace.scratch_scope():
+        within = [take(), *concurrently(spark, take, take)]
+        assert all(folder.exists() for folder in within)
+    assert not any(folder.exists() for folder in within)
+    assert before.exists() and take().exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_without_folder("yarn"))
