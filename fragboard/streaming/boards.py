@@ -43,6 +43,7 @@ class LiveOperatorBoards:
         self._sums = batch_table(store.spark, f"{self._root}/sums", self._SCHEMA)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log rows; see `feeds.start` for ``every``."""
         return start(log, self._refresh, self._root, every)
 
     def _refresh(self, log: DataFrame, batch_id: int) -> None:
@@ -69,6 +70,7 @@ class LiveMatchBoards:
         self._leaders = batch_table(store.spark, f"{self._root}/leaders", MATCH_SNAPSHOT_SCHEMA)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log rows; see `feeds.start` for ``every``."""
         totals = player_match_totals(pack_ids(valid_rows(log, self._roster)), _DAY)
         return start(totals, self._refresh, self._root, every, large_state=True)
 
@@ -98,6 +100,7 @@ class LiveReports:
         )
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log lines; see `feeds.start` for ``every``."""
         return start(lines, self._refresh, self._root, every)
 
     def report_day(self) -> date | None:

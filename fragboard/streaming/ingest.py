@@ -26,6 +26,7 @@ class LineIngest:
         self.tables = SortedLines(spark, f"{root}/lines", roster)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log lines; see `feeds.start` for ``every``."""
         return start(lines, self.tables.add_batch, self._root, every)
 
     def read(self) -> DataFrame:
@@ -47,6 +48,7 @@ class QualityAlerts:
         self._status = DayTable(spark, f"{root}/status", _STATUS_SCHEMA)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log rows; see `feeds.start` for ``every``."""
         counts = log.groupBy("log_date").agg(
             F.count("*").alias("nb_rows"), F.count_if(~is_valid(self._roster)).alias("nb_invalid")
         )
@@ -59,4 +61,5 @@ class QualityAlerts:
         return start(status, lambda changed, _: self._status.replace(changed), self._root, every)
 
     def read(self) -> DataFrame:
+        """The status of every day seen so far."""
         return self._status.read()

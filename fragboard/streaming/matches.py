@@ -1,6 +1,8 @@
 """Assembling matches from rows that are scattered over batches and days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +19,6 @@ _SUMMARY_SCHEMA = (
     "match_id string, first_date date, last_date date, nb_rows bigint, nb_players bigint, "
     "total_kills bigint, best_total bigint, best_player_id string"
 )
-_DAYS_NOTE = "_DAYS"
 
 
 class MatchSummaries:
@@ -25,8 +26,7 @@ class MatchSummaries:
 
     Spark's state holds running totals per match and per match and player, so a lobby that never
     closes is spread over the cluster and its past is never read again. A batch rewrites only the
-    days on which its matches began. A player is new to a match if all their rows in it carry the
-    timestamp of the same batch.
+    days on which its matches began.
     """
 
     def __init__(self, spark: SparkSession, root: str, roster: Roster = DEFAULT_ROSTER):
@@ -34,19 +34,12 @@ class MatchSummaries:
         self._table = DayTable(spark, f"{root}/summaries", _SUMMARY_SCHEMA, day_column="first_date")
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        stamped = log.withColumn("batch_time", F.current_timestamp())
-        rows = pack_ids(valid_rows(stamped, self._roster))
-        seat = ["match_id", "player_id"]
-        totals = rows.groupingSets([seat, ["match_id"]], *seat).agg(
-            F.min("log_date").alias("first_date"),
-            F.max("log_date").alias("last_date"),
-            F.count("*").alias("nb_rows"),
-            F.sum("nb_kills").alias("total_kills"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_first_batch"),
-        )
+        """Follow a stream of log rows; see `feeds.start` for ``every``."""
+        totals = _running_totals(pack_ids(valid_rows(log, self._roster)))
         return start(totals, self._upsert, self._root, every, large_state=True)
 
     def read(self) -> DataFrame:
+        """The summary of every match seen so far."""
         return self._table.read()
 
     def _upsert(self, changed_totals: DataFrame, batch_id: int) -> None:
@@ -55,40 +48,66 @@ class MatchSummaries:
         A stop can leave a day of the table missing, so a batch that comes again takes its days from
         what it had set aside. Only the latest batch can come again.
         """
-        changes, days = materialize_with_days(self._changes(changed_totals), "first_date")
+        changes, days = materialize_with_days(_changed_matches(changed_totals), "first_date")
         aside = Location(self._spark, self._root) / "latest_batch"
-        note = aside / f"{_DAYS_NOTE}_{batch_id}"
+        note = aside / f"_DAYS_OF_BATCH_{batch_id}"
         if not note.exists():
-            known = self._table.read().join(changes, "match_id", "left_semi")
-            touched = sorted({*days, *logged_days(known, "first_date")})
-            merged = self._fold(self._table.read(touched).unionByName(changes))
+            touched = days + self._days_moved_from(changes, days)
+            merged = _fold(self._table.read(touched).unionByName(changes.drop("is_new")))
             merged.hint("rebalance", "first_date").write.mode("overwrite").parquet(aside.path)
             aside.write_days(note.name, touched)
         rows = self._spark.read.schema(_SUMMARY_SCHEMA).parquet(aside.path)
         filled = self._table.replace_and_list(rows)
         self._table.replace_with_nothing(set(note.read_days()) - set(filled))
 
-    def _changes(self, changed_totals: DataFrame) -> DataFrame:
-        is_player = F.col("player_id").isNotNull()
-        parts = changed_totals.withColumns(
-            {
-                "nb_players": (is_player & F.col("is_first_batch")).cast("bigint"),
-                "best_total": F.when(is_player, F.col("total_kills")),
-                "best_player_id": F.col("player_id"),
-            }
-        )
-        return unpack_ids(self._fold(parts))
-
-    @staticmethod
-    def _fold(parts: DataFrame) -> DataFrame:
-        """One row per match: new players add up, and the highest running total is the latest."""
-        best_first = F.struct(-F.coalesce("best_total", F.lit(-1)), "best_player_id")
-        return parts.groupBy("match_id").agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.max("nb_rows").alias("nb_rows"),
-            F.sum("nb_players").alias("nb_players"),
-            F.max("total_kills").alias("total_kills"),
-            F.max("best_total").alias("best_total"),
-            F.min_by("best_player_id", best_first).alias("best_player_id"),
-        )
+    def _days_moved_from(self, changes: DataFrame, days: list[date]) -> list[date]:
+        """The other days that hold a changed match, because it turned out to have begun earlier.
+
+        They are searched only if some known match is not stored on one of ``days``.
+        """
+        others = [day for day in self._table.days() if days and day > days[0] and day not in days]
+        moved = changes.filter("NOT is_new").join(self._table.read(days), "match_id", "left_anti")
+        if not others or moved.isEmpty():
+            return []
+        return logged_days(self._table.read(others).join(moved, "match_id", "semi"), "first_date")
+
+
+def _running_totals(rows: DataFrame) -> DataFrame:
+    """Totals per match and per seat, which are new while all their rows share one batch's time."""
+    seat = ["match_id", "player_id"]
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupingSets([seat, ["match_id"]], *seat).agg(
+        F.min("log_date").alias("first_date"),
+        F.max("log_date").alias("last_date"),
+        F.count("*").alias("nb_rows"),
+        F.sum("nb_kills").alias("total_kills"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
+
+
+def _changed_matches(changed_totals: DataFrame) -> DataFrame:
+    """Summaries in which the players are only the new ones, and the best is of those changed."""
+    is_seat = F.col("player_id").isNotNull()
+    parts = changed_totals.withColumns(
+        {
+            "nb_players": (is_seat & F.col("is_new")).cast("bigint"),
+            "best_total": F.when(is_seat, F.col("total_kills")),
+            "best_player_id": F.col("player_id"),
+        }
+    )
+    return unpack_ids(_fold(parts, F.bool_and("is_new").alias("is_new")))
+
+
+def _fold(parts: DataFrame, *more: Column) -> DataFrame:
+    """One row per match: new players add up, and the highest running total is the latest."""
+    best_first = F.struct(-F.coalesce("best_total", F.lit(-1)), "best_player_id")
+    return parts.groupBy("match_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.max("nb_rows").alias("nb_rows"),
+        F.sum("nb_players").alias("nb_players"),
+        F.max("total_kills").alias("total_kills"),
+        F.max("best_total").alias("best_total"),
+        F.min_by("best_player_id", best_first).alias("best_player_id"),
+        *more,
+    )

@@ -24,6 +24,7 @@ class ActivePlayers:
         )
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log rows; see `feeds.start` for ``every``."""
         return start(log, self._add_unseen, self._root, every)
 
     def read(self) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.support import (
     log_table,
     match,
     october,
+    player,
     row,
     run_sql,
     stopped_at,
@@ -94,6 +95,14 @@ def test_match_summaries_even_if_the_crash_cost_a_day_of_the_table(spark, store,
     assert_matches_sql(job.read(), streams_sql.STREAM_MATCH_SUMMARIES, data_dir)
 
 
+def test_a_summary_moves_to_the_earlier_day_that_arrives_later(spark, store, tmp_path):
+    job, feed = MatchSummaries(spark, store.root), Feed(spark, tmp_path / "feed", "match_log")
+    feed.run(job, [row(2, 1, kills=3, day=23)])
+    feed.run(job, [row(2, 1, kills=9, day=19)])
+    feed.run(job, [row(1, 1, kills=3, day=20), row(2, 1, kills=0, day=21)])
+    assert job.read().collect() == [(match(1), october(20), october(23), 3, 2, 6, 3, player(1))]
+
+
 def test_operator_boards(store, crash_and_resume):
     data_dir = crash_and_resume(LiveOperatorBoards(store))
     assert_matches_sql(store.read_operator_boards(), streams_sql.STREAM_OPERATOR_BOARD, data_dir)
