@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from fragboard.game import WEEK_DAYS
 from fragboard.operators.profiling import profile
 from fragboard.operators.sampling import SAMPLE_MATCHES
 from fragboard.operators.synthetic import BATCH_MATCHES
@@ -51,7 +52,8 @@ def _process(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the rolling reports from the stored boards."""
-    reporting.publish_reports(SnapshotStore(spark, options.root), options.day)
+    store = SnapshotStore(spark, options.root)
+    reporting.publish_reports(store, options.day, options.days, options.until)
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,13 +154,18 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("process", _process, "log", "day", "root", "roster")
-    add("report", _report, "day", "root")
     add("catch-up", _catch_up, "logs", "root", "roster")
     add("reprocess", _reprocess, "logs", "root", "roster")
     add("archive", _archive, "logs", "output", "roster")
     add("anonymize", _anonymize, "logs", "output", "roster")
     add("profile", _profile, "log", "roster")
 
+    command = add("report", _report, "day", "root")
+    command.add_argument("--days", type=int, default=WEEK_DAYS, help="stored days to merge")
+    command.add_argument(
+        "--until", type=date.fromisoformat, default=date.max, help="leave out later snapshots"
+    )
+
     command = add("sample", _sample, "log", "output", "seed", "roster")
     command.add_argument("--matches", type=int, default=SAMPLE_MATCHES, help="matches to keep")
 

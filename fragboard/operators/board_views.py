@@ -15,9 +15,10 @@ from fragboard.operators.boards import (
     list_length,
     match_board,
     rank_boards,
+    top_entries,
 )
 from fragboard.operators.ranking import with_standing
-from fragboard.operators.scores import tally, tally_scores
+from fragboard.operators.scores import player_match_totals, tally, tally_scores
 from fragboard.operators.skew import broadcast_if_small
 from fragboard.operators.weeks import in_rolling_weeks
 from fragboard.workspace import materialize
@@ -88,18 +89,15 @@ def cut_ties(rows: DataFrame, sizes: BoardSizes = DEFAULT_SIZES) -> DataFrame:
     )
 
 
+@on_packed_ids
 def top_match_players(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> DataFrame:
     """Each day's match board, with the lowest id and the number of players who set each score."""
-    entry = [*_DAY_MATCH, "match_place", "match_score"]
-    totals = _rows_of_top_matches(rows, size).groupBy(*entry, "player_id").sum("nb_kills")
+    totals = materialize(player_match_totals(rows, _DAY))
+    scores = totals.groupBy(*_DAY_MATCH).agg(F.max("nb_kills").alias("nb_kills"))
+    board = broadcast_if_small(top_entries(scores, _DAY, size))
     return (
-        totals.filter(F.col("sum(nb_kills)") == F.col("match_score"))
-        .groupBy(
-            "log_date",
-            F.col("match_place").alias("place"),
-            "match_id",
-            F.col("match_score").alias("nb_kills"),
-        )
+        totals.join(board, [*_DAY_MATCH, "nb_kills"])
+        .groupBy(board.columns)
         .agg(F.min("player_id").alias("player_id"), F.count("*").alias("nb_best_players"))
     )
 
@@ -107,8 +105,9 @@ def top_match_players(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> DataFram
 def top_match_scoreboards(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> DataFrame:
     """All players of each day's best matches, with their place, totals and best operator."""
     player = [*_DAY_MATCH, "player_id", "match_place"]
+    board = match_board(rows, _DAY, size).select(*_DAY_MATCH, F.col("place").alias("match_place"))
     by_operator = (
-        _rows_of_top_matches(rows, size)
+        rows.join(broadcast_if_small(board), _DAY_MATCH)
         .groupBy(*player, "operator_id")
         .agg(F.count("*").alias("nb_rows"), F.sum("nb_kills").alias("nb_kills"))
     )
@@ -126,9 +125,3 @@ def top_match_scoreboards(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> Data
         "nb_kills",
         "best_operator_id",
     )
-
-
-def _rows_of_top_matches(rows: DataFrame, size: int) -> DataFrame:
-    board = match_board(rows, _DAY, size)
-    renamed = board.withColumnsRenamed({"place": "match_place", "nb_kills": "match_score"})
-    return rows.join(broadcast_if_small(renamed), _DAY_MATCH)

@@ -39,6 +39,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
 
 def _choose_hosts(edges: DataFrame, priorities: Draws) -> DataFrame:
+    """Each node's ``degree``, and as ``host`` the first by priority of it and its neighbours."""
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     stays = priorities.bits("node") <= priorities.bits("other")
     offers = both_ways.withColumn("host", F.when(stays, F.col("node")).otherwise(F.col("other")))
@@ -72,6 +73,8 @@ def _follow(moves: DataFrame, host_labels: DataFrame | None) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """Label the few edges that are left, by hooking trees together and flattening them."""
+
     def label(batches):
         ends = pd.concat(batches)
         codes, nodes = pd.factorize(np.concatenate([ends["a"], ends["b"]]))

@@ -45,7 +45,8 @@ def sample_matches(rows: DataFrame, seed: int, nb_matches: int = SAMPLE_MATCHES)
 def corrupt_rows(rows: DataFrame, seed: int, ratio: float = CORRUPTION_RATIO) -> DataFrame:
     """Give exactly floor(n * ratio) rows a ``fault``, with the damaged cells in ``out_*``."""
     drawn, nb_rows = _with_draws(rows, Draws(seed, "faults"))
-    faulty = with_faults(drawn, fault_cutoffs(drawn, [], ratio, F.lit(max(nb_rows, 1))), by=[])
+    cutoff = fault_cutoffs(drawn, [], ratio, min_rows=F.lit(max(nb_rows, 1))).scalar()
+    faulty = drawn.withColumn("cutoff", cutoff).withColumn("fault", fault())
     return faulty.select(
         *rows.columns, "fault", *[damaged(name).alias(f"out_{name}") for name in LOG_COLUMNS]
     )
@@ -58,14 +59,10 @@ def fault_cutoffs(drawn: DataFrame, by: Sequence[str], ratio: float, min_rows: C
     return broadcast_if_small(draw_cutoffs(drawn, by, ratio, min_rows))
 
 
-def with_faults(drawn: DataFrame, cutoffs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add a uniformly chosen ``fault`` to the rows whose ``draw`` is within their cutoff."""
-    if by:
-        rows = drawn.join(cutoffs, list(by), "left")
-    else:
-        rows = drawn.withColumn("cutoff", cutoffs.scalar())
-    kind = (F.pmod(F.xxhash64("draw"), F.lit(len(FAULTS))) + 1).cast("int")
-    return rows.withColumn("fault", F.when(F.col("draw") <= F.col("cutoff"), kind)).drop("cutoff")
+def fault() -> Column:
+    """A uniformly chosen fault for a row whose ``draw`` is within its ``cutoff``, else null."""
+    number = (F.pmod(F.xxhash64("draw"), F.lit(len(FAULTS))) + 1).cast("int")
+    return F.when(F.col("draw") <= F.col("cutoff"), number)
 
 
 def damaged(name: str) -> Column:

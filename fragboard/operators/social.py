@@ -104,6 +104,7 @@ def _head_to_head(matches: DataFrame, min_matches: int) -> DataFrame:
 
 
 def _with_group_facts(members: DataFrame, *more: Column) -> DataFrame:
+    """Add to each member its component's lowest id, its size and ``more`` aggregates."""
     groups = members.groupBy("component").agg(
         F.min("node").alias("lowest_id"), F.count("*").alias("nb_players"), *more
     )

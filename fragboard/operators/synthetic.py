@@ -24,7 +24,7 @@ from fragboard.game import (
     MIN_MATCH_SIZE,
     SEATS,
 )
-from fragboard.operators.sampling import damaged, fault_cutoffs, with_faults
+from fragboard.operators.sampling import damaged, fault, fault_cutoffs
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 
 BATCH_MATCHES = 100_000
@@ -56,9 +56,9 @@ class SyntheticLog:
         """The log's rows, batch after batch, with the numbers and the fault behind each."""
         cells = self._shuffled_cells(spark)
         if self.corruption_ratio:
-            cells = with_faults(
-                cells.withColumn("draw", self._fault_draw()), self._cutoffs(spark), ["batch_no"]
-            )
+            drawn = cells.withColumn("draw", self._fault_draw())
+            cells = drawn.join(self._cutoffs(spark), "batch_no", "left")
+            cells = cells.withColumn("fault", fault())
         else:
             cells = cells.withColumn("fault", F.lit(None).cast("int"))
         played = self._with_values(cells).withColumns({c: damaged(c) for c in LOG_COLUMNS})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.functions.ids import is_uuid_v4
-from fragboard.game import LOG_COLUMNS, MAX_KILLS, MIN_KILLS
+from fragboard.game import KILL_COUNTS, LOG_COLUMNS
 from fragboard.sources.logs import parse_lines
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 
@@ -30,19 +30,22 @@ def has_known_operator(roster: Roster) -> Column:
     return roster.contains(F.col("operator_id"))
 
 
-def has_possible_kills() -> Column:
+def has_possible_kills(kills: range = KILL_COUNTS) -> Column:
     """The kill count is one that a single row can report."""
-    return F.col("nb_kills").between(MIN_KILLS, MAX_KILLS)
+    return F.col("nb_kills").between(kills[0], kills[-1])
 
 
-def is_valid(roster: Roster = DEFAULT_ROSTER) -> Column:
+def is_valid(roster: Roster = DEFAULT_ROSTER, kills: range = KILL_COUNTS) -> Column:
     """All four rules hold. The result is never null, and the costly rule is tried last."""
-    return is_complete() & has_possible_kills() & has_known_operator(roster) & has_wellformed_ids()
+    cheap_rules = is_complete() & has_possible_kills(kills) & has_known_operator(roster)
+    return cheap_rules & has_wellformed_ids()
 
 
-def valid_rows(log: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
+def valid_rows(
+    log: DataFrame, roster: Roster = DEFAULT_ROSTER, kills: range = KILL_COUNTS
+) -> DataFrame:
     """Keep the valid rows of a log, repeats included."""
-    return log.filter(is_valid(roster))
+    return log.filter(is_valid(roster, kills))
 
 
 def readable_number(name: str) -> Column:

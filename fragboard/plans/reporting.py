@@ -46,14 +46,16 @@ MATCH_REPORT = Report(MATCH_BOARD, "match_top10", merge_match_boards, match_repo
 REPORTS = (OPERATOR_REPORT, MATCH_REPORT)
 
 
-def latest_snapshots(table: DayTable, count: int = WEEK_DAYS) -> DataFrame:
-    """The entries of a board's latest ``count`` stored days, or of all if there are fewer."""
-    return table.read(table.days()[-count:])
+def latest_snapshots(table: DayTable, count: int = WEEK_DAYS, until: date = date.max) -> DataFrame:
+    """The entries of a board's latest ``count`` stored days up to ``until``, or of all if fewer."""
+    return table.read([day for day in table.days() if day <= until][-count:])
 
 
-def publish_reports(store: SnapshotStore, day: date) -> None:
-    """Write both reports from each board's latest stored week; ``day`` only names the files."""
-    _publish(store, [day], lambda table: _as_of(latest_snapshots(table), day))
+def publish_reports(
+    store: SnapshotStore, day: date, week: int = WEEK_DAYS, until: date = date.max
+) -> None:
+    """Write both reports from each board's `latest_snapshots`; ``day`` only names the files."""
+    _publish(store, [day], lambda table: _as_of(latest_snapshots(table, week, until), day))
 
 
 def publish_reports_as_of(store: SnapshotStore, days: Sequence[date]) -> None:

@@ -11,8 +11,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Logs compress to a few bytes per row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # A task holds a sketch per day and operator, far more than the default of 128 groups.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task holds a sketch per day and operator, which soon exceeds the default of 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
 }
 
 

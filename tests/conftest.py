@@ -6,6 +6,7 @@ import pytest
 from fragboard.session import get_session
 from fragboard.sources.snapshots import SnapshotStore
 from tests import datasets
+from tests.support import match, october, row
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,16 @@ def empty_dir(tmp_path_factory) -> str:
     return datasets.write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def lone_dir(tmp_path_factory) -> str:
+    """Copies of a single log row, a single stored entry and no log lines."""
+    return datasets.write(
+        tmp_path_factory.mktemp("lone"),
+        match_log=[row(1, 1, kills=0, day=20)] * 30,
+        match_snapshots=[(october(1), match(2), 3)],
+    )
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> SnapshotStore:
     return SnapshotStore(spark, str(tmp_path / "store"))

@@ -91,6 +91,13 @@ def test_the_week_is_the_latest_seven_snapshots_however_far_apart(store, tmp_pat
     assert store.read_match_boards().count() == len(days)
 
 
+def test_a_report_of_a_past_day_can_leave_out_later_snapshots(store, tmp_path):
+    deliver(store, tmp_path / "logs", {day: [line(1, day)] for day in (1, 2, 5, 9)})
+    reporting.publish_reports(store, october(6), week=2, until=october(6))
+    report = visible_files(store.report_folder)["match_top10_20241006.txt"]
+    assert report.decode().split() == [f"{match(2)}:1", f"{match(5)}:1"]
+
+
 def test_an_empty_store_gives_empty_reports(store):
     reporting.publish_reports(store, october(27))
     assert list(visible_files(store.report_folder).values()) == [b"", b""]

@@ -63,6 +63,11 @@ def test_windows_line_endings_and_a_missing_last_one_are_accepted(spark, tmp_pat
     assert valid_rows(logs.read_log(spark, str(tmp_path))).count() == 2
 
 
+def test_the_roster_and_the_kill_range_can_be_changed(spark):
+    log = log_table(spark, [row(1, 1, 14, 5), *[row(1, 1, 254, kills) for kills in (0, 5, 6)]])
+    assert valid_rows(log, Roster([254]), kills=range(1, 6)).collect() == [row(1, 1, 254, 5)]
+
+
 def test_a_rejected_line_gets_the_first_rule_it_breaks(spark):
     reasons = {
         "": "missing_value",

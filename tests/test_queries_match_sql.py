@@ -47,7 +47,7 @@ def results(spark, request):
 
 
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "lone_dir", "empty_dir"])
 def test_query_matches_its_sql(request, results, data, query, sql):
     assert_matches_sql(results[query, data].result(), sql, request.getfixturevalue(data))
 
