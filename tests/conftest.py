@@ -49,6 +49,12 @@ def lone_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """The realistic data set, and then the awkward one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> SnapshotStore:
     return SnapshotStore(spark, str(tmp_path / "store"))

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date
@@ -12,6 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from fragboard.functions.ids import UUID_V4
+from fragboard.game import OPERATOR_IDS
 from fragboard.queries.common_sql import VALID
 from fragboard.sources.local import local_table
 from fragboard.sources.logs import DATED_LOG_SCHEMA
@@ -46,6 +49,17 @@ def line(player_no: int, match_no: int, operator: object = 14, kills: object = 1
     return f"{player(player_no)},{match(match_no)},{operator},{kills}"
 
 
+def parse_by_hand(text: str) -> tuple | None:
+    """The four values of a valid line, or None."""
+    number = "[+-]?[0-9]+"
+    fields = ",".join(f'("{cell}"|{cell})' for cell in (UUID_V4, UUID_V4, number, number))
+    if not (found := re.match(rf"{fields}(,|\Z)", text)):
+        return None
+    player_id, match_id, operator, kills = (field.strip('"') for field in found.groups()[:4])
+    is_possible = int(operator) in OPERATOR_IDS and 0 <= int(kills) <= 4
+    return (player_id, match_id, int(operator), int(kills)) if is_possible else None
+
+
 def log_table(spark, rows):
     return local_table(spark, DATED_LOG_SCHEMA, rows)
 

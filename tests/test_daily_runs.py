@@ -1,6 +1,7 @@
 """The jobs on real files: what they write, and what a rerun or a stop leaves behind."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,18 @@ from fragboard.queries import daily_runs
 from fragboard.queries.common_sql import candidates, ranked_boards, valid_lines
 from fragboard.sources.logs import find_log_files
 from fragboard.sources.snapshots import SnapshotStore
-from tests.support import bag, line, match, october, run_sql, stopped_at, visible_files, write_text
+from tests.datasets import INVALID_LINES, ODD_VALID_LINES
+from tests.support import (
+    bag,
+    line,
+    match,
+    october,
+    parse_by_hand,
+    run_sql,
+    stopped_at,
+    visible_files,
+    write_text,
+)
 
 
 def write_logs(folder: Path, logs: dict[int, list[str]]) -> str:
@@ -161,6 +173,25 @@ def test_a_rehearsal_ends_in_two_full_reports(spark, sample_dir):
     assert sum(bool(re.fullmatch(rf"{UUID_V4}:\d+", r.line)) for r in lines) == 10
 
 
+def test_a_rehearsal_ranks_the_undamaged_lines_of_its_log(store, tmp_path):
+    sample = write_text(tmp_path / "sample.log", [*INVALID_LINES, *ODD_VALID_LINES[:2]])
+    times = generate.rehearse(store, sample, october(27), nb_matches=80, seed=1)
+
+    lines = b"".join(visible_files(f"{store.root}/rehearsal").values()).decode().splitlines()
+    rows = [cells for cells in map(parse_by_hand, lines) if cells]
+    totals, best = Counter(), Counter()
+    for player_id, match_id, _, kills in rows:
+        totals[match_id, player_id] += kills
+        best[match_id] = max(best[match_id], totals[match_id, player_id])
+    board = sorted(best, key=lambda match_id: (-best[match_id], match_id))[:10]
+
+    assert list(times) == ["backfill", "generate", "process"]
+    assert len(lines) - len(rows) == len(lines) // 1000 > 0
+    assert len(store.match_boards.days()) == 11
+    report = visible_files(store.report_folder)["match_top10_20241027.txt"]
+    assert report.decode().split() == [f"{match_id}:{best[match_id]}" for match_id in board]
+
+
 def test_a_rehearsal_refuses_a_store_that_is_in_use(store, tmp_path):
     deliver(store, tmp_path / "logs", {26: [line(1, 1)]})
     with pytest.raises(ValueError, match="would replace"):

@@ -1,6 +1,5 @@
 """Reading, validating and writing logs. The damaged text here is made up for the tests."""
 
-import re
 from collections import Counter
 
 import pytest
@@ -8,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fragboard.functions.ids import UUID_V4
-from fragboard.game import LOG_COLUMNS, OPERATOR_IDS
+from fragboard.game import LOG_COLUMNS
 from fragboard.operators import quality
 from fragboard.operators.anonymize import rekey_matches
 from fragboard.operators.validation import judge_lines, valid_rows
@@ -17,23 +16,23 @@ from fragboard.sources import logs
 from fragboard.sources.local import local_table
 from fragboard.sources.roster import Roster
 from tests.datasets import BAD_IDS, INVALID_LINES, ODD_VALID_LINES
-from tests.support import bag, line, log_table, october, player, row, valid_frame, write_text
+from tests.support import (
+    bag,
+    line,
+    log_table,
+    october,
+    parse_by_hand,
+    player,
+    row,
+    valid_frame,
+    write_text,
+)
 
 
 def line_table(spark, texts):
     return local_table(spark, logs.LINE_SCHEMA, [(october(27), n, t) for n, t in enumerate(texts)])
 
 
-def parse_by_hand(text: str) -> tuple | None:
-    number = "[+-]?[0-9]+"
-    fields = ",".join(f'("{cell}"|{cell})' for cell in (UUID_V4, UUID_V4, number, number))
-    if not (found := re.match(rf"{fields}(,|\Z)", text)):
-        return None
-    player_id, match_id, operator, kills = (field.strip('"') for field in found.groups()[:4])
-    is_possible = int(operator) in OPERATOR_IDS and 0 <= int(kills) <= 4
-    return (player_id, match_id, int(operator), int(kills)) if is_possible else None
-
-
 @st.composite
 def damaged_lines(draw):
     text = draw(st.sampled_from([line(1, 1), *ODD_VALID_LINES[:5], ODD_VALID_LINES[-1]]))

@@ -14,6 +14,7 @@ from fragboard.queries.common_sql import VALID, daily_boards
 from fragboard.queries.dataset import Dataset
 from fragboard.queries.models import CUTOFF
 from fragboard.sources.roster import Roster
+from tests import datasets
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -97,6 +98,17 @@ def test_predicted_kills_beat_the_players_own_means(spark, sample_dir):
     assert error < np.linalg.norm(baseline - later.nb_kills)
 
 
+def test_a_pick_never_seen_is_predicted_from_its_player_and_its_operator(spark, tmp_path):
+    bonus = {14: 0, 24: 2}
+    picks = [(n, operator, n % 3 + bonus[operator]) for n in range(9) for operator in bonus]
+    history = [row(n, 1, operator, kills, day=20) for n, operator, kills in picks[1:-1]] * 200
+    dirt = [row(0, 1, kills=200, day=20), (october(26), None, match(1), 14, 4)] * 500
+    later = [row(n, 2, operator, kills, day=26) for n, operator, kills in (picks[0], picks[-1])]
+    data_dir = datasets.write(tmp_path, match_log=history + dirt + later)
+    forecast = frame(models.predict_kills(spark, data_dir)).sort_values("player_id")
+    assert list(forecast.predicted) == pytest.approx([0, 4], abs=0.2)
+
+
 def test_kills_are_predicted_for_newcomers_but_not_without_history(spark):
     newcomer = [row(2, 2, operator=24, kills=0, day=27)]
     assert strength.forecast_kills(log_table(spark, newcomer), CUTOFF).collect() == []
@@ -209,14 +221,14 @@ def test_planted_matches_are_held_back_and_normal_ones_are_not(spark):
     assert scored.score[match(4)] > anomalies.HOLD_BACK_SCORE > 2 * scored.score.median()
 
 
-def test_screened_boards_are_the_boards_of_the_cleared_matches(spark, sample_dir):
-    scored = frame(models.score_unusual_matches(spark, sample_dir))
+def test_screened_boards_are_the_boards_of_the_cleared_matches(spark, data_dir):
+    scored = frame(models.score_unusual_matches(spark, data_dir))
     held_back = list(scored[scored.held_back].match_id)
     assert 0 < len(held_back) < 0.05 * len(scored)
     cleared = f"(FROM {VALID} WHERE match_id NOT IN {held_back})"
     columns = "board, log_date, operator_id, place, match_id, nb_kills"
     sql = f"SELECT {columns} FROM {daily_boards(cleared)}"
-    assert_matches_sql(models.screened_daily_boards(spark, sample_dir), sql, sample_dir)
+    assert_matches_sql(models.screened_daily_boards(spark, data_dir), sql, data_dir)
 
 
 def test_a_lone_match_is_normal(spark):

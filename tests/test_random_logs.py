@@ -115,16 +115,18 @@ def test_generated_logs_take_their_size_and_roster_from_the_data(spark, awkward_
     assert list(per_batch) == [math.ceil(nb_matches / 10)] * 10
 
 
-def test_each_fault_damages_its_one_cell(spark, sample_dir):
-    rows, valid = frame(synthetic.corrupt_log(spark, sample_dir)), valid_frame(sample_dir)
+def test_each_fault_damages_its_one_cell(spark, data_dir):
+    rows, valid = frame(synthetic.corrupt_log(spark, data_dir)), valid_frame(data_dir)
     assert_same_rows(rows[valid.columns], valid)
     assert rows.fault.count() == len(valid) // 1000
     assert_shares(rows[rows.fault.notna()].log_date, dict(valid.log_date.value_counts(True)))
 
-    expected = rows[list(LOG_COLUMNS)].astype({"operator_id": float, "nb_kills": float})
+    nullable = {"operator_id": "Int64", "nb_kills": "Int16"}
+    expected = rows[list(LOG_COLUMNS)].astype(nullable)
     for fault, (name, value) in sampling.FAULTS.items():
         expected.loc[rows.fault == fault, name] = value
-    pd.testing.assert_frame_equal(rows.filter(like="out_"), expected.add_prefix("out_"))
+    damaged = rows.filter(like="out_").rename(columns=lambda name: name.removeprefix("out_"))
+    pd.testing.assert_frame_equal(damaged.astype(nullable), expected)
 
 
 @pytest.mark.parametrize(("ratio", "nb_faults"), [(0, 0), (0.009, 0), (0.29, 29), (1, 100)])
@@ -157,6 +159,10 @@ def test_a_sample_holds_whole_matches_whatever_their_day(spark, sample_dir):
     assert_shares(starts[sample.match_id.unique()], dict(starts.value_counts(True)))
 
 
+def test_a_log_with_too_few_matches_is_sampled_whole(spark, awkward_dir):
+    assert_same_rows(frame(synthetic.sample_matches(spark, awkward_dir)), valid_frame(awkward_dir))
+
+
 @pytest.mark.parametrize(
     "draw",
     [

@@ -6,11 +6,6 @@ from fragboard.queries import profiles
 from tests.support import valid_frame
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def assert_close(estimate: int, values) -> None:
     assert estimate == pytest.approx(values.nunique(), rel=0.05, abs=3)
 

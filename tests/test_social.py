@@ -47,9 +47,7 @@ def test_components_of_a_chain_a_star_and_loners(spark, tiny_shards, remainder_e
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_of(links)))
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_pools(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_pools(spark, data_dir):
     matches = players_by_match(data_dir)
     expected = Counter()
     for pool in groups_of((players[-1], other) for players in matches for other in players):
@@ -58,9 +56,7 @@ def test_pools(spark, request, data):
     assert bag(game_stats.player_pools(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_squads(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_squads(spark, data_dir):
     matches = [players for players in players_by_match(data_dir) if len(players) <= 10]
     played = Counter(member for players in matches for member in players)
     shared = Counter(pair for players in matches for pair in combinations(players, 2))
