@@ -41,7 +41,8 @@ _DAMAGED_CSV = {
     # quote character that no line can hold, and enclosing quotes are removed afterwards.
     "quote": "\r",
     "mode": "PERMISSIVE",
-    "maxColumns": 1 << 20,
+    # A line with more fields fails the read. A much higher limit slows down every line.
+    "maxColumns": 100_000,
 }
 
 # A file that may hold line breaks inside cells cannot be split, so its size is limited instead.
@@ -91,7 +92,8 @@ def find_log_files(spark: SparkSession, folder: str) -> list[LogFile]:
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or all files below a folder, as one log of typed but unvalidated rows.
 
-    Further fields are ignored, and a missing field or an unreadable number becomes null.
+    Further fields are ignored, and a missing field or an unreadable number becomes null. A byte
+    order mark at the start of a file is skipped.
     """
     return _typed(_field_reader(spark).option("recursiveFileLookup", True).csv(str(path)))
 
