@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from fragboard.functions.ids import UUID_LENGTH
 from fragboard.game import WEEK_DAYS
 from fragboard.operators.profiling import profile
 from fragboard.operators.sampling import SAMPLE_MATCHES
@@ -16,6 +17,7 @@ from fragboard.operators.synthetic import BATCH_MATCHES
 from fragboard.operators.validation import valid_rows
 from fragboard.plans import backfill, catch_up, daily, exports, generate, reporting
 from fragboard.plans.archive import LogArchive
+from fragboard.queries.catalog import all_queries
 from fragboard.session import get_session
 from fragboard.sources.logs import find_log_files, read_daily_logs, read_log
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
@@ -75,7 +77,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store placeholder boards for the days before the run day."""
     store = SnapshotStore(spark, options.root)
     days = backfill.days_before(options.day, options.days)
-    backfill.backfill(store, options.log, days, _roster(spark, options))
+    copies = backfill.backfill(store, options.log, days, _roster(spark, options))
+    print(f"Stored {copies.count()} placeholder entries")
 
 
 def _import_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,6 +136,15 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
         print(*row, sep="\t")
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a query on a folder of Parquet tables."""
+    result = all_queries()[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=UUID_LENGTH)
+
+
 def _roster(spark: SparkSession, options: argparse.Namespace) -> Roster:
     return Roster(spark.read.parquet(options.roster)) if options.roster else DEFAULT_ROSTER
 
@@ -185,4 +197,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("rehearse", _rehearse, "log", "day", "root", "seed", "roster")
     command.add_argument("--matches", type=int, required=True, help="matches in the test log")
+
+    queries = all_queries()
+    command = add("query", _query)
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    command.add_argument("--data", required=True, help="the folder of the tables")
+    command.add_argument("--output", help="a new folder for the result; else its head is printed")
     return parser

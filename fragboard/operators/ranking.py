@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fragboard.operators.skew import Lookup, broadcast_if_small
+from fragboard.operators.skew import Lookup, broadcast_if_small, shuffle_width
 from fragboard.workspace import materialize
 
 _ROWS_PER_BIN = 250
@@ -41,7 +41,7 @@ def with_sorted_position(rows: DataFrame, by: Sequence[str], order: Sequence[str
     group's rows before it. No two rows of a group may be equal in ``order``.
     """
     ranged = materialize(
-        rows.repartitionByRange(*by, *order)
+        rows.repartitionByRange(shuffle_width(rows), *by, *order)
         .sortWithinPartitions(*by, *order)
         .select(
             *rows.columns,

@@ -83,6 +83,7 @@ def expand_copies(counted: DataFrame) -> DataFrame:
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions.
 
-    Passing it to ``repartition`` keeps Spark from merging partitions that are about to grow.
+    Passing it to ``repartition`` keeps Spark from merging partitions that hold much work in few
+    bytes, as runs of copies do.
     """
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,12 +1,14 @@
 """The archive of valid rows, into which every log file is loaded exactly once."""
 
 import json
+from collections import defaultdict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragboard.game import LOG_COLUMNS
+from fragboard.operators.boards import stack
 from fragboard.operators.validation import valid_rows
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.files import Location
@@ -30,9 +32,11 @@ class LogArchive:
         )
 
     def read(self) -> DataFrame:
+        """All archived rows."""
         return self._table.read().drop("source")
 
     def loaded_files(self) -> set[str]:
+        """The names of the files whose load was completed."""
         return {name for note in self._record.children() for name in json.loads(note.read_note())}
 
     def load_table(self, log: DataFrame, name: str, roster: Roster = DEFAULT_ROSTER) -> None:
@@ -45,8 +49,7 @@ class LogArchive:
         loaded = self.loaded_files()
         files = [f for f in find_log_files(self._spark, log_folder) if f.name not in loaded]
         if files:
-            rows = valid_rows(read_log_files(self._spark, files), roster)
-            self._table.replace(rows.withColumn("source", F.xxhash64("log_file")).drop("log_file"))
+            self._table.replace(valid_rows(self._read_with_source(files), roster))
             self._record.write_note(f"{uuid4().hex}.json", json.dumps([f.name for f in files]))
         return files
 
@@ -68,3 +71,15 @@ class LogArchive:
         return ids.groupBy("log_date").agg(
             *sums, F.count("match_id").alias("nb_matches"), F.count("player_id").alias("nb_players")
         )
+
+    def _read_with_source(self, files: list[LogFile]) -> DataFrame:
+        """Read files with a hash of their name as ``source``, wherever their folder lies."""
+        by_depth = defaultdict(list)
+        for file in files:
+            by_depth[len(file.name.split("/"))].append(file)
+        return stack(
+            read_log_files(self._spark, group)
+            .withColumn("source", F.xxhash64(F.substring_index("log_file", "/", -depth)))
+            .drop("log_file")
+            for depth, group in by_depth.items()
+        )

@@ -77,7 +77,7 @@ def day_in_name(name: str) -> date | None:
 def find_log_files(spark: SparkSession, folder: str) -> list[LogFile]:
     """List the daily logs in ``folder``, oldest first; entries without a day are no logs."""
     root = Location(spark, folder)
-    if not root.exists():
+    if not root.is_folder():
         raise FileNotFoundError(f"There is no log folder {folder}")
     files = []
     for entry in root.children():

@@ -34,6 +34,7 @@ class MergedTable:
         return self._spark.read.schema(self._schema).parquet(current.path)
 
     def merged_days(self) -> set[date]:
+        """The days that the latest complete version holds."""
         current = self._current()
         if current is None:
             return set()

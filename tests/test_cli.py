@@ -4,7 +4,7 @@ import pytest
 
 from fragboard.cli import main
 from tests.datasets import write_table
-from tests.support import line, visible_files, write_text
+from tests.support import line, match, visible_files, write_text
 
 
 @pytest.fixture
@@ -48,3 +48,11 @@ def test_a_roster_table_decides_whether_a_log_is_usable(run, tmp_path, capsys):
     printed = capsys.readouterr()
     assert "no valid row" in printed.err
     assert printed.out == "2024-10-27 failed\n2024-10-27 replaced\nLoaded 1 new files\n"
+
+
+def test_a_query_is_printed_or_written_to_a_new_folder(spark, run, tmp_path, lone_dir, capsys):
+    assert run(f"query top_matches --data {lone_dir}") == 0
+    assert match(1) in capsys.readouterr().out
+    assert run(f"query top_matches --data {lone_dir} --output ~/board") == 0
+    assert run(f"query preview_log --data {lone_dir} --output ~/board") == 1
+    assert spark.read.parquet(str(tmp_path / "board")).collect() == [(1, match(1), 0)]

@@ -1,26 +1,21 @@
 """Every query that SQL can state returns what its SQL returns."""
 
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import fragboard.queries
+from fragboard.queries.catalog import all_queries
 from tests.support import assert_matches_sql
 
 
 def queries_and_sql():
     """Each query, with the statement of the same name from the module beside it, if any."""
-    names = {module.name for module in pkgutil.iter_modules(fragboard.queries.__path__)}
-    for name in sorted(names):
-        module = import_module(f"fragboard.queries.{name}")
-        beside = import_module(f"{module.__name__}_sql") if f"{name}_sql" in names else None
-        for query_name, query in inspect.getmembers(module, inspect.isfunction):
-            parameters = list(inspect.signature(query).parameters)
-            if parameters[:2] == ["spark", "data_dir"] and not query_name.startswith("_"):
-                yield query, getattr(beside, query_name.upper(), None)
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        statements = vars(import_module(beside)) if find_spec(beside) else {}
+        yield query, statements.get(name.upper())
 
 
 WITH_SQL = [pytest.param(q, sql, id=q.__name__) for q, sql in queries_and_sql() if sql]

@@ -36,7 +36,8 @@ def test_the_archive_takes_each_file_once_even_across_a_stop(spark, tmp_path):
     write_text(inbox / "eu20241027.log", [line(1, 1), line(1, 1), "broken"])
     with stopped_at(WRITE_NOTE):
         archive.load_files(str(inbox))
-    write_text(inbox / "us20241027.log", [line(1, 1)])
+    inbox = inbox.rename(tmp_path / "moved inbox")
+    write_text(inbox / "us20241027" / "part-0.csv", [line(1, 1)])
     assert len(archive.load_files(str(inbox))) == 2
 
     write_text(inbox / "eu20241026.log", [line(2, 2)])
