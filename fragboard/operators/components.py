@@ -2,42 +2,71 @@
 
 In each step every node joins the neighbour with the lowest random priority, or stays if its own is
 lower. That removes a constant share of the nodes whatever the graph's shape, so a chain of a
-million links takes a few dozen steps where passing labels along it would take a million.
+million links takes a few dozen steps where passing labels along it would take a million. Like a
+partial aggregate, each batch of edges is first reduced to stars, before anything is shuffled.
 """
 
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.functions.draws import Draws
 from fragboard.operators.skew import Lookup
-from fragboard.workspace import materialize_counted
+from fragboard.workspace import materialize_counted, ship_package
 
-# Once contraction has left no more edges than this, one task finishes them.
-REMAINDER_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``-``b`` with its ``component``, itself one of the nodes.
 
-    ``edges`` is read twice. A node that is only linked to itself forms a component alone.
+    A node that is only linked to itself forms a component alone.
     """
     steps = []
     for step in count():
-        moves = Lookup(_choose_hosts(edges, Draws(step, "contraction")), ["node"], weight="degree")
-        edges, nb_edges = materialize_counted(_contract(edges, moves))
-        steps.append(moves.table)
-        if nb_edges <= remainder_edges:
+        priorities = Draws(step, "contraction")
+        stars, nb_edges = materialize_counted(_as_stars(edges, priorities))
+        if steps and not nb_edges:
             break
-    labels = _finish(edges) if nb_edges else None
+        moves = Lookup(_choose_hosts(stars, priorities), ["node"], weight="degree")
+        steps.append(moves.table)
+        edges = _contract(stars, moves)
+    labels = None
     for moves in reversed(steps):
         labels = _follow(moves, labels)
     return labels
 
 
+def lowest_linked(nb_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0, 1, ... of one batch of edges, the lowest node that each can reach."""
+    lowest = np.arange(nb_nodes)
+    while (lowest[a] != lowest[b]).any():
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _as_stars(edges: DataFrame, priorities: Draws) -> DataFrame:
+    """Within each batch, link every node straight to the first by priority that it can reach."""
+
+    def reduce(batches):
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns[:2]).dictionary_encode()
+            nodes, codes = ends.dictionary, ends.indices.to_numpy()
+            priority = np.empty(len(nodes), np.int64)
+            priority[codes] = np.concatenate(batch.columns[2:])
+            order = np.argsort(priority)
+            centres = lowest_linked(len(nodes), *np.split(np.argsort(order)[codes], 2))
+            yield pa.record_batch({"a": nodes.take(order), "b": nodes.take(order[centres])})
+
+    ship_package(edges.sparkSession)
+    node_type = edges.schema["a"].dataType.simpleString()
+    ranked = edges.select("a", "b", *(priorities.bits(end).alias(f"of_{end}") for end in "ab"))
+    return ranked.mapInArrow(reduce, f"a {node_type}, b {node_type}")
+
+
 def _choose_hosts(edges: DataFrame, priorities: Draws) -> DataFrame:
     """Each node's ``degree``, and as ``host`` the first by priority of it and its neighbours."""
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
@@ -70,21 +99,3 @@ def _follow(moves: DataFrame, host_labels: DataFrame | None) -> DataFrame:
     )
     labelled = Lookup(hosts, ["host"], weight="nb_guests").attach(moves, spread="node")
     return labelled.select("node", "component")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the few edges that are left, by hooking trees together and flattening them."""
-
-    def label(batches):
-        ends = pd.concat(batches)
-        codes, nodes = pd.factorize(np.concatenate([ends["a"], ends["b"]]))
-        a, b = np.split(codes, 2)
-        parent = np.arange(len(nodes))
-        while (parent[a] != parent[b]).any():
-            higher, lower = np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b])
-            np.minimum.at(parent, higher, lower)
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        yield pd.DataFrame({"node": nodes, "component": nodes[parent]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)

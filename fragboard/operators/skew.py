@@ -1,6 +1,7 @@
 """Joins and numbering that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,6 @@ from fragboard.workspace import materialize_counted, materialize_measured
 ROWS_PER_SHARD = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Bounds the broadcast in `Lookup`. A key beyond that many holds under 1/10,000 of the rows.
-_MAX_SPLIT_KEYS = 10_000
-
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute one side of a join, and broadcast it if its count allows; else it is shuffled."""
@@ -46,22 +44,23 @@ class Lookup:
         """Inner-join the facts to ``rows``, choosing each row's shard by its ``spread`` column."""
         if not self._is_skewed:
             return rows.join(self.table, self._keys)
-        split_keys = F.broadcast(
-            self.table.select(*self._keys, shard_count(F.col(self._weight)).alias("nb_shards"))
-            .filter(F.col("nb_shards") > 1)
-            .orderBy(F.desc("nb_shards"), *self._keys)
-            .limit(_MAX_SPLIT_KEYS)
-        )
         nb_shards = F.coalesce("nb_shards", F.lit(1))
 
         def sharded(table: DataFrame, shard: Column) -> DataFrame:
-            marked = table.join(split_keys, self._keys, "left")
+            marked = table.join(self._split_keys, self._keys, "left")
             return marked.withColumn("shard", shard).drop("nb_shards")
 
         spread_rows = sharded(rows, F.pmod(F.xxhash64(spread), nb_shards).cast("int"))
         repeated_facts = sharded(self.table, every_shard(nb_shards))
         return spread_rows.join(repeated_facts, [*self._keys, "shard"]).drop("shard")
 
+    @cached_property
+    def _split_keys(self) -> DataFrame:
+        """Every heavy key with its ``nb_shards``."""
+        heavy = self.table.filter(F.col(self._weight) > ROWS_PER_SHARD)
+        nb_shards = shard_count(F.col(self._weight)).alias("nb_shards")
+        return broadcast_if_small(heavy.select(*self._keys, nb_shards))
+
 
 def expand_copies(counted: DataFrame) -> DataFrame:
     """Turn each row into ``nb_copies`` rows, numbered from 0 in ``copy_no``.

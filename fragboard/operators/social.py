@@ -32,7 +32,7 @@ def squads(rows: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     for end, other in (("a", "b"), ("b", "a")):
         counted = played.attach(links.withColumn("player_id", F.col(end)), spread=other)
         links = counted.filter(2 * F.col("nb_matches") >= F.col("nb_played")).select(links.columns)
-    members = materialize(connected_components(materialize(links.select("a", "b"))))
+    members = materialize(connected_components(links.select("a", "b")))
     named = _with_group_facts(members)
     return named.select(
         F.col("node").alias("player_id"),

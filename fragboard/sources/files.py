@@ -23,6 +23,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     @cached_property
     def _hadoop_path(self):
         return self._java_class("org.apache.hadoop.fs.Path")(self.path)
@@ -40,6 +45,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def children(self) -> list["Location"]:
         """The entries of this folder that Spark would read, by name; none if it is missing."""
         if not self.exists():
@@ -91,13 +99,17 @@ class Location:
         """Put a small text file into this folder in one step."""
         with self.staging_folder() as staging:
             draft = staging / name
-            stream = self._file_system.create(draft._hadoop_path)
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
+            draft.write_bytes(text.encode())
             draft.publish_as(self / name)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this small file."""
+        stream = self._file_system.create(self._hadoop_path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def read_note(self) -> str:
         """Return the content of this small text file."""
         stream = self._file_system.open(self._hadoop_path)

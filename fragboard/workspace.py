@@ -3,14 +3,19 @@
 Intermediate results go there rather than to executor disks, so that they outlive any executor.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from datetime import date
+from io import BytesIO
+from pathlib import Path
+from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakSet
+from zipfile import ZipFile
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,29 +23,59 @@ from fragboard.sources.files import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that all executors can reach; a local session gets one if it has none."""
+    """Return the folder that all executors can reach.
+
+    Where the session names none, that is Hadoop's folder for temporary files on the default file
+    system. On a cluster whose default is each machine's own disk, this is an error.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    fallback = Location(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    if fallback.is_on_local_disk() and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fragboard-"))
-    return context.getCheckpointDir()
+    return fallback.path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that ends with the `scratch_scope`, or else the application."""
-    folder = Location(spark, shared_folder(spark)) / f"fragboard-{label}-{uuid4().hex}"
+    folder = _new_location(spark, label)
     remove = folder.make_temporary_folder()
     if (scope := _SCOPE.get()) is not None:
         scope.callback(remove)
     return folder.path
 
 
+def _new_location(spark: SparkSession, label: str) -> Location:
+    return Location(spark, shared_folder(spark)) / f"fragboard-{label}-{uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors that do not have it installed.
+
+    A package that runs from an archive, as with ``--py-files``, has been shipped already.
+    """
+    package = Path(__file__).parent
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+            return
+        content = BytesIO()
+        with ZipFile(content, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = _new_location(spark, "code")
+        folder.make_temporary_folder()
+        archive = folder / f"{folder.name}.zip"
+        archive.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(archive.uri)
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch space that a block, or a decorated function, takes as soon as it ends.
@@ -64,6 +99,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for the result of ``build``, and free the scratch space that it took."""
+    with ExitStack() as steps:
+        outer = _SCOPE.set(steps)
+        try:
+            result = build()
+        finally:
+            _SCOPE.reset(outer)
+        return materialize(result)
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, and take the aggregate ``measure`` of the rows while they are written."""
     written = Observation()

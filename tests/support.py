@@ -119,6 +119,19 @@ def assert_matches_sql(table: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert_same_rows(actual.to_pandas(), expected.to_pandas())
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Run the block under other settings of the session."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 class Stop(Exception):
     """Stands for a crash."""
 

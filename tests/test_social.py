@@ -9,7 +9,8 @@ import pytest
 from fragboard.operators.components import connected_components
 from fragboard.queries import game_stats
 from fragboard.sources.local import local_table
-from tests.support import bag, valid_frame
+from tests import datasets
+from tests.support import bag, player, row, settings, valid_frame
 
 
 def groups_of(links) -> set[frozenset]:
@@ -33,14 +34,20 @@ def players_by_match(data_dir: str) -> list[list[str]]:
     return [sorted(set(players)) for _, players in matches]
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_loners(spark, tiny_shards, remainder_edges):
+@pytest.fixture
+def tiny_batches(spark):
+    """Let a task reduce only a few edges at a time, so that contraction takes many steps."""
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        yield
+
+
+def test_components_of_a_chain_a_star_and_loners(spark, tiny_shards, tiny_batches):
     names = [f"n{number}" for number in range(130)]
     random.Random(2).shuffle(names)
     links = [*pairwise(names[:70]), *[(names[70], leaf) for leaf in names[71:120]]]
     links += [(name, name) for name in names[118:125]] + [(names[126], names[127])] * 2
 
-    labels = connected_components(local_table(spark, "a string, b string", links), remainder_edges)
+    labels = connected_components(local_table(spark, "a string, b string", links))
     found = defaultdict(list)
     for node, component in labels.collect():
         found[component].append(node)
@@ -67,3 +74,14 @@ def test_squads(spark, data_dir):
     assert bag(game_stats.player_squads(spark, data_dir)) == Counter(
         (member, min(squad), len(squad)) for squad in squads for member in squad
     )
+
+
+def test_a_chain_of_thousands_of_players_is_one_pool_and_one_squad(spark, tmp_path):
+    order = random.Random(3).sample(range(3000), 3000)
+    meetings = 3 * list(pairwise(order))
+    log = [row(member, number) for number, pair in enumerate(meetings) for member in pair]
+    data_dir = datasets.write(tmp_path, match_log=log)
+    everyone = Counter((player(member), player(0), len(order)) for member in order)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "400"}):
+        for query in (game_stats.player_pools, game_stats.player_squads):
+            assert Counter(found[:3] for found in query(spark, data_dir).collect()) == everyone

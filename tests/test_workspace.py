@@ -11,10 +11,13 @@ from fragboard.sources.files import Location
 from tests.support import visible_files, write_text
 
 
-def session_without_folder(master: str):
-    context = mock.Mock(master=master)
-    context.getCheckpointDir.return_value = None
-    return SimpleNamespace(conf={}, sparkContext=context)
+def session_without_folder(master: str, file_system: str):
+    session = mock.Mock(conf={})
+    session.sparkContext = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session._jsc.hadoopConfiguration.return_value = {"hadoop.tmp.dir": "/tmp/hadoop-team"}
+    path = getattr(session._jvm, "org.apache.hadoop.fs.Path")()
+    path.getFileSystem().getUri().getScheme.return_value = file_system
+    return session
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -34,15 +37,27 @@ def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
     assert before.exists() and take().exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_a_stored_result_frees_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(workspace.materialize(spark.range(3).coalesce(1)))
+        return steps[0].filter("id > 0")
+
+    assert workspace.materialize_result(build).count() == 2
+    assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_on_local_disks_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session_without_folder("yarn"))
+        workspace.shared_folder(session_without_folder(master, "file"))
 
 
-def test_a_local_session_is_given_a_folder():
-    session = session_without_folder("local[2]")
-    workspace.shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once()
+@pytest.mark.parametrize(("master", "file_system"), [("local[2]", "file"), ("yarn", "hdfs")])
+def test_other_sessions_use_the_default_file_system(master, file_system):
+    session = session_without_folder(master, file_system)
+    assert workspace.shared_folder(session) == "/tmp/hadoop-team"
 
 
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
