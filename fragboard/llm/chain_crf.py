@@ -17,6 +17,9 @@ LINK_KINDS = 5
 _STEPS = 120
 _L2_PENALTY = 0.3
 
+# Left free, the links would explain most labels, and the features would be too weak for a lone item.
+_LINK_PENALTY_PER_CHAIN = 0.1
+
 
 class Chain(NamedTuple):
     """Labelled items. Before the first stands an item with label 0."""
@@ -46,6 +49,7 @@ class ChainCrf:
         before = np.concatenate([[0, *chain.labels[:-1]] for chain in chains])
         lengths = np.array([len(chain.labels) for chain in chains])
         weights, transitions = np.zeros(len(names)), np.zeros((LINK_KINDS, 2, 2))
+        link_penalty = _LINK_PENALTY_PER_CHAIN * len(chains)
 
         def gradients() -> tuple[np.ndarray, np.ndarray]:
             potentials = transitions[links]
@@ -54,7 +58,7 @@ class ChainCrf:
             excess[np.arange(len(items)), before, labels] -= 1
             of_weights = np.bincount(feature, excess[:, :, 1].sum(axis=1)[item])
             of_links = np.tensordot(np.eye(LINK_KINDS)[links], excess, (0, 0))
-            return of_weights + _L2_PENALTY * weights, of_links + _L2_PENALTY * transitions
+            return of_weights + _L2_PENALTY * weights, of_links + link_penalty * transitions
 
         adam((weights, transitions), gradients, _STEPS, rate=0.3)
         return cls(dict(zip(names, weights.tolist())), transitions.tolist())

@@ -20,6 +20,7 @@ PART_WORDS = {
     "byline": "author bio byline meta share sharing social tags",
 }
 _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
+_SIDE_MARKS = frozenset(f"in {part}" for part in PART_WORDS if part != "content")
 _TELLING_TAGS = frozenset("article aside blockquote figure footer form main nav pre table".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STOCK_PHRASE = re.compile(r"©|cookie|rights reserved|subscribe|sign in|log in|advertis|sponsored")
@@ -49,19 +50,23 @@ def block_features(page: Page) -> list[list[str]]:
         else:
             zone = "above" if number < headline else "lead" if number < core.first else "below"
             zone += " in story" * (is_tight and story.holds(number))
+        is_set_apart = not _SIDE_MARKS.isdisjoint(ancestry[block.element])
+        zone += ", set apart" * is_set_apart
+        side = "inner" if core.holds(number) and not is_set_apart else "outer"
         words = min((text.count(" ") + 1).bit_length(), 7)
         links = (block.link_share > 0) + (block.link_share > 0.4) + (block.link_share > 0.8)
         own = [
             f"tag={tag}",
+            f"set apart={is_set_apart}",
             f"zone={zone}",
             f"zone={zone} tag={tag}",
             f"zone={zone} links={links}",
-            f"words={words}",
             f"links={links}",
-            f"sentence={text[-1] in '.!?。'}",
+            f"{side} words={words}",
+            f"{side} sentence={text[-1] in '.!?。'}",
         ]
         if len(text) <= _STOCK_PHRASE_CHARACTERS and _STOCK_PHRASE.search(text.lower()):
-            own.append("stock phrase")
+            own.append(f"{side} stock phrase")
         features.append([*own, *ancestry[block.element]])
     return features
 

@@ -42,6 +42,7 @@ class _Site:
     def __init__(self, random: Random):
         self._random = random
         self._marking = random.choice(("tags", "tags", "names", "names", "none"))
+        self._paragraph = random.choice(("p", "p", "p", "p", "div"))
         self._main_blocks: list[str] = []
 
     def page(self) -> dict[str, str]:
@@ -71,7 +72,7 @@ class _Site:
         if self._chance(0.25):
             top = self._part("header", top)
         inserts = (self._advert, self._teasers, self._form, self._notice, self._menu)
-        insert_chance = 0.03 * (self._marking != "none")
+        insert_chance = self._random.choice((0, 0.02, 0.15)) * (self._marking != "none")
         runs = [
             self._passage() + self._some(*inserts, chance=insert_chance)
             for _ in range(self._random.choice((1, 2, 3, 5, 8, 12)) + 2 * (self._marking == "none"))
@@ -95,7 +96,7 @@ class _Site:
         match self._random.randrange(20):
             case 0 | 1:
                 heading = self._main(self._random.choice(("h2", "h3", "h4")), self._words(1, 7))
-                return heading + self._main("p", self._prose(10, 80))
+                return heading + self._main(self._paragraph, self._prose(10, 80))
             case 2:
                 return "<{0}>{1}</{0}>".format(self._random.choice(("ul", "ol")), several("li", 14))
             case 3:
@@ -108,12 +109,12 @@ class _Site:
             case 6:
                 return f"<figure><img src=x>{self._main('figcaption', self._prose(2, 12))}</figure>"
             case 7 | 8 | 9:
-                return self._main("p", self._prose(1, 6))
+                return self._main(self._paragraph, "cookies " * self._chance(0.2) + self._prose(1, 6))
             case 10 | 11:
                 start, link, rest = self._words(1, 20), self._words(1, 6), self._prose(1, 20)
                 self._main_blocks.append(f"{start} {link} {rest}")
                 return f'<p>{start} <a href="/">{link}</a> {rest}</p>'
-        return self._main("p", self._prose(8, 120))
+        return self._main(self._paragraph, self._prose(8, 120))
 
     def _menu(self) -> str:
         return self._part("menu", self._links())
@@ -174,7 +175,7 @@ class _Site:
         return f'<{tag} class="{self._name(part)}">{inside}</{tag}>'
 
     def _name(self, part: str) -> str:
-        is_telling = self._marking != "none" and self._chance(0.93)
+        is_telling = self._marking != "none" and self._chance(0.98)
         return self._random.choice(PART_WORDS[part].split()) if is_telling else "x"
 
     def _main(self, tag: str, text: str) -> str:
