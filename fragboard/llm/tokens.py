@@ -91,12 +91,15 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _works_word_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _works_word_by_word(settings)
+        special = [token["content"].encode()[0] for token in settings["added_tokens"]]
+        self._starts_word = ~_MAY_START_WHITE_SPACE & ~np.isin(_BYTES, special)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(texts)
-        words, starts = cut(data, bounds, self._by_word and _word_cuts(data))
+        words, starts = cut(data, bounds, self._by_word and self._word_cuts(data, bounds))
         words = words.dictionary_encode()
         encoded, edges = utf8(pa.array(self._look_up(words.dictionary.to_pylist()), pa.binary()))
         numbers = words.indices.to_numpy()
@@ -105,6 +108,14 @@ class _Encoder:
         ends = np.cumulative_sum(lengths, include_initial=True)
         return ids, ends[np.searchsorted(starts, bounds)]
 
+    def _word_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Cut before the last blank or line feed ahead of a word, and between a letter and a stop."""
+        starts_word = self._starts_word[data]
+        starts_word[bounds[bounds < len(data)]] = False
+        between = _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
+        between[:-1] |= _IS_BREAK[data[1:-1]] & starts_word[2:]
+        return between
+
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
@@ -126,13 +137,6 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Cut before the last blank or line feed ahead of a word, and between a letter and a stop."""
-    between = _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
-    between[:-1] |= _IS_BREAK[data[1:-1]] & ~_MAY_START_WHITE_SPACE[data[2:]]
-    return between
-
-
 def _works_word_by_word(definition: dict) -> bool:
     """Whether the tokenizer itself splits a text wherever `_word_cuts` does."""
 
