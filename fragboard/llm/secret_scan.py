@@ -32,7 +32,7 @@ _PRIVATE_KEY = (
     r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,48}-----"
 )
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]{4,}+(?=@)"
-_QUOTED_VALUE = r"""(?<=["'])(?<=[=:>][ \t]{0,2}["'])[^\s"']{8,}+(?=["'])"""
+_QUOTED_VALUE = r"""(?<=["'])(?<=[=:>][ \t]{0,2}["'])[^\s"']{8,}+"""
 _BARE_VALUE = r"""(?<=[=:][ \t]{0,2})[\w+][^\s"'<>(),;&]{6,}[^\s"'<>(),;&.]"""
 _LONG_TOKEN = (
     r"(?<![_+/.-])(?=[\w+/.-]{20})(?=.[a-z_+/.-]*+[A-Z0-9])"
@@ -136,7 +136,8 @@ class SecretScanner:
 
         def judged(values: Column, gaps: Column) -> Column:
             def in_context(value: Column, at: Column) -> Column:
-                before = F.right(gaps[at], F.lit(_CONTEXT_CHARACTERS))
+                ahead = F.concat_ws("", F.get(values, at - 1), gaps[at])
+                before = F.right(ahead, F.lit(_CONTEXT_CHARACTERS))
                 after = F.left(gaps[at + 1], F.lit(_CONTEXT_CHARACTERS))
                 fields = zip(_FINDING_FIELDS, (value, before, after, path))
                 return F.struct(*(field.alias(name) for name, field in fields))
