@@ -17,7 +17,7 @@ THRESHOLD = 0.5
 _HIDDEN_UNITS = 32
 _STEPS = 1200
 _BATCH_SIZE = 128
-_WEIGHT_DECAY = 1e-3
+_L2_PENALTY = 0.2
 _FOLDS = 3
 
 
@@ -38,12 +38,13 @@ class Network:
         shape = (features.shape[1], _HIDDEN_UNITS)
         hidden, hidden_bias = random.normal(0, shape[0] ** -0.5, shape), np.zeros(_HIDDEN_UNITS)
         counts = np.bincount(labels, minlength=2)
-        output, output_bias = np.zeros((_HIDDEN_UNITS, 2)), np.log1p(counts)
+        output, output_bias = random.normal(0, 0.2, (_HIDDEN_UNITS, 2)), np.log1p(counts)
         if not counts.all():
-            return cls(hidden, hidden_bias, output, output_bias)
+            return cls(hidden, hidden_bias, np.zeros_like(output), output_bias)
         centre, spread = features.mean(axis=0), features.std(axis=0)
         spread += np.median(spread) + 1e-6
         scaled, targets = (features - centre) / spread, np.eye(2)[labels]
+        decay = _L2_PENALTY / len(labels)
 
         def gradients() -> tuple[np.ndarray, ...]:
             batch = random.integers(len(labels), size=_BATCH_SIZE)
@@ -51,9 +52,9 @@ class Network:
             error = (softmax(units @ output + output_bias) - targets[batch]) / _BATCH_SIZE
             unit_error = (error @ output.T) * (units > 0)
             return (
-                scaled[batch].T @ unit_error + _WEIGHT_DECAY * hidden,
+                scaled[batch].T @ unit_error + decay * hidden,
                 unit_error.sum(axis=0),
-                units.T @ error + _WEIGHT_DECAY * output,
+                units.T @ error + decay * output,
                 error.sum(axis=0),
             )
 
