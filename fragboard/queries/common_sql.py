@@ -1,11 +1,13 @@
 """Pieces of DuckDB SQL that the statements beside the queries share."""
 
-from fragboard.functions.ids import UUID_V4
 from fragboard.queries.dataset import RUN_DAY
 
 DAY = f"DATE '{RUN_DAY}'"
 ROW = "log_date, player_id, match_id, operator_id, nb_kills"
 
+# A lowercase UUID of version 4, stated apart from the code that these statements check.
+UUID_V4 = "[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
+
 GOOD_PLAYER = f"regexp_full_match(player_id, '{UUID_V4}')"
 GOOD_MATCH = f"regexp_full_match(match_id, '{UUID_V4}')"
 KNOWN_OPERATOR = "operator_id IN (SELECT operator_id FROM operator_roster)"

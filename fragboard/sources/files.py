@@ -1,9 +1,10 @@
 """File operations on whichever file system Spark is configured for."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
-from functools import cached_property
+from functools import cached_property, lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,7 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _java_class(self, name: str):
-        return getattr(self.spark._jvm, name)
+        return _java_class(self.spark._jvm, name)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -52,9 +53,31 @@ class Location:
         """The entries of this folder that Spark would read, by name; none if it is missing."""
         if not self.exists():
             return []
-        listing = self._file_system.listStatus(self._hadoop_path)
-        names = sorted(entry.getPath().getName() for entry in listing)
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        names = [path[-1] for path in self._paths(self._file_system.listStatus(self._hadoop_path))]
+        return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
+
+    def filled_folders(self) -> list["Location"]:
+        """The subfolders that hold anything that Spark would read, by name."""
+        escaped = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        pattern = Location(self.spark, f"{escaped}/[!_.]*/[!_.]*")
+        paths = self._paths(self._file_system.globStatus(pattern._hadoop_path))
+        return [self / name for name in sorted({path[-2] for path in paths})]
+
+    def _paths(self, listing) -> list[list[str]]:
+        """The parts of each path in a listing, fetched from the JVM all at once."""
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        joined = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.split("/") for path in joined.split("\0") if path]
+
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether this file begins with ``prefix``, once unpacked if its name marks it as packed."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            if codec := _codecs(self.spark).getCodec(self._hadoop_path):
+                stream = codec.createInputStream(stream)
+            return stream.readNBytes(len(prefix)) == prefix
+        finally:
+            stream.close()
 
     def make_temporary_folder(self) -> Callable[[], None]:
         """Make this folder, which must be new, and return the function that removes it again.
@@ -95,6 +118,14 @@ class Location:
         )
         context.rename(self._hadoop_path, target._hadoop_path, options)
 
+    def without_checksum(self) -> "Location":
+        """Rename this staged file away from the checksum file that a local disk keeps beside it."""
+        if not self.is_on_local_disk():
+            return self
+        plain = Location(self.spark, f"{self.path}.plain")
+        self._file_system.getRawFileSystem().rename(self._hadoop_path, plain._hadoop_path)
+        return plain
+
     def write_note(self, name: str, text: str) -> None:
         """Put a small text file into this folder in one step."""
         with self.staging_folder() as staging:
@@ -125,3 +156,14 @@ class Location:
     def read_days(self) -> list[date]:
         """Return the days that this note lists."""
         return [date.fromisoformat(line) for line in self.read_note().split()]
+
+
+@lru_cache(maxsize=32)
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
+
+@lru_cache(maxsize=1)
+def _codecs(spark: SparkSession):
+    factory = _java_class(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return factory(spark._jsc.hadoopConfiguration())

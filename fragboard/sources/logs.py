@@ -6,12 +6,13 @@ within a name such as ``matches20241027.log``.
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragboard.functions.cells import leading_fields, unquoted, whole_number
@@ -33,17 +34,7 @@ LOSSLESS_CSV = {
     "multiLine": True,
 }
 
-# Numbers are read as text, because the CSV reader's own conversion accepts non-ASCII digits.
-_FIELD_SCHEMA = "player_id string, match_id string, operator_id string, nb_kills string"
-
-_DAMAGED_CSV = {
-    # The reader would close the quote of a line that was cut short and let it pass. It is given a
-    # quote character that no line can hold, and enclosing quotes are removed afterwards.
-    "quote": "\r",
-    "mode": "PERMISSIVE",
-    # A line with more fields fails the read. A much higher limit slows down every line.
-    "maxColumns": 100_000,
-}
+_BYTE_ORDER_MARK = "\ufeff"
 
 # A file that may hold line breaks inside cells cannot be split, so its size is limited instead.
 _MAX_ROWS_PER_FILE = 2_000_000
@@ -89,45 +80,57 @@ def find_log_files(spark: SparkSession, folder: str) -> list[LogFile]:
     return sorted(files)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, or all files below a folder, as one log of typed but unvalidated rows.
+def read_log(spark: SparkSession, path: str, skip_byte_order_mark: bool = False) -> DataFrame:
+    """Read a file, or all files below a folder, as one log of unvalidated rows of `LOG_SCHEMA`.
 
-    Further fields are ignored, and a missing field or an unreadable number becomes null. A byte
-    order mark at the start of a file is skipped.
+    Each line gives one row, as in `parse_lines`. A byte order mark that opens a file is part of its
+    first line, and spoils that as it would any other, unless ``skip_byte_order_mark`` is set.
     """
-    return _typed(_field_reader(spark).option("recursiveFileLookup", True).csv(str(path)))
+    lines = spark.read.option("recursiveFileLookup", True).text(str(path))
+    if not skip_byte_order_mark:
+        lines = _with_byte_order_marks(lines, spark.read.text)
+    return parse_lines(lines.toDF("line")).drop("line")
 
 
-def read_log_files(spark: SparkSession, files: Sequence[LogFile]) -> DataFrame:
+def read_log_files(
+    spark: SparkSession, files: Sequence[LogFile], skip_byte_order_mark: bool = False
+) -> DataFrame:
     """Read ``files`` like `read_log`, adding each row's ``log_date`` and ``log_file``."""
-    in_day_folders, named_by_day = defaultdict(list), defaultdict(list)
-    for file in files:
-        if file.name.startswith(f"{_DAY_FOLDER}{file.day}/"):
-            in_day_folders[file.folder].append(file.path)
+
+    def scan(day_or_root: date | str, paths: list[str]) -> DataFrame:
+        if isinstance(day_or_root, date):
+            lines = spark.read.text(paths).withColumn("log_date", F.lit(day_or_root))
         else:
-            named_by_day[file.day].append(file.path)
-    scans = [
-        _field_reader(spark, f"{_FIELD_SCHEMA}, log_date date").option("basePath", root).csv(paths)
-        for root, paths in in_day_folders.items()
-    ]
-    scans += [
-        _field_reader(spark).csv(paths).withColumn("log_date", F.lit(day))
-        for day, paths in named_by_day.items()
-    ]
-    if not scans:
+            reader = spark.read.schema("value string, log_date date")
+            lines = reader.option("basePath", day_or_root).text(paths)
+        return lines.select("log_date", "value", F.col("_metadata.file_path").alias("log_file"))
+
+    groups = defaultdict(list)
+    for file in files:
+        is_in_day_folder = file.name.startswith(f"{_DAY_FOLDER}{file.day}/")
+        groups[file.folder if is_in_day_folder else file.day].append(file.path)
+    if not groups:
         return local_table(spark, f"{DATED_LOG_SCHEMA}, log_file string")
-    located = [scan.withColumn("log_file", F.col("_metadata.file_path")) for scan in scans]
-    fields = reduce(lambda first, second: first.unionByName(second), located)
-    return _typed(fields).select("log_date", *LOG_COLUMNS, "log_file")
+    scans = [scan(*group) for group in groups.items()]
+    if not skip_byte_order_mark:
+        scans = map(_with_byte_order_marks, scans, (partial(scan, group) for group in groups))
+    lines = reduce(DataFrame.union, scans).withColumnRenamed("value", "line")
+    return parse_lines(lines).select("log_date", *LOG_COLUMNS, "log_file")
 
 
-def read_daily_logs(spark: SparkSession, folder: str) -> DataFrame:
+def read_daily_logs(
+    spark: SparkSession, folder: str, skip_byte_order_mark: bool = False
+) -> DataFrame:
     """Read all daily logs in ``folder`` into typed but unvalidated rows with their ``log_date``."""
-    return read_log_files(spark, find_log_files(spark, folder)).drop("log_file")
+    files = find_log_files(spark, folder)
+    return read_log_files(spark, files, skip_byte_order_mark).drop("log_file")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the four typed cells of each ``line``, keeping every row and every other column."""
+    """Add the four typed cells of each ``line``, keeping every row and every other column.
+
+    Any number of further fields is ignored. A missing field or an unreadable number becomes null.
+    """
     split = lines.withColumn("fields", leading_fields(F.col("line"), len(LOG_COLUMNS)))
     fields = {name: F.get("fields", position) for position, name in enumerate(LOG_COLUMNS)}
     return _typed(split.withColumns(fields).drop("fields"))
@@ -164,8 +167,21 @@ def read_exported_logs(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder).withColumns(ids).select("log_date", *LOG_COLUMNS)
 
 
-def _field_reader(spark: SparkSession, schema: str = _FIELD_SCHEMA) -> DataFrameReader:
-    return spark.read.schema(schema).options(**_DAMAGED_CSV)
+def _with_byte_order_marks(lines: DataFrame, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """Put back the marks that Spark's text reader takes off the start of files.
+
+    Such a file is read again on its own with ``scan``, so that its first line is the first row.
+    """
+    paths = {unquote(uri) for uri in lines.inputFiles()}
+    mark, spark = _BYTE_ORDER_MARK, lines.sparkSession
+    marked = {path for path in paths if Location(spark, path).starts_with(mark.encode())}
+    if not marked:
+        return lines
+    restored = F.concat_ws("", F.when(F.monotonically_increasing_id() == 0, mark), "value")
+    scans = [scan([path]).withColumn("value", restored) for path in sorted(marked)]
+    if others := sorted(paths - marked):
+        scans.append(scan(others))
+    return reduce(DataFrame.union, scans)
 
 
 def _typed(fields: DataFrame) -> DataFrame:

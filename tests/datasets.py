@@ -47,6 +47,9 @@ BAD_IDS = [
     match(1).replace("-4", "-1"),
     match(1).replace("-8", "-c"),
     match(1).replace("4", "４"),
+    match(1).replace("-4", "-5"),
+    match(1).replace("-8", "-7"),
+    *[f"{match(1)[:at]}{bad}{match(1)[at + 1 :]}" for at in (0, 8, 9, 15, 20, 35) for bad in "gA"],
     'comma, "quote" and\r\nbreak',
     "back\\slash\\",
     "x" * 30_000,
@@ -59,11 +62,12 @@ ODD_VALID_LINES = [
     f"{line(1, 1)},retry,3",
     f'{line(1, 1)},"lag, réseau"',
     f'{line(1, 1)},"never closed',
-    line(1, 1) + "," * 25_000,
+    line(1, 1) + "," * 200_000,
     f'"{player(1)}","{match(1)}","14","2"',
 ]
 
 INVALID_LINES = [
+    f"\ufeff{line(1, 1)}",
     "",
     "   ",
     ",,,",
@@ -143,7 +147,7 @@ def write_awkward(folder: Path) -> str:
     resent = [(day, -n - 1, text) for day, n, text in lines if day == october(25) and n % 7]
     resent += as_lines(random_rows(3, [22, 25], 10, operators)) + numbered(27, INVALID_LINES)
 
-    stored_ids = [match(5), match(6), "", " padded ", 'a,"b"', "café"]
+    stored_ids = [match(5), match(6), "", " padded ", 'a,"b"', "café", "two\nlines"]
     return write(
         folder,
         match_log=log,

@@ -6,16 +6,17 @@ from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
-from fragboard.functions.ids import UUID_V4
 from fragboard.game import OPERATOR_IDS
-from fragboard.queries.common_sql import VALID
+from fragboard.queries.common_sql import UUID_V4, VALID
 from fragboard.sources.local import local_table
 from fragboard.sources.logs import DATED_LOG_SCHEMA
 
@@ -120,7 +121,7 @@ def assert_matches_sql(table: DataFrame | pa.Table, sql: str, data_dir: str) ->
 
 
 @contextmanager
-def settings(spark, values: dict[str, str]):
+def spark_settings(spark, values: dict[str, str]):
     """Run the block under other settings of the session."""
     before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
@@ -132,6 +133,25 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def table_reads():
+    """List the path and the number of rows of each Parquet file that the block plans to read."""
+    reads = []
+
+    def recording(read):
+        def record(*args, **kwargs):
+            table = read(*args, **kwargs)
+            files = [unquote(urlparse(uri).path) for uri in table.inputFiles()]
+            reads.extend((f, pq.read_metadata(f).num_rows) for f in files if f.endswith(".parquet"))
+            return table
+
+        return record
+
+    readers = {name: recording(getattr(DataFrameReader, name)) for name in ("load", "parquet")}
+    with mock.patch.multiple(DataFrameReader, **readers):
+        yield reads
+
+
 class Stop(Exception):
     """Stands for a crash."""
 

@@ -1,17 +1,19 @@
 """Reading, validating and writing logs. The damaged text here is made up for the tests."""
 
+import gzip
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fragboard.functions.ids import UUID_V4
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators import quality
 from fragboard.operators.anonymize import rekey_matches
 from fragboard.operators.validation import judge_lines, valid_rows
 from fragboard.queries import logs as log_queries
+from fragboard.queries.common_sql import UUID_V4
 from fragboard.sources import logs
 from fragboard.sources.local import local_table
 from fragboard.sources.roster import Roster
@@ -24,6 +26,7 @@ from tests.support import (
     parse_by_hand,
     player,
     row,
+    spark_settings,
     valid_frame,
     write_text,
 )
@@ -57,6 +60,25 @@ def test_files_and_line_tables_agree_with_a_plain_parser(spark, tmp_path_factory
     assert bag(judged.filter("reason IS NULL"), *LOG_COLUMNS) == expected
 
 
+def test_a_byte_order_mark_spoils_a_first_line_like_any_other_unless_skipped(spark, tmp_path):
+    marked = [f"\ufeff{line(1, 1)}", f"\ufeff{line(2, 1)}", *[line(3, 1)] * 40]
+    write_text(tmp_path / "log_date=2024-10-26/a 100%.txt", marked)
+    write_text(tmp_path / "log_date=2024-10-26/b.txt", [line(4, 1)])
+    (tmp_path / "matches20241027.log.gz").write_bytes(gzip.compress("\n".join(marked).encode()))
+    strict = Counter({(player(3),): 80, (player(4),): 1})
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for read in (logs.read_log, logs.read_daily_logs):
+            assert bag(valid_rows(read(spark, str(tmp_path))), "player_id") == strict
+            lenient = valid_rows(read(spark, str(tmp_path), skip_byte_order_mark=True))
+            assert bag(lenient, "player_id") == strict + Counter({(player(1),): 2})
+
+
+def test_every_line_is_either_scanned_or_quarantined(spark, awkward_dir):
+    queries = (log_queries.scan_log, log_queries.quarantine_log_lines)
+    nb_lines = spark.read.parquet(f"{awkward_dir}/log_lines.parquet").count()
+    assert sum(query(spark, awkward_dir).count() for query in queries) == nb_lines
+
+
 def test_windows_line_endings_and_a_missing_last_one_are_accepted(spark, tmp_path):
     (tmp_path / "matches.log").write_bytes(f"{line(1, 1)}\r\n{line(2, 1)}".encode())
     assert valid_rows(logs.read_log(spark, str(tmp_path))).count() == 2
@@ -107,7 +129,7 @@ def test_an_export_replaces_its_target_and_keeps_any_text(spark, tmp_path):
     texts = [text for text in BAD_IDS if text != ""]
     texts += ['"', '""', "\r", "\n", "\n\n", "a\rb"]
     texts += ["\ufeffa", "#a", "\0", " a ", "\\N", '\\"', "🎯"]
-    rows = [(october(1 + n), text, text, -3, 32767) for n, text in enumerate(texts)] * 2
+    rows = [(october(1) - timedelta(n), text, text, -3, 32767) for n, text in enumerate(texts)] * 2
     logs.write_log(log_table(spark, [row(1, 1, day=31)]), str(tmp_path), by_day=True)
     logs.write_log(log_table(spark, rows), str(tmp_path), by_day=True)
     assert bag(logs.read_exported_logs(spark, str(tmp_path))) == Counter(rows)
@@ -124,7 +146,9 @@ def test_a_roster_too_large_to_list_is_joined_with_the_same_results(spark):
     table = local_table(spark, "operator_id bigint", [(14,), (24,), (300,)])
     listed, joined = Roster(table), Roster(table, max_listed=2)
     log = log_table(spark, [row(1, 1, operator) for operator in (14, 15, 300, None)])
-    assert (listed.ids, joined.size) == ([14, 24, 300], 3)
+    for roster in (listed, joined):
+        assert (roster.lowest(9), roster.size) == ([14, 24, 300], 3)
+        assert roster.extended([7, 14]).lowest(3) == [7, 14, 24]
     for report in (valid_rows, quality.daily_quality, quality.unknown_operators):
         assert bag(report(log, joined)) == bag(report(log, listed))
     lines = line_table(spark, ODD_VALID_LINES + INVALID_LINES)

@@ -10,7 +10,7 @@ from fragboard.operators.components import connected_components
 from fragboard.queries import game_stats
 from fragboard.sources.local import local_table
 from tests import datasets
-from tests.support import bag, player, row, settings, valid_frame
+from tests.support import bag, player, row, spark_settings, valid_frame
 
 
 def groups_of(links) -> set[frozenset]:
@@ -37,7 +37,7 @@ def players_by_match(data_dir: str) -> list[list[str]]:
 @pytest.fixture
 def tiny_batches(spark):
     """Let a task reduce only a few edges at a time, so that contraction takes many steps."""
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
         yield
 
 
@@ -82,6 +82,6 @@ def test_a_chain_of_thousands_of_players_is_one_pool_and_one_squad(spark, tmp_pa
     log = [row(member, number) for number, pair in enumerate(meetings) for member in pair]
     data_dir = datasets.write(tmp_path, match_log=log)
     everyone = Counter((player(member), player(0), len(order)) for member in order)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "400"}):
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "400"}):
         for query in (game_stats.player_pools, game_stats.player_squads):
             assert Counter(found[:3] for found in query(spark, data_dir).collect()) == everyone
