@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fragboard.functions.ids import keyed_uuid
+from fragboard.functions.ids import uuid_from_bits
 
 _DOUBLE_BITS = 53
 _FEISTEL_PASSES = 3
@@ -45,8 +45,8 @@ class Draws:
         return radius * F.cos(2 * math.pi * self.stream("angle").uniform(*keys))
 
     def uuid(self, *keys: Column | str) -> Column:
-        """A lowercase UUID v4."""
-        return keyed_uuid(f"{self.seed}/{self.purpose}", *keys)
+        """A lowercase UUID v4, which is cheap to make and hides nothing."""
+        return uuid_from_bits(self.stream("high").bits(*keys), self.stream("low").bits(*keys))
 
     def permuted_cell(
         self, line: Column, column: Column, shape: tuple[int, int], *keys: Column | str

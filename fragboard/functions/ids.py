@@ -42,3 +42,13 @@ def keyed_uuid(key: str, *parts: Column | str) -> Column:
         F.lit(b"-"),
         digits.substr(19, 12),
     ).cast("string")
+
+
+def uuid_from_bits(high: Column, low: Column) -> Column:
+    """The UUID v4 made of two 64-bit numbers, six of whose bits give way to version and variant."""
+    # Each number is led by a digit that is fixed or at least 8, so it prints with all 16 digits.
+    versioned = F.shiftrightunsigned(high, 4).bitwiseOR(4 << 60)
+    with_variant = F.shiftrightunsigned(low, 2).bitwiseOR(-(1 << 63))
+    digits = F.lower(F.concat(F.hex(versioned), F.hex(with_variant))).cast("binary")
+    first, *rest = (digits.substr(*group) for group in ((5, 8), (13, 4), (1, 4), (17, 4), (21, 12)))
+    return F.concat(first, *(part for group in rest for part in (F.lit(b"-"), group))).cast("string")

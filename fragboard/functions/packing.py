@@ -4,36 +4,50 @@ Logs are unsorted, so on a large one nearly every row reaches the shuffle, and n
 is ids. Packing them halves what crosses the network and the disks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ID_COLUMNS = ("match_id", "player_id")
+
+Operator = Callable[..., DataFrame]
+
 # Where each hyphenated group of a UUID starts among its bytes, and how many bytes it has.
 _GROUPS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6))
 
 
-def pack_ids(rows: DataFrame) -> DataFrame:
-    """Turn the UUIDs in every text column ``*_id`` into bytes, which sort just as the text does."""
-    names = [name for name, kind in rows.dtypes if kind == "string" and name.endswith("_id")]
-    return rows.withColumns({name: F.to_binary(F.replace(name, F.lit("-"))) for name in names})
+def pack_ids(rows: DataFrame, names: Sequence[str] = ID_COLUMNS) -> DataFrame:
+    """Turn the UUIDs in those of ``names`` that ``rows`` has into bytes, which sort like the text."""
+    present = _columns_of_type(rows, names, "string")
+    return rows.withColumns({name: F.to_binary(F.replace(name, F.lit("-"))) for name in present})
+
+
+def unpack_ids(table: DataFrame, names: Sequence[str] = ID_COLUMNS) -> DataFrame:
+    """Turn the packed ids in those of ``names`` that ``table`` has back into text."""
+    present = _columns_of_type(table, names, "binary")
+    return table.withColumns({name: _uuid_text(F.col(name)) for name in present})
+
+
+def on_packed_ids(*result_ids: str) -> Callable[[Operator], Operator]:
+    """Let an operator whose first argument is valid rows work on packed ids, unseen by callers.
 
+    ``result_ids`` names the columns besides `ID_COLUMNS` in which the operator returns such ids.
+    """
 
-def unpack_ids(table: DataFrame) -> DataFrame:
-    """Turn every binary column back into the text of a UUID."""
-    names = [name for name, kind in table.dtypes if kind == "binary"]
-    return table.withColumns({name: _uuid_text(F.col(name)) for name in names})
+    def decorate(operator: Operator) -> Operator:
+        @wraps(operator)
+        def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+            return unpack_ids(operator(pack_ids(rows), *args, **kwargs), ID_COLUMNS + result_ids)
 
+        return run
 
-def on_packed_ids(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let an operator whose first argument is valid rows work on packed ids, unseen by callers."""
+    return decorate
 
-    @wraps(operator)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        return unpack_ids(operator(pack_ids(rows), *args, **kwargs))
 
-    return run
+def _columns_of_type(table: DataFrame, names: Sequence[str], data_type: str) -> list[str]:
+    return [name for name, kind in table.dtypes if name in names and kind == data_type]
 
 
 def _uuid_text(packed: Column) -> Column:

@@ -94,7 +94,7 @@ def screened_boards(rows: DataFrame, threshold: float = HOLD_BACK_SCORE) -> Data
     return unpack_ids(rank_boards(cleared, by_day))
 
 
-@on_packed_ids
+@on_packed_ids()
 def _match_measures(rows: DataFrame) -> DataFrame:
     copies = rows.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("nb_rows"))
     players = copies.groupBy("match_id", "player_id").agg(

@@ -16,7 +16,7 @@ from fragboard.operators.ranking import with_standing
 from fragboard.operators.scores import player_match_totals
 from fragboard.operators.skew import Lookup, every_shard, shard_count
 from fragboard.session import concurrently
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize, materialized
 
 SWEEPS = 10
 AVERAGE = 0.5
@@ -26,7 +26,8 @@ _PRIOR_MATCHES = 2
 _SWEEPS_PER_PLAN = 5
 
 
-@on_packed_ids
+@on_packed_ids()
+@materialized
 def rate_players(rows: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """The rating and number of matches of every player who has met another."""
     if sweeps < 1:

@@ -20,7 +20,7 @@ _PENALTY = 0.01
 _FEATURES = ("idle_days", "momentum")
 
 
-@on_packed_ids
+@on_packed_ids()
 def forecast_returns(rows: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """For each player seen before ``cutoff``, the chance of playing in the ``horizon`` from it on.
 

@@ -5,19 +5,20 @@ Given the strengths, each skill has a closed form. Substituting it leaves one li
 operator, whose coefficients are sums over the players: the exact minimum, without iterating.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.functions.packing import on_packed_ids
 from fragboard.game import MAX_KILLS, MIN_KILLS
-from fragboard.models.vectors import gram_matrix, pick_vectors
+from fragboard.models.vectors import PickVectors, gram_matrix, sparse_vector
 from fragboard.operators.player_stats import operator_picks
-from fragboard.sources.roster import DEFAULT_ROSTER, Roster
-from fragboard.workspace import materialize
+from fragboard.sources.local import local_table
+from fragboard.workspace import materialize, scratch_scope
+
+STRENGTH_SCHEMA = "operator_id bigint, nb_rows bigint, mean_kills double, strength double"
 
 # A skill is shrunk as if the player had this many more rows of exactly average play.
 SKILL_PENALTY = 10
@@ -26,69 +27,55 @@ SKILL_PENALTY = 10
 STRENGTH_PENALTY = 50
 
 
-def fit_strengths(picks: DataFrame, roster: Roster, penalty: float = 0) -> dict[int, float]:
-    """The strength of each operator, from `operator_picks`, which is read twice.
-
-    Without a ``penalty``, an operator that has no rows has no strength.
-    """
-    totals = {row.operator_id: row for row in _operator_totals(picks).take(len(roster.ids))}
-    if not totals:
-        return {}
-    operators = [operator for operator in roster.ids if penalty or operator in totals]
-    nb_rows = np.array([totals[o].nb_rows if o in totals else 0 for o in operators], float)
-    kills = np.array([totals[o].total_kills if o in totals else 0 for o in operators], float)
+def fit_strengths(picks: DataFrame, penalty: float = 0) -> DataFrame:
+    """A row of `STRENGTH_SCHEMA` for each operator in `operator_picks`, which is read twice."""
+    vectors = PickVectors(picks)
+    if not vectors.size:
+        return local_table(picks.sparkSession, STRENGTH_SCHEMA)
+    nb_rows, kills = vectors.nb_rows, vectors.total_kills
 
     scale = F.sqrt(F.col("nb_rows") + SKILL_PENALTY)
-    vector = F.array_append("picks", F.col("total_kills").cast("double"))
-    absorbed = gram_matrix(pick_vectors(picks, operators), F.transform(vector, lambda x: x / scale))
+    picks_and_kills = sparse_vector(
+        vectors.size + 1,
+        F.array_append("picks.position", vectors.size),
+        F.transform(F.array_append("picks.nb_rows", F.col("total_kills")), lambda x: x / scale),
+    )
+    absorbed = gram_matrix(vectors.players(), picks_and_kills, vectors.size + 1)
     strengths = np.linalg.solve(
         np.diag(nb_rows + penalty) - absorbed[:-1, :-1],
         kills + penalty * kills.sum() / nb_rows.sum() - absorbed[:-1, -1],
     )
-    return dict(zip(operators, strengths.tolist(), strict=True))
+    rows = zip(vectors.operator_ids, nb_rows, kills / nb_rows, strengths, strict=True)
+    return local_table(picks.sparkSession, STRENGTH_SCHEMA, rows)
 
 
-@on_packed_ids
-def adjusted_strengths(rows: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
+@on_packed_ids()
+@scratch_scope()
+def adjusted_strengths(rows: DataFrame) -> DataFrame:
     """Each operator's plain mean kills, and its strength with the players' skill taken out."""
-    picks = materialize(operator_picks(rows))
-    return _operator_totals(picks).select(
-        "operator_id",
-        "nb_rows",
-        (F.col("total_kills") / F.col("nb_rows")).alias("mean_kills"),
-        _strength(fit_strengths(picks, roster)).alias("strength"),
-    )
+    return fit_strengths(materialize(operator_picks(rows)))
 
 
-def forecast_kills(rows: DataFrame, cutoff: date, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
+def forecast_kills(rows: DataFrame, cutoff: date) -> DataFrame:
     """Fit on the days before ``cutoff``, and predict the kills per row of each later pick.
 
-    A player who was not seen before has average skill. Without earlier rows there is no result.
+    A player or operator not seen before is average. Without earlier rows there is no result.
     """
     training = materialize(operator_picks(rows.filter(F.col("log_date") < cutoff)))
-    strengths = fit_strengths(training, roster, STRENGTH_PENALTY)
-    strength = _strength(strengths)
-    surplus = F.sum(F.col("total_kills") - F.col("nb_rows") * strength)
-    skills = training.groupBy("player_id").agg(
-        (surplus / (F.sum("nb_rows") + SKILL_PENALTY)).alias("skill")
-    )
-    later = operator_picks(rows.filter((F.col("log_date") >= cutoff) & F.lit(bool(strengths))))
-    expected = strength + F.zeroifnull("skill")
-    return later.join(skills, "player_id", "left").select(
+    fitted = fit_strengths(training, STRENGTH_PENALTY)
+    (average,) = fitted.agg(F.sum(F.col("nb_rows") * F.col("mean_kills")) / F.sum("nb_rows")).first()
+    strengths = fitted.select("operator_id", "strength")
+    surplus = F.sum(F.col("total_kills") - F.col("nb_rows") * F.col("strength"))
+    skill = (surplus / (F.sum("nb_rows") + SKILL_PENALTY)).alias("skill")
+    skills = training.join(strengths, "operator_id").groupBy("player_id").agg(skill)
+
+    later = operator_picks(rows.filter((F.col("log_date") >= cutoff) & F.lit(average is not None)))
+    known = later.join(strengths, "operator_id", "left").join(skills, "player_id", "left")
+    expected = F.coalesce("strength", F.lit(average)) + F.zeroifnull("skill")
+    return known.select(
         "player_id",
         "operator_id",
         "nb_rows",
         (F.col("total_kills") / F.col("nb_rows")).alias("actual_mean"),
         F.least(F.greatest(expected, F.lit(MIN_KILLS)), F.lit(MAX_KILLS)).alias("predicted"),
     )
-
-
-def _operator_totals(picks: DataFrame) -> DataFrame:
-    return picks.groupBy("operator_id").agg(
-        F.sum("nb_rows").alias("nb_rows"), F.sum("total_kills").alias("total_kills")
-    )
-
-
-def _strength(strengths: Mapping[int, float]) -> Column:
-    table = F.create_map(*[F.lit(value) for pair in strengths.items() for value in pair])
-    return table.cast("map<bigint, double>")[F.col("operator_id")]

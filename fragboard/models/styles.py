@@ -3,18 +3,16 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.functions.packing import on_packed_ids
-from fragboard.models.vectors import dot, operator_mix, pick_vectors
+from fragboard.models.vectors import PickVectors, operator_mix, sparse_vector
 from fragboard.operators.player_stats import MIN_PLAYER_ROWS, operator_picks
 from fragboard.operators.skew import broadcast_if_small
 from fragboard.session import concurrently
 from fragboard.sources.local import local_table
-from fragboard.sources.roster import DEFAULT_ROSTER, Roster
-from fragboard.workspace import materialize_counted
+from fragboard.workspace import materialize, materialize_counted
 
 STYLES = 5
 
@@ -23,23 +21,21 @@ _RESTARTS = 5
 _MAX_ITERATIONS = 100
 
 
-@on_packed_ids
+@on_packed_ids()
 def play_styles(
-    rows: DataFrame,
-    seed: int,
-    roster: Roster = DEFAULT_ROSTER,
-    nb_styles: int = STYLES,
-    min_rows: int = MIN_PLAYER_ROWS,
+    rows: DataFrame, seed: int, nb_styles: int = STYLES, min_rows: int = MIN_PLAYER_ROWS
 ) -> DataFrame:
     """Each regular player's ``style``, and their ``distance`` from the mean mix of that style."""
-    regulars = pick_vectors(operator_picks(rows), roster.ids).filter(F.col("nb_rows") >= min_rows)
-    players, nb_players = materialize_counted(
-        regulars.select("player_id", "nb_rows", operator_mix().alias("mix"))
+    vectors = PickVectors(materialize(operator_picks(rows)))
+    regulars = vectors.players().filter(F.col("nb_rows") >= min_rows)
+    features = sparse_vector(vectors.size, F.col("picks.position"), operator_mix())
+    mix = F.map_from_arrays("picks.position", operator_mix())
+    points, nb_players = materialize_counted(
+        regulars.select("player_id", "nb_rows", mix.alias("mix"), features.alias("features"))
     )
     if not nb_players:
         schema = "player_id string, nb_rows bigint, style int, distance double"
         return local_table(rows.sparkSession, schema)
-    points = players.withColumn("features", array_to_vector("mix"))
     runs = [
         KMeans(k=nb_styles, seed=seed + restart, maxIter=_MAX_ITERATIONS, predictionCol="style")
         for restart in range(_RESTARTS)
@@ -47,9 +43,17 @@ def play_styles(
     models = concurrently(rows.sparkSession, *[partial(run.fit, points) for run in runs])
     styled = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
-    mean_mix = F.array(*[F.avg(F.col("mix")[position]) for position in range(roster.size)])
-    centres = broadcast_if_small(styled.groupBy("style").agg(mean_mix.alias("centre")))
-    offset = F.zip_with("mix", "centre", lambda share, mean: share - mean)
-    return styled.join(centres, "style").select(
-        "player_id", "nb_rows", "style", F.sqrt(dot(offset, offset)).alias("distance")
+    offsets = F.map_zip_with("mix", "centre", lambda _, share, mean: F.zeroifnull(share) - mean)
+    squares = F.aggregate(F.map_values(offsets), F.lit(0.0), lambda total, gap: total + gap * gap)
+    return styled.join(broadcast_if_small(_centres(styled)), "style").select(
+        "player_id", "nb_rows", "style", F.sqrt(squares).alias("distance")
     )
+
+
+def _centres(styled: DataFrame) -> DataFrame:
+    """Each style's mean mix, as a map from positions to shares."""
+    shares = styled.select("style", F.explode("mix").alias("position", "share"))
+    sums = shares.groupBy("style", "position").agg(F.sum("share").alias("share"))
+    means = F.sort_array(F.collect_list(F.struct("position", F.col("share") / F.col("count"))))
+    by_style = sums.join(styled.groupBy("style").count(), "style").groupBy("style")
+    return by_style.agg(F.map_from_entries(means).alias("centre"))

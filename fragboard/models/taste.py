@@ -4,16 +4,19 @@ The model learns to predict a player's liking for each operator from their likin
 Its weights have a closed form in the operators' Gram matrix, which takes one pass over the players.
 """
 
+from itertools import pairwise
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.functions.packing import on_packed_ids
-from fragboard.models.vectors import dot, gram_matrix, operator_mix, pick_vectors
+from fragboard.models.vectors import PickVectors, gram_matrix, operator_mix, sparse_vector
 from fragboard.operators.player_stats import operator_picks
 from fragboard.sources.local import local_table
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
-from fragboard.workspace import materialize_counted
+from fragboard.workspace import materialize, ship_package
 
 SUGGESTIONS = 3
 
@@ -21,33 +24,41 @@ SUGGESTIONS = 3
 _RELATIVE_PENALTY = 2.0
 
 
-@on_packed_ids
+@on_packed_ids()
 def recommend_operators(
     rows: DataFrame, roster: Roster = DEFAULT_ROSTER, count: int = SUGGESTIONS
 ) -> DataFrame:
     """For each player, up to ``count`` rostered operators that they have not used, best first."""
-    operators = roster.ids
-    players, nb_players = materialize_counted(pick_vectors(operator_picks(rows), operators))
-    if not nb_players:
-        return local_table(rows.sparkSession, "player_id string, place int, operator_id bigint")
+    spark = rows.sparkSession
+    vectors = PickVectors(materialize(operator_picks(rows)))
+    if not vectors.size:
+        return local_table(spark, "player_id string, place int, operator_id bigint")
     # The square root gives every player a vector of length 1, however much they play.
-    players = players.withColumn("liking", F.transform(operator_mix(), lambda share: F.sqrt(share)))
-    weights = _fit_weights(gram_matrix(players, F.col("liking")))
+    liking = F.transform(operator_mix(), lambda share: F.sqrt(share)).alias("liking")
+    players = materialize(vectors.players().select("player_id", "picks.position", liking))
+    vector = sparse_vector(vectors.size, F.col("position"), F.col("liking"))
+    weights = spark.sparkContext.broadcast(_fit_weights(gram_matrix(players, vector, vectors.size)))
 
-    options = F.arrays_zip(
-        F.lit(operators).cast("array<bigint>").alias("operator_id"),
-        F.array(*[F.lit(column) for column in weights.T]).alias("weights"),
-        "picks",
-    )
+    # Operators that nobody has played all score 0, so only the first few of them can be chosen.
+    lowest = np.array(roster.lowest(vectors.size + count), np.int64)
+    options = np.append(vectors.operator_ids, np.setdiff1d(lowest, vectors.operator_ids)[:count])
 
-    def best_first(option: Column) -> Column:
-        score = dot(option.weights, F.col("liking"))
-        return F.struct((-score).alias("rank"), option.operator_id.alias("operator_id"))
+    @F.arrow_udf("array<bigint>")
+    def best_unused(positions: pa.Array, likings: pa.Array) -> pa.Array:
+        used, liked = positions.flatten().to_numpy(), likings.flatten().to_numpy()
+        suggestions = []
+        for start, end in pairwise([0, *np.cumsum(positions.value_lengths())]):
+            scores = np.zeros(len(options))
+            scores[: len(weights.value)] = liked[start:end] @ weights.value[used[start:end]]
+            scores[used[start:end]] = -np.inf
+            nb_unused = len(options) - (end - start)
+            suggestions.append(options[np.lexsort((options, -scores))[: min(count, nb_unused)]])
+        return pa.array(suggestions, pa.list_(pa.int64()))
 
-    unused = F.filter(options, lambda option: option.picks == 0)
-    best = F.slice(F.sort_array(F.transform(unused, best_first)), 1, count)
-    return players.select("player_id", F.posexplode(best).alias("position", "option")).select(
-        "player_id", (F.col("position") + 1).alias("place"), "option.operator_id"
+    ship_package(spark)
+    best = F.posexplode(best_unused("position", "liking")).alias("rank", "operator_id")
+    return players.select("player_id", best).select(
+        "player_id", (F.col("rank") + 1).alias("place"), "operator_id"
     )
 
 

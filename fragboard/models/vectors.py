@@ -1,42 +1,67 @@
-"""Players as vectors with one position per operator."""
+"""Players as sparse vectors, with one position for each operator that anyone has played.
 
-from collections.abc import Sequence
+A player's row lists only their own operators, so the length of the roster costs nothing.
+"""
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fragboard.sources.local import local_table
 
-def pick_vectors(picks: DataFrame, operator_ids: Sequence[int]) -> DataFrame:
-    """Fold `operator_picks` to one row per player, with their rows per operator in ``picks``."""
-    counts = [
-        F.expr(f"sum(if(operator_id = {operator_id}, nb_rows, 0))") for operator_id in operator_ids
-    ]
-    return picks.groupBy("player_id").agg(
-        F.sum("nb_rows").alias("nb_rows"),
-        F.sum("total_kills").alias("total_kills"),
-        F.array(*counts).cast("array<double>").alias("picks"),
+
+def operator_totals(picks: DataFrame) -> DataFrame:
+    """The rows and kills of each operator in `operator_picks`."""
+    return picks.groupBy("operator_id").agg(
+        F.sum("nb_rows").alias("nb_rows"), F.sum("total_kills").alias("total_kills")
     )
 
 
+class PickVectors:
+    """The vectors of the players in a stored table of `operator_picks`.
+
+    ``operator_ids``, ``nb_rows`` and ``total_kills`` describe the operator at each position.
+    """
+
+    def __init__(self, picks: DataFrame):
+        self._picks = picks
+        totals = np.array(sorted(operator_totals(picks).collect()), np.int64).reshape(-1, 3)
+        self.operator_ids, self.nb_rows, self.total_kills = totals.T
+        self.size = len(totals)
+
+    def players(self) -> DataFrame:
+        """One row per player, whose ``picks`` give their ``nb_rows`` by ascending ``position``."""
+        numbered = enumerate(self.operator_ids.tolist())
+        positions = local_table(self._picks.sparkSession, "position int, operator_id long", numbered)
+        by_player = self._picks.join(positions, "operator_id").groupBy("player_id")
+        return by_player.agg(
+            F.sum("nb_rows").alias("nb_rows"),
+            F.sum("total_kills").alias("total_kills"),
+            F.sort_array(F.collect_list(F.struct("position", "nb_rows"))).alias("picks"),
+        )
+
+
 def operator_mix() -> Column:
-    """The share of a player's rows on each operator."""
-    return F.transform("picks", lambda count: count / F.col("nb_rows"))
+    """The share of a player's rows on each of their picks."""
+    return F.transform("picks.nb_rows", lambda count: count / F.col("nb_rows"))
 
 
-def dot(first: Column, second: Column) -> Column:
-    """The dot product of two arrays of doubles."""
-    products = F.zip_with(first, second, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def sparse_vector(size: int, positions: Column, values: Column) -> Column:
+    """An MLlib vector. SQL has no function that makes a sparse one, but can read one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": positions, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.concat_ws("", F.to_json(F.struct(vector))), schema)["vector"]
 
 
-def gram_matrix(rows: DataFrame, vector: Column) -> np.ndarray:
+def gram_matrix(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
     """The sum over at least one row of the outer product of ``vector`` with itself.
 
-    The cluster adds it up, and only this square of the vector's length comes back.
+    The cluster adds it up, and only this square of the vector's ``size`` comes back.
     """
-    vectors = rows.select(array_to_vector(vector).alias("vector"))
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(vector.alias("vector")))
+    return RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()

@@ -64,7 +64,7 @@ def rolling_changes(
     return places.withColumn("movement", movement)
 
 
-@on_packed_ids
+@on_packed_ids()
 def cut_ties(rows: DataFrame, sizes: BoardSizes = DEFAULT_SIZES) -> DataFrame:
     """For each daily list, the score of its last place and the matches that tie with it."""
     one_list = Window.partitionBy("log_date", "operator_id")
@@ -89,7 +89,7 @@ def cut_ties(rows: DataFrame, sizes: BoardSizes = DEFAULT_SIZES) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def top_match_players(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> DataFrame:
     """Each day's match board, with the lowest id and the number of players who set each score."""
     totals = materialize(player_match_totals(rows, _DAY))

@@ -8,6 +8,7 @@ top of several boards merged is the top of all their candidates.
 Spark cuts every list to its length within each partition before it shuffles the survivors, so
 ranking by a handful of operators or days does not gather the candidates in a handful of tasks.
 It does so for lists of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000) entries.
+Longer ones are first cut within shards.
 """
 
 from collections.abc import Iterable, Sequence
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from fragboard.functions.packing import on_packed_ids
 from fragboard.game import MATCH_BOARD, MATCH_BOARD_SIZE, OPERATOR_BOARD, OPERATOR_BOARD_SIZE
 from fragboard.operators.scores import match_best_totals, operator_match_means, tally, tally_scores
+from fragboard.operators.skew import shuffle_width
+
+_LONGEST_LIST_CUT_BY_SPARK = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 class BoardSizes(NamedTuple):
@@ -52,12 +56,16 @@ def top_entries(
     order = [F.desc("nb_kills"), "match_id", *ties]
     if size is not None and not by:
         entries = entries.orderBy(*order).limit(size)
+    elif size is not None and size > int(entries.sparkSession.conf.get(_LONGEST_LIST_CUT_BY_SPARK)):
+        shard = F.pmod(F.xxhash64("match_id"), F.lit(shuffle_width(entries)))
+        in_shard = F.row_number().over(Window.partitionBy(*by, shard).orderBy(*order))
+        entries = entries.withColumn("place", in_shard).filter(F.col("place") <= size).drop("place")
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     placed = entries.select(*by, place.alias("place"), *[c for c in entries.columns if c not in by])
     return placed if size is None else placed.filter(F.col("place") <= size)
 
 
-@on_packed_ids
+@on_packed_ids()
 def operator_board(
     rows: DataFrame, by: Sequence[str] = (), size: int = OPERATOR_BOARD_SIZE, min_rows: int = 1
 ) -> DataFrame:
@@ -67,13 +75,13 @@ def operator_board(
     return top_entries(qualified, [*by, "operator_id"], size)
 
 
-@on_packed_ids
+@on_packed_ids()
 def match_board(rows: DataFrame, by: Sequence[str] = (), size: int = MATCH_BOARD_SIZE) -> DataFrame:
     """The matches with the highest single-player totals."""
     return top_entries(match_best_totals(rows, by), by, size)
 
 
-@on_packed_ids
+@on_packed_ids()
 def both_boards(
     rows: DataFrame, by: Sequence[str] = (), sizes: BoardSizes = DEFAULT_SIZES
 ) -> DataFrame:

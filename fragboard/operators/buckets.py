@@ -1,16 +1,19 @@
 """Nesting a log into buckets of whole matches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragboard.functions.ids import match_prefix
+from fragboard.functions.once import with_columns_once
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators.ranking import with_sorted_position
 from fragboard.operators.skew import broadcast_if_small, expand_copies
+from fragboard.workspace import materialize, materialize_measured
 
 SLICE_ROWS = 500_000
 
 _BUCKET = ["log_date", "match_prefix"]
+_MATCH = [*_BUCKET, "match_id"]
 _SORT_ORDER = ["match_id", "player_id", "operator_id", "nb_kills"]
 
 
@@ -22,28 +25,66 @@ def with_match_prefix(rows: DataFrame) -> DataFrame:
 def nest_by_match_prefix(rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """List each day's rows under their match prefix, sorted, in slices of up to ``slice_rows``.
 
-    Only the buckets that need more than one slice pay for a sort across the cluster.
+    The sizes of the matches say in which of them each slice begins, so rows find their slice without
+    being numbered. Such a match goes to both of its slices, which sort it and keep their part. Only
+    a match longer than a slice, such as a lobby, is read again and numbered across the cluster.
     """
-    rows = with_match_prefix(rows)
-    sizes = rows.groupBy(*_BUCKET).count()
-    large = broadcast_if_small(sizes.filter(F.col("count") > slice_rows).drop("count"))
-    if large.isEmpty():
-        return _nest(rows.withColumn("slice_no", F.lit(1)))
-    whole = rows.join(large, _BUCKET, "left_anti").withColumn("slice_no", F.lit(1))
-    return _nest(whole.unionByName(_sliced(rows.join(large, _BUCKET, "left_semi"), slice_rows)))
+    rows = with_match_prefix(rows).select(*_BUCKET, *_SORT_ORDER)
+    cuts, longest = materialize_measured(_cut_matches(rows, slice_rows), F.max("nb_rows"))
+    dealt = _dealt_by_match(rows, cuts, slice_rows)
+    if (longest or 0) > slice_rows:
+        long = broadcast_if_small(cuts.filter(F.col("nb_rows") > slice_rows).select(_MATCH))
+        dealt = dealt.unionByName(_dealt_by_row(rows.join(long, _MATCH, "semi"), cuts, slice_rows))
+    in_order = F.sort_array(F.collect_list(F.struct(*_SORT_ORDER)))
+    own = F.slice(in_order, F.max("nb_surplus").cast("int") + 1, slice_rows)
+    log_rows = F.transform(own, lambda row: F.struct(*[row[c].alias(c) for c in LOG_COLUMNS]))
+    nb_rows = F.least(F.count("*") - F.max("nb_surplus"), F.lit(slice_rows))
+    slices = dealt.groupBy(*_BUCKET, "slice_no")
+    return slices.agg(nb_rows.alias("nb_rows"), log_rows.alias("log_rows"))
 
 
-def _sliced(rows: DataFrame, slice_rows: int) -> DataFrame:
-    # Numbering the copies of a row lets the sort split even a flood of them between tasks.
-    copies = expand_copies(rows.groupBy(rows.columns).agg(F.count("*").alias("nb_copies")))
-    numbered = with_sorted_position(copies, _BUCKET, [*_SORT_ORDER, "copy_no"])
-    slice_no = F.ceil(F.col("position") / slice_rows).cast("int")
-    return numbered.select(*rows.columns, slice_no.alias("slice_no"))
+def _cut_matches(rows: DataFrame, slice_rows: int) -> DataFrame:
+    """The matches in which a later slice begins, with the bucket's rows before each of them."""
+    nb_through = F.sum("nb_rows").over(Window.partitionBy(_BUCKET).orderBy("match_id"))
+    nb_before, nb_rows = F.col("nb_before"), F.col("nb_rows")
+    return (
+        rows.groupBy(_MATCH)
+        .agg(F.count("*").alias("nb_rows"))
+        .withColumn("nb_before", nb_through - nb_rows)
+        .filter(_slice_of(nb_before + nb_rows, slice_rows) > _slice_of(nb_before, slice_rows))
+    )
 
 
-def _nest(sliced: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*_SORT_ORDER)))
-    log_rows = F.transform(in_order, lambda row: F.struct(*[row[c].alias(c) for c in LOG_COLUMNS]))
-    return sliced.groupBy(*_BUCKET, "slice_no").agg(
-        F.count("*").alias("nb_rows"), log_rows.alias("log_rows")
+def _dealt_by_match(rows: DataFrame, cuts: DataFrame, slice_rows: int) -> DataFrame:
+    """The rows of all but the long matches, in each slice that holds any row of their match.
+
+    ``nb_surplus`` counts the rows of the match that belong to the slice before.
+    """
+    listed = F.collect_list(F.struct("match_id", "nb_before", "nb_rows")).alias("cuts")
+    by_bucket = broadcast_if_small(cuts.groupBy(_BUCKET).agg(listed))
+    latest = F.array_max(F.filter("cuts", lambda cut: cut.match_id <= F.col("match_id")))
+    cut = F.col("cut")
+    is_cut = cut.match_id.eqNullSafe(F.col("match_id"))
+    last = _slice_of(cut.nb_before + cut.nb_rows, slice_rows)
+    first = F.when(is_cut, _slice_of(cut.nb_before + 1, slice_rows)).otherwise(last)
+    nb_earlier = F.when(is_cut, (F.col("slice_no") - 1).cast("bigint") * slice_rows - cut.nb_before)
+    return (
+        with_columns_once(rows.join(by_bucket, _BUCKET, "left"), {"cut": latest})
+        .filter(~is_cut | (cut.nb_rows <= slice_rows))
+        .withColumn("slice_no", F.explode(F.sequence(first, last)))
+        .select(*rows.columns, "slice_no", F.greatest(nb_earlier, F.lit(0)).alias("nb_surplus"))
     )
+
+
+def _dealt_by_row(rows: DataFrame, cuts: DataFrame, slice_rows: int) -> DataFrame:
+    # Numbering the copies of a row lets the sort split even a flood of them between tasks.
+    counted = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("nb_copies")))
+    numbered = with_sorted_position(expand_copies(counted), _MATCH, [*_SORT_ORDER[1:], "copy_no"])
+    slice_no = _slice_of(F.col("nb_before") + F.col("position"), slice_rows).alias("slice_no")
+    placed = numbered.join(broadcast_if_small(cuts), _MATCH)
+    return placed.select(*rows.columns, slice_no, F.lit(0).alias("nb_surplus"))
+
+
+def _slice_of(position: Column, slice_rows: int) -> Column:
+    """The slice of the row at ``position``, both counted from 1; the first if that is 0 or null."""
+    return F.greatest(F.ceil(position / slice_rows), F.lit(1)).cast("int")

@@ -2,11 +2,10 @@
 
 A plain cube with two distinct counts would copy each row 24 times before shuffling it. Here an id
 is shuffled once per day, with one bit for each pair of operator and kill count that it was seen
-with. An operator's bits form its mask, and the masks are packed into 64-bit words.
+with. An operator's bits form its mask, and the masks are packed into 64-bit words. A row holds one
+block of them, so a long roster gives an id more rows rather than wider ones.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,8 @@ _IDS = ["match_id", "player_id"]
 
 _MASK_BITS = MAX_KILLS + 1
 _MASKS_PER_WORD = 63 // _MASK_BITS
+_WORDS = ("word_0", "word_1", "word_2")
+_MASKS_PER_BLOCK = len(_WORDS) * _MASKS_PER_WORD
 
 
 def kill_cube(rows: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
@@ -29,7 +30,7 @@ def kill_cube(rows: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
     levels = totals.cube(*_CELL).agg(
         F.sum("nb_rows").alias("nb_rows"), F.sum("total_kills").alias("total_kills")
     )
-    parts = levels.unionByName(_id_counts(rows, roster.ids), allowMissingColumns=True)
+    parts = levels.unionByName(_id_counts(rows, roster), allowMissingColumns=True)
     return parts.groupBy(*_CELL).agg(
         F.sum("nb_rows").alias("nb_rows"),
         (F.sum("total_kills") / F.sum("nb_rows")).alias("mean_kills"),
@@ -38,46 +39,54 @@ def kill_cube(rows: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
     )
 
 
-@on_packed_ids
-def _id_counts(rows: DataFrame, operator_ids: Sequence[int]) -> DataFrame:
-    """Counts of distinct matches and players that add up within each group of the cube."""
-    operators = F.lit(operator_ids).cast("array<bigint>")
-    words = _words(len(operator_ids))
-    merged = [F.bit_or(name).alias(name) for name in words]
+@on_packed_ids()
+def _id_counts(rows: DataFrame, roster: Roster) -> DataFrame:
+    """Counts of distinct matches and players that add up within each group of the cube.
+
+    An operator's mask lies at its position on the roster, and that of all operators at position 0.
+    """
+    own_block = F.expr(f"position div {_MASKS_PER_BLOCK}")
+    blocks = F.when(own_block == 0, F.array(own_block)).otherwise(F.array(own_block, F.lit(0)))
+    day, merged = ["block", "log_date"], [F.bit_or(name).alias(name) for name in _WORDS]
     ids = (
-        rows.withColumn("position", F.array_position(operators, F.col("operator_id")) - 1)
-        .withColumns(words)
-        .groupingSets([["log_date", name] for name in _IDS], "log_date", *_IDS)
+        roster.with_position(rows)
+        .withColumn("block", F.explode(blocks))
+        .withColumns({name: _word(number) for number, name in enumerate(_WORDS)})
+        .groupingSets([[*day, name] for name in _IDS], *day, *_IDS)
         .agg(*merged)
-        .groupingSets([["log_date", *_IDS], _IDS], "log_date", *_IDS)
+        .groupingSets([[*day, *_IDS], ["block", *_IDS]], *day, *_IDS)
         .agg(*merged)
     )
-    return (
-        ids.select("log_date", *_IDS, F.posexplode(_masks(len(operator_ids))))
-        .withColumnsRenamed({"pos": "position", "col": "mask"})
+    counts = (
+        ids.select(*day, *_IDS, F.posexplode(_masks()).alias("slot", "mask"))
         .filter(F.col("mask") != 0)
+        .withColumn("position", F.col("block") * _MASKS_PER_BLOCK + F.col("slot"))
         .groupBy("log_date", "position", "mask")
         .agg(F.count("match_id").alias("nb_matches"), F.count("player_id").alias("nb_players"))
-        .withColumn("operator_id", F.get(operators, "position"))
+    )
+    return (
+        roster.with_operator(counts)
         .withColumn("nb_kills", F.explode(F.lit([None, *KILL_COUNTS]).cast("array<smallint>")))
         .filter(F.col("nb_kills").isNull() | (F.getbit("mask", "nb_kills") == 1))
     )
 
 
-def _words(nb_operators: int) -> dict[str, Column]:
-    """The words of one row, in which only the bit of its operator and kill count is set."""
-    bit = f"shiftleft(1L, int(position % {_MASKS_PER_WORD} * {_MASK_BITS} + nb_kills))"
-    return {
-        f"word_{word}": F.expr(f"if(position div {_MASKS_PER_WORD} = {word}, {bit}, 0)")
-        for word in range(nb_operators // _MASKS_PER_WORD + 1)
-    }
+def _word(number: int) -> Column:
+    """A word of one row's block: its kill count is set in its operator's mask and in that of all."""
+
+    def bit(position: str) -> str:
+        is_here = f"{position} div {_MASKS_PER_WORD} = block * {len(_WORDS)} + {number}"
+        shift = f"int({position} % {_MASKS_PER_WORD} * {_MASK_BITS} + nb_kills)"
+        return f"if({is_here}, shiftleft(1L, {shift}), 0)"
 
+    return F.expr(f"{bit('position')} | {bit('0')}")
 
-def _masks(nb_operators: int) -> Column:
-    """Each operator's mask in roster order, and after them the mask of all operators together."""
-    masks = [
-        f"(shiftright(word_{word}, {slot * _MASK_BITS}) & {2**_MASK_BITS - 1})"
-        for word, slot in (divmod(position, _MASKS_PER_WORD) for position in range(nb_operators))
-    ]
-    together = " | ".join(["0L", *masks])
-    return F.array(*map(F.expr, [*masks, together]))
+
+def _masks() -> Column:
+    """The masks of a block in the order of their positions."""
+    masks = (
+        f"shiftright({word}, {slot * _MASK_BITS}) & {2**_MASK_BITS - 1}"
+        for word in _WORDS
+        for slot in range(_MASKS_PER_WORD)
+    )
+    return F.array(*map(F.expr, masks))

@@ -60,7 +60,7 @@ def week_drift(rows: DataFrame, old_days: Sequence[date], new_days: Sequence[dat
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def pair_lift(rows: DataFrame) -> DataFrame:
     """How much more often than by chance one player uses two operators within a match.
 
@@ -88,7 +88,7 @@ def pair_lift(rows: DataFrame) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def top_players(rows: DataFrame, size: int = OPERATOR_BOARD_SIZE) -> DataFrame:
     """For each operator, the players with the most kills, the lower id first on a tie."""
     totals = rows.groupBy("operator_id", "player_id").agg(

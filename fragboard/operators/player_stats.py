@@ -40,7 +40,7 @@ def daily_activity(rows: DataFrame) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def kill_ranking(rows: DataFrame) -> DataFrame:
     """Every player's place by total kills, and the share of all players that they beat."""
     totals = rows.groupBy("player_id").agg(
@@ -55,7 +55,7 @@ def kill_ranking(rows: DataFrame) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def rolling_form(rows: DataFrame) -> DataFrame:
     """Each player's days, with their mean kills over the last week and their current streak."""
     history, week = Window.partitionBy("player_id").orderBy("log_date"), trailing_week("player_id")
@@ -71,7 +71,7 @@ def rolling_form(rows: DataFrame) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids("best_match_id")
 def extend_careers(rows: DataFrame, careers: DataFrame) -> DataFrame:
     """Add the rows of days that ``careers`` does not cover yet, inserting new players."""
     matches = rows.groupBy("player_id", "log_date", "match_id").agg(
@@ -90,10 +90,11 @@ def extend_careers(rows: DataFrame, careers: DataFrame) -> DataFrame:
     )
     sums = [F.sum(name).alias(name) for name in ("nb_days", "nb_rows", "total_kills")]
     span = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
-    return pack_ids(careers).unionByName(days).groupBy("player_id").agg(*span, *sums, *best)
+    packed = pack_ids(careers, ["player_id", "best_match_id"])
+    return packed.unionByName(days).groupBy("player_id").agg(*span, *sums, *best)
 
 
-@on_packed_ids
+@on_packed_ids()
 def retention(rows: DataFrame) -> DataFrame:
     """For the players first seen on each day, how many are active on each logged day since."""
     player_days = rows.select("player_id", "log_date").distinct()
@@ -122,7 +123,7 @@ def retention(rows: DataFrame) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def outliers(
     rows: DataFrame, min_rows: int = MIN_PLAYER_ROWS, threshold: float = OUTLIER_Z_SCORE
 ) -> DataFrame:

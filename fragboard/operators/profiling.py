@@ -49,7 +49,7 @@ def kill_histogram(rows: DataFrame) -> DataFrame:
     return rows.groupBy("nb_kills").agg(F.count("*").alias("nb_rows"))
 
 
-@on_packed_ids
+@on_packed_ids()
 def distinct_ids(rows: DataFrame) -> DataFrame:
     """The exact numbers of matches and players."""
     return rows.agg(
@@ -75,7 +75,7 @@ def match_size_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def match_shapes(rows: DataFrame) -> DataFrame:
     """Each match's rows, players, operators and days, and whether it keeps to the usual limits."""
     groups = rows.groupingSets(
@@ -127,7 +127,7 @@ def profile(rows: DataFrame) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def fit_log_model(rows: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
     """The parameters with which a synthetic log would imitate this one; no row if it is empty.
 

@@ -58,7 +58,7 @@ def unknown_operators(log: DataFrame, roster: Roster = DEFAULT_ROSTER) -> DataFr
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """The matches with equal rows on a day, and their scores with and without the repeats."""
     match = ["log_date", "match_id"]
@@ -80,7 +80,7 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     return matches.filter(F.col("nb_rows") > F.col("nb_distinct"))
 
 
-@on_packed_ids
+@on_packed_ids()
 def late_rows(rows: DataFrame) -> DataFrame:
     """How many rows reach the logs how many days after their match's first day."""
     match_days = rows.groupBy("match_id", "log_date").agg(F.count("*").alias("nb_rows"))

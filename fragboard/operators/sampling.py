@@ -56,7 +56,7 @@ def fault_cutoffs(drawn: DataFrame, by: Sequence[str], ratio: float, min_rows: C
     """The highest ``draw`` to be damaged in each group, which has at least ``min_rows`` rows."""
     if not 0 <= ratio <= 1:
         raise ValueError(f"The corruption ratio must lie between 0 and 1, not {ratio}")
-    return broadcast_if_small(draw_cutoffs(drawn, by, ratio, min_rows))
+    return draw_cutoffs(drawn, by, ratio, min_rows)
 
 
 def fault() -> Column:

@@ -60,7 +60,7 @@ def rolling_player_estimates(
     )
 
 
-@on_packed_ids
+@on_packed_ids()
 def score_quantiles(rows: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Daily percentiles of match sizes, player totals, match scores and operator means.
 

@@ -8,18 +8,19 @@ from fragboard.game import SEATS
 from fragboard.operators.components import connected_components
 from fragboard.operators.scores import player_match_totals
 from fragboard.operators.skew import Lookup
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize, materialized
 
 MIN_SHARED_MATCHES = 3
 
 
-@on_packed_ids
+@on_packed_ids("player_a", "player_b")
 def frequent_pairs(rows: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     """The head-to-head record of every two players who met in at least ``min_matches`` matches."""
     return _head_to_head(_lineups(rows), min_matches)
 
 
-@on_packed_ids
+@on_packed_ids("squad_id")
+@materialized
 def squads(rows: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     """Groups joined by pairs who play at least half of each one's matches together."""
     matches = materialize(_lineups(rows))
@@ -41,7 +42,8 @@ def squads(rows: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     )
 
 
-@on_packed_ids
+@on_packed_ids("pool_id")
+@materialized
 def pools(rows: DataFrame) -> DataFrame:
     """Groups joined by any shared match, however large, with their numbers of players and matches.
 
@@ -54,7 +56,7 @@ def pools(rows: DataFrame) -> DataFrame:
     )
     matches = Lookup(hubs, ["match_id"], weight="nb_seats")
     seated = matches.attach(seats, spread="player_id")
-    links = materialize(seated.select("a", F.col("player_id").alias("b")).distinct())
+    links = seated.select("a", F.col("player_id").alias("b"))
     led = matches.table.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("nb_led"))
     members = materialize(connected_components(links).join(led, "node", "left"))
     named = _with_group_facts(members, F.sum("nb_led").alias("pool_matches"))

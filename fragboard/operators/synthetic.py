@@ -6,6 +6,7 @@ the batch's rows in random order. Every value follows from the seed and the cell
 its own stretch of the log, and a lost task makes the same stretch again.
 """
 
+import json
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,6 +26,7 @@ from fragboard.game import (
     SEATS,
 )
 from fragboard.operators.sampling import damaged, fault, fault_cutoffs
+from fragboard.operators.skew import broadcast_if_small
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 
 BATCH_MATCHES = 100_000
@@ -32,6 +34,9 @@ MATCHES_PER_PLAYER = 10
 
 _CELLS_PER_TASK = 2_500_000
 
+# Up to this many batches have their cutoffs written into the plan; more are joined.
+_MAX_LISTED_CUTOFFS = 10_000
+
 
 @dataclass(frozen=True)
 class SyntheticLog:
@@ -57,8 +62,7 @@ class SyntheticLog:
         cells = self._shuffled_cells(spark)
         if self.corruption_ratio:
             drawn = cells.withColumn("draw", self._fault_draw())
-            cells = drawn.join(self._cutoffs(spark), "batch_no", "left")
-            cells = cells.withColumn("fault", fault())
+            cells = self._with_cutoffs(drawn).withColumn("fault", fault())
         else:
             cells = cells.withColumn("fault", F.lit(None).cast("int"))
         played = self._with_values(cells).withColumns({c: damaged(c) for c in LOG_COLUMNS})
@@ -70,14 +74,18 @@ class SyntheticLog:
     def _matches_per_batch(self) -> int:
         return max(1, min(self.batch_size or self.nb_matches, self.nb_matches))
 
+    @property
+    def _nb_batches(self) -> int:
+        return max(0, -(-self.nb_matches // self._matches_per_batch))
+
     def _draws(self, purpose: str) -> Draws:
         return Draws(self.seed, f"synthetic/{purpose}")
 
     def _shuffled_cells(self, spark: SparkSession) -> DataFrame:
         per_batch = self._matches_per_batch
-        nb_batches = max(0, -(-self.nb_matches // per_batch))
+        nb_cells = self._nb_batches * per_batch * MAX_MATCH_SIZE
         line = _quotient(F.col("id"), MAX_MATCH_SIZE)
-        grid = _range(spark, nb_batches * per_batch * MAX_MATCH_SIZE, _CELLS_PER_TASK).select(
+        grid = _range(spark, nb_cells, _CELLS_PER_TASK).select(
             _quotient(line, per_batch).alias("batch_no"),
             (line % per_batch).alias("line"),
             (F.col("id") % MAX_MATCH_SIZE).alias("column"),
@@ -99,18 +107,19 @@ class SyntheticLog:
     def _with_values(self, cells: DataFrame) -> DataFrame:
         cell = ("batch_no", "match_no", "row_no")
         pool = max(SEATS, round(Fraction(self._matches_per_batch, MATCHES_PER_PLAYER)))
-        operators = self.roster.ids
-        if self.nb_matches > 0 and not operators:
+        if self.nb_matches > 0 and not self.roster.size:
             raise ValueError("A log cannot be generated from an empty roster")
         seat = self._draws("seat").below(SEATS, *cell)
-        pick = self._draws("operator").below(len(operators), *cell).cast("int")
+        numbers = {
+            "player_no": (SEATS * F.col("match_no") + seat) % pool,
+            "position": 1 + self._draws("operator").below(self.roster.size, *cell),
+        }
         kills = MIN_KILLS + self._draws("kills").below(len(KILL_COUNTS), *cell)
         return with_columns_once(
-            cells.withColumn("player_no", (SEATS * F.col("match_no") + seat) % pool),
+            self.roster.with_operator(cells.withColumns(numbers)),
             {
                 "player_id": self._draws("player").uuid("batch_no", "player_no"),
                 "match_id": self._draws("match").uuid("batch_no", "match_no"),
-                "operator_id": F.get(F.lit(operators).cast("array<bigint>"), pick),
                 "nb_kills": kills.cast("smallint"),
             },
         )
@@ -120,6 +129,15 @@ class SyntheticLog:
         cell_no = F.col("match_no") * MAX_MATCH_SIZE + F.col("row_no")
         return self._draws("fault").bits("batch_no", cell_no)
 
+    def _with_cutoffs(self, cells: DataFrame) -> DataFrame:
+        """Add the highest draw that gets a fault in each cell's batch, if any does."""
+        cutoffs = self._cutoffs(cells.sparkSession)
+        if self._nb_batches > _MAX_LISTED_CUTOFFS:
+            return cells.join(broadcast_if_small(cutoffs), "batch_no", "left")
+        listed = json.dumps(list(map(dict(cutoffs.collect()).get, range(self._nb_batches))))
+        by_batch = F.from_json(F.lit(listed), "array<bigint>")
+        return cells.withColumn("cutoff", F.get(by_batch, F.col("batch_no").cast("int")))
+
     def _cutoffs(self, spark: SparkSession) -> DataFrame:
         per_batch = self._matches_per_batch
         matches = _range(spark, max(0, self.nb_matches), _CELLS_PER_TASK // SEATS).select(

@@ -19,14 +19,12 @@ def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's own strength, apart from the skill of the players who pick it."""
-    data = Dataset(spark, data_dir)
-    return strength.adjusted_strengths(data.rows, data.roster)
+    return strength.adjusted_strengths(Dataset(spark, data_dir).rows)
 
 
 def predict_kills(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The expected and the actual kills of each player with each operator from ``cutoff`` on."""
-    data = Dataset(spark, data_dir)
-    return strength.forecast_kills(data.rows, cutoff, data.roster)
+    return strength.forecast_kills(Dataset(spark, data_dir).rows, cutoff)
 
 
 def recommend_operators(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -37,8 +35,7 @@ def recommend_operators(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
 
 def cluster_play_styles(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Regular players in five play styles, by their mix of operators."""
-    data = Dataset(spark, data_dir)
-    return styles.play_styles(data.rows, seed, data.roster)
+    return styles.play_styles(Dataset(spark, data_dir).rows, seed)
 
 
 def predict_player_return(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -13,6 +13,12 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A task holds a sketch per day and operator, which soon exceeds the default of 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    # Jobs here run many short queries: keep their compiled code, and build their plans without
+    # reporting the Python call site of every expression to the JVM.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and aggregate of every task starts by zeroing a page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "4m",
 }
 
 

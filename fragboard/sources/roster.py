@@ -1,10 +1,16 @@
 """The roster: the operators that a valid log row may name."""
 
+import json
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fragboard.game import OPERATOR_IDS
+from fragboard.operators.ranking import with_sorted_position
+from fragboard.operators.skew import broadcast_if_small
+from fragboard.sources.local import local_table
 
 MAX_LISTED_OPERATORS = 1024
 
@@ -24,24 +30,53 @@ class Roster:
             head = table.take(max_listed + 1)
             self._operators = table if len(head) > max_listed else sorted(row[0] for row in head)
         else:
-            self._operators = sorted(set(operators))
+            self._operators = sorted(set(map(int, operators)))
 
     def contains(self, operator_id: Column) -> Column:
         """True if ``operator_id`` is on the roster."""
         return operator_id.isin(self._operators)
 
-    @property
+    @cached_property
     def size(self) -> int:
-        if isinstance(self._operators, DataFrame):
-            return self._operators.count()
-        return len(self._operators)
+        return len(self._operators) if self._is_listed else self._operators.count()
+
+    def extended(self, operators: Iterable[int]) -> "Roster":
+        """This roster with more operators, which may be on it already."""
+        if self._is_listed:
+            return Roster([*self._operators, *operators])
+        more = local_table(self._operators.sparkSession, "operator_id bigint", zip(operators))
+        return Roster(self._operators.union(more).distinct())
+
+    def lowest(self, count: int) -> list[int]:
+        """The ``count`` lowest ids in ascending order, or all if there are fewer."""
+        if self._is_listed:
+            return self._operators[:count]
+        return [row[0] for row in self._operators.orderBy("operator_id").take(count)]
+
+    def with_position(self, rows: DataFrame) -> DataFrame:
+        """Add each ``operator_id``'s ``position`` among the ascending ids, counted from 1."""
+        if self._is_listed:
+            return rows.withColumn("position", F.array_position(self._array, F.col("operator_id")))
+        return rows.join(self._numbered, "operator_id", "left")
+
+    def with_operator(self, rows: DataFrame) -> DataFrame:
+        """Add the ``operator_id`` at each ``position``; it is null at position 0."""
+        if self._is_listed:
+            index = F.col("position").cast("int") - 1
+            return rows.withColumn("operator_id", F.get(self._array, index))
+        return rows.join(self._numbered, "position", "left")
+
+    @property
+    def _is_listed(self) -> bool:
+        return isinstance(self._operators, list)
+
+    @property
+    def _array(self) -> Column:
+        return F.from_json(F.lit(json.dumps(self._operators)), "array<bigint>")
 
     @property
-    def ids(self) -> list[int]:
-        """The ids in ascending order, for jobs that keep one vector position per operator."""
-        if isinstance(self._operators, DataFrame):
-            raise ValueError("The roster is too large to give each operator a vector position")
-        return list(self._operators)
+    def _numbered(self) -> DataFrame:
+        return broadcast_if_small(with_sorted_position(self._operators, [], ["operator_id"]))
 
 
 DEFAULT_ROSTER = Roster(OPERATOR_IDS)

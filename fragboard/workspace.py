@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from datetime import date
+from functools import wraps
 from io import BytesIO
 from pathlib import Path
 from threading import Lock
@@ -110,6 +111,16 @@ def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
         return materialize(result)
 
 
+def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator that takes much scratch space return its `materialize_result`."""
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        return materialize_result(lambda: operator(*args, **kwargs))
+
+    return run
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, and take the aggregate ``measure`` of the rows while they are written."""
     written = Observation()

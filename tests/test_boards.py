@@ -10,7 +10,7 @@ from fragboard.operators.buckets import with_match_prefix
 from fragboard.operators.weeks import latest_days
 from fragboard.sources.local import local_table
 from tests.datasets import random_rows
-from tests.support import bag, log_table, match, october, row
+from tests.support import bag, log_table, match, october, physical_plan, row, spark_settings
 
 THREE_MATCHES = [
     row(1, 1, 14, 4),
@@ -51,6 +51,14 @@ def test_ties_never_lengthen_a_board(spark):
     assert set(bag(match_entries, "place", "match_id")) == {(n, match(n)) for n in range(1, 11)}
 
 
+def test_a_board_too_long_for_sparks_own_cut_is_cut_in_shards(spark):
+    rows = log_table(spark, random_rows(4, [27], 150))
+    with spark_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+        sharded = boards.operator_board(rows, size=3)
+    assert physical_plan(sharded).count("Window [") == 2
+    assert bag(sharded) == bag(boards.operator_board(rows, size=3))
+
+
 def test_merging_lists_a_match_once_per_board_it_was_on(spark):
     days = [log_table(spark, [row(1, 1, kills=kills)] * 2) for kills in (4, 3)]
     merged = boards.merge_match_boards(map(boards.match_board, days))

@@ -71,7 +71,11 @@ def test_playing_alone_earns_no_rating(spark):
 
 
 def test_strengths_solve_the_penalised_least_squares_problem(spark, awkward_dir):
-    rows = valid_frame(awkward_dir)
+    assert_least_squares_strengths(spark, awkward_dir)
+
+
+def assert_least_squares_strengths(spark, data_dir: str) -> None:
+    rows = valid_frame(data_dir)
     operators = pd.get_dummies(rows.operator_id, dtype=float)
     players = pd.get_dummies(rows.player_id, dtype=float)
     design = np.hstack([operators, players])
@@ -79,7 +83,7 @@ def test_strengths_solve_the_penalised_least_squares_problem(spark, awkward_dir)
     solution = np.linalg.solve(design.T @ design + penalty, design.T @ rows.nb_kills)
     expected = rows.groupby("operator_id").nb_kills.agg(nb_rows="size", mean_kills="mean")
     expected["strength"] = solution[: len(expected)]
-    actual = frame(models.operator_adjusted_strength(spark, awkward_dir))
+    actual = frame(models.operator_adjusted_strength(spark, data_dir))
     assert_same_rows(actual, expected.reset_index())
 
 
@@ -148,10 +152,14 @@ def test_suggestions_run_out_with_the_roster(spark):
 
 
 def test_every_player_has_the_style_of_the_nearest_centre(spark, sample_dir):
-    rows = valid_frame(sample_dir)
+    assert_nearest_styles(spark, sample_dir)
+
+
+def assert_nearest_styles(spark, data_dir: str) -> None:
+    rows = valid_frame(data_dir)
     picks = pd.crosstab(rows.player_id, rows.operator_id)
     mixes = picks.div(picks.sum(axis=1), axis=0)[picks.sum(axis=1) >= 25]
-    styled = frame(models.cluster_play_styles(spark, sample_dir))
+    styled = frame(models.cluster_play_styles(spark, data_dir))
     styled = styled.set_index("player_id").sort_index()
     centres = mixes.groupby(styled["style"]).mean()
     distances = np.linalg.norm(mixes.to_numpy()[:, None] - centres.to_numpy(), axis=2)
@@ -160,6 +168,9 @@ def test_every_player_has_the_style_of_the_nearest_centre(spark, sample_dir):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert np.allclose(styled.distance, distances[np.arange(len(mixes)), styled["style"]])
     assert (distances.argmin(axis=1) == styled["style"]).mean() >= 0.99
+    # Five centres span four dimensions, so no split costs less than the variance outside them.
+    spreads = np.linalg.svd(mixes - mixes.mean(), compute_uv=False)
+    assert (styled.distance**2).sum() <= 1.5 * (spreads[4:] ** 2).sum()
 
 
 @pytest.mark.parametrize("nb_planted", [1, 5])

@@ -3,9 +3,12 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fragboard.functions.packing import pack_ids, unpack_ids
+from fragboard.operators.boards import operator_board
 from fragboard.sources.local import local_table
+from tests.support import log_table, match, row
 
 EXTREMES = ["00000000-0000-4000-8000-000000000000", "ffffffff-ffff-4fff-bfff-ffffffffffff"]
 
@@ -21,3 +24,9 @@ def test_packed_ids_sort_like_text_and_come_back_unchanged(spark, ids):
 def test_an_unvalidated_id_fails_instead_of_being_merged_with_others(spark):
     with pytest.raises(Exception, match="CONVERSION_INVALID_INPUT"):
         pack_ids(local_table(spark, "match_id string", [("not-a-uuid",)])).collect()
+
+
+def test_a_callers_own_columns_are_neither_packed_nor_unpacked(spark):
+    own = {"server_id": F.lit("ab12"), "region_id": F.lit("eu-west"), "tag": F.lit(b"raw")}
+    board = operator_board(log_table(spark, [row(1, 1)]).withColumns(own), by=list(own))
+    assert board.select(*own, "match_id").collect() == [("ab12", "eu-west", b"raw", match(1))]

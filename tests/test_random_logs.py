@@ -6,13 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fragboard.functions.ids import UUID_V4
 from fragboard.game import LOG_COLUMNS, OPERATOR_IDS
 from fragboard.operators import sampling
 from fragboard.operators.synthetic import SyntheticLog
 from fragboard.operators.validation import is_valid
 from fragboard.plans.generate import generate_log
 from fragboard.queries import synthetic
+from fragboard.queries.common_sql import UUID_V4
 from fragboard.sources.logs import read_log
 from tests.datasets import random_rows
 from tests.support import assert_same_rows, bag, frame, log_table, row, run_sql, valid_frame
@@ -81,6 +81,7 @@ def test_the_seed_alone_decides_the_log(spark, monkeypatch):
 
     first = rows(1)
     monkeypatch.setattr("fragboard.operators.synthetic._CELLS_PER_TASK", 170)
+    monkeypatch.setattr("fragboard.operators.synthetic._MAX_LISTED_CUTOFFS", 2)
     assert rows(1) == first != rows(2)
 
 
@@ -123,7 +124,10 @@ def test_each_fault_damages_its_one_cell(spark, data_dir):
 
     nullable = {"operator_id": "Int64", "nb_kills": "Int16"}
     expected = rows[list(LOG_COLUMNS)].astype(nullable)
-    for fault, (name, value) in sampling.FAULTS.items():
+    faults = [("player_id", "not-a-uuid"), ("match_id", "not-a-uuid"), ("operator_id", 0)]
+    faults += [("nb_kills", -1), ("nb_kills", 200), ("player_id", None), ("match_id", None)]
+    faults += [("operator_id", None), ("nb_kills", None)]
+    for fault, (name, value) in enumerate(faults, start=1):
         expected.loc[rows.fault == fault, name] = value
     damaged = rows.filter(like="out_").rename(columns=lambda name: name.removeprefix("out_"))
     pd.testing.assert_frame_equal(damaged.astype(nullable), expected)
@@ -157,6 +161,8 @@ def test_a_sample_holds_whole_matches_whatever_their_day(spark, sample_dir):
     assert_same_rows(sample, valid[valid.match_id.isin(sample.match_id)])
     starts = valid.groupby("match_id").log_date.min()
     assert_shares(starts[sample.match_id.unique()], dict(starts.value_counts(True)))
+    initials = starts.index.to_series().str[0]
+    assert_shares(initials[sample.match_id.unique()], dict(initials.value_counts(True)))
 
 
 def test_a_log_with_too_few_matches_is_sampled_whole(spark, awkward_dir):

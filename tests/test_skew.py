@@ -12,7 +12,7 @@ from fragboard.operators.ranking import with_standing
 from fragboard.operators.skew import Lookup, expand_copies
 from fragboard.sources.local import local_table
 from tests.datasets import random_rows
-from tests.support import bag, log_table, row
+from tests.support import bag, log_table, physical_plan, row
 
 
 @pytest.fixture
@@ -75,3 +75,19 @@ def test_large_buckets_are_cut_into_consecutive_sorted_slices(spark, plain_shuff
     slices = nest_by_match_prefix(log_table(spark, rows), slice_rows=25).collect()
     assert {s[:3]: [tuple(cells) for cells in s.log_rows] for s in slices} == expected
     assert all(s.nb_rows == len(s.log_rows) for s in slices)
+
+
+def test_a_bucket_of_more_rows_than_a_slice_takes_one_scan_after_counting(spark, tmp_path):
+    spark.range(500_100).selectExpr(
+        "DATE '2024-10-27' AS log_date",
+        "lpad(id % 70, 2, '0') AS player_id",
+        "'abc' || lpad(id div 70, 5, '0') AS match_id",
+        "id AS operator_id",
+        "1S AS nb_kills",
+    ).write.parquet(str(tmp_path / "log"))
+    slices = nest_by_match_prefix(spark.read.parquet(str(tmp_path / "log")))
+    assert "Union" not in physical_plan(slices)
+    first = (F.col("slice_no") - 1).cast("bigint") * 500_000
+    in_order = F.col("log_rows.operator_id") == F.sequence(first, first + F.col("nb_rows") - 1)
+    found = slices.select("slice_no", "nb_rows", in_order).collect()
+    assert sorted(found) == [(1, 500_000, True), (2, 100, True)]
