@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fragboard.sources.files import Location
 from fragboard.sources.local import local_table
@@ -15,8 +16,8 @@ from fragboard.sources.local import local_table
 class DayTable:
     """A table partitioned by ``day_column``, and below that by ``part_column`` if there is one.
 
-    ``schema`` declares all columns, those two included. Every write replaces whole partitions, so
-    repeating one after a stop doubles nothing.
+    ``schema`` declares all columns, those two included. Replacing works on whole partitions, so
+    repeating it after a stop doubles nothing.
     """
 
     spark: SparkSession
@@ -28,31 +29,35 @@ class DayTable:
     part_column: str | None = None
 
     def days(self) -> list[date]:
-        """The stored days in ascending order, found without reading any data."""
-        prefix = f"{self.day_column}="
-        names = [child.name for child in Location(self.spark, self.path).children()]
-        return [
-            date.fromisoformat(name.removeprefix(prefix))
-            for name in names
-            if name.startswith(prefix)
-        ]
+        """The days that have rows, in ascending order, found without reading any data.
+
+        A folder that is not named for a day, such as a backup, is no part of the table.
+        """
+        folders = Location(self.spark, self.path).filled_folders()
+        return [day for folder in folders if (day := self._day_named(folder.name))]
+
+    def parts(self, day: date) -> list[str]:
+        """The values that ``part_column`` has on ``day``, as text."""
+        folders = Location(self.spark, self._folder(day)).children()
+        return [folder.name.removeprefix(f"{self.part_column}=") for folder in folders]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """Read the whole table, or list and read only the folders of ``days``."""
+        """Read the whole table, or only the folders of ``days``."""
         stored = set(self.days())
         wanted = stored if days is None else stored.intersection(days)
-        nothing = local_table(self.spark, self.schema)
-        if not wanted:
-            return nothing
-        folders = [self.path] if wanted == stored else [self._folder(day) for day in sorted(wanted)]
-        reader = self.spark.read.format(self.format).schema(self.schema).options(**self.options)
-        return reader.option("basePath", self.path).load(folders).select(nothing.columns)
+        return self._read([self._folder(day) for day in sorted(wanted)])
+
+    def read_parts(self, parts: Iterable[tuple[date, object]]) -> DataFrame:
+        """Read only the given pairs of a day and a value of ``part_column``, which must exist."""
+        return self._read([f"{self._folder(day)}/{self.part_column}={part}" for day, part in parts])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Unlike the other writes, this one doubles them if it is repeated."""
+        self._writer(rows).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions for which ``rows`` has data, and keep all others."""
-        partitions = [name for name in (self.day_column, self.part_column) if name]
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).save(self.path)
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def replace_and_list(self, rows: DataFrame) -> list[date]:
         """Like `replace`, and return the days that were written, in ascending order."""
@@ -63,11 +68,27 @@ class DayTable:
     def replace_with_nothing(self, days: Iterable[date]) -> None:
         """Empty those of ``days`` that are stored, which `replace` has no rows to do with."""
         for day in sorted(set(days).intersection(self.days())):
-            nothing = local_table(self.spark, self.schema).drop(self.day_column)
-            self._writer(nothing).save(self._folder(day))
+            nothing = self._writer(local_table(self.spark, self.schema))
+            nothing.option("partitionOverwriteMode", "static").save(self._folder(day))
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day}"
 
+    def _day_named(self, name: str) -> date | None:
+        try:
+            day = date.fromisoformat(name.partition("=")[2])
+        except ValueError:
+            return None
+        return day if name == f"{self.day_column}={day}" else None
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, self.schema)
+        fields = StructType.fromDDL(self.schema)
+        reader = self.spark.read.format(self.format).schema(fields).options(**self.options)
+        return reader.option("basePath", self.path).load(folders).select(fields.names)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).options(**self.options).mode("overwrite")
+        partitions = [name for name in (self.day_column, self.part_column) if name]
+        writer = rows.write.format(self.format).options(**self.options)
+        return writer.mode("overwrite").partitionBy(*partitions)

@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fragboard.functions.packing import pack_ids, unpack_ids
-from fragboard.game import MATCH_BOARD_SIZE, OPERATOR_BOARD_SIZE
-from fragboard.operators.boards import rank_boards, top_entries
-from fragboard.operators.scores import (
-    TALLY_SCHEMA,
-    add_tallies,
-    player_match_totals,
-    tally,
-    tally_scores,
-)
+from fragboard.game import MATCH_BOARD_SIZE
+from fragboard.operators.boards import top_entries
+from fragboard.operators.scores import player_match_totals, tally
 from fragboard.operators.validation import valid_rows
-from fragboard.plans.daily import store_boards
 from fragboard.plans.reporting import publish_reports
 from fragboard.sources.logs import parse_lines
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.sources.snapshots import MATCH_SNAPSHOT_SCHEMA, SnapshotStore
 from fragboard.streaming.feeds import batch_table, of_batch, start
+from fragboard.streaming.reserves import RunningBoards
 
 _DAY = ["log_date"]
 
@@ -30,30 +24,24 @@ _DAY = ["log_date"]
 class LiveOperatorBoards:
     """Refreshes the operator board of each day that a batch of log rows touches.
 
-    A mean can fall, and a match that had left the board can return. So every batch leaves its sums
-    per match and operator in a table, and a day is ranked anew from its own sums.
+    Spark's state holds the running sums per match and operator. Only those that a batch changed are
+    ranked, against the reserves of `RunningBoards`.
     """
 
-    _KEY = ["log_date", "operator_id", "match_id"]
-    _SCHEMA = "log_date date, operator_id bigint, match_id binary, nb_rows bigint, total bigint"
-
     def __init__(self, store: SnapshotStore, roster: Roster = DEFAULT_ROSTER):
         self._store, self._roster = store, roster
         self._root = f"{store.root}/live_operator_boards"
-        self._sums = batch_table(store.spark, f"{self._root}/sums", self._SCHEMA)
+        self._boards = RunningBoards(store.spark, self._root)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of log rows; see `feeds.start` for ``every``."""
-        return start(log, self._refresh, self._root, every)
+        groups = pack_ids(valid_rows(log, self._roster)).groupBy(*_DAY, "operator_id", "match_id")
+        sums = groups.agg(F.count("*").alias("nb_rows"), F.sum("nb_kills").alias("total_kills"))
+        return start(sums, self._refresh, self._root, every, large_state=True)
 
-    def _refresh(self, log: DataFrame, batch_id: int) -> None:
-        groups = pack_ids(valid_rows(log, self._roster)).groupBy(self._KEY)
-        sums = groups.agg(F.count("*").alias("nb_rows"), F.sum("nb_kills").alias("total"))
-        days = self._sums.replace_and_list(of_batch(sums, batch_id))
-        mean = F.sum("total") / F.sum("nb_rows")
-        means = self._sums.read(days).groupBy(self._KEY).agg(mean.alias("nb_kills"))
-        boards = top_entries(means, ["log_date", "operator_id"], OPERATOR_BOARD_SIZE)
-        self._store.replace_operator_boards(unpack_ids(boards))
+    def _refresh(self, changed_sums: DataFrame, batch_id: int) -> None:
+        if (boards := self._boards.update(changed_sums, batch_id)) is not None:
+            self._store.replace_operator_boards(boards)
 
 
 class LiveMatchBoards:
@@ -88,31 +76,27 @@ class LiveMatchBoards:
 class LiveReports:
     """The daily run as a stream: each batch of lines refreshes its days and both reports.
 
-    A day's boards come from the tallies of all its batches so far. The reports carry the name of
-    the latest stored day.
+    Spark's state holds the running tallies, and `RunningBoards` ranks those that a batch changed.
+    The reports carry the name of the latest stored day.
     """
 
     def __init__(self, store: SnapshotStore, roster: Roster = DEFAULT_ROSTER):
         self._store, self._roster = store, roster
         self._root = f"{store.root}/live_reports"
-        self._tallies = batch_table(
-            store.spark, f"{self._root}/tallies", f"log_date date, {TALLY_SCHEMA}"
-        )
+        self._boards = RunningBoards(store.spark, self._root)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of log lines; see `feeds.start` for ``every``."""
-        return start(lines, self._refresh, self._root, every)
+        tallies = tally(pack_ids(valid_rows(parse_lines(lines), self._roster)), _DAY)
+        return start(tallies, self._refresh, self._root, every, large_state=True)
 
     def report_day(self) -> date | None:
         """The day that names the current reports, or None while the store is empty."""
         days = self._store.operator_boards.days() + self._store.match_boards.days()
         return max(days, default=None)
 
-    def _refresh(self, lines: DataFrame, batch_id: int) -> None:
-        rows = pack_ids(valid_rows(parse_lines(lines), self._roster))
-        days = self._tallies.replace_and_list(of_batch(tally(rows, _DAY), batch_id))
-        if days:
-            scores = tally_scores(add_tallies(self._tallies.read(days), _DAY), _DAY)
-            store_boards(self._store, unpack_ids(rank_boards(scores, _DAY)))
+    def _refresh(self, changed_tallies: DataFrame, batch_id: int) -> None:
+        if (boards := self._boards.update(changed_tallies, batch_id)) is not None:
+            self._store.replace(boards)
         if day := self.report_day():
             publish_reports(self._store, day)

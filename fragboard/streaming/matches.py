@@ -1,37 +1,32 @@
 """Assembling matches from rows that are scattered over batches and days."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fragboard.functions.packing import pack_ids, unpack_ids
 from fragboard.operators.validation import valid_rows
-from fragboard.operators.weeks import logged_days
-from fragboard.sources.day_table import DayTable
-from fragboard.sources.files import Location
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.streaming.feeds import start
-from fragboard.workspace import materialize_with_days
+from fragboard.streaming.folded_table import FoldedTable
 
 _SUMMARY_SCHEMA = (
-    "match_id string, first_date date, last_date date, nb_rows bigint, nb_players bigint, "
-    "total_kills bigint, best_total bigint, best_player_id string"
+    "match_id binary, first_date date, last_date date, nb_rows bigint, nb_players bigint, "
+    "total_kills bigint, best_total bigint, best_player_id binary"
 )
 
 
 class MatchSummaries:
-    """Keeps one current summary row per match, in a table partitioned by the match's first day.
+    """Keeps one current summary row per match.
 
     Spark's state holds running totals per match and per match and player, so a lobby that never
-    closes is spread over the cluster and its past is never read again. A batch rewrites only the
-    days on which its matches began.
+    closes is spread over the cluster and its past is never read again. A batch writes only the
+    matches that it changed, to a `FoldedTable`.
     """
 
     def __init__(self, spark: SparkSession, root: str, roster: Roster = DEFAULT_ROSTER):
-        self._spark, self._root, self._roster = spark, root, roster
-        self._table = DayTable(spark, f"{root}/summaries", _SUMMARY_SCHEMA, day_column="first_date")
+        self._root, self._roster = root, roster
+        self._table = FoldedTable(spark, f"{root}/summaries", _SUMMARY_SCHEMA, _fold)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of log rows; see `feeds.start` for ``every``."""
@@ -40,36 +35,10 @@ class MatchSummaries:
 
     def read(self) -> DataFrame:
         """The summary of every match seen so far."""
-        return self._table.read()
+        return unpack_ids(self._table.read(), ["match_id", "best_player_id"])
 
     def _upsert(self, changed_totals: DataFrame, batch_id: int) -> None:
-        """Write the touched days aside and then into the table.
-
-        A stop can leave a day of the table missing, so a batch that comes again takes its days from
-        what it had set aside. Only the latest batch can come again.
-        """
-        changes, days = materialize_with_days(_changed_matches(changed_totals), "first_date")
-        aside = Location(self._spark, self._root) / "latest_batch"
-        note = aside / f"_DAYS_OF_BATCH_{batch_id}"
-        if not note.exists():
-            touched = days + self._days_moved_from(changes, days)
-            merged = _fold(self._table.read(touched).unionByName(changes.drop("is_new")))
-            merged.hint("rebalance", "first_date").write.mode("overwrite").parquet(aside.path)
-            aside.write_days(note.name, touched)
-        rows = self._spark.read.schema(_SUMMARY_SCHEMA).parquet(aside.path)
-        filled = self._table.replace_and_list(rows)
-        self._table.replace_with_nothing(set(note.read_days()) - set(filled))
-
-    def _days_moved_from(self, changes: DataFrame, days: list[date]) -> list[date]:
-        """The other days that hold a changed match, because it turned out to have begun earlier.
-
-        They are searched only if some known match is not stored on one of ``days``.
-        """
-        others = [day for day in self._table.days() if days and day > days[0] and day not in days]
-        moved = changes.filter("NOT is_new").join(self._table.read(days), "match_id", "left_anti")
-        if not others or moved.isEmpty():
-            return []
-        return logged_days(self._table.read(others).join(moved, "match_id", "semi"), "first_date")
+        self._table.add(_changed_matches(changed_totals), batch_id)
 
 
 def _running_totals(rows: DataFrame) -> DataFrame:
@@ -95,10 +64,10 @@ def _changed_matches(changed_totals: DataFrame) -> DataFrame:
             "best_player_id": F.col("player_id"),
         }
     )
-    return unpack_ids(_fold(parts, F.bool_and("is_new").alias("is_new")))
+    return _fold(parts)
 
 
-def _fold(parts: DataFrame, *more: Column) -> DataFrame:
+def _fold(parts: DataFrame) -> DataFrame:
     """One row per match: new players add up, and the highest running total is the latest."""
     best_first = F.struct(-F.coalesce("best_total", F.lit(-1)), "best_player_id")
     return parts.groupBy("match_id").agg(
@@ -109,5 +78,4 @@ def _fold(parts: DataFrame, *more: Column) -> DataFrame:
         F.max("total_kills").alias("total_kills"),
         F.max("best_total").alias("best_total"),
         F.min_by("best_player_id", best_first).alias("best_player_id"),
-        *more,
     )

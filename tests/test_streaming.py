@@ -1,14 +1,16 @@
 """Streams that get their rows out of order and crash in mid-batch still end in the batch result."""
 
 import random
-import shutil
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
 
 from fragboard.plans.reporting import REPORTS
 from fragboard.queries import streams_sql
+from fragboard.session import concurrently
 from fragboard.sources.logs import DATED_LOG_SCHEMA, LINE_SCHEMA
+from fragboard.sources.snapshots import SnapshotStore
 from fragboard.streaming.boards import LiveMatchBoards, LiveOperatorBoards, LiveReports
 from fragboard.streaming.feeds import read_feed, replay, start
 from fragboard.streaming.ingest import LineIngest, QualityAlerts
@@ -24,7 +26,9 @@ from tests.support import (
     player,
     row,
     run_sql,
+    spark_settings,
     stopped_at,
+    table_reads,
     visible_files,
 )
 
@@ -88,10 +92,13 @@ def test_active_players(spark, store, crash_and_resume):
     assert_matches_sql(job.read(), streams_sql.STREAM_ACTIVE_PLAYERS, data_dir)
 
 
-def test_match_summaries_even_if_the_crash_cost_a_day_of_the_table(spark, store, crash_and_resume):
+def test_match_summaries_even_if_the_crash_spoiled_a_file(spark, store, crash_and_resume):
+    def spoil_the_unfinished_run():
+        next(Path(store.root, "summaries/run-0-1").glob("*.parquet")).write_text("cut short")
+
     job = MatchSummaries(spark, store.root)
-    day_being_replaced = f"{store.root}/summaries/first_date=2024-10-23"
-    data_dir = crash_and_resume(job, after_crash=lambda: shutil.rmtree(day_being_replaced))
+    write = "pyspark.sql.readwriter.DataFrameWriter.parquet"
+    data_dir = crash_and_resume(job, write=write, after_crash=spoil_the_unfinished_run)
     assert_matches_sql(job.read(), streams_sql.STREAM_MATCH_SUMMARIES, data_dir)
 
 
@@ -130,6 +137,44 @@ def test_a_match_returns_to_the_board_when_another_mean_falls(spark, store, tmp_
     assert (100, match(101)) in bag(store.read_operator_boards(), "place", "match_id")
 
 
+def test_a_list_that_outlasts_its_reserve_is_ranked_anew(spark, store, tmp_path):
+    job, feed = LiveOperatorBoards(store), Feed(spark, tmp_path / "feed", "match_log")
+    feed.run(job, [row(1, n, kills=4) for n in range(500)])
+    for fallen, leaders in ((range(200), range(200, 300)), (range(200, 350), range(350, 450))):
+        feed.run(job, [row(1, n, kills=0) for n in fallen])
+        assert set(bag(store.read_operator_boards(), "match_id")) == {(match(n),) for n in leaders}
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_batches_before_it(spark, store, tmp_path):
+    rng, rows = random.Random(1), []
+    for table in ("match_log", "log_lines"):
+        (tmp_path / table).mkdir()
+    for batch_no in range(20):
+        matches = [0, *range(1000 * batch_no, 1000 * batch_no + 1100)]
+        batch = [row(rng.randrange(9), number, kills=rng.randrange(5)) for number in matches]
+        for table, content in (("match_log", batch), ("log_lines", datasets.as_lines(batch))):
+            datasets.write_table(tmp_path / table / f"{batch_no}.parquet", table, content)
+        rows += batch
+    reported, summaries = SnapshotStore(spark, tmp_path / "r"), MatchSummaries(spark, store.root)
+    log, lines = (Feed(spark, tmp_path / table, table) for table in ("match_log", "log_lines"))
+    with table_reads() as reads, spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        concurrently(
+            spark,
+            lambda: log.run(LiveOperatorBoards(store)),
+            lambda: lines.run(LiveReports(reported)),
+            lambda: log.run(summaries),
+        )
+
+    limits = {"/live_operator_boards/": 2, "/live_reports/": 4, "/summaries/": 1}
+    for folder, per_row in limits.items():
+        assert 0 < sum(nb_rows for path, nb_rows in reads if folder in path) < per_row * len(rows)
+    data_dir = datasets.write(tmp_path, match_log=rows)
+    for boards in (store.read_operator_boards(), reported.read_operator_boards()):
+        assert_matches_sql(boards, streams_sql.STREAM_OPERATOR_BOARD, data_dir)
+    assert_matches_sql(reported.read_match_boards(), streams_sql.STREAM_MATCH_BOARD, data_dir)
+    assert_matches_sql(summaries.read(), streams_sql.STREAM_MATCH_SUMMARIES, data_dir)
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
     table, batches = log_table(spark, datasets.random_rows(7, [27], 20)).coalesce(1), []
     stream = replay(table, str(tmp_path / "feed"))
