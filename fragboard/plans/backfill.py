@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fragboard.operators.anonymize import rekey_matches
 from fragboard.operators.boards import both_boards, stack
 from fragboard.operators.validation import valid_rows
-from fragboard.operators.weeks import day_array
+from fragboard.operators.weeks import day_array, logged_days
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.local import local_table
 from fragboard.sources.logs import find_log_files, read_log
@@ -19,6 +19,8 @@ from fragboard.workspace import materialize
 
 BACKFILL_DAYS = 10
 
+_PLACEHOLDER_KEY = ["log_date", "match_id"]
+
 
 def days_before(day: date, count: int = BACKFILL_DAYS) -> list[date]:
     """The ``count`` calendar days before ``day``, oldest first."""
@@ -26,19 +28,39 @@ def days_before(day: date, count: int = BACKFILL_DAYS) -> list[date]:
 
 
 def backfill(
-    store: SnapshotStore, log_path: str, days: Iterable[date], roster: Roster = DEFAULT_ROSTER
+    store: SnapshotStore,
+    log_path: str,
+    days: Iterable[date],
+    roster: Roster = DEFAULT_ROSTER,
+    force: bool = False,
 ) -> DataFrame:
     """Store the boards of one log as placeholders for each of ``days``, and return the copies.
 
-    Every day and board gets its own fresh match ids. Places and scores are the original's.
+    Every day and board gets its own fresh match ids. Places and scores are the original's. The ids
+    are recorded before the boards are stored, which tells a placeholder from real history even
+    after a stop. Unless ``force`` is set, a day with real boards raises ValueError and nothing
+    changes.
     """
+    days = sorted(set(days))
+    issued = DayTable(store.spark, f"{store.root}/placeholder_ids", "log_date date, match_id string")
+    if not force and (real := _real_days(store, issued, days)):
+        raise ValueError(f"A backfill would replace the real boards of {', '.join(map(str, real))}")
     boards = materialize(both_boards(valid_rows(read_log(store.spark, log_path), roster)))
-    copies = boards.withColumn("log_date", F.explode(day_array(sorted(set(days)))))
+    copies = boards.withColumn("log_date", F.explode(day_array(days)))
     placeholders = rekey_matches(copies, by=["board", "log_date"])
+    issued.append(placeholders.select(_PLACEHOLDER_KEY))
     store.replace(placeholders)
     return placeholders
 
 
+def _real_days(store: SnapshotStore, issued: DayTable, days: list[date]) -> list[date]:
+    tables = (store.operator_boards, store.match_boards)
+    if not any(set(days).intersection(table.days()) for table in tables):
+        return []
+    stored = stack(table.read(days).select(_PLACEHOLDER_KEY) for table in tables)
+    return logged_days(stored.join(issued.read(days), _PLACEHOLDER_KEY, "left_anti"))
+
+
 def import_snapshots(store: SnapshotStore, operator_folder: str, match_folder: str) -> None:
     """Take over boards that were kept as one CSV file with header per day, such as 20241026.csv."""
     store.replace_each(

@@ -48,6 +48,8 @@ REPORTS = (OPERATOR_REPORT, MATCH_REPORT)
 
 def latest_snapshots(table: DayTable, count: int = WEEK_DAYS, until: date = date.max) -> DataFrame:
     """The entries of a board's latest ``count`` stored days up to ``until``, or of all if fewer."""
+    if count < 1:
+        raise ValueError(f"A week needs at least one day, not {count}")
     return table.read([day for day in table.days() if day <= until][-count:])
 
 

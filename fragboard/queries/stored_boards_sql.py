@@ -53,3 +53,23 @@ WITH whole AS (
 )
 SELECT board, {_OPERATOR_ENTRY} FROM {daily_boards("whole")}
 """
+
+EXPORT_SNAPSHOT_FILES = f"""
+WITH entries AS (
+    SELECT *, if(board = 'match', 'match_top_10/', 'operator_top_100/')
+              || strftime(log_date, '%Y%m%d.csv') AS file_name,
+           if(match_id = '' OR regexp_matches(match_id, '[,"\\r\\n]'),
+              '"' || replace(match_id, '"', '""') || '"', match_id) AS field
+    FROM {SNAPSHOTS}
+)
+SELECT DISTINCT file_name, 1 AS line_no,
+       if(board = 'match', '', 'operator_id,') || 'match_id,nb_kills' AS line
+FROM entries
+UNION ALL
+SELECT file_name,
+       1 + row_number() OVER (
+           PARTITION BY file_name ORDER BY operator_id, nb_kills DESC, match_id)::INT,
+       concat_ws(',', operator_id, field,
+                 if(board = 'match', nb_kills::BIGINT::TEXT, nb_kills::TEXT))
+FROM entries
+"""

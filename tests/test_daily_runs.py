@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from fragboard.functions.ids import UUID_V4
 from fragboard.plans import backfill, catch_up, daily, generate, reporting
+from fragboard.plans.snapshot_files import export_snapshots
 from fragboard.queries import daily_runs
-from fragboard.queries.common_sql import candidates, ranked_boards, valid_lines
+from fragboard.queries.common_sql import UUID_V4, candidates, ranked_boards, valid_lines
 from fragboard.sources.logs import find_log_files
 from fragboard.sources.snapshots import SnapshotStore
 from tests.datasets import INVALID_LINES, ODD_VALID_LINES
@@ -110,6 +110,19 @@ def test_a_report_of_a_past_day_can_leave_out_later_snapshots(store, tmp_path):
     assert report.decode().split() == [f"{match(2)}:1", f"{match(5)}:1"]
 
 
+def test_emptied_days_and_stray_folders_take_no_place_in_the_week(store, tmp_path):
+    deliver(store, tmp_path / "logs", {day: [line(1, day)] for day in (1, 2, 3)})
+    store.replace_with_nothing([october(2)])
+    for stray in ("log_date=2024-10-09.bak", "log_date=20241008", "backup=2024-10-07"):
+        write_text(Path(store.match_boards.path, stray, "part-0.csv"), ["not a snapshot"])
+    reporting.publish_reports(store, october(3), week=2)
+    report = visible_files(store.report_folder)["match_top10_20241003.txt"]
+    assert report.decode().split() == [f"{match(1)}:1", f"{match(3)}:1"]
+    assert store.read_match_boards().count() == 2
+    with pytest.raises(ValueError, match="at least one day"):
+        reporting.publish_reports(store, october(3), week=0)
+
+
 def test_an_empty_store_gives_empty_reports(store):
     reporting.publish_reports(store, october(27))
     assert list(visible_files(store.report_folder).values()) == [b"", b""]
@@ -142,6 +155,34 @@ def test_backfilling_twice_leaves_one_copy_per_day_and_no_original_id(store, tmp
     assert not any(match(1).encode() in text for text in visible_files(store.root).values())
 
 
+def test_a_backfill_replaces_placeholders_but_not_real_boards(store, tmp_path):
+    log, days = write_text(tmp_path / "a.log", [line(1, 1)]), [october(17), october(18)]
+    with stopped_at("fragboard.sources.snapshots.SnapshotStore.replace_match_boards"):
+        backfill.backfill(store, log, days)
+    backfill.backfill(store, log, days)
+    deliver(store, tmp_path / "logs", {18: [line(1, 2)]})
+    before = visible_files(store.root)
+    with pytest.raises(ValueError, match="real boards of 2024-10-18$"):
+        backfill.backfill(store, log, days)
+    assert visible_files(store.root) == before
+    backfill.backfill(store, log, days, force=True)
+    assert (match(2),) not in bag(store.read(), "match_id")
+
+
+def test_exported_snapshots_are_plain_files_that_a_rerun_replaces(store, tmp_path):
+    folder = tmp_path / "new" / "flat"
+    for kills in (0, 4):
+        deliver(store, tmp_path / "logs", {26: [line(1, 1), line(1, 2, kills=kills)]})
+        export_snapshots(store, str(folder))
+    entries = {str(path.relative_to(folder)): path.read_text() for path in folder.glob("*/*")}
+    assert entries == {
+        "match_top_10/20241026.csv": f"match_id,nb_kills\n{match(2)},4\n{match(1)},1\n",
+        "operator_top_100/20241026.csv": (
+            f"operator_id,match_id,nb_kills\n14,{match(2)},4.0\n14,{match(1)},1.0\n"
+        ),
+    }
+
+
 def test_placeholders_copy_the_boards_under_ids_of_their_own(spark, awkward_dir):
     copies = daily_runs.backfill_snapshots(spark, awkward_dir).toArrow().to_pandas()
     boards = run_sql(f"FROM {ranked_boards(candidates(valid_lines()))}", awkward_dir)
