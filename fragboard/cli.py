@@ -17,6 +17,8 @@ from fragboard.operators.synthetic import BATCH_MATCHES
 from fragboard.operators.validation import valid_rows
 from fragboard.plans import backfill, catch_up, daily, exports, generate, reporting
 from fragboard.plans.archive import LogArchive
+from fragboard.plans.quarantine import SortedLines
+from fragboard.plans.snapshot_files import export_snapshots
 from fragboard.queries.catalog import all_queries
 from fragboard.session import get_session
 from fragboard.sources.logs import find_log_files, read_daily_logs, read_log
@@ -77,7 +79,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store placeholder boards for the days before the run day."""
     store = SnapshotStore(spark, options.root)
     days = backfill.days_before(options.day, options.days)
-    copies = backfill.backfill(store, options.log, days, _roster(spark, options))
+    copies = backfill.backfill(store, options.log, days, _roster(spark, options), options.force)
     print(f"Stored {copies.count()} placeholder entries")
 
 
@@ -87,6 +89,25 @@ def _import_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill.import_snapshots(store, options.operator_boards, options.match_boards)
 
 
+def _export_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish every stored board as one CSV file named after its day."""
+    export_snapshots(SnapshotStore(spark, options.root), options.output)
+
+
+def _replay_quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recover the rejected lines that the roster now admits, and correct their days' boards."""
+    tables = SortedLines(spark, options.lines, _roster(spark, options))
+    for day in tables.replay(SnapshotStore(spark, options.root)):
+        print(day, "corrected")
+
+
+def _expire_archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep an archive's latest days in a new one, and only the boards of its older days."""
+    archive, successor = LogArchive(spark, options.archive), LogArchive(spark, options.output)
+    retired = archive.expire_into(successor, SnapshotStore(spark, options.root), options.days)
+    print(f"Retired {len(retired)} days; {options.archive} is no longer needed")
+
+
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a synthetic log."""
     common = {
@@ -171,6 +192,14 @@ def _parser() -> argparse.ArgumentParser:
     add("archive", _archive, "logs", "output", "roster")
     add("anonymize", _anonymize, "logs", "output", "roster")
     add("profile", _profile, "log", "roster")
+    add("export-snapshots", _export_snapshots, "root", "output")
+
+    command = add("replay-quarantine", _replay_quarantine, "root", "roster")
+    command.add_argument("--lines", required=True, help="the folder of the sorted lines")
+
+    command = add("expire-archive", _expire_archive, "root", "output")
+    command.add_argument("--archive", required=True, help="the folder of the archive")
+    command.add_argument("--days", type=int, default=WEEK_DAYS, help="days that keep their rows")
 
     command = add("report", _report, "day", "root")
     command.add_argument("--days", type=int, default=WEEK_DAYS, help="stored days to merge")
@@ -183,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("backfill", _backfill, "log", "day", "root", "roster")
     command.add_argument("--days", type=int, default=backfill.BACKFILL_DAYS, help="days to fill")
+    command.add_argument("--force", action="store_true", help="replace real boards too")
 
     command = add("import-snapshots", _import_snapshots, "root")
     command.add_argument("--operator-boards", required=True, help="a folder of YYYYMMDD.csv files")

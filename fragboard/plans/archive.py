@@ -2,18 +2,21 @@
 
 import json
 from collections import defaultdict
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragboard.game import LOG_COLUMNS
-from fragboard.operators.boards import stack
+from fragboard.game import LOG_COLUMNS, WEEK_DAYS
+from fragboard.operators.boards import both_boards, stack
 from fragboard.operators.validation import valid_rows
+from fragboard.plans.daily import store_boards
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.files import Location
 from fragboard.sources.logs import DATED_LOG_SCHEMA, LogFile, find_log_files, read_log_files
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
+from fragboard.sources.snapshots import SnapshotStore
 
 
 class LogArchive:
@@ -53,6 +56,27 @@ class LogArchive:
             self._record.write_note(f"{uuid4().hex}.json", json.dumps([f.name for f in files]))
         return files
 
+    def expire_into(
+        self, successor: "LogArchive", store: SnapshotStore, keep_days: int = WEEK_DAYS
+    ) -> list[date]:
+        """Retire all but the latest ``keep_days`` days, and return the retired ones.
+
+        They leave both boards in ``store``. The other days and the record of loaded files go on in
+        ``successor``, merged into few files. This archive is only read, so a run that stops can be
+        repeated; once one has returned, the archive's owner can delete it.
+        """
+        if keep_days < 1:
+            raise ValueError(f"An archive keeps at least one day, not {keep_days}")
+        if successor._record.uri == self._record.uri:
+            raise ValueError("An archive cannot be its own successor")
+        days = self._table.days()
+        retired, kept = days[:-keep_days], days[-keep_days:]
+        store_boards(store, both_boards(self._table.read(retired), by=["log_date"]))
+        merged = self._table.read(kept).withColumn("source", F.lit("table-carried-over"))
+        successor._table.replace(merged.hint("rebalance", "log_date"))
+        successor._record.write_note("carried-over.json", json.dumps(sorted(self.loaded_files())))
+        return retired
+
     def daily_summary(self) -> DataFrame:
         """Per day: rows, those of them appended from files, kills, matches and players."""
         rows = self._table.read().withColumn("appended", ~F.col("source").startswith("table-"))

@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fragboard.game import LOG_COLUMNS
+from fragboard.operators.boards import both_boards
 from fragboard.operators.validation import judge_lines
+from fragboard.operators.weeks import on_days
+from fragboard.plans.daily import store_boards
 from fragboard.sources.day_table import DayTable
+from fragboard.sources.files import Location
 from fragboard.sources.logs import LINE_SCHEMA, LOG_SCHEMA
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
+from fragboard.sources.snapshots import SnapshotStore
+from fragboard.workspace import materialize_with_days, scratch_scope
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
-_CLEAN_SCHEMA = f"log_date date, line_no bigint, {LOG_SCHEMA}"
+_CLEAN_SCHEMA = f"log_date date, line_no bigint, {LOG_SCHEMA}, recovered boolean"
 _QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reason string"
+_PENDING_NOTE = "pending_days"
 
 
 class SortedLines:
@@ -29,9 +36,11 @@ class SortedLines:
         self._root, self._roster = root, roster
         self.clean = DayTable(spark, f"{root}/sink={CLEAN}", _CLEAN_SCHEMA)
         self.quarantine = DayTable(spark, f"{root}/sink={QUARANTINE}", _QUARANTINE_SCHEMA)
+        self._aside = Location(spark, root) / "_replay"
 
     def replace_days(self, lines: DataFrame) -> None:
         """Replace every day of ``lines`` in both tables, even where one of them now gets no row."""
+        self._finish_replay()
         written = self._write(lines)
         self.clean.replace_with_nothing(written[QUARANTINE] - written[CLEAN])
         self.quarantine.replace_with_nothing(written[CLEAN] - written[QUARANTINE])
@@ -46,6 +55,45 @@ class SortedLines:
         rejected = self.quarantine.read().withColumn("sink", F.lit(QUARANTINE))
         return clean.unionByName(rejected, allowMissingColumns=True)
 
+    def daily_counts(self) -> DataFrame:
+        """Per day, the lines that `replay` has recovered and those that are still in quarantine."""
+        return self.read().groupBy("log_date").agg(
+            F.count("recovered").alias("nb_recovered"), F.count("reason").alias("nb_quarantined")
+        )
+
+    @scratch_scope()
+    def replay(self, store: SnapshotStore) -> list[date]:
+        """Move the quarantined lines that the roster now admits to the clean table.
+
+        The days that gain rows get both boards in ``store`` anew, and are returned. A line leaves
+        the quarantine last and is known by its number, so a rerun after a stop finds it again and
+        does not add it twice. The tables must have been filled by `replace_days`.
+        """
+        self._finish_replay()
+        judged = judge_lines(self.quarantine.read(), self._roster)
+        admitted, days = materialize_with_days(judged.filter(F.col("reason").isNull()))
+        if not days:
+            return []
+        moved = self.clean.read(days).filter("recovered")
+        new = admitted.join(moved, ["log_date", "line_no"], "left_anti")
+        self.clean.append(new.withColumn("recovered", F.lit(True)).select(moved.columns))
+        store_boards(store, both_boards(self.clean.read(days), by=["log_date"]))
+
+        remaining = on_days(judged, days).filter(F.col("reason").isNotNull()).drop(*LOG_COLUMNS)
+        remaining.write.mode("overwrite").parquet((self._aside / "lines").path)
+        self._aside.write_days(_PENDING_NOTE, days)
+        self._finish_replay()
+        return days
+
+    def _finish_replay(self) -> None:
+        """Put the lines that a replay set aside in place; they outlast a stop in the middle."""
+        note = self._aside / _PENDING_NOTE
+        if note.exists() and (days := note.read_days()):
+            reader = self._aside.spark.read.schema(_QUARANTINE_SCHEMA)
+            filled = self.quarantine.replace_and_list(reader.parquet((self._aside / "lines").path))
+            self.quarantine.replace_with_nothing(set(days) - set(filled))
+            self._aside.write_days(_PENDING_NOTE, [])
+
     def _write(self, lines: DataFrame, *parts: str) -> dict[str, set[date]]:
         """Replace the partitions that get rows, and return the days written to each table."""
         is_clean = F.col("reason").isNull()

@@ -2,32 +2,42 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fragboard.functions.packing import pack_ids, unpack_ids
 from fragboard.operators.boards import rank_boards
 from fragboard.operators.scores import TALLY_SCHEMA, add_tallies, tally, tally_scores
-from fragboard.operators.skew import Lookup
+from fragboard.operators.skew import Lookup, broadcast_if_small
 from fragboard.operators.weeks import logged_days, on_days
 from fragboard.plans.daily import store_boards
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.snapshots import SnapshotStore
-from fragboard.workspace import materialize, scratch_scope
+from fragboard.workspace import (
+    materialize,
+    materialize_measured,
+    materialize_with_days,
+    scratch_scope,
+)
 
-_SIGHTING_SCHEMA = "log_date date, match_id binary, nb_tallies bigint"
+_TALLY_SCHEMA = f"filed_under date, log_date date, {TALLY_SCHEMA}"
+_SIGHTING_SCHEMA = "log_date date, match_id binary, filed_under date"
 
 
 class RestatedBoards:
     """A snapshot store, with what it takes to correct it when a later log continues a match.
 
     A late row can lower a mean and let in a match that had missed the board, so the boards alone
-    are not enough. Each log also leaves its tallies, and the list of matches sighted in it.
+    are not enough. Each log also leaves its tallies, filed under the day on which their match began,
+    so that rewriting a day reads no other day's. Its sightings say where each of its matches was
+    filed, and lead to the tallies of one that turns out to have begun on another day.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = SnapshotStore(spark, root)
-        self._tallies = DayTable(spark, f"{root}/tallies", f"log_date date, {TALLY_SCHEMA}")
+        self._tallies = DayTable(
+            spark, f"{root}/tallies", _TALLY_SCHEMA, day_column="filed_under", part_column="log_date"
+        )
         self._sightings = DayTable(spark, f"{root}/sightings", _SIGHTING_SCHEMA)
 
     @scratch_scope()
@@ -38,48 +48,51 @@ class RestatedBoards:
         order, and a day that comes again replaces its earlier delivery. The sightings are stored
         last, so a run that stopped halfway finds the same days to rewrite when it is repeated.
         """
-        days = self._tallies.replace_and_list(tally(pack_ids(rows), ["log_date"]))
+        tallies, days = materialize_with_days(tally(pack_ids(rows), ["log_date"]))
         if not days:
             return []
         sighted = materialize(
-            self._tallies.read(days)
-            .groupBy("log_date", "match_id")
-            .agg(F.count("*").alias("nb_tallies"))
+            tallies.groupBy("log_date", "match_id").agg(F.count("*").alias("nb_tallies"))
         )
-        spans = materialize(self._match_spans(sighted, days))
-        starts = F.explode(F.array_compact(F.array("old_start", "log_date"))).alias("log_date")
-        rewritten = sorted({*days, *logged_days(spans.filter("is_touched").select(starts))})
+        earlier = self._sightings.read()
+        starts = Lookup(_starts(sighted, earlier, days), ["match_id"], weight="nb_tallies")
+        filed = starts.attach(tallies, spread="player_id")
+        self._tallies.replace(filed.select("filed_under", *tallies.columns))
 
-        stored = store_boards(self.store, self._boards(on_days(spans, rewritten), rewritten))
+        both_starts = F.explode(F.array_compact(F.array("old_start", "filed_under")))
+        rewritten = sorted({*days, *logged_days(starts.table.select(both_starts.alias("log_date")))})
+        new = sighted.join(starts.table, "match_id").select(earlier.columns)
+        sightings = earlier.filter(~F.col("log_date").isin(days)).union(new)
+        stored = store_boards(self.store, self._boards(sightings, rewritten))
         self.store.replace_with_nothing(set(rewritten) - set(stored))
-        self._sightings.replace(sighted)
+        self._sightings.replace(new)
         return rewritten
 
-    def _match_spans(self, sighted: DataFrame, days: list[date]) -> DataFrame:
-        """Each match's first day before the delivery and, as ``log_date``, after it."""
-        before = self._sightings.read().withColumn("is_new", F.lit(False))
-        sightings = before.unionByName(sighted.withColumn("is_new", F.lit(True)))
-        day, is_new = F.col("log_date"), F.col("is_new")
-        return sightings.groupBy("match_id").agg(
-            F.min(F.when(~is_new, day)).alias("old_start"),
-            F.min(F.when(is_new | ~day.isin(days), day)).alias("log_date"),
-            F.max(day).alias("last_date"),
-            F.sum("nb_tallies").alias("nb_tallies"),
-            F.bool_or(day.isin(days)).alias("is_touched"),
+    def _boards(self, sightings: DataFrame, days: list[date]) -> DataFrame:
+        """The boards of the matches that began on ``days``, from the parts that hold their tallies."""
+        first_day = F.min("log_date").over(Window.partitionBy("match_id"))
+        dated = _of_matches(sightings, on_days(sightings, days)).withColumn("first_day", first_day)
+        begun, parts = materialize_measured(
+            dated.filter(F.col("first_day").isin(days)),
+            F.collect_set(F.concat_ws(" ", "filed_under", "log_date")),
         )
+        tallies = self._tallies.read_parts(map(date.fromisoformat, part.split()) for part in parts)
+        matches = begun.filter("log_date = first_day").select("match_id", "log_date")
+        scores = tally_scores(add_tallies(tallies)).join(matches, "match_id")
+        return unpack_ids(rank_boards(scores, by=["log_date"]))
 
-    def _boards(self, matches: DataFrame, days: list[date]) -> DataFrame:
-        """The boards of the ``matches`` that began on ``days``.
 
-        Of all other days, only the tallies that continue one of these matches are added up.
-        """
-        tallies = self._tallies.read(days)
-        other_days = [day for day in self._tallies.days() if day > days[0] and day not in days]
-        if other_days:
-            spanning = matches.filter("last_date > log_date").select("match_id", "nb_tallies")
-            continued = Lookup(spanning, ["match_id"], weight="nb_tallies")
-            late = continued.attach(self._tallies.read(other_days), spread="player_id")
-            tallies = tallies.unionByName(late.drop("nb_tallies"))
-        scores = tally_scores(add_tallies(tallies))
-        dated = scores.join(matches.select("match_id", "log_date"), "match_id")
-        return unpack_ids(rank_boards(dated, by=["log_date"]))
+def _starts(sighted: DataFrame, earlier: DataFrame, days: list[date]) -> DataFrame:
+    """The first day of each match that a delivery adds or withdraws, before it and after it."""
+    touched = sighted.unionByName(on_days(earlier, days), allowMissingColumns=True)
+    sightings = sighted.unionByName(_of_matches(earlier, touched), allowMissingColumns=True)
+    day, is_new = F.col("log_date"), F.col("nb_tallies").isNotNull()
+    return sightings.groupBy("match_id").agg(
+        F.min(F.when(~is_new, day)).alias("old_start"),
+        F.min(F.when(is_new | ~day.isin(days), day)).alias("filed_under"),
+        F.sum("nb_tallies").alias("nb_tallies"),
+    )
+
+
+def _of_matches(sightings: DataFrame, matches: DataFrame) -> DataFrame:
+    return sightings.join(broadcast_if_small(matches.select("match_id")), "match_id", "left_semi")

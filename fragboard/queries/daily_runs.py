@@ -1,22 +1,27 @@
 """The jobs that turn log files into stored boards and text reports."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fragboard.operators.boards import both_boards
 from fragboard.plans import daily, reporting
 from fragboard.plans.backfill import backfill, days_before
 from fragboard.plans.catch_up import catch_up
 from fragboard.plans.generate import rehearse
+from fragboard.plans.quarantine import SortedLines
 from fragboard.queries.dataset import RUN_DAY, SEED, Dataset
 from fragboard.session import concurrently
 from fragboard.sources.logs import find_log_files
 from fragboard.sources.report_files import read_reports
 from fragboard.sources.snapshots import SnapshotStore
 
+# The operators that were released after the roster was last updated.
+NEW_OPERATORS = (254,)
+
 _log = logging.getLogger(__name__)
 
 
@@ -59,6 +64,21 @@ def reprocess_resent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().withColumn("source", source)
 
 
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, new_operators: Iterable[int] = NEW_OPERATORS
+) -> DataFrame:
+    """The daily boards once new operators' lines are recovered, with the lines moved and left."""
+    data = Dataset(spark, data_dir)
+    store, root = data.empty_store(), scratch_folder(spark, "lines")
+    tables = SortedLines(spark, root, data.roster)
+    tables.replace_days(data.log_lines)
+    daily.store_boards(store, both_boards(tables.clean.read(), by=["log_date"]))
+    SortedLines(spark, root, data.roster.extended(new_operators)).replay(store)
+    entries = store.read()
+    counted = entries.join(tables.daily_counts(), "log_date")
+    return counted.select(*entries.columns, "nb_recovered", "nb_quarantined")
+
+
 def backfill_snapshots(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
     """Placeholder boards for the ten days before ``day``, made from all lines as one log."""
     data = Dataset(spark, data_dir)

@@ -2,9 +2,12 @@
 
 from fragboard.queries.common_sql import (
     DAY,
+    IS_VALID,
+    KNOWN_OPERATOR,
     SNAPSHOTS,
     daily_boards,
     latest_week,
+    parsed,
     placed,
     report_lines,
     run_day_reports,
@@ -45,3 +48,17 @@ UNION ALL
 SELECT board, log_date, operator_id, place, match_id, nb_kills, 'log_lines'
 FROM {daily_boards(valid_lines())} WHERE log_date NOT IN (SELECT log_date FROM resent)
 """
+
+_IS_VALID_NOW = IS_VALID.replace(KNOWN_OPERATOR, f"({KNOWN_OPERATOR} OR operator_id = 254)")
+
+REPLAY_QUARANTINE = f"""
+WITH judged AS (SELECT *, {IS_VALID} AS was_valid, {_IS_VALID_NOW} AS is_valid
+                FROM {parsed("log_lines")}),
+counts AS (
+    SELECT log_date, count(*) FILTER (is_valid AND NOT was_valid) AS nb_recovered,
+           count(*) FILTER (NOT is_valid) AS nb_quarantined
+    FROM judged GROUP BY log_date
+)
+SELECT board, log_date, operator_id, place, match_id, nb_kills, nb_recovered, nb_quarantined
+FROM {daily_boards("(FROM judged WHERE is_valid)")} JOIN counts USING (log_date)
+"""

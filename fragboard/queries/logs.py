@@ -1,6 +1,7 @@
 """Reading, checking, archiving, exporting and reshaping logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators import buckets, validation
@@ -11,7 +12,7 @@ from fragboard.plans.quarantine import SortedLines
 from fragboard.queries.dataset import Dataset
 from fragboard.session import concurrently
 from fragboard.sources import logs
-from fragboard.workspace import scratch_folder
+from fragboard.workspace import scratch_folder, scratch_scope
 
 
 def scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,21 @@ def load_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.daily_summary()
 
 
+def expire_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that is stored once the archive is cut to a week: its rows, and older days' boards."""
+    data = Dataset(spark, data_dir)
+    store, week = data.empty_store(), LogArchive(spark, scratch_folder(spark, "archive"))
+    with scratch_scope():
+        whole = LogArchive(spark, scratch_folder(spark, "archive"))
+        whole.load_table(data.match_log, "match_log", data.roster)
+        whole.expire_into(week, store)
+    entries = store.read().withColumnRenamed("board", "kind")
+    rows = week.read().withColumn("kind", F.lit("row"))
+    return entries.unionByName(rows, allowMissingColumns=True).select(
+        "kind", "log_date", "operator_id", "place", "match_id", "player_id", "nb_kills"
+    )
+
+
 def match_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows, each with the prefix of its match id."""
     return buckets.with_match_prefix(Dataset(spark, data_dir).rows)

@@ -9,6 +9,8 @@ from fragboard.queries.common_sql import (
     KNOWN_OPERATOR,
     ROW,
     VALID,
+    WEEK,
+    daily_boards,
     parsed,
     valid_lines,
 )
@@ -55,6 +57,13 @@ FROM (SELECT *, false AS appended FROM {VALID} UNION ALL SELECT *, true FROM {va
 GROUP BY log_date
 """
 
+EXPIRE_LOG_ARCHIVE = f"""
+SELECT board AS kind, log_date, operator_id, place, match_id, NULL::TEXT AS player_id, nb_kills
+FROM {daily_boards(VALID)} WHERE log_date NOT IN (SELECT log_date FROM {WEEK})
+UNION ALL
+SELECT 'row', log_date, operator_id, NULL, match_id, player_id, nb_kills FROM {WEEK}
+"""
+
 MATCH_PREFIX = f"SELECT *, left(match_id, 3) AS match_prefix FROM {VALID}"
 
 MATCH_BUCKETS = f"""

@@ -57,6 +57,14 @@ class MergedTable:
         """Replace the rows with ``change`` of them, without marking any day as merged."""
         self._commit(change(self.read()), self.merged_days())
 
+    def superseded_versions(self, keep: int = 1) -> list[str]:
+        """The folders before the latest ``keep`` complete versions, which the owner may delete."""
+        if keep < 1:
+            raise ValueError(f"At least one version must be kept, not {keep}")
+        versions = self._versions()
+        complete = [at for at, version in enumerate(versions) if (version / _DAYS_NOTE).exists()]
+        return [version.path for version in versions[: min(complete[-keep:], default=0)]]
+
     def _commit(self, rows: DataFrame, days: set[date]) -> None:
         version = self._next_version()
         rows.write.parquet(version.path)

@@ -1,6 +1,8 @@
 """Tables that are maintained across runs: order, repeats and stops must not change them."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -14,6 +16,7 @@ from fragboard.plans.quarantine import SortedLines
 from fragboard.plans.restate import RestatedBoards
 from fragboard.sources.local import local_table
 from fragboard.sources.logs import LINE_SCHEMA
+from fragboard.sources.roster import DEFAULT_ROSTER
 from tests.datasets import random_rows
 from tests.support import (
     bag,
@@ -23,6 +26,7 @@ from tests.support import (
     october,
     row,
     stopped_at,
+    table_reads,
     visible_files,
     write_text,
 )
@@ -46,6 +50,49 @@ def test_the_archive_takes_each_file_once_even_across_a_stop(spark, tmp_path):
     assert bag(archive.read()) == Counter({row(1, 1): 4, row(2, 2, day=26): 1})
 
 
+def test_an_expired_archive_goes_on_in_few_files_and_leaves_its_boards(spark, store, tmp_path):
+    archive, successor = (LogArchive(spark, str(tmp_path / name)) for name in ("old", "new"))
+    for day in (20, 25, 27):
+        for region in ("eu", "us"):
+            write_text(tmp_path / f"inbox/{region}202410{day}.log", [line(1, day)])
+    archive.load_files(str(tmp_path / "inbox"))
+    with stopped_at(WRITE_NOTE):
+        archive.expire_into(successor, store, keep_days=2)
+    assert archive.expire_into(successor, store, keep_days=2) == [october(20)]
+
+    assert bag(successor.read()) == {row(1, 25, day=25): 2, row(1, 27): 2}
+    assert len(visible_files(tmp_path / "new/rows")) == 2
+    assert store.read_match_boards().collect() == [(october(20), 1, match(20), 2)]
+    assert successor.load_files(str(tmp_path / "inbox")) == []
+    for wrong in ((successor, store, 0), (archive, store, 1)):
+        with pytest.raises(ValueError):
+            archive.expire_into(*wrong)
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        "fragboard.plans.quarantine.store_boards",
+        "fragboard.sources.day_table.DayTable.replace_with_nothing",
+    ],
+)
+def test_a_replay_moves_each_admitted_line_once_even_across_a_stop(spark, store, tmp_path, step):
+    new = line(1, 1, operator=254)
+    lines = [(25, line(1, 1)), (25, "broken"), (26, new), (26, new), (27, new), (27, "broken")]
+    dated = [(october(day), n, text) for n, (day, text) in enumerate(lines)]
+    SortedLines(spark, str(tmp_path / "lines")).replace_days(local_table(spark, LINE_SCHEMA, dated))
+    tables = SortedLines(spark, str(tmp_path / "lines"), DEFAULT_ROSTER.extended([254]))
+    with stopped_at(step):
+        tables.replay(store)
+    tables.replay(store)
+
+    assert tables.replay(store) == []
+    counts = [(october(25), 0, 1), (october(26), 2, 0), (october(27), 1, 1)]
+    assert sorted(tables.daily_counts().collect()) == counts
+    scores = bag(store.read_match_boards(), "log_date", "nb_kills")
+    assert set(scores) == {(october(26), 2), (october(27), 1)}
+
+
 def test_sorting_a_day_again_replaces_it_in_both_tables(spark, tmp_path):
     def sort(*lines):
         dated = [(october(day), n, text) for n, (day, text) in enumerate(lines)]
@@ -79,6 +126,8 @@ def test_days_are_merged_once_in_any_order(spark, tmp_path, open_table, merge):
     assert merge(by_day, on_days(rows, [second]), [second]) == [second]
     assert merge(by_day, rows, days) == []
     assert bag(by_day.read()) == bag(at_once.read())
+    superseded = [Path(folder).name for folder in by_day.superseded_versions(keep=2)]
+    assert superseded == ["version-00000001", "version-00000002"]
 
 
 class TestRestatedBoards:
@@ -117,3 +166,12 @@ class TestRestatedBoards:
             restated.apply(log_table(spark, corrected))
         restated.apply(log_table(spark, corrected))
         self.assert_holds_whole_matches(restated, later + corrected)
+
+    def test_a_lobby_does_not_make_a_new_day_read_the_days_in_between(self, spark, restated):
+        logs = [[row(day, 0, day=day), row(1, day, day=day)] for day in range(20, 26)]
+        restated.apply(log_table(spark, sum(logs[:-1], [])))
+        with table_reads() as reads:
+            assert restated.apply(log_table(spark, logs[-1])) == [october(20), october(25)]
+        days_read = re.findall(r"/tallies/filed_under=([-\d]+)", str(reads))
+        assert set(days_read) == {"2024-10-20", "2024-10-25"}
+        self.assert_holds_whole_matches(restated, sum(logs, []))
