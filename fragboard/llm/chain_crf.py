@@ -17,7 +17,7 @@ LINK_KINDS = 5
 _STEPS = 120
 _L2_PENALTY = 0.3
 
-# Left free, the links would explain most labels, and the features would be too weak for a lone item.
+# Left free, the links would explain most labels and leave the features too weak for a lone item.
 _LINK_PENALTY_PER_CHAIN = 0.1
 
 

@@ -15,7 +15,7 @@ _INLINE = frozenset(
     "picture q rb ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset(
+_EMBEDDED = frozenset(
     "audio button canvas iframe input link meta noscript object select svg template video".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
@@ -83,8 +83,9 @@ class _Open:
     tag: str
     element: Element
     depth: int
-    in_link: bool
-    is_unread: bool
+    in_link: bool = False
+    is_embedded: bool = False
+    is_unread: bool = False
 
 
 def read_page(html: str) -> Page:
@@ -110,7 +111,7 @@ class _Reader:
     def __init__(self):
         root = Element("", "", None, 0)
         self.page = Page(elements=[root])
-        self._stack = [_Open("", root, 0, False, False)]
+        self._stack = [_Open("", root, 0)]
         self._nb_open = Counter([""])
         self._texts: list[str] = []
         self._linked = self._last_depth = self._least_depth = 0
@@ -125,11 +126,10 @@ class _Reader:
             self.add_text(" ")
             return
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        is_block = tag not in _INLINE and tag not in _UNREAD
-        while is_block and self._stack[-1].element.tag in ("p", *_ENDED_BY.get(tag, ())):
-            if self._stack[-1].is_unread and tag not in ("p", *_ENDED_BY):
-                break
-            self.close(self._stack[-1].element.tag)
+        is_block = tag not in _INLINE and tag not in _EMBEDDED
+        if is_block and not self._stack[-1].is_embedded:
+            while self._stack[-1].element.tag in ("p", *_ENDED_BY.get(tag, ())):
+                self.close(self._stack[-1].element.tag)
         outer = self._stack[-1]
         element, depth = outer.element, outer.depth
         if is_block and not outer.is_unread:
@@ -141,8 +141,9 @@ class _Reader:
             element, depth = Element(tag, names, element, len(self.page.blocks)), depth + 1
             self.page.elements.append(element)
         in_link = outer.in_link or tag == "a" and "href" in values
-        is_unread = outer.is_unread or tag in _UNREAD or _is_hidden(values)
-        self._stack.append(_Open(tag, element, depth, in_link, is_unread))
+        is_embedded = outer.is_embedded or tag in _EMBEDDED
+        is_unread = outer.is_unread or is_embedded or _is_hidden(values)
+        self._stack.append(_Open(tag, element, depth, in_link, is_embedded, is_unread))
         self._nb_open[tag] += 1
 
     def close(self, tag: str) -> None:

@@ -42,7 +42,8 @@ class MainTextExtractor:
         @F.arrow_udf("array<string>")
         def chains(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
             rows = zip(pages.to_pylist(), main_texts.to_pylist())
-            return pa.array([[*map(json.dumps, _chains(*row))] for row in rows], pa.list_(pa.utf8()))
+            encoded = [[json.dumps(chain) for chain in _chains(*row)] for row in rows]
+            return pa.array(encoded, pa.list_(pa.utf8()))
 
         ship_package(labelled_pages.sparkSession)
         drawn = thinned(labelled_pages.select("html", "main_text").dropna(), max_chains, seed)

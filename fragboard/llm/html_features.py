@@ -98,7 +98,7 @@ def _core(page: Page) -> Element:
 
 
 def _headline(page: Page, core: Element) -> int:
-    """The heading that repeats the title, or else the ``h1`` nearest the core, or the core's start."""
+    """The heading that repeats the title, else the ``h1`` nearest the core, else its start."""
 
     def rank(number: int) -> tuple[bool, bool, int]:
         block = page.blocks[number]

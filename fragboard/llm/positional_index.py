@@ -24,7 +24,7 @@ from fragboard.llm.texts import chunks, concatenated_ranges, spans_of_size, spli
 from fragboard.workspace import materialize, materialize_measured, scratch_folder, ship_package
 
 SEGMENT_BYTES = 8 << 20
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 8 << 20
 
 _WORD_BYTES = np.zeros(256, np.uint8)
 _WORD_BYTES[[*(digits + ascii_lowercase).encode(), *range(0x80, 0x100)]] = 1
@@ -79,7 +79,7 @@ class PositionalIndex:
 
     @property
     def documents(self) -> DataFrame:
-        """Each indexed row: ``segment`` and ``slot`` name it; ``doc_id``, ``text_hash``, ``n_words``."""
+        """Each indexed row's ``segment``, ``slot``, ``doc_id``, ``text_hash`` and ``n_words``."""
         return self._table.filter(F.col("slot").isNotNull()).select(*_DOCUMENT_COLUMNS, "n_words")
 
     def matches(
@@ -167,7 +167,7 @@ class _Postings:
         return self._positions[concatenated_ranges(self._firsts[terms], self.counts[terms])]
 
     def nearest(self, terms: np.ndarray, positions: np.ndarray, step: int) -> np.ndarray:
-        """Each term's first occurrence from a position on, in the direction of ``step``, or far off."""
+        """Where each term is first met when walking by ``step`` from a position, or far off."""
         base = terms.astype(np.int64) << 32
         found = np.searchsorted(self._keys, base + positions + (step < 0)) - (step < 0)
         return np.clip(self._keys[found] - base, -_FAR, _FAR)
@@ -221,9 +221,10 @@ def _occurrences(terms: np.ndarray, postings: _Postings, slop: int) -> Iterator[
     offsets from that term and strike out the candidates that they do not support. Walking to and
     fro then shrinks each survivor to the tightest span that holds the words in order.
     """
-    counts = np.where(terms == _NO_TERM, _FAR, postings.counts[terms])
-    possible = np.flatnonzero(counts.all(axis=1))
-    terms, rarest_first = terms[possible], np.argsort(counts[possible], axis=1)
+    counts = np.append(postings.counts[:_NO_TERM], _FAR)
+    possible = np.flatnonzero((counts > 0)[terms].all(axis=1))
+    terms = terms[possible]
+    rarest_first = np.argsort(counts[terms], axis=1)
     rows = np.arange(len(possible))
     rarest = terms[rows, rarest_first[:, 0]]
     for span in spans_of_size(postings.counts[rarest], _CANDIDATES_AT_ONCE):

@@ -1,8 +1,8 @@
 """Quality rules in Spark SQL alone: counts of repetition, and a likelihood ratio of n-grams.
 
 The ratio compares two multinomials over hashed tokens and token pairs, one fitted to trusted texts
-and one to the raw corpus (Xie et al., 2023). A token is a word or a run of punctuation. Junk is made
-of n-grams that the corpus has and the trusted texts lack, which gives it a ratio well below zero.
+and one to the raw corpus (Xie et al., 2023). A token is a word or a run of punctuation. Junk is
+made of n-grams that the corpus has and the trusted texts lack, so its ratio is well below zero.
 """
 
 import math

@@ -35,7 +35,7 @@ _HARMLESS_PATH = r"(?i)test|spec|fixture|example|docs?/|readme|lock|\.sum|vendor
 
 
 def candidate_features(finding: Column) -> dict[str, Column]:
-    """The features of a struct with a ``value``, the text ``before`` and ``after``, and a ``path``."""
+    """The features of a struct: ``value``, the text ``before`` and ``after``, and ``path``."""
     value, path = finding["value"], finding["path"]
     before, after = F.lower(finding["before"]), F.lower(finding["after"])
     length = F.greatest(F.length(value), F.lit(1))

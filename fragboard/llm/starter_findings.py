@@ -144,7 +144,8 @@ def starter_findings(spark: SparkSession, nb_findings: int = 6000, seed: int = 0
 
     def filled(shape: Column, name: str) -> Column:
         def fill(character: Column, at: Column) -> Column:
-            return F.coalesce(pick(F.try_element_at(choices, character), F.lit(name), at), character)
+            options = F.try_element_at(choices, character)
+            return F.coalesce(pick(options, F.lit(name), at), character)
 
         return F.concat_ws("", F.transform(F.split(shape, ""), fill)).alias(name)
 

@@ -54,6 +54,8 @@ class _Site:
         columns = [centre, self._some(self._sidebar)]
         self._random.shuffle(columns)
         body = "".join(columns)
+        if self._chance(0.1):
+            body = f"<table><tr><td>{'<td>'.join(columns)}</table>"
         if self._chance(0.4):
             wrapper = self._random.choice(("row", "with-sidebar", "ad-layout", "content", "main"))
             body = f'<div class="{wrapper}">{body}</div>'
@@ -109,7 +111,8 @@ class _Site:
             case 6:
                 return f"<figure><img src=x>{self._main('figcaption', self._prose(2, 12))}</figure>"
             case 7 | 8 | 9:
-                return self._main(self._paragraph, "cookies " * self._chance(0.2) + self._prose(1, 6))
+                stock_phrase = "cookies " * self._chance(0.2)
+                return self._main(self._paragraph, stock_phrase + self._prose(1, 6))
             case 10 | 11:
                 start, link, rest = self._words(1, 20), self._words(1, 6), self._prose(1, 20)
                 self._main_blocks.append(f"{start} {link} {rest}")
@@ -138,7 +141,8 @@ class _Site:
         return self._part("form", f"<form>{self._loose(self._prose(2, 30))}{fields}</form>")
 
     def _byline(self) -> str:
-        text = f"{self._words(1, 4)} {self._link(1, 3)}" if self._chance(0.6) else self._prose(2, 30)
+        signed = f"{self._words(1, 4)} {self._link(1, 3)}"
+        text = signed if self._chance(0.6) else self._prose(2, 30)
         return self._part("byline", self._loose(text))
 
     def _teasers(self) -> str:

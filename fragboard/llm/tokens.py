@@ -109,7 +109,7 @@ class _Encoder:
         return ids, ends[np.searchsorted(starts, bounds)]
 
     def _word_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut before the last blank or line feed ahead of a word, and between a letter and a stop."""
+        """Cut before the blank or line feed ahead of a word, and between a letter and a stop."""
         starts_word = self._starts_word[data]
         starts_word[bounds[bounds < len(data)]] = False
         between = _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]

@@ -64,7 +64,7 @@ class _RuleTable:
     """The rules by hash prefix. A rule's fields are in the order that decides its precedence."""
 
     def __init__(self, rules: DataFrame, prefix_bytes: int):
-        self._prefix = F.substring(F.coalesce("digest", F.lit(b"")), 1, prefix_bytes).alias("prefix")
+        self._prefix = F.coalesce("digest", F.lit(b"")).substr(1, prefix_bytes).alias("prefix")
         host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
         unknown = F.raise_error(F.lit(f"A rule's verdict must be {ALLOW} or {BLOCK}"))
         verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(unknown)
@@ -87,7 +87,7 @@ class _RuleTable:
         self._by_prefix = hashed.groupBy(self._prefix).agg(colliding)
 
     def expressions(self, host: Column, path: Column) -> Column:
-        """The digests of a URL's expressions: one for each shape of rule that it is long enough for."""
+        """The digests of a URL's expressions: one for each shape of rule that it can fill."""
         shapes = F.from_json(F.lit(f"[{self._shapes}]"), "array<array<int>>")
         fitting = let(
             F.array(_nb_labels(host), F.length(path)),

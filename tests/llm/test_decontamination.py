@@ -68,7 +68,8 @@ def test_awkward_rows_in_many_segments_against_items_in_several_blocks(spark, tm
     items += [(None, "one"), (32, "same " * 7), (100, "same " * 4), (33, prose(-1, 60_000)[-90:])]
     table = with_clashing_columns(documents(spark, docs))
     PositionalIndex.build(table, str(tmp_path / "index"), segment_bytes=900)
-    index, benchmark = PositionalIndex(spark, str(tmp_path / "index")), local_table(spark, ITEM_SCHEMA, items)
+    index = PositionalIndex(spark, str(tmp_path / "index"))
+    benchmark = local_table(spark, ITEM_SCHEMA, items)
 
     report = contamination(index, benchmark, window_words=4).collect()
     found = Counter((*row[:3], tuple(row.item_ids), row.contaminated) for row in report)

@@ -43,12 +43,13 @@ LAYOUTS = {
         <p>{PARAGRAPHS[2]}<form><p>Get our letter every week.</p><input><button>Go</button></form>
         <p>{PARAGRAPHS[3]}<div class=share>{LINKS}</div><div class=comments>{REMARKS}</div>
         </article>""",
-    "long comments": f"""<div class=entry><h1>{TITLE}</h1><div class=entry-content>{BODY}</div></div>
-        <ol class=comment-list><li><article><div class=content><p>{prose(7, 900)}</p></div>
+    "long comments": f"""<div class=entry><h1>{TITLE}</h1><div class=entry-content>{BODY}</div>
+        </div><ol class=comment-list><li><article><div class=content><p>{prose(7, 900)}</p></div>
         </article></ol>""",
     "divs as paragraphs": f"""<nav>{LINKS}</nav><div id=main>{STORY.replace("p>", "div>")}</div>
         <footer><p>{prose(6, 30)}</p></footer>""",
 }
+TAGS = [*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "<p hidden>", "<svg>", "<head>", "<br/>"]
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +118,7 @@ def test_a_team_can_teach_its_own_idea_of_main_text(spark):
         ('<script>a = "</p><p>x"</script><style>p {}</style>text', ["text"]),
         ('<p title="a > b">1 < 2</p></div></p>3', ["1 < 2", "3"]),
         ("<p hidden>x<p>shown<div style='display: none'><p>x</div>", ["shown"]),
-        ("<p>a<svg><path/><text>x</text></svg>b<button><div>x</div></button>c", ["abc"]),
+        ("<p>a<svg><path/><text>x</text></svg>b<noscript><p>x</p></noscript>c", ["abc"]),
         ("<![CDATA[x]]><?php x ?>a<!-- never closed <p>x", ["a"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
@@ -128,7 +129,7 @@ def test_blocks(html, expected):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(LAYOUTS.values())) + [*'x<>"& '] * 9)))
+@given(st.lists(st.sampled_from(TAGS) | st.sampled_from('x<>"& ')))
 def test_any_tag_soup_can_be_read(parts):
     page = read_page("".join(parts))
     assert len(block_features(page)) == len(page.blocks)

@@ -70,7 +70,8 @@ def test_only_texts_without_a_letter_are_undetermined(identify):
 @pytest.mark.parametrize(("rows", "expected"), [([], "und"), ([(1, "word", "en")], "en")])
 def test_one_language_or_none(spark, rows, expected):
     model = LanguageIdentifier.fit(documents(spark, rows))
-    assert documents(spark, [(1, "text")]).select(model.identify("text")).first()[0].lang == expected
+    (answer,) = documents(spark, [(1, "text")]).select(model.identify("text")).first()
+    assert answer.lang == expected
 
 
 def test_held_out_languages_have_no_bearing(spark, tmp_path):

@@ -93,7 +93,8 @@ def test_probabilities_are_calibrated_on_noisy_labels():
     features = random.normal(size=(6000, 3))
     chances = 1 / (1 + np.exp(-6 * features[:, 0] * features[:, 1]))
     labels = (random.random(6000) < chances).astype(int)
-    scores = Network.fit_calibrated(features[:3000], labels[:3000], 0).probabilities(features[3000:])
+    network = Network.fit_calibrated(features[:3000], labels[:3000], seed=0)
+    scores = network.probabilities(features[3000:])
     for side in (scores < 0.5, scores >= 0.5):
         assert scores[side].mean() == pytest.approx(labels[3000:][side].mean(), abs=0.04)
     assert ((scores >= 0.5) == labels[3000:]).mean() > 0.8

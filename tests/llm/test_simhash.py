@@ -22,7 +22,8 @@ def simhash(text: str | None, size: int = 3) -> int:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(len(words) - size + 1, bool(words)))
-    hashes = [f"{xxh64(' '.join(words[at : at + size]).encode(), 42).intdigest():064b}" for at in starts]
+    shingles = [" ".join(words[start : start + size]) for start in starts]
+    hashes = [f"{xxh64(shingle.encode(), 42).intdigest():064b}" for shingle in shingles]
     bits = "".join("01"[2 * column.count("1") > len(hashes)] for column in zip(*hashes))
     return int(bits or "0", 2)
 

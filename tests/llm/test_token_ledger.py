@@ -24,8 +24,11 @@ def counts(spark):
 
 
 def recounted(rows) -> Counter:
-    keys = Counter(row[:3] for row in rows)
-    return Counter((*key, n, sum(r[3] or 0 for r in rows if r[:3] == key)) for key, n in keys.items())
+    docs, tokens = Counter(), Counter()
+    for *key, count in rows:
+        docs[*key] += 1
+        tokens[*key] += count or 0
+    return Counter((*key, docs[key], tokens[key]) for key in docs)
 
 
 def test_awkward_documents_are_counted_under_each_tokenizer(spark, ledger):

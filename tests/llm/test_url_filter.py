@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 
 from fragboard.llm import queries, url_filter
+from fragboard.llm.__main__ import main
 from fragboard.llm.url_filter import RULE_SCHEMA, judge_urls
 from fragboard.sources.local import local_table
-from tests.llm.corpora import read_rows, with_clashing_columns
+from tests.llm.corpora import read_rows, with_clashing_columns, write_corpus
 from tests.support import bag
 
 PAGE_SCHEMA = "page_id bigint, url string"
@@ -85,3 +86,10 @@ def test_a_rule_with_an_unknown_verdict_is_an_error(spark):
     with pytest.raises(Exception, match="must be allow or block"):
         rules = local_table(spark, RULE_SCHEMA, [("deny", "org", "/")])
         judge_urls(local_table(spark, PAGE_SCHEMA), rules)
+
+
+def test_the_command_line_writes_a_querys_result(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, pages=[(1, "http://a.com/de/", None)])
+    main(["url_verdicts", "--data", data_dir, "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.collect() == [(1, "a.com", "/de/", "com/de/", "block")]
