@@ -51,4 +51,5 @@ def uuid_from_bits(high: Column, low: Column) -> Column:
     with_variant = F.shiftrightunsigned(low, 2).bitwiseOR(-(1 << 63))
     digits = F.lower(F.concat(F.hex(versioned), F.hex(with_variant))).cast("binary")
     first, *rest = (digits.substr(*group) for group in ((5, 8), (13, 4), (1, 4), (17, 4), (21, 12)))
-    return F.concat(first, *(part for group in rest for part in (F.lit(b"-"), group))).cast("string")
+    hyphenated = (part for group in rest for part in (F.lit(b"-"), group))
+    return F.concat(first, *hyphenated).cast("string")

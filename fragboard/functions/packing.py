@@ -19,7 +19,7 @@ _GROUPS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6))
 
 
 def pack_ids(rows: DataFrame, names: Sequence[str] = ID_COLUMNS) -> DataFrame:
-    """Turn the UUIDs in those of ``names`` that ``rows`` has into bytes, which sort like the text."""
+    """Turn the UUIDs in those of ``names`` that ``rows`` has into bytes, which sort like text."""
     present = _columns_of_type(rows, names, "string")
     return rows.withColumns({name: F.to_binary(F.replace(name, F.lit("-"))) for name in present})
 

@@ -63,7 +63,7 @@ def forecast_kills(rows: DataFrame, cutoff: date) -> DataFrame:
     """
     training = materialize(operator_picks(rows.filter(F.col("log_date") < cutoff)))
     fitted = fit_strengths(training, STRENGTH_PENALTY)
-    (average,) = fitted.agg(F.sum(F.col("nb_rows") * F.col("mean_kills")) / F.sum("nb_rows")).first()
+    (average,) = fitted.selectExpr("sum(nb_rows * mean_kills) / sum(nb_rows)").first()
     strengths = fitted.select("operator_id", "strength")
     surplus = F.sum(F.col("total_kills") - F.col("nb_rows") * F.col("strength"))
     skill = (surplus / (F.sum("nb_rows") + SKILL_PENALTY)).alias("skill")

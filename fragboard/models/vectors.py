@@ -35,8 +35,8 @@ class PickVectors:
 
     def players(self) -> DataFrame:
         """One row per player, whose ``picks`` give their ``nb_rows`` by ascending ``position``."""
-        numbered = enumerate(self.operator_ids.tolist())
-        positions = local_table(self._picks.sparkSession, "position int, operator_id long", numbered)
+        spark, numbered = self._picks.sparkSession, enumerate(self.operator_ids.tolist())
+        positions = local_table(spark, "position int, operator_id bigint", numbered)
         by_player = self._picks.join(positions, "operator_id").groupBy("player_id")
         return by_player.agg(
             F.sum("nb_rows").alias("nb_rows"),

@@ -25,9 +25,10 @@ def with_match_prefix(rows: DataFrame) -> DataFrame:
 def nest_by_match_prefix(rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """List each day's rows under their match prefix, sorted, in slices of up to ``slice_rows``.
 
-    The sizes of the matches say in which of them each slice begins, so rows find their slice without
-    being numbered. Such a match goes to both of its slices, which sort it and keep their part. Only
-    a match longer than a slice, such as a lobby, is read again and numbered across the cluster.
+    The sizes of the matches say in which of them each slice begins, so rows find their slice
+    without being numbered. Such a match goes to both of its slices, which sort it and keep their
+    part. Only a match longer than a slice, such as a lobby, is read again and numbered across the
+    cluster.
     """
     rows = with_match_prefix(rows).select(*_BUCKET, *_SORT_ORDER)
     cuts, longest = materialize_measured(_cut_matches(rows, slice_rows), F.max("nb_rows"))

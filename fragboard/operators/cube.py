@@ -72,7 +72,7 @@ def _id_counts(rows: DataFrame, roster: Roster) -> DataFrame:
 
 
 def _word(number: int) -> Column:
-    """A word of one row's block: its kill count is set in its operator's mask and in that of all."""
+    """A word of one row's block, with its kill count set in its operator's mask and in mask 0."""
 
     def bit(position: str) -> str:
         is_here = f"{position} div {_MASKS_PER_WORD} = block * {len(_WORDS)} + {number}"

@@ -19,6 +19,7 @@ from fragboard.workspace import materialize
 
 BACKFILL_DAYS = 10
 
+_PLACEHOLDER_SCHEMA = "log_date date, match_id string"
 _PLACEHOLDER_KEY = ["log_date", "match_id"]
 
 
@@ -42,7 +43,7 @@ def backfill(
     changes.
     """
     days = sorted(set(days))
-    issued = DayTable(store.spark, f"{store.root}/placeholder_ids", "log_date date, match_id string")
+    issued = DayTable(store.spark, f"{store.root}/placeholder_ids", _PLACEHOLDER_SCHEMA)
     if not force and (real := _real_days(store, issued, days)):
         raise ValueError(f"A backfill would replace the real boards of {', '.join(map(str, real))}")
     boards = materialize(both_boards(valid_rows(read_log(store.spark, log_path), roster)))

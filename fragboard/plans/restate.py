@@ -28,16 +28,15 @@ class RestatedBoards:
     """A snapshot store, with what it takes to correct it when a later log continues a match.
 
     A late row can lower a mean and let in a match that had missed the board, so the boards alone
-    are not enough. Each log also leaves its tallies, filed under the day on which their match began,
-    so that rewriting a day reads no other day's. Its sightings say where each of its matches was
-    filed, and lead to the tallies of one that turns out to have begun on another day.
+    are not enough. Each log also leaves its tallies, filed under the day on which their match
+    began, so that rewriting a day reads no other day's. Its sightings say where each of its matches
+    was filed, and lead to the tallies of one that turns out to have begun on another day.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = SnapshotStore(spark, root)
-        self._tallies = DayTable(
-            spark, f"{root}/tallies", _TALLY_SCHEMA, day_column="filed_under", part_column="log_date"
-        )
+        layout = {"day_column": "filed_under", "part_column": "log_date"}
+        self._tallies = DayTable(spark, f"{root}/tallies", _TALLY_SCHEMA, **layout)
         self._sightings = DayTable(spark, f"{root}/sightings", _SIGHTING_SCHEMA)
 
     @scratch_scope()
@@ -59,8 +58,9 @@ class RestatedBoards:
         filed = starts.attach(tallies, spread="player_id")
         self._tallies.replace(filed.select("filed_under", *tallies.columns))
 
-        both_starts = F.explode(F.array_compact(F.array("old_start", "filed_under")))
-        rewritten = sorted({*days, *logged_days(starts.table.select(both_starts.alias("log_date")))})
+        old_and_new = F.explode(F.array_compact(F.array("old_start", "filed_under")))
+        begun = logged_days(starts.table.select(old_and_new.alias("log_date")))
+        rewritten = sorted({*days, *begun})
         new = sighted.join(starts.table, "match_id").select(earlier.columns)
         sightings = earlier.filter(~F.col("log_date").isin(days)).union(new)
         stored = store_boards(self.store, self._boards(sightings, rewritten))
@@ -69,7 +69,7 @@ class RestatedBoards:
         return rewritten
 
     def _boards(self, sightings: DataFrame, days: list[date]) -> DataFrame:
-        """The boards of the matches that began on ``days``, from the parts that hold their tallies."""
+        """The boards of the matches that began on ``days``, from the tallies filed for them."""
         first_day = F.min("log_date").over(Window.partitionBy("match_id"))
         dated = _of_matches(sightings, on_days(sightings, days)).withColumn("first_day", first_day)
         begun, parts = materialize_measured(

@@ -70,7 +70,7 @@ class Location:
         return [path.split("/") for path in joined.split("\0") if path]
 
     def starts_with(self, prefix: bytes) -> bool:
-        """Whether this file begins with ``prefix``, once unpacked if its name marks it as packed."""
+        """Whether this file begins with ``prefix``, once unpacked if it is compressed."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             if codec := _codecs(self.spark).getCodec(self._hadoop_path):

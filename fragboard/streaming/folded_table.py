@@ -17,8 +17,8 @@ class FoldedTable:
 
     Runs are compacted like the digits of a counter: the eighth run of a level is folded with the
     seven before it into one run of the next. A change is thus rewritten a logarithmic number of
-    times, a reader meets few runs, and the folders of a level are used again. The number of batches,
-    noted after each write, says which runs count, so a write that stops halfway does no harm.
+    times, a reader meets few runs, and the folders of a level are used again. The number of
+    batches, noted after each write, says which runs count, so a write that stops does no harm.
     """
 
     def __init__(
