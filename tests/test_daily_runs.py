@@ -8,10 +8,11 @@ import pytest
 
 from fragboard.plans import backfill, catch_up, daily, generate, reporting
 from fragboard.plans.snapshot_files import export_snapshots
-from fragboard.queries import daily_runs
+from fragboard.queries import daily_runs, stored_boards
 from fragboard.queries.common_sql import UUID_V4, candidates, ranked_boards, valid_lines
 from fragboard.sources.logs import find_log_files
 from fragboard.sources.snapshots import SnapshotStore
+from tests import datasets
 from tests.datasets import INVALID_LINES, ODD_VALID_LINES
 from tests.support import (
     bag,
@@ -183,6 +184,12 @@ def test_exported_snapshots_are_plain_files_that_a_rerun_replaces(store, tmp_pat
     }
 
 
+def test_an_exported_id_may_hold_line_breaks(spark, tmp_path):
+    data_dir = datasets.write(tmp_path, match_snapshots=[(october(1), 'a\n"b"\r', 3)])
+    records = sorted(stored_boards.export_snapshot_files(spark, data_dir).collect())
+    assert [record.line for record in records] == ["match_id,nb_kills", '"a\n""b""\r",3']
+
+
 def test_placeholders_copy_the_boards_under_ids_of_their_own(spark, awkward_dir):
     copies = daily_runs.backfill_snapshots(spark, awkward_dir).toArrow().to_pandas()
     boards = run_sql(f"FROM {ranked_boards(candidates(valid_lines()))}", awkward_dir)
