@@ -3,7 +3,7 @@
 import json
 from collections import defaultdict
 from datetime import date
-from uuid import uuid4
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,10 @@ class LogArchive:
         """All archived rows."""
         return self._table.read().drop("source")
 
-    def loaded_files(self) -> set[str]:
-        """The names of the files whose load was completed."""
-        return {name for note in self._record.children() for name in json.loads(note.read_note())}
+    def loaded_files(self, day: date) -> set[str]:
+        """The names of the files of ``day`` whose load was completed."""
+        note = self._record / f"{day}.json"
+        return set(json.loads(note.read_note())) if note.exists() else set()
 
     def load_table(self, log: DataFrame, name: str, roster: Roster = DEFAULT_ROSTER) -> None:
         """Add the valid rows of a log that is already in columns, once per ``name``."""
@@ -49,11 +50,14 @@ class LogArchive:
 
     def load_files(self, log_folder: str, roster: Roster = DEFAULT_ROSTER) -> list[LogFile]:
         """Add the valid rows of the new files in ``log_folder``, and return those files."""
-        loaded = self.loaded_files()
-        files = [f for f in find_log_files(self._spark, log_folder) if f.name not in loaded]
+        offered = find_log_files(self._spark, log_folder)
+        loaded = {day: self.loaded_files(day) for day in {file.day for file in offered}}
+        files = [file for file in offered if file.name not in loaded[file.day]]
         if files:
             self._table.replace(valid_rows(self._read_with_source(files), roster))
-            self._record.write_note(f"{uuid4().hex}.json", json.dumps([f.name for f in files]))
+        for day, new in groupby(files, key=lambda file: file.day):
+            names = sorted(loaded[day].union(file.name for file in new))
+            self._record.write_note(f"{day}.json", json.dumps(names))
         return files
 
     def expire_into(
@@ -74,7 +78,8 @@ class LogArchive:
         store_boards(store, both_boards(self._table.read(retired), by=["log_date"]))
         merged = self._table.read(kept).withColumn("source", F.lit("table-carried-over"))
         successor._table.replace(merged.hint("rebalance", "log_date"))
-        successor._record.write_note("carried-over.json", json.dumps(sorted(self.loaded_files())))
+        for note in self._record.children():
+            successor._record.write_note(note.name, note.read_note())
         return retired
 
     def daily_summary(self) -> DataFrame:
