@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from functools import lru_cache
 
-from fragboard.llm.html_blocks import Element, Page
+from fragboard.llm.html_blocks import Block, Element, Page
 
 # The parts of a page, with the tags, roles and words of class names that usually mark them.
 PART_WORDS = {
@@ -25,19 +25,25 @@ _TELLING_TAGS = frozenset("article aside blockquote figure footer form main nav
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STOCK_PHRASE = re.compile(r"©|cookie|rights reserved|subscribe|sign in|log in|advertis|sponsored")
 _STOCK_PHRASE_CHARACTERS = 300
-_SIDE_PART_DISCOUNT = 0.02
+_COMMENTS_HEADING = re.compile(r"(?i)(?:\w+ )?(?:comments?|replies|responses)[\W\d]*")
+
+# How much more a text counts towards being the page's core, by what surrounds it.
+_IN_SIDE_PART, _IN_CONTENT, _BESIDE_TITLE, _AT_MOST = 0.02, 4, 8, 64
+
+Parts = dict[Element, frozenset[str]]
 
 
 def block_features(page: Page) -> list[list[str]]:
     """The names of the features of each block. Both their number and their variety are bounded."""
     if not page.blocks:
         return []
-    core = _core(page)
+    parts = _parts_of_elements(page)
+    core = _core(page, parts)
     headline = _headline(page, core)
     story = core
     while not story.holds(headline):
         story = story.parent
-    ancestry = _ancestry(page, core, headline)
+    ancestry = _ancestry(parts, core, headline)
     is_tight = story.tag not in ("", "html", "body") and story.end - story.first < len(page.blocks)
 
     features = []
@@ -79,51 +85,68 @@ def _parts(tag: str, names: str) -> frozenset[str]:
     return parts - {"content"} or parts
 
 
-def _core(page: Page) -> Element:
-    """The element whose own paragraphs hold the most unlinked text, side parts counting little."""
+def _parts_of_elements(page: Page) -> Parts:
+    """The `_parts` of each element, in page order. A heading can mark the comments below it too."""
+    parts = {element: _parts(element.tag, element.names) for element in page.elements}
+    for number, block in enumerate(page.blocks):
+        tag, section = block.element.tag, block.element.parent
+        is_leading = tag in ("h2", "h3", "h4") and section.first == number
+        if is_leading and _COMMENTS_HEADING.fullmatch(block.text):
+            parts[section] = frozenset(["comments"])
+    return parts
+
+
+def _core(page: Page, parts: Parts) -> Element:
+    """The element whose own paragraphs hold the most unlinked text, weighed by its surroundings."""
     weights = {None: 1.0}
-    for element in page.elements:
-        parts = _parts(element.tag, element.names)
-        factor = 1 if not parts else 4 if "content" in parts else _SIDE_PART_DISCOUNT
-        weights[element] = min(weights[element.parent] * factor, 64)
-    scores = Counter()
+    for element, marks in parts.items():
+        factor = 1 if not marks else _IN_CONTENT if "content" in marks else _IN_SIDE_PART
+        weights[element] = min(weights[element.parent] * factor, _AT_MOST)
+    scores, titled = Counter(), set()
     for block in page.blocks:
         element = block.element
         while element.parent and element.end - element.first == 1 and element.tag != "article":
             element = element.parent
+        score = weights[block.element] * len(block.text) * (1.01 - block.link_share)
+        if _repeats_title(page, block):
+            titled.add(element)
+            score /= _BESIDE_TITLE
         if element.tag in ("ul", "ol", "blockquote", "section"):
-            scores[element.parent] += weights[element] * len(block.text) * 0.7
-        scores[element] += weights[block.element] * len(block.text) * (1.01 - block.link_share)
-    return max(scores, key=scores.get)
+            scores[element.parent] += 0.7 * score
+        scores[element] += score
+    return max(scores, key=lambda element: scores[element] * _BESIDE_TITLE ** (element in titled))
+
+
+def _repeats_title(page: Page, block: Block) -> bool:
+    return block.element.tag in ("h1", "h2") and page.title.startswith(block.text)
 
 
 def _headline(page: Page, core: Element) -> int:
     """The heading that repeats the title, else the ``h1`` nearest the core, else its start."""
 
     def rank(number: int) -> tuple[bool, bool, int]:
-        block = page.blocks[number]
-        is_title = page.title.startswith(block.text)
+        is_title = _repeats_title(page, page.blocks[number])
         return is_title, core.holds(number), -abs(number - core.first)
 
     headings = (
         number
         for number, block in enumerate(page.blocks[: core.end])
-        if block.element.tag == "h1" or block.element.tag == "h2" and rank(number)[0]
+        if block.element.tag == "h1" or _repeats_title(page, block)
     )
     return max(headings, key=rank, default=core.first)
 
 
-def _ancestry(page: Page, core: Element, headline: int) -> dict[Element | None, frozenset[str]]:
+def _ancestry(parts: Parts, core: Element, headline: int) -> dict[Element | None, frozenset[str]]:
     """The features that each element passes down.
 
     A mark means something else on an element that wraps the core, like ``has-sidebar``, or that
     holds the headline, like an article's own header.
     """
     passed = {None: frozenset()}
-    for element in page.elements:
+    for element in parts:
         wraps = element.first <= core.first and core.end <= element.end
         relation = "around" if wraps else "over" if element.holds(headline) else "in"
-        marks = [f"{relation} {part}" for part in _parts(element.tag, element.names)]
+        marks = [f"{relation} {part}" for part in parts[element]]
         if element.tag in _TELLING_TAGS:
             marks.append(f"{relation} <{element.tag}>")
         passed[element] = passed[element.parent].union(marks) if marks else passed[element.parent]

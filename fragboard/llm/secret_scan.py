@@ -72,7 +72,7 @@ class SecretScanner:
         max_depth: int = 8,
         seed: int = 0,
     ) -> "SecretScanner":
-        """Learn from at most ``max_findings`` rows of `scan` whose ``is_secret`` has been reviewed.
+        """Learn from at most ``max_findings`` rows of `scan` whose ``is_secret`` is known.
 
         Rows without a value or a label are ignored, other nulls are empty, and repeated rows count
         once. Raises ValueError if no row is left.

@@ -1,4 +1,4 @@
-"""Labelled findings to train the secret scanner with until a team has reviewed its own.
+"""Labelled findings to train the secret scanner with until a team has triaged its own.
 
 They are made up: random values in the shapes of credentials and of their look-alikes, set in the
 surroundings that each is usually found in. None is or was a working credential.

@@ -46,6 +46,8 @@ LAYOUTS = {
     "long comments": f"""<div class=entry><h1>{TITLE}</h1><div class=entry-content>{BODY}</div>
         </div><ol class=comment-list><li><article><div class=content><p>{prose(7, 900)}</p></div>
         </article></ol>""",
+    "unmarked comments": f"""<div>{LINKS}</div><div>{STORY}</div>
+        <div><h3>2 Comments</h3><p>{prose(7, 900)}</p><p>{prose(8, 900)}</p></div>""",
     "divs as paragraphs": f"""<nav>{LINKS}</nav><div id=main>{STORY.replace("p>", "div>")}</div>
         <footer><p>{prose(6, 30)}</p></footer>""",
 }
