@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
@@ -22,9 +23,8 @@ from fragboard.workspace import ship_package
 
 MAX_FILE_BYTES = 64 << 20
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 _CACHED_WORD_BYTES = 24
-_WORDS_AT_ONCE = 4096
 
 # The steps of a tokenizer that are known not to look across the cuts of `_word_cuts`.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,6 +36,10 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# Latin and Cyrillic letters, whose normal form does not depend on the letters around them.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x400, 0x460)])))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+
 _BYTES = np.arange(256)
 _IS_BREAK = np.isin(_BYTES, list(b" \n"))
 _IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
@@ -96,12 +100,16 @@ class _Encoder:
         special = [token["content"].encode()[0] for token in settings["added_tokens"]]
         self._starts_word = ~_MAY_START_WHITE_SPACE & ~np.isin(_BYTES, special)
         self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._plain_spelling = self._learn_plain_spelling() if self._by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(texts)
         words, starts = cut(data, bounds, self._by_word and self._word_cuts(data, bounds))
         words = words.dictionary_encode()
-        encoded, edges = utf8(pa.array(self._look_up(words.dictionary.to_pylist()), pa.binary()))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [self._known.get(word) or self._ids(word) for word in distinct]
+        encoded, edges = utf8(pa.array(encoded, pa.binary()))
         numbers = words.indices.to_numpy()
         lengths = (np.diff(edges) // 4)[numbers]
         ids = encoded.view(np.uint32)[concatenated_ranges(edges[numbers] // 4, lengths)]
@@ -116,18 +124,30 @@ class _Encoder:
         between[:-1] |= _IS_BREAK[data[1:-1]] & starts_word[2:]
         return between
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            texts = [words[at].decode() for at in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                found[at] = np.array(encoding.ids, np.uint32).tobytes()
-                if len(self._known) < _CACHED_WORDS and len(words[at]) <= _CACHED_WORD_BYTES:
-                    self._known[words[at]] = found[at]
-        return found
+    def _ids(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._plain_spelling and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._plain_spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+            self._known[word] = packed
+        return packed
+
+    def _learn_plain_spelling(self) -> dict[int, str]:
+        """What a leading blank and each plain letter have become when they reach the model.
+
+        A word of only these can go straight there, past steps that cost more than the model does.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(word: str) -> str:
+            normal = normalizer.normalize_str(word) if normalizer else word
+            return splitter.pre_tokenize_str(normal)[0][0]
+
+        letters = {letter: spelled(letter) for letter in _PLAIN_LETTERS}
+        return str.maketrans(letters | {" ": spelled(" a").removesuffix("a")})
 
 
 @lru_cache(maxsize=1)

@@ -113,7 +113,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, tmp_path,
         (folder := tmp_path).joinpath(name).write_text(json.dumps(definition))
     rng = random.Random(1)
     pieces = [*" \n \n\t\r.,.'!1aZΣİé\u0301\u00a0\u2003\u3000\x85\x1c中"]
-    pieces += ["'s", "the", "<|endoftext|>"]
+    pieces += [*"ßµªÿЙж", "'s", "the", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(rng.choices(pieces, k=n % 30)) for n in range(4000)]
     ids, bounds = SharedTokenizer.load(spark, name, folder).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == ids_of(texts, name, folder)
