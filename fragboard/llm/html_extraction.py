@@ -13,8 +13,8 @@ from fragboard.llm.chain_crf import LINK_KINDS, Chain, ChainCrf
 from fragboard.llm.columns import readable
 from fragboard.llm.html_blocks import Page, read_page
 from fragboard.llm.html_features import block_features
+from fragboard.llm.tasks import prepare_python_tasks
 from fragboard.llm.training import lowest_draws, thinned
-from fragboard.workspace import ship_package
 
 MAX_CHAINS = 2000
 CHAIN_BLOCKS = 200
@@ -45,7 +45,7 @@ class MainTextExtractor:
             encoded = [[json.dumps(chain) for chain in _chains(*row)] for row in rows]
             return pa.array(encoded, pa.list_(pa.utf8()))
 
-        ship_package(labelled_pages.sparkSession)
+        prepare_python_tasks(labelled_pages.sparkSession)
         drawn = thinned(labelled_pages.select("html", "main_text").dropna(), max_chains, seed)
         examples = drawn.select(F.explode(chains(readable("html"), readable("main_text"))))
         examples = lowest_draws(examples, max_chains, seed).collect()

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.llm.columns import readable
+from fragboard.llm.tasks import prepare_python_tasks
 from fragboard.llm.training import draw, fit_temperature, lowest_draws, softmax
-from fragboard.workspace import materialize_counted, ship_package
+from fragboard.workspace import materialize_counted
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 12_000
@@ -64,7 +65,7 @@ class LanguageIdentifier:
         ignored, and copies count once. A fifth of the examples is held back to fit a temperature
         for each length of text, and the lowest score above which answers reach ``precision``.
         """
-        ship_package(docs.sparkSession)
+        prepare_python_tasks(docs.sparkSession)
         examples, names = _collect_examples(docs, max_examples, seed)
         languages, labels = np.unique(names, return_inverse=True)
         held_back = np.zeros(len(labels), bool)

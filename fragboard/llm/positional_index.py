@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fragboard.llm.columns import keyed_texts, readable
+from fragboard.llm.tasks import prepare_python_tasks
 from fragboard.llm.texts import chunks, concatenated_ranges, spans_of_size, split_words, utf8
-from fragboard.workspace import materialize, materialize_measured, scratch_folder, ship_package
+from fragboard.workspace import materialize, materialize_measured, scratch_folder
 
 SEGMENT_BYTES = 8 << 20
 BLOCK_BYTES = 8 << 20
@@ -52,7 +53,7 @@ class PositionalIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        ship_package(spark)
+        prepare_python_tasks(spark)
         self._spark = spark
         self._table = spark.read.schema(from_arrow_schema(_INDEX_SCHEMA)).parquet(path)
 
@@ -71,7 +72,7 @@ class PositionalIndex:
                 yield from _index_segment(part, number)
 
         spark = docs.sparkSession
-        ship_package(spark)
+        prepare_python_tasks(spark)
         rows = keyed_texts(docs).mapInArrow(index, from_arrow_schema(_INDEX_SCHEMA))
         folder = path or f"{scratch_folder(spark, 'index')}/segments"
         rows.write.parquet(folder)

@@ -11,9 +11,10 @@ from xxhash import xxh64_intdigest
 
 from fragboard.llm.columns import is_listed, keyed_texts
 from fragboard.llm.pivots import PivotSearch
+from fragboard.llm.tasks import prepare_python_tasks
 from fragboard.operators.components import connected_components
 from fragboard.operators.skew import Lookup, broadcast_if_small
-from fragboard.workspace import materialize, materialize_measured, materialize_result, ship_package
+from fragboard.workspace import materialize, materialize_measured, materialize_result
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -38,7 +39,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         bits = [_majority_bits(_shingles(text.as_py(), shingle_words)) for text in encoded]
         return pa.array(np.frombuffer(b"".join(bits), np.int64))
 
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     return keyed_texts(docs).withColumn("fingerprint", fingerprint("text")).drop("text")
 
 
@@ -63,7 +64,7 @@ def near_duplicate_groups(
                 F.min("doc_id").alias("first_id"), F.count("*").alias("nb_docs")
             )
         )
-        labels = connected_components(search.links(distinct))
+        labels = connected_components(materialize(search.links(distinct)))
         named = _name_components(distinct, labels.withColumnRenamed("node", "fingerprint"))
         grouped = Lookup(named, ["fingerprint"], weight="nb_docs").attach(rows, spread="doc_id")
         return grouped.select(*rows.columns, "component_id", "component_fingerprint")

@@ -18,8 +18,12 @@ def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cover ``texts`` with spans of about ``limit`` bytes, which bounds a task's working memory."""
-    return spans_of_size(np.diff(utf8(texts)[1]), limit)
+    """Cover ``texts`` with spans of about ``limit`` bytes, which bounds a task's working memory.
+
+    Afterwards Arrow gives that memory back, as the worker lives on and may now sit idle.
+    """
+    yield from spans_of_size(np.diff(utf8(texts)[1]), limit)
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fragboard.llm.columns import readable
+from fragboard.llm.tasks import prepare_python_tasks
 from fragboard.llm.texts import chunks, concatenated_ranges, cut, utf8
-from fragboard.workspace import ship_package
 
 MAX_FILE_BYTES = 64 << 20
 
@@ -64,7 +64,7 @@ class SharedTokenizer:
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         if path.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to broadcast")
-        ship_package(spark)
+        prepare_python_tasks(spark)
         definition = path.read_text(encoding="utf-8")
         version = f"{path.stem}@{sha256(definition.encode()).hexdigest()[:8]}"
         nb_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1

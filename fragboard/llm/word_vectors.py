@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.llm.tasks import prepare_python_tasks
 from fragboard.llm.texts import chunks, split_words
-from fragboard.workspace import ship_package
 
 # A run of punctuation is a word of its own, and case is kept: both say much about quality.
 _BYTE_KINDS = np.ones(256, np.uint8)
@@ -55,7 +55,7 @@ class RandomIndexing:
         A vector is the word's context, less what all contexts share, plus its own index vector,
         which keeps apart words that are used alike or were never seen.
         """
-        ship_package(docs.sparkSession)
+        prepare_python_tasks(docs.sparkSession)
         of_tasks = docs.select("text").mapInArrow(self._sum_contexts, _SLICE_SCHEMA)
         of_teams = of_tasks.repartition("slice", "team").mapInArrow(_add_slices, _SLICE_SCHEMA)
         by_slice = of_teams.withColumn("team", F.lit(0)).repartition("slice")
