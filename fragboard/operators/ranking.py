@@ -88,8 +88,7 @@ def draw_cutoffs(rows: DataFrame, by: Sequence[str], share: float, min_rows: Col
     which no row is wanted has no cutoff.
     """
     margin = _BAND * F.sqrt(share / min_rows) + _BAND**2 / min_rows
-    low, high = (((share + side - 0.5) * 2.0**64).try_cast("bigint") for side in (-margin, margin))
-    in_band = F.least(F.greatest("draw", low), high)
+    in_band = F.least(F.greatest("draw", _draw_at(share - margin)), _draw_at(share + margin))
     group = Window.partitionBy(*by)
     nb_wanted = F.floor(F.sum("count").over(group) * F.lit(Decimal(str(share))))
     nb_surplus = F.sum("count").over(group.orderBy("draw")) - nb_wanted
@@ -102,3 +101,11 @@ def draw_cutoffs(rows: DataFrame, by: Sequence[str], share: float, min_rows: Col
     not_exact = F.raise_error("The draws are not distinct and uniform; try another seed")
     cutoff = F.when(F.col("count") == 1, F.col("draw")).otherwise(not_exact)
     return cuts.select(*by, cutoff.alias("cutoff"))
+
+
+def _draw_at(share: Column) -> Column:
+    """The draw that ``share`` of all draws lie below.
+
+    The share is clamped, because a cast that overflows would throw and catch an error for each row.
+    """
+    return ((F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) - 0.5) * 2.0**64).cast("bigint")
