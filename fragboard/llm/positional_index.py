@@ -155,12 +155,12 @@ class _Postings:
     def __init__(self, lists: pa.Table, nb_terms: int):
         lists = lists.sort_by("no")
         data, bounds = utf8(lists["gaps"].combine_chunks())
-        self.counts = np.zeros(nb_terms + 1, np.int64)
+        self.counts = np.zeros(nb_terms, np.int64)
         self.counts[lists["no"].to_numpy()] = np.diff(bounds) // 4
         self._firsts = np.cumsum(self.counts) - self.counts
         running = np.cumulative_sum(data.view("<i4"), dtype=np.int64, include_initial=True)
         self._positions = running[1:] - np.repeat(running[self._firsts], self.counts)
-        keys = np.repeat(np.arange(nb_terms + 1) << 32, self.counts) + self._positions
+        keys = np.repeat(np.arange(nb_terms) << 32, self.counts) + self._positions
         self._keys = np.concatenate([[-(1 << 62)], keys, [1 << 62]])
 
     def positions(self, terms: np.ndarray) -> np.ndarray:
@@ -222,7 +222,8 @@ def _occurrences(terms: np.ndarray, postings: _Postings, slop: int) -> Iterator[
     offsets from that term and strike out the candidates that they do not support. Walking to and
     fro then shrinks each survivor to the tightest span that holds the words in order.
     """
-    counts = np.append(postings.counts[:_NO_TERM], _FAR)
+    # The padding of short windows indexes the last count, which makes it the least rare term.
+    counts = np.append(postings.counts, _FAR)
     possible = np.flatnonzero((counts > 0)[terms].all(axis=1))
     terms = terms[possible]
     rarest_first = np.argsort(counts[terms], axis=1)
