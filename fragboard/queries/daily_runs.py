@@ -18,7 +18,7 @@ from fragboard.session import concurrently
 from fragboard.sources.logs import find_log_files
 from fragboard.sources.report_files import read_reports
 from fragboard.sources.snapshots import SnapshotStore
-from fragboard.workspace import scratch_folder
+from fragboard.workspace import scratch_folder, scratch_scope
 
 # The operators that were released after the roster was last updated.
 NEW_OPERATORS = (254,)
@@ -47,8 +47,12 @@ def update_rolling_reports(spark: SparkSession, data_dir: str, day: date = RUN_D
 def catch_up_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every report that working off all daily logs produces."""
     data = Dataset(spark, data_dir)
-    store, logs = concurrently(spark, data.stocked_store, lambda: data.as_files(data.log_lines))
-    catch_up(store, logs, data.roster)
+    store = data.empty_store()
+    with scratch_scope():
+        _, logs = concurrently(
+            spark, lambda: data.stock(store), lambda: data.as_files(data.log_lines)
+        )
+        catch_up(store, logs, data.roster)
     return read_reports(spark, store.report_folder)
 
 
@@ -56,11 +60,12 @@ def reprocess_resent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after both deliveries, with the ``source`` that each day's boards came from."""
     data = Dataset(spark, data_dir)
     store = data.empty_store()
-    first, resent = concurrently(
-        spark, lambda: data.as_files(data.log_lines), lambda: data.as_files(data.resent_lines)
-    )
-    daily.process_delivery(store, find_log_files(spark, first), data.roster)
-    replaced = daily.process_delivery(store, find_log_files(spark, resent), data.roster)
+    with scratch_scope():
+        first, resent = concurrently(
+            spark, lambda: data.as_files(data.log_lines), lambda: data.as_files(data.resent_lines)
+        )
+        daily.process_delivery(store, find_log_files(spark, first), data.roster)
+        replaced = daily.process_delivery(store, find_log_files(spark, resent), data.roster)
     source = F.when(F.col("log_date").isin(replaced), "resent_lines").otherwise("log_lines")
     return store.read().withColumn("source", source)
 
@@ -94,20 +99,23 @@ def rehearse_daily_run(
     """The report lines of a load test, on a corrupted log with as many matches as the archive."""
     data = Dataset(spark, data_dir)
     store = data.empty_store()
-    sample, nb_matches = concurrently(
-        spark, lambda: data.as_files(data.log_lines), data.count_matches
-    )
-    if nb_matches:
-        rehearse(store, sample, day, nb_matches, seed, data.roster)
+    with scratch_scope():
+        sample, nb_matches = concurrently(
+            spark, lambda: data.as_files(data.log_lines), data.count_matches
+        )
+        if nb_matches:
+            rehearse(store, sample, day, nb_matches, seed, data.roster)
     return read_reports(spark, store.report_folder)
 
 
 def _run_day(data: Dataset, job: Callable, day: date) -> SnapshotStore:
-    store, log, roster = concurrently(
-        data.spark, data.stocked_store, lambda: data.log_of(day), lambda: data.roster
-    )
-    try:
-        job(store, log, day, roster)
-    except daily.NoValidRowsError as error:
-        _log.error("%s was not processed: %s", day, error)
+    store = data.empty_store()
+    with scratch_scope():
+        _, log, roster = concurrently(
+            data.spark, lambda: data.stock(store), lambda: data.log_of(day), lambda: data.roster
+        )
+        try:
+            job(store, log, day, roster)
+        except daily.NoValidRowsError as error:
+            _log.error("%s was not processed: %s", day, error)
     return store

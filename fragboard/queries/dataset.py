@@ -99,8 +99,12 @@ class Dataset:
     def stocked_store(self) -> SnapshotStore:
         """A new snapshot store that holds the boards of the earlier runs."""
         store = self.empty_store()
-        store.replace_each(self.operator_snapshots, self.match_snapshots)
+        self.stock(store)
         return store
 
+    def stock(self, store: SnapshotStore) -> None:
+        """Put the boards of the earlier runs into ``store``."""
+        store.replace_each(self.operator_snapshots, self.match_snapshots)
+
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self._data_dir}/{name}.parquet")

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from fragboard import workspace
+from fragboard.queries import daily_runs, game_stats
 from fragboard.session import concurrently
 from fragboard.sources.files import Location
 from tests.support import visible_files, write_text
@@ -48,6 +49,16 @@ def test_a_stored_result_frees_the_tables_that_led_to_it(spark):
     assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
 
 
+@pytest.mark.parametrize("query", [daily_runs.process_day, game_stats.player_pools])
+def test_a_query_keeps_only_the_scratch_folder_that_its_result_reads(
+    spark, lone_dir, tmp_path, query
+):
+    workspace.ship_package(spark)
+    with mock.patch.object(workspace, "shared_folder", return_value=str(tmp_path)):
+        assert query(spark, lone_dir).count() == 1
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_on_local_disks_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
