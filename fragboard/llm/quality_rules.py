@@ -6,8 +6,10 @@ made of n-grams that the corpus has and the trusted texts lack, so its ratio is
 """
 
 import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import punctuation, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_LOG_RATIO = -0.35
 
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# The JVM tests listed characters with one lookup, but ranges and named classes one by one.
+_WORD_CHARACTER = f"[^{whitespace}]"
+_TOKEN = f"[^{whitespace}{re.escape(punctuation)}]+|[{re.escape(punctuation)}]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 
@@ -121,8 +124,8 @@ def _ngrams(text: Column) -> Column:
     """The hashes of a text's tokens, and then of each token with the next."""
 
     def with_pairs(tokens: Column) -> Column:
-        pairs = F.transform(_without_last(tokens, 1), lambda own, at: F.hash(own, tokens[at + 1]))
-        return F.concat(tokens, pairs)
+        firsts, seconds = _without_last(tokens, 1), F.slice(tokens, 2, F.size(tokens))
+        return F.concat(tokens, F.zip_with(firsts, seconds, lambda a, b: F.hash(a, b)))
 
     return let(F.transform(_matches(text, _TOKEN), lambda token: F.hash(token)), with_pairs)
 
@@ -132,7 +135,7 @@ def _without_last(items: Column, number: int) -> Column:
 
 
 def _count_ngrams(docs: DataFrame, buckets: int) -> dict[int, int]:
-    ngrams = docs.select(F.explode(_ngrams(F.col("text"))).alias("ngram"))
+    ngrams = docs.select(F.explode(_ngrams(F.coalesce("text", F.lit("")))).alias("ngram"))
     return dict(ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).count().collect())
 
 
