@@ -23,6 +23,9 @@ SUGGESTIONS = 3
 # The ridge penalty, relative to the mean of the Gram matrix's diagonal so that it suits any size.
 _RELATIVE_PENALTY = 2.0
 
+# Bounds the broadcast. With over 2,048 operators in play, the rarest score 0 like unplayed ones.
+_MAX_WEIGHTS = 1 << 22
+
 
 @on_packed_ids()
 def recommend_operators(
@@ -37,7 +40,9 @@ def recommend_operators(
     liking = F.transform(operator_mix(), lambda share: F.sqrt(share)).alias("liking")
     players = materialize(vectors.players().select("player_id", "picks.position", liking))
     vector = sparse_vector(vectors.size, F.col("position"), F.col("liking"))
-    weights = spark.sparkContext.broadcast(_fit_weights(gram_matrix(players, vector, vectors.size)))
+    scored = np.argsort(-vectors.nb_rows, kind="stable")[: _MAX_WEIGHTS // vectors.size]
+    fitted = _fit_weights(gram_matrix(players, vector, vectors.size))
+    weights = spark.sparkContext.broadcast(fitted[:, scored])
 
     # Operators that nobody has played all score 0, so only the first few of them can be chosen.
     lowest = np.array(roster.lowest(vectors.size + count), np.int64)
@@ -49,7 +54,7 @@ def recommend_operators(
         suggestions = []
         for start, end in pairwise([0, *np.cumsum(positions.value_lengths())]):
             scores = np.zeros(len(options))
-            scores[: len(weights.value)] = liked[start:end] @ weights.value[used[start:end]]
+            scores[scored] = liked[start:end] @ weights.value[used[start:end]]
             scores[used[start:end]] = -np.inf
             nb_unused = len(options) - (end - start)
             suggestions.append(options[np.lexsort((options, -scores))[: min(count, nb_unused)]])

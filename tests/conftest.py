@@ -15,7 +15,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Tiny jobs end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
