@@ -7,7 +7,7 @@ expression, so a scan is a projection that shuffles nothing and never leaves the
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -127,7 +127,9 @@ class SecretScanner:
 
         return self._judge(text, path, rejoined, text)
 
-    def _judge(self, text: Column, path: Column, use, if_none: Column) -> Column:
+    def _judge(
+        self, text: Column, path: Column, use: Callable[[Column, Column], Column], if_none: Column
+    ) -> Column:
         """``use(gaps, findings)``: the text around the candidates, and these with their scores."""
         path = F.coalesce(path.cast("string"), F.lit(""))
 
