@@ -14,7 +14,7 @@ from fragboard.llm.pivots import PivotSearch
 from fragboard.llm.tasks import prepare_python_tasks
 from fragboard.operators.components import connected_components
 from fragboard.operators.skew import Lookup, broadcast_if_small
-from fragboard.workspace import materialize, materialize_measured, materialize_result
+from fragboard.workspace import materialize, materialize_counted, materialize_result
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -80,26 +80,27 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if the group has no other. Among rows with the same
     id, hashes of their values decide. ``docs`` is read more than once.
     """
-    copies = (
-        near_duplicate_groups(docs, shingle_words, max_distance)
-        .groupBy("component_fingerprint", "doc_id", "text_hash")
-        .agg(F.count("*").alias("nb_rows"))
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    has_first_id = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    firsts = groups.filter(has_first_id)
+    ties, nb_ties = materialize_counted(
+        firsts.groupBy("component_fingerprint", "doc_id")
+        .agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("nb_rows"))
+        .filter(F.col("nb_rows") > 1)
     )
-    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash", "nb_rows")
-    firsts = copies.groupBy("component_fingerprint").agg(F.min(rank).alias("first"))
-    firsts, most_rows = materialize_measured(firsts.select("first.*"), F.max("nb_rows"))
 
-    def rows_of(keys: DataFrame) -> DataFrame:
-        keys = broadcast_if_small(keys.select("doc_id", "text_hash"))
-        return docs.join(keys, is_listed(docs, keys), "left_semi")
+    def rows(how: str, keys: DataFrame) -> DataFrame:
+        keys = broadcast_if_small(keys.select("doc_id", "text_hash").distinct())
+        return docs.join(keys, is_listed(docs, keys), how)
 
-    kept = rows_of(firsts.filter(F.col("nb_rows") == 1))
-    if (most_rows or 0) <= 1:
-        return kept
+    later = groups.filter(~has_first_id)
+    if not nb_ties:
+        return rows("anti", later)
+    tied = firsts.join(ties, "component_fingerprint", "semi")
     whole_row = F.struct("*")
-    repeated = rows_of(firsts.filter(F.col("nb_rows") > 1)).groupBy("doc_id", F.xxhash64("text"))
-    once = repeated.agg(F.min_by(whole_row, F.xxhash64(F.to_json(whole_row))).alias("row"))
-    return kept.union(once.select("row.*"))
+    repeats = rows("semi", ties).groupBy("doc_id", F.xxhash64("text"))
+    once = repeats.agg(F.min_by(whole_row, F.xxhash64(F.to_json(whole_row))).alias("row"))
+    return rows("anti", later.unionByName(tied)).union(once.select("row.*"))
 
 
 def _name_components(distinct: DataFrame, labels: DataFrame) -> DataFrame:
