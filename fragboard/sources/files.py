@@ -120,7 +120,8 @@ class Location:
 
     def without_checksum(self) -> "Location":
         """Rename this staged file away from the checksum file that a local disk keeps beside it."""
-        if not self.is_on_local_disk():
+        checksum = Location(self.spark, f"{self.path.removesuffix(self.name)}.{self.name}.crc")
+        if not (self.is_on_local_disk() and checksum.exists()):
             return self
         plain = Location(self.spark, f"{self.path}.plain")
         self._file_system.getRawFileSystem().rename(self._hadoop_path, plain._hadoop_path)

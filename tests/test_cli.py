@@ -3,8 +3,11 @@
 import pytest
 
 from fragboard.cli import main
+from fragboard.plans.quarantine import SortedLines
+from fragboard.sources.local import local_table
+from fragboard.sources.logs import LINE_SCHEMA
 from tests.datasets import write_table
-from tests.support import line, match, visible_files, write_text
+from tests.support import line, match, october, visible_files, write_text
 
 
 @pytest.fixture
@@ -56,3 +59,19 @@ def test_a_query_is_printed_or_written_to_a_new_folder(spark, run, tmp_path, lon
     assert run(f"query top_matches --data {lone_dir} --output ~/board") == 0
     assert run(f"query preview_log --data {lone_dir} --output ~/board") == 1
     assert spark.read.parquet(str(tmp_path / "board")).collect() == [(1, match(1), 0)]
+
+
+def test_looking_after_an_archive_a_quarantine_and_the_flat_files(spark, run, tmp_path, capsys):
+    for day in (25, 26):
+        write_text(tmp_path / f"logs/matches202410{day}.log", [line(1, day)])
+    rejected = local_table(spark, LINE_SCHEMA, [(october(27), 1, line(1, 1, operator=254))])
+    SortedLines(spark, str(tmp_path / "lines")).replace_days(rejected)
+    write_table(tmp_path / "roster.parquet", "operator_roster", [(254,)])
+
+    assert run("archive --logs ~/logs --output ~/archive") == 0
+    assert run("expire-archive --archive ~/archive --output ~/week --days 1 --root ~/data") == 0
+    assert run("replay-quarantine --lines ~/lines --root ~/data --roster ~/roster.parquet") == 0
+    assert run("export-snapshots --root ~/data --output ~/flat") == 0
+
+    assert "2024-10-27 corrected" in capsys.readouterr().out
+    assert set(visible_files(tmp_path / "flat/match_top_10")) == {"20241025.csv", "20241027.csv"}
