@@ -8,7 +8,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.functions.packing import on_packed_ids
@@ -16,18 +17,22 @@ from fragboard.models.vectors import PickVectors, gram_matrix, operator_mix, spa
 from fragboard.operators.player_stats import operator_picks
 from fragboard.sources.local import local_table
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
-from fragboard.workspace import materialize, ship_package
+from fragboard.workspace import materialize, materialized, ship_package
 
 SUGGESTIONS = 3
 
 # The ridge penalty, relative to the mean of the Gram matrix's diagonal so that it suits any size.
 _RELATIVE_PENALTY = 2.0
 
-# Bounds the broadcast. With over 2,048 operators in play, the rarest score 0 like unplayed ones.
-_MAX_WEIGHTS = 1 << 22
+# Bounds a broadcast. More weights than this are applied in blocks, one after another.
+_WEIGHTS_AT_ONCE = 1 << 22
+
+# Sorting puts the best offer first, and the lower id on a tie.
+_OFFERS = "array<struct<negated_score: double, operator_id: bigint>>"
 
 
 @on_packed_ids()
+@materialized
 def recommend_operators(
     rows: DataFrame, roster: Roster = DEFAULT_ROSTER, count: int = SUGGESTIONS
 ) -> DataFrame:
@@ -40,31 +45,47 @@ def recommend_operators(
     liking = F.transform(operator_mix(), lambda share: F.sqrt(share)).alias("liking")
     players = materialize(vectors.players().select("player_id", "picks.position", liking))
     vector = sparse_vector(vectors.size, F.col("position"), F.col("liking"))
-    scored = np.argsort(-vectors.nb_rows, kind="stable")[: _MAX_WEIGHTS // vectors.size]
-    fitted = _fit_weights(gram_matrix(players, vector, vectors.size))
-    weights = spark.sparkContext.broadcast(fitted[:, scored])
+    weights = _fit_weights(gram_matrix(players, vector, vectors.size))
 
     # Operators that nobody has played all score 0, so only the first few of them can be chosen.
     lowest = np.array(roster.lowest(vectors.size + count), np.int64)
-    options = np.append(vectors.operator_ids, np.setdiff1d(lowest, vectors.operator_ids)[:count])
+    unplayed = np.setdiff1d(lowest, vectors.operator_ids)[:count].tolist()
+    first_offers = F.array(*(F.struct(F.lit(0.0), F.lit(operator)) for operator in unplayed))
+    players = players.withColumn("best", first_offers.cast(_OFFERS))
+
+    ship_package(spark)
+    width = max(_WEIGHTS_AT_ONCE // vectors.size, 1)
+    for first in range(0, vectors.size, width):
+        block = spark.sparkContext.broadcast(weights[:, first : first + width])
+        offers = _offers(block, first, vectors.operator_ids[first : first + width], count)
+        best = F.slice(F.sort_array(F.concat("best", offers)), 1, count)
+        players = materialize(players.withColumn("best", best))
+        block.destroy()
+    ranked = F.posexplode("best.operator_id").alias("rank", "operator_id")
+    return players.select("player_id", ranked).select(
+        "player_id", (F.col("rank") + 1).alias("place"), "operator_id"
+    )
 
-    @F.arrow_udf("array<bigint>")
+
+def _offers(weights: Broadcast, first: int, operator_ids: np.ndarray, count: int) -> Column:
+    """A player's ``count`` best unused operators of the block that begins at position ``first``."""
+
+    @F.arrow_udf(_OFFERS)
     def best_unused(positions: pa.Array, likings: pa.Array) -> pa.Array:
         used, liked = positions.flatten().to_numpy(), likings.flatten().to_numpy()
-        suggestions = []
+        negated_scores, chosen = [], []
         for start, end in pairwise([0, *np.cumsum(positions.value_lengths())]):
-            scores = np.zeros(len(options))
-            scores[scored] = liked[start:end] @ weights.value[used[start:end]]
-            scores[used[start:end]] = -np.inf
-            nb_unused = len(options) - (end - start)
-            suggestions.append(options[np.lexsort((options, -scores))[: min(count, nb_unused)]])
-        return pa.array(suggestions, pa.list_(pa.int64()))
+            negated = 0 - liked[start:end] @ weights.value[used[start:end]]
+            own = used[start:end] - first
+            negated[own[(own >= 0) & (own < len(operator_ids))]] = np.inf
+            best = np.argsort(negated, kind="stable")[:count]
+            chosen.append(best[negated[best] < np.inf])
+            negated_scores.append(negated[chosen[-1]])
+        fields = [np.concatenate(negated_scores), operator_ids[np.concatenate(chosen)]]
+        offers = pa.StructArray.from_arrays(fields, ["negated_score", "operator_id"])
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, chosen)], dtype=np.int32), offers)
 
-    ship_package(spark)
-    best = F.posexplode(best_unused("position", "liking")).alias("rank", "operator_id")
-    return players.select("player_id", best).select(
-        "player_id", (F.col("rank") + 1).alias("place"), "operator_id"
-    )
+    return best_unused("position", "liking")
 
 
 def _fit_weights(gram: np.ndarray) -> np.ndarray:

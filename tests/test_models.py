@@ -151,6 +151,12 @@ def test_suggestions_run_out_with_the_roster(spark):
     }
 
 
+def test_weights_applied_in_blocks_give_the_same_suggestions(spark, sample_dir, monkeypatch):
+    at_once = bag(models.recommend_operators(spark, sample_dir))
+    monkeypatch.setattr(taste, "_WEIGHTS_AT_ONCE", 24 * 11)
+    assert bag(models.recommend_operators(spark, sample_dir)) == at_once
+
+
 def test_every_player_has_the_style_of_the_nearest_centre(spark, sample_dir):
     assert_nearest_styles(spark, sample_dir)
 
