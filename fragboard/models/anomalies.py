@@ -16,7 +16,7 @@ from fragboard.game import LOG_COLUMNS
 from fragboard.operators.boards import rank_boards
 from fragboard.operators.scores import tally, tally_scores
 from fragboard.operators.skew import broadcast_if_small
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize, materialized
 
 HOLD_BACK_SCORE = 6.0
 
@@ -85,6 +85,7 @@ def unusual_matches(rows: DataFrame, threshold: float = HOLD_BACK_SCORE) -> Data
     )
 
 
+@materialized
 def screened_boards(rows: DataFrame, threshold: float = HOLD_BACK_SCORE) -> DataFrame:
     """Both boards of every day without the matches held back, whose places go to the next best."""
     held_back = unusual_matches(rows, threshold).filter("held_back").select("match_id")

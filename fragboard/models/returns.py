@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fragboard.functions.packing import on_packed_ids
 from fragboard.operators.weeks import day_array
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize, materialized
 
 HORIZON_DAYS = 3
 
@@ -21,6 +21,7 @@ _FEATURES = ("idle_days", "momentum")
 
 
 @on_packed_ids()
+@materialized
 def forecast_returns(rows: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """For each player seen before ``cutoff``, the chance of playing in the ``horizon`` from it on.
 

@@ -16,7 +16,7 @@ from fragboard.game import MAX_KILLS, MIN_KILLS
 from fragboard.models.vectors import PickVectors, gram_matrix, sparse_vector
 from fragboard.operators.player_stats import operator_picks
 from fragboard.sources.local import local_table
-from fragboard.workspace import materialize, scratch_scope
+from fragboard.workspace import materialize, materialized, scratch_scope
 
 STRENGTH_SCHEMA = "operator_id bigint, nb_rows bigint, mean_kills double, strength double"
 
@@ -56,6 +56,7 @@ def adjusted_strengths(rows: DataFrame) -> DataFrame:
     return fit_strengths(materialize(operator_picks(rows)))
 
 
+@materialized
 def forecast_kills(rows: DataFrame, cutoff: date) -> DataFrame:
     """Fit on the days before ``cutoff``, and predict the kills per row of each later pick.
 

@@ -12,7 +12,7 @@ from fragboard.operators.player_stats import MIN_PLAYER_ROWS, operator_picks
 from fragboard.operators.skew import broadcast_if_small
 from fragboard.session import concurrently
 from fragboard.sources.local import local_table
-from fragboard.workspace import materialize, materialize_counted
+from fragboard.workspace import materialize, materialize_counted, materialized
 
 STYLES = 5
 
@@ -22,6 +22,7 @@ _MAX_ITERATIONS = 100
 
 
 @on_packed_ids()
+@materialized
 def play_styles(
     rows: DataFrame, seed: int, nb_styles: int = STYLES, min_rows: int = MIN_PLAYER_ROWS
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from fragboard.operators.ranking import with_standing
 from fragboard.operators.scores import player_match_totals, tally, tally_scores
 from fragboard.operators.skew import broadcast_if_small
 from fragboard.operators.weeks import in_rolling_weeks
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize, materialized
 
 _DAY = ["log_date"]
 _DAY_MATCH = ["log_date", "match_id"]
@@ -90,6 +90,7 @@ def cut_ties(rows: DataFrame, sizes: BoardSizes = DEFAULT_SIZES) -> DataFrame:
 
 
 @on_packed_ids()
+@materialized
 def top_match_players(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> DataFrame:
     """Each day's match board, with the lowest id and the number of players who set each score."""
     totals = materialize(player_match_totals(rows, _DAY))
@@ -102,6 +103,7 @@ def top_match_players(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> DataFram
     )
 
 
+@materialized
 def top_match_scoreboards(rows: DataFrame, size: int = MATCH_BOARD_SIZE) -> DataFrame:
     """All players of each day's best matches, with their place, totals and best operator."""
     player = [*_DAY_MATCH, "player_id", "match_place"]

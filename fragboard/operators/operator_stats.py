@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fragboard.functions.packing import on_packed_ids
 from fragboard.game import OPERATOR_BOARD_SIZE
 from fragboard.operators.weeks import on_days, trailing_week
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize, materialized
 
 
 def daily_trend(rows: DataFrame) -> DataFrame:
@@ -61,6 +61,7 @@ def week_drift(rows: DataFrame, old_days: Sequence[date], new_days: Sequence[dat
 
 
 @on_packed_ids()
+@materialized
 def pair_lift(rows: DataFrame) -> DataFrame:
     """How much more often than by chance one player uses two operators within a match.
 

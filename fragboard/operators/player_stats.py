@@ -11,7 +11,7 @@ from fragboard.functions.packing import on_packed_ids, pack_ids
 from fragboard.operators.ranking import with_standing
 from fragboard.operators.skew import broadcast_if_small
 from fragboard.operators.weeks import day_array, logged_days, trailing_week
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize, materialized
 
 CAREER_SCHEMA = (
     "player_id string, first_date date, last_date date, nb_days bigint, nb_rows bigint, "
@@ -124,6 +124,7 @@ def retention(rows: DataFrame) -> DataFrame:
 
 
 @on_packed_ids()
+@materialized
 def outliers(
     rows: DataFrame, min_rows: int = MIN_PLAYER_ROWS, threshold: float = OUTLIER_Z_SCORE
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from fragboard import workspace
-from fragboard.queries import daily_runs, game_stats
+from fragboard.queries import boards, daily_runs, game_stats, models
 from fragboard.session import concurrently
 from fragboard.sources.files import Location
 from tests.support import visible_files, write_text
@@ -59,6 +59,28 @@ def test_a_query_keeps_only_the_scratch_folder_that_its_result_reads(
     assert len(list(tmp_path.iterdir())) == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        boards.top_matches_with_player,
+        boards.top_match_scoreboards,
+        game_stats.operator_pair_lift,
+        game_stats.outlier_players,
+        models.predict_kills,
+        models.predict_player_return,
+        models.recommend_operators,
+        models.cluster_play_styles,
+        models.screened_daily_boards,
+    ],
+)
+def test_an_analysis_leaves_only_its_result_in_scratch_space(spark, lone_dir, tmp_path, query):
+    workspace.ship_package(spark)
+    with mock.patch.object(workspace, "shared_folder", return_value=str(tmp_path)):
+        result = query(spark, lone_dir)
+    (folder,) = tmp_path.iterdir()
+    assert spark.read.parquet(str(folder)).columns == result.columns
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_on_local_disks_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
