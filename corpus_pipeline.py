@@ -6,6 +6,9 @@ included. Every stage judges a row by its own text, also if its id is null or re
 empty table into an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from fragboard.llm.corpus import Corpus
 from fragboard.llm.decontamination import drop_contaminated
 from fragboard.llm.sequence_packing import pieces_of
 from fragboard.llm.simhash import drop_near_duplicates
-from fragboard.workspace import materialize_result
+from fragboard.session import get_session
+from fragboard.sources.files import Location
+from fragboard.workspace import materialize_result, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +76,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_result(lambda: stage(spark, after(nb_stages - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result as ``folder/<name>``, and return them by name.
+
+    A result gets its name only once it is whole, and a stage that has one is not run again. After a
+    stop, the same call therefore resumes with the stage that was cut short. Each corpus needs a
+    folder of its own, on a file system that renames a folder in one step.
+    """
+    root, docs, results = Location(spark, folder), Corpus(spark, sf_dir).documents, {}
+    for name, stage in STAGES:
+        if not (root / name).exists():
+            with root.staging_folder() as staging, scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet((staging / name).path)
+                (staging / name).publish_as(root / name)
+        docs = results[name] = spark.read.parquet((root / name).path)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the tables")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    parser.add_argument("--memory", default="4g", help="Spark's heap, unless spark-submit set it")
+    options = parser.parse_args(arguments)
+    spark = get_session(settings={"spark.driver.memory": options.memory})
+    for name, result in run_into(spark, options.data, options.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
