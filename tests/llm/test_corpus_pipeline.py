@@ -1,6 +1,7 @@
 """The pipeline on planted cases, and every query and stage on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
@@ -10,7 +11,7 @@ from fragboard.workspace import materialize
 from tests.llm.corpora import documents, junk, prose, with_clashing_columns, write_corpus
 from tests.llm.test_secret_scan import HEX
 from tests.llm.test_sequence_packing import assert_packs
-from tests.support import bag
+from tests.support import bag, stopped_at
 
 TEST_ITEM = prose(900, 30)
 CLEAN = [(n, prose(n, 100 + 30 * n)) for n in range(60)]
@@ -33,6 +34,17 @@ def test_the_run_packs_exactly_the_clean_and_redacted_documents(spark, planted_d
     assert_packs(corpus_pipeline.run(spark, planted_dir).collect(), CLEAN + REDACTED)
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, planted_dir, tmp_path):
+    with stopped_at("fragboard.sources.files.Location.publish_as", call_no=2):
+        corpus_pipeline.run_into(spark, planted_dir, str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["quality_classifier"]
+    with mock.patch.object(corpus_pipeline.Corpus, "quality_classifier") as first_stage:
+        results = corpus_pipeline.run_into(spark, planted_dir, str(tmp_path))
+    first_stage.assert_not_called()
+    assert {entry.name for entry in tmp_path.iterdir()} == set(results)
+    assert_packs(results["packing"].collect(), CLEAN + REDACTED)
+
+
 def test_each_stage_does_its_own_job_despite_odd_ids_and_further_columns(spark, planted_dir):
     def table(rows):
         return with_clashing_columns(documents(spark, rows))
