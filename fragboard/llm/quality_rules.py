@@ -14,6 +14,7 @@ from string import punctuation, whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragboard.functions.once import with_columns_once
 from fragboard.llm.columns import let
 
 BUCKETS = 1 << 14
@@ -135,7 +136,19 @@ def _without_last(items: Column, number: int) -> Column:
 
 
 def _count_ngrams(docs: DataFrame, buckets: int) -> dict[int, int]:
-    ngrams = docs.select(F.explode(_ngrams(F.coalesce("text", F.lit("")))).alias("ngram"))
+    """Count the `_ngrams` of all texts by bucket.
+
+    They are hashed as rows here, because Spark compiles that but interprets functions on arrays.
+    """
+    texts = with_columns_once(docs.select("text"), {"token": _matches(F.col("text"), _TOKEN)})
+    following = F.slice("token", 2, F.size("token")).alias("next")
+    pair = F.when(F.col("next").isNotNull(), F.hash("token", F.hash("next")))
+    ngrams = (
+        texts.select(F.inline(F.arrays_zip("token", following)))
+        .withColumn("token", F.hash("token"))
+        .select(F.explode(F.array("token", pair)).alias("ngram"))
+        .filter(F.col("ngram").isNotNull())
+    )
     return dict(ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).count().collect())
 
 
@@ -172,7 +185,8 @@ def _with_repeated_key(items: Column, key: Callable[[Column], Column]) -> Column
 
     def repeated(ordered: Column) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
-            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
         return F.filter(ordered, has_twin)
 
