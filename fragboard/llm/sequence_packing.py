@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fragboard.llm.columns import readable
 from fragboard.llm.texts import chunks, concatenated_ranges, utf8
 from fragboard.llm.tokens import SharedTokenizer
+from fragboard.operators.skew import shuffle_width
 
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, lot bigint, ids binary"
@@ -31,6 +32,9 @@ SEQUENCE_SCHEMA = (
 # What a document weighs in a group beyond its text, which bounds a group of empty ones.
 _BYTES_PER_DOCUMENT = 256
 
+# A large corpus gets a task for every so many groups, however few partitions the session asks for.
+_GROUPS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class SequencePacker:
@@ -62,12 +66,15 @@ class SequencePacker:
         nb_groups = max(math.ceil((nb_bytes or 0) / self.group_bytes), 1)
         drawn = texts.withColumn("lot", F.xxhash64(F.lit(self.seed), "doc_id", "text"))
         pieces = drawn.mapInArrow(self._cut_into_pieces, _PIECE_SCHEMA)
-        dealt = pieces.withColumn("group", F.pmod(F.xxhash64("lot", "start"), F.lit(nb_groups)))
+        group_no = F.pmod(F.xxhash64("lot", "start"), F.lit(nb_groups)).cast("int")
+        dealt = pieces.withColumn("group", group_no).drop("lot")
 
         def pack_group(group: pa.Table) -> pa.Table:
             return self._pack_group(group)
 
-        return dealt.drop("lot").groupBy("group").applyInArrow(pack_group, SEQUENCE_SCHEMA)
+        nb_tasks = max(min(nb_groups, shuffle_width(docs)), math.ceil(nb_groups / _GROUPS_PER_TASK))
+        by_group = dealt.repartitionById(nb_tasks, "group").groupBy("group")
+        return by_group.applyInArrow(pack_group, SEQUENCE_SCHEMA)
 
     @property
     def _narrow_id(self) -> np.dtype:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fragboard.llm import queries
@@ -93,6 +94,15 @@ def test_the_order_of_the_input_does_not_matter(spark):
     assert sorted(packer.pack(documents(spark, rows[::-1]).coalesce(2)).collect()) == first
 
 
+def test_groups_are_dealt_evenly_to_tasks_that_grow_with_the_corpus(spark):
+    packer = SequencePacker(SharedTokenizer.load(spark, WORD_BPE), group_bytes=256)
+    sequences = packer.pack(documents(spark, [(n, "") for n in range(640)]))
+    packed = sequences.withColumn("task", F.spark_partition_id()).collect()
+    assert {sequence.task for sequence in packed} == set(range(20))
+    assert all(sequence.task == (sequence.sequence_id >> 32) % 20 for sequence in packed)
+    assert sum(sequence.n_tokens for sequence in packed) == 640
+
+
 @settings(max_examples=100, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(1, 20), max_size=70))
 def test_the_tournament_tree_finds_the_first_bin_that_fits(lengths):
