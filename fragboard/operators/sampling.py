@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.functions.draws import Draws
+from fragboard.functions.packing import pack_raw_ids, text_ids, unpack_raw_ids
 from fragboard.game import LOG_COLUMNS
+from fragboard.operators.by_match import per_match
 from fragboard.operators.ranking import draw_cutoffs, with_draw_position
 from fragboard.operators.skew import broadcast_if_small, expand_copies
 from fragboard.workspace import materialize_measured
@@ -27,11 +29,15 @@ FAULTS = {
     9: ("nb_kills", None),
 }
 
+# A run holds up to 512 neighbouring distinct rows, and up to this many copies of each.
+_RUN_BITS = 9
+_COPIES_PER_RUN = 128
+
 
 def shuffle_rows(rows: DataFrame, seed: int) -> DataFrame:
     """Number the rows from 1 in ``row_no``, in a uniformly random order."""
-    drawn, nb_rows = _with_draws(rows, Draws(seed, "order"))
-    numbered = with_draw_position(drawn, nb_rows)
+    copies = _Copies(rows, Draws(seed, "order"))
+    numbered = with_draw_position(copies.packed, copies.nb_rows, copies.with_draw)
     return numbered.select(F.col("position").alias("row_no"), *rows.columns)
 
 
@@ -44,8 +50,9 @@ def sample_matches(rows: DataFrame, seed: int, nb_matches: int = SAMPLE_MATCHES)
 
 def corrupt_rows(rows: DataFrame, seed: int, ratio: float = CORRUPTION_RATIO) -> DataFrame:
     """Give exactly floor(n * ratio) rows a ``fault``, with the damaged cells in ``out_*``."""
-    drawn, nb_rows = _with_draws(rows, Draws(seed, "faults"))
-    cutoff = fault_cutoffs(drawn, [], ratio, min_rows=F.lit(max(nb_rows, 1))).scalar()
+    copies = _Copies(rows, Draws(seed, "faults"))
+    drawn = copies.with_draw(copies.packed)
+    cutoff = fault_cutoffs(drawn, [], ratio, min_rows=F.lit(max(copies.nb_rows, 1))).scalar()
     faulty = drawn.withColumn("cutoff", cutoff).withColumn("fault", fault())
     return faulty.select(
         *rows.columns, "fault", *[damaged(name).alias(f"out_{name}") for name in LOG_COLUMNS]
@@ -75,18 +82,32 @@ def damaged(name: str) -> Column:
     return cell
 
 
-def _with_draws(rows: DataFrame, draws: Draws) -> tuple[DataFrame, int]:
-    """Give every row its own ``draw``, and count the rows.
+class _Copies:
+    """The rows of a table, counted and made ready to get a draw each.
 
-    A log has no key, so a row is known by its values and by which copy of them it is.
+    A log has no key, so a row is known by its values and by which copy of them it is. The rows are
+    stored match by match, with packed ids and without their draws, which would not compress.
     """
-    # A hash skips nulls, so it has to be told where they are.
-    nulls = [F.col(name).isNull() for name in rows.columns]
-    counted = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("nb_copies"))
-        .withColumn("row_hash", draws.bits(*rows.columns, *nulls))
-    )
-    stored, nb_rows = materialize_measured(counted, F.zeroifnull(F.sum("nb_copies")))
-    draw = draws.stream("copy").bits("row_hash", "copy_no")
-    return expand_copies(stored).select(*rows.columns, draw.alias("draw")), nb_rows
+
+    def __init__(self, rows: DataFrame, draws: Draws):
+        self._columns, self._ids, self._draws = rows.columns, sorted(text_ids(rows)), draws
+        packed = pack_raw_ids(rows, self._ids)
+        counted = per_match(packed, self._count) if "match_id" in self._ids else self._count(packed)
+        first_run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+        stored, self.nb_rows = materialize_measured(
+            counted.withColumn("run", first_run), F.zeroifnull(F.sum("nb_copies"))
+        )
+        overflow = F.floor(F.col("copy_no") / _COPIES_PER_RUN)
+        run = F.when(overflow == 0, F.col("run")).otherwise(F.xxhash64("run", overflow))
+        self.packed = expand_copies(stored).withColumn("run", run)
+
+    def with_draw(self, packed: DataFrame) -> DataFrame:
+        """Restore rows of `packed`, each with its run and its own ``draw``."""
+        # A hash skips nulls, so it has to be told where they are.
+        nulls = [F.col(name).isNull() for name in self._columns]
+        draw = self._draws.stream("copy").bits(self._draws.bits(*self._columns, *nulls), "copy_no")
+        return unpack_raw_ids(packed, self._ids).select("run", *self._columns, draw.alias("draw"))
+
+    def _count(self, packed: DataFrame) -> DataFrame:
+        counted = packed.groupBy(self._columns).agg(F.count("*").alias("nb_copies"))
+        return counted.sortWithinPartitions(*dict.fromkeys([*self._ids, *self._columns]))
