@@ -5,16 +5,22 @@ before a shuffle, and files cannot compress the ids. Once a match's rows lie tog
 grouping within it is local, and its ids take space only once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragboard.functions.packing import Operator
+from fragboard.functions.once import with_columns_once
+from fragboard.functions.packing import Operator, pack_raw_ids, text_ids, unpack_raw_ids
 from fragboard.operators import skew
 from fragboard.workspace import materialize_counted
 
 # The share of rows that is looked at to spot huge matches. It decides their route, never a result.
 PROBE_SHARE = 0.001
 
+# Limits the files of a day, until its buckets are so large that Spark splits them.
+_BUCKETS = 64
+
 
 def per_match(
     rows: DataFrame,
@@ -41,3 +47,14 @@ def per_match(
     usual = rows.join(huge, is_listed, "left_anti").repartition("match_id")
     spread = rows.join(huge, is_listed, "left_semi")
     return operator(usual).unionByName((for_huge or operator)(spread))
+
+
+def cluster_by_match(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same rows, valid or not, in even tasks, each sorted by ``by``, match and player."""
+    ids = text_ids(rows)
+    bucket = F.pmod(F.hash("match_id"), F.lit(_BUCKETS))
+    # Spark leaves a constant out of a sort, and a write partitioned by it then replaces that sort.
+    packed = with_columns_once(pack_raw_ids(rows, ids), {name: F.col(name) for name in by})
+    dealt = packed.withColumn("bucket", bucket).hint("rebalance", *by, "bucket")
+    ordered = dealt.sortWithinPartitions(*by, "match_id", "player_id")
+    return unpack_raw_ids(ordered.select(rows.columns), ids)

@@ -8,8 +8,10 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fragboard.functions.packing import pack_ids, unpack_ids
 from fragboard.game import LOG_COLUMNS, WEEK_DAYS
 from fragboard.operators.boards import both_boards, stack
+from fragboard.operators.by_match import cluster_by_match
 from fragboard.operators.validation import valid_rows
 from fragboard.plans.daily import store_boards
 from fragboard.sources.day_table import DayTable
@@ -18,6 +20,8 @@ from fragboard.sources.logs import DATED_LOG_SCHEMA, LogFile, find_log_files, re
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.sources.snapshots import SnapshotStore
 
+_SCHEMA = f"{DATED_LOG_SCHEMA}, source string"
+
 
 class LogArchive:
     """A Parquet table of valid rows by day, with a record of the files that it holds.
@@ -25,13 +29,15 @@ class LogArchive:
     Within its day, each source file has a partition of its own. Loading writes those partitions
     and then records the files, so a restart in between writes the same partitions again instead of
     doubling them. A file is known by its path below the folder in which it is offered.
+
+    Rows are stored match by match, so that their ids compress however large a day is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._record = Location(spark, root) / "loaded_files"
         self._table = DayTable(
-            spark, f"{root}/rows", f"{DATED_LOG_SCHEMA}, source string", part_column="source"
+            spark, f"{root}/rows", _SCHEMA, options={"compression": "zstd"}, part_column="source"
         )
 
     def read(self) -> DataFrame:
@@ -46,7 +52,7 @@ class LogArchive:
     def load_table(self, log: DataFrame, name: str, roster: Roster = DEFAULT_ROSTER) -> None:
         """Add the valid rows of a log that is already in columns, once per ``name``."""
         rows = valid_rows(log, roster).select("log_date", *LOG_COLUMNS)
-        self._table.replace(rows.withColumn("source", F.lit(f"table-{name}")))
+        self._store(rows.withColumn("source", F.lit(f"table-{name}")))
 
     def load_files(self, log_folder: str, roster: Roster = DEFAULT_ROSTER) -> list[LogFile]:
         """Add the valid rows of the new files in ``log_folder``, and return those files."""
@@ -54,7 +60,7 @@ class LogArchive:
         loaded = {day: self.loaded_files(day) for day in {file.day for file in offered}}
         files = [file for file in offered if file.name not in loaded[file.day]]
         if files:
-            self._table.replace(valid_rows(self._read_with_source(files), roster))
+            self._store(valid_rows(self._read_with_source(files), roster))
         for day, new in groupby(files, key=lambda file: file.day):
             names = sorted(loaded[day].union(file.name for file in new))
             self._record.write_note(f"{day}.json", json.dumps(names))
@@ -76,8 +82,9 @@ class LogArchive:
         days = self._table.days()
         retired, kept = days[:-keep_days], days[-keep_days:]
         store_boards(store, both_boards(self._table.read(retired), by=["log_date"]))
-        merged = self._table.read(kept).withColumn("source", F.lit("table-carried-over"))
-        successor._table.replace(merged.hint("rebalance", "log_date"))
+        carried = self._table.read(kept).withColumn("source", F.lit("table-carried-over"))
+        merged = pack_ids(carried).hint("rebalance", "log_date")
+        successor._table.replace(unpack_ids(merged.sortWithinPartitions("log_date", "source")))
         for note in self._record.children():
             successor._record.write_note(note.name, note.read_note())
         return retired
@@ -101,6 +108,9 @@ class LogArchive:
             *sums, F.count("match_id").alias("nb_matches"), F.count("player_id").alias("nb_players")
         )
 
+    def _store(self, rows: DataFrame) -> None:
+        self._table.replace(cluster_by_match(rows, ["log_date", "source"]))
+
     def _read_with_source(self, files: list[LogFile]) -> DataFrame:
         """Read files with a hash of their name as ``source``, wherever their folder lies."""
         by_depth = defaultdict(list)
