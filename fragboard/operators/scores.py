@@ -38,12 +38,19 @@ def tally(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count rows and kills per match and operator, and per match and player, in a single scan.
 
     A tally row has either an ``operator_id`` or a ``player_id``. Tallies of parts of a log add up
-    to the tally of the whole, which means and maxima do not.
+    to the tally of the whole, which means and maxima do not. Rows that are partitioned by match
+    are not shuffled again.
     """
     match = [*by, "match_id"]
-    groups = rows.groupingSets(
-        [[*match, "operator_id"], [*match, "player_id"]], *match, "operator_id", "player_id"
-    )
+    sides = ["operator_id", "player_id"]
+    if rows.isStreaming:
+        # The keys of a stream's saved state are those of grouping sets.
+        groups = rows.groupingSets([[*match, side] for side in sides], *match, *sides)
+    else:
+        # Spark forgets how rows are partitioned across grouping sets, but not across a generator.
+        twice = rows.withColumn("side", F.explode(F.lit([0, 1])))
+        keys = {side: F.when(F.col("side") == n, F.col(side)) for n, side in enumerate(sides)}
+        groups = twice.withColumns(keys).groupBy(*match, *sides)
     return groups.agg(F.count("*").alias("nb_rows"), F.sum("nb_kills").alias("total_kills"))
 
 

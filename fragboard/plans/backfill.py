@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragboard.operators.anonymize import rekey_matches
-from fragboard.operators.boards import both_boards, stack
-from fragboard.operators.validation import valid_rows
+from fragboard.operators.boards import stack
 from fragboard.operators.weeks import day_array, logged_days
+from fragboard.plans.daily import log_boards
 from fragboard.sources.day_table import DayTable
 from fragboard.sources.local import local_table
-from fragboard.sources.logs import find_log_files, read_log
+from fragboard.sources.logs import find_log_files
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.sources.snapshots import SnapshotStore
-from fragboard.workspace import materialize
+from fragboard.workspace import materialize_result
 
 BACKFILL_DAYS = 10
 
@@ -46,7 +46,7 @@ def backfill(
     issued = DayTable(store.spark, f"{store.root}/placeholder_ids", _PLACEHOLDER_SCHEMA)
     if not force and (real := _real_days(store, issued, days)):
         raise ValueError(f"A backfill would replace the real boards of {', '.join(map(str, real))}")
-    boards = materialize(both_boards(valid_rows(read_log(store.spark, log_path), roster)))
+    boards = materialize_result(lambda: log_boards(store.spark, log_path, roster))
     copies = boards.withColumn("log_date", F.explode(day_array(days)))
     placeholders = rekey_matches(copies, by=["board", "log_date"])
     issued.append(placeholders.select(_PLACEHOLDER_KEY))

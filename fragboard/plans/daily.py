@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragboard.operators.boards import both_boards
+from fragboard.operators.by_match import PROBE_SHARE
 from fragboard.operators.validation import valid_rows
 from fragboard.plans.reporting import publish_reports
 from fragboard.sources.logs import LogFile, read_log, read_log_files
@@ -28,6 +29,13 @@ def store_boards(store: SnapshotStore, boards: DataFrame) -> list[date]:
     return days
 
 
+def log_boards(spark: SparkSession, log_path: str, roster: Roster = DEFAULT_ROSTER) -> DataFrame:
+    """Both boards of all valid rows of the log at ``log_path``."""
+    probe = valid_rows(read_log(spark, log_path, share=PROBE_SHARE), roster)
+    return both_boards(valid_rows(read_log(spark, log_path), roster), probe=probe)
+
+
+@scratch_scope()
 def process_day(
     store: SnapshotStore, log_path: str, day: date, roster: Roster = DEFAULT_ROSTER
 ) -> None:
@@ -35,7 +43,7 @@ def process_day(
 
     Raises `NoValidRowsError`, and changes nothing, if the log has no valid row.
     """
-    boards = both_boards(valid_rows(read_log(store.spark, log_path), roster))
+    boards = log_boards(store.spark, log_path, roster)
     if not store_boards(store, boards.withColumn("log_date", F.lit(day))):
         raise NoValidRowsError(f"The log {log_path} has no valid row")
 
