@@ -57,9 +57,12 @@ class SyntheticLog:
         if self.batch_size is not None and self.batch_size < 1:
             raise ValueError(f"A batch needs at least one match, not {self.batch_size}")
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """The log's rows, batch after batch, with the numbers and the fault behind each."""
-        cells = self._shuffled_cells(spark)
+    def rows(self, spark: SparkSession, shuffled: bool = True) -> DataFrame:
+        """The log's rows, batch after batch, with the numbers and the fault behind each.
+
+        If not ``shuffled``, the same rows come match by match, and take far less space in a table.
+        """
+        cells = self._cells(spark, shuffled)
         if self.corruption_ratio:
             drawn = cells.withColumn("draw", self._fault_draw())
             cells = self._with_cutoffs(drawn).withColumn("fault", fault())
@@ -81,7 +84,7 @@ class SyntheticLog:
     def _draws(self, purpose: str) -> Draws:
         return Draws(self.seed, f"synthetic/{purpose}")
 
-    def _shuffled_cells(self, spark: SparkSession) -> DataFrame:
+    def _cells(self, spark: SparkSession, shuffled: bool) -> DataFrame:
         per_batch = self._matches_per_batch
         nb_cells = self._nb_batches * per_batch * MAX_MATCH_SIZE
         line = _quotient(F.col("id"), MAX_MATCH_SIZE)
@@ -90,9 +93,11 @@ class SyntheticLog:
             (line % per_batch).alias("line"),
             (F.col("id") % MAX_MATCH_SIZE).alias("column"),
         )
-        match_no, row_no = self._draws("order").permuted_cell(
-            F.col("line"), F.col("column"), (per_batch, MAX_MATCH_SIZE), "batch_no"
-        )
+        match_no, row_no = F.col("line"), F.col("column")
+        if shuffled:
+            match_no, row_no = self._draws("order").permuted_cell(
+                match_no, row_no, (per_batch, MAX_MATCH_SIZE), "batch_no"
+            )
         return (
             with_columns_once(grid, {"match_no": match_no, "row_no": row_no})
             .filter(F.col("batch_no") * per_batch + F.col("match_no") < self.nb_matches)

@@ -24,7 +24,10 @@ def generate_log(
     corruption_ratio: float = 0.0,
     roster: Roster = DEFAULT_ROSTER,
 ) -> DataFrame:
-    """Replace ``path`` with a log of ``nb_matches`` matches in random order; return its rows."""
+    """Replace ``path`` with a log of ``nb_matches`` matches in random order.
+
+    Its rows are returned match by match.
+    """
     return _write(spark, SyntheticLog(nb_matches, seed, corruption_ratio, None, roster), path)
 
 
@@ -67,6 +70,5 @@ def rehearse(
 
 
 def _write(spark: SparkSession, log: SyntheticLog, path: str) -> DataFrame:
-    rows = log.rows(spark)
-    write_log(rows, path)
-    return rows
+    write_log(log.rows(spark), path)
+    return log.rows(spark, shuffled=False)
