@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fragboard.functions.packing import pack_ids, unpack_ids
 from fragboard.operators.boards import rank_boards
+from fragboard.operators.by_match import per_match
 from fragboard.operators.scores import TALLY_SCHEMA, add_tallies, tally, tally_scores
 from fragboard.operators.skew import Lookup, broadcast_if_small
 from fragboard.operators.weeks import logged_days, on_days
@@ -47,7 +48,7 @@ class RestatedBoards:
         order, and a day that comes again replaces its earlier delivery. The sightings are stored
         last, so a run that stopped halfway finds the same days to rewrite when it is repeated.
         """
-        tallies, days = materialize_with_days(tally(pack_ids(rows), ["log_date"]))
+        tallies, days = materialize_with_days(per_match(pack_ids(rows), _daily_tallies))
         if not days:
             return []
         sighted = materialize(
@@ -56,7 +57,8 @@ class RestatedBoards:
         earlier = self._sightings.read()
         starts = Lookup(_starts(sighted, earlier, days), ["match_id"], weight="nb_tallies")
         filed = starts.attach(tallies, spread="player_id")
-        self._tallies.replace(filed.select("filed_under", *tallies.columns))
+        ordered = filed.sortWithinPartitions("filed_under", "log_date", "match_id")
+        self._tallies.replace(ordered.select("filed_under", *tallies.columns))
 
         old_and_new = F.explode(F.array_compact(F.array("old_start", "filed_under")))
         begun = logged_days(starts.table.select(old_and_new.alias("log_date")))
@@ -78,10 +80,17 @@ class RestatedBoards:
         )
         tallies = self._tallies.read_parts(map(date.fromisoformat, part.split()) for part in parts)
         matches = begun.filter("log_date = first_day").select("match_id", "log_date")
-        scores = tally_scores(add_tallies(tallies)).join(matches, "match_id")
+        scores = per_match(
+            tallies, lambda part: tally_scores(add_tallies(part)).join(matches, "match_id")
+        )
         return unpack_ids(rank_boards(scores, by=["log_date"]))
 
 
+def _daily_tallies(rows: DataFrame) -> DataFrame:
+    """Tallies by day, match by match, so that a match's id is stored and shuffled about once."""
+    return tally(rows, ["log_date"]).sortWithinPartitions("match_id", "log_date", "operator_id")
+
+
 def _starts(sighted: DataFrame, earlier: DataFrame, days: list[date]) -> DataFrame:
     """The first day of each match that a delivery adds or withdraws, before it and after it."""
     touched = sighted.unionByName(on_days(earlier, days), allowMissingColumns=True)
