@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fragboard.functions.packing import on_packed_ids, pack_ids, unpack_ids
 from fragboard.game import LOG_COLUMNS
 from fragboard.operators.boards import rank_boards
+from fragboard.operators.by_match import cluster_by_match, per_match
 from fragboard.operators.scores import tally, tally_scores
 from fragboard.operators.skew import broadcast_if_small
 from fragboard.workspace import materialize, materialized
@@ -88,15 +89,21 @@ def unusual_matches(rows: DataFrame, threshold: float = HOLD_BACK_SCORE) -> Data
 @materialized
 def screened_boards(rows: DataFrame, threshold: float = HOLD_BACK_SCORE) -> DataFrame:
     """Both boards of every day without the matches held back, whose places go to the next best."""
-    held_back = unusual_matches(rows, threshold).filter("held_back").select("match_id")
     by_day = ["log_date"]
-    scores = tally_scores(tally(pack_ids(rows), by_day), by_day)
+    # Both steps shuffle the rows, which costs little once they lie match by match.
+    gathered = materialize(cluster_by_match(pack_ids(rows.select(*by_day, *LOG_COLUMNS)), by_day))
+    held_back = unusual_matches(gathered, threshold).filter("held_back").select("match_id")
+    scores = per_match(gathered, lambda part: tally_scores(tally(part, by_day), by_day))
     cleared = scores.join(broadcast_if_small(pack_ids(held_back)), "match_id", "left_anti")
     return unpack_ids(rank_boards(cleared, by_day))
 
 
 @on_packed_ids()
 def _match_measures(rows: DataFrame) -> DataFrame:
+    return per_match(rows, _measures)
+
+
+def _measures(rows: DataFrame) -> DataFrame:
     copies = rows.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("nb_rows"))
     players = copies.groupBy("match_id", "player_id").agg(
         F.sum("nb_rows").alias("nb_rows"),
