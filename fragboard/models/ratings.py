@@ -6,16 +6,17 @@ half. Every rating starts at 0.5, and each sweep updates all of them at once:
     rating = (1 + sum over matches of (result - 0.5 + mean rating of the others)) / (2 + matches)
 
 The mean of the others is the match's sum of ratings less the player's own, so no sweep forms pairs.
+What does not depend on ratings is summed once, so a sweep shuffles one sum per seat each way.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragboard.functions.packing import on_packed_ids
+from fragboard.operators.by_match import per_match
 from fragboard.operators.ranking import with_standing
 from fragboard.operators.scores import player_match_totals
 from fragboard.operators.skew import Lookup, every_shard, shard_count
-from fragboard.session import concurrently
 from fragboard.workspace import materialize, materialized
 
 SWEEPS = 10
@@ -32,48 +33,78 @@ def rate_players(rows: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """The rating and number of matches of every player who has met another."""
     if sweeps < 1:
         raise ValueError(f"Ratings need at least one sweep, not {sweeps}")
-    totals = materialize(player_match_totals(rows))
-    players, matches = concurrently(
-        rows.sparkSession, lambda: _numbered(totals, "player"), lambda: _numbered(totals, "match")
-    )
-    seats = materialize(_seats(totals, players, matches))
+    results = materialize(per_match(rows, _results, for_huge=_lobby_results))
+    players = _players(results)
+    seats = materialize(_seats(results, players))
     ratings = players.table.select("player_no", "player_seats", F.lit(AVERAGE).alias("rating"))
     for sweep in range(1, sweeps + 1):
         ratings = _sweep(ratings, seats)
         if sweep % _SWEEPS_PER_PLAN == 0:
             ratings = materialize(ratings)
-    rated = ratings.filter(F.col("nb_matches") > 0).join(players.table, "player_no")
+    nb_matches = (F.col("player_seats") - 1).alias("nb_matches")
+    rated = ratings.select("player_no", nb_matches, "rating").join(players.table, "player_no")
     return rated.select("player_id", "nb_matches", "rating")
 
 
-def _numbered(totals: DataFrame, side: str) -> Lookup:
-    """Give each player or match a number, which is lighter to shuffle, and count its seats."""
-    ids = totals.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_seats"))
-    numbered = ids.withColumn(f"{side}_no", F.monotonically_increasing_id())
-    return Lookup(numbered, [f"{side}_id"], weight=f"{side}_seats")
+def _results(rows: DataFrame) -> DataFrame:
+    """The results in matches that a task can sort, which get even numbers."""
+    match = Window.partitionBy("match_id")
+    by_total = match.orderBy("nb_kills")
+    standings = {
+        "match_no": 2 * F.min("serial").over(match),
+        "match_seats": F.count("*").over(match),
+        "nb_lower": F.rank().over(by_total) - 1,
+        "nb_equal": F.count("*").over(by_total) - F.rank().over(by_total) + 1,
+    }
+    totals = player_match_totals(rows).withColumn("serial", F.monotonically_increasing_id())
+    return _with_result(totals.withColumns(standings))
 
 
-def _seats(totals: DataFrame, players: Lookup, matches: Lookup) -> DataFrame:
-    """One row per player and match, with the result and the seat's shard on either side.
+def _lobby_results(rows: DataFrame) -> DataFrame:
+    """The results in matches of any size, which get odd numbers."""
+    totals = materialize(player_match_totals(rows))
+    sizes = totals.groupBy("match_id").agg(F.count("*").alias("match_seats"))
+    numbered = sizes.withColumn("match_no", 2 * F.monotonically_increasing_id() + 1)
+    matches = Lookup(numbered, ["match_id"], weight="match_seats")
+    standings = with_standing(totals, ["match_id"], "nb_kills", member="player_id")
+    return _with_result(matches.attach(standings, spread="player_id"))
+
+
+def _with_result(standings: DataFrame) -> DataFrame:
+    """One row per player and contested match, under a number that is lighter than its id."""
+    nb_others = F.nullifzero(F.col("match_seats") - 1)
+    result = (F.col("nb_lower") + (F.col("nb_equal") - 1) / 2) / nb_others
+    contested = standings.filter(F.col("match_seats") > 1)
+    return contested.select("player_id", "match_no", "match_seats", result.alias("result"))
+
+
+def _players(results: DataFrame) -> Lookup:
+    """Give each player a number, and sum the parts of their rating that no sweep changes."""
+    players = results.groupBy("player_id").agg(
+        F.count("*").alias("player_seats"),
+        (_PRIOR_MATCHES * AVERAGE + F.sum(F.col("result") - AVERAGE)).alias("earned"),
+        F.sum(1 / (F.col("match_seats") - 1)).alias("own_weight"),
+    )
+    numbered = players.withColumn("player_no", F.monotonically_increasing_id())
+    return Lookup(numbered, ["player_id"], weight="player_seats")
+
+
+def _seats(results: DataFrame, players: Lookup) -> DataFrame:
+    """One row per player and match, with the seat's shard on either side.
 
     Each player also sits alone in a match of their own, whose sum hands their rating back to them.
+    That seat holds the fixed parts of their rating.
     """
-    seated = matches.attach(players.attach(totals, spread="match_id"), spread="player_no")
-    numbered = materialize(seated.drop("player_id", "match_id"))
-    nb_others = F.nullifzero(F.col("match_seats") - 1)
-    played = with_standing(numbered, ["match_no"], "nb_kills", member="player_no").select(
-        "player_no",
-        "match_no",
-        _shard("player", by="match_no"),
-        _shard("match", by="player_no"),
-        nb_others.alias("nb_others"),
-        ((F.col("nb_lower") + (F.col("nb_equal") - 1) / 2) / nb_others).alias("result"),
+    played = players.attach(results, spread="match_no").select(
+        "player_no", "match_no", _shard("player", by="match_no"), _shard("match", by="player_no")
     )
     alone = players.table.select(
         "player_no",
         (-1 - F.col("player_no")).alias("match_no"),
         F.lit(0).alias("player_shard"),
         F.lit(0).alias("match_shard"),
+        "earned",
+        "own_weight",
     )
     return played.unionByName(alone, allowMissingColumns=True)
 
@@ -90,21 +121,17 @@ def _send_to_seats(values: DataFrame, seats: DataFrame, side: str) -> DataFrame:
 
 
 def _sweep(ratings: DataFrame, seats: DataFrame) -> DataFrame:
+    nb_seats = F.count("*")
+    per_other = F.sum("rating") / F.greatest(nb_seats - 1, F.lit(1))
     sums = (
         _send_to_seats(ratings, seats, "player")
         .groupBy("match_no")
-        .agg(F.count("*").alias("match_seats"), F.sum("rating").alias("rating_sum"))
+        .agg(nb_seats.alias("match_seats"), per_other.alias("per_other"))
     )
-    nb_others, nb_matches = F.col("nb_others"), F.count("nb_others")
-    own_rating = F.max(F.when(nb_others.isNull(), F.col("rating_sum")))
-    opposition = F.sum(F.col("rating_sum") / nb_others) - own_rating * F.sum(1 / nb_others)
-    credit = _PRIOR_MATCHES * AVERAGE + F.sum(F.col("result") - AVERAGE) + opposition
+    when_alone = F.col("earned") - F.col("own_weight") * F.col("per_other")
+    rating = F.sum(F.coalesce(when_alone, "per_other")) / (_PRIOR_MATCHES + nb_seats - 1)
     return (
         _send_to_seats(sums, seats, "match")
         .groupBy("player_no")
-        .agg(
-            F.count("*").alias("player_seats"),
-            nb_matches.alias("nb_matches"),
-            (credit / (_PRIOR_MATCHES + nb_matches)).alias("rating"),
-        )
+        .agg(nb_seats.alias("player_seats"), rating.alias("rating"))
     )
