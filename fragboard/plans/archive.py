@@ -92,7 +92,7 @@ class LogArchive:
     def daily_summary(self) -> DataFrame:
         """Per day: rows, those of them appended from files, kills, matches and players."""
         rows = self._table.read().withColumn("appended", ~F.col("source").startswith("table-"))
-        ids = rows.groupingSets(
+        ids = pack_ids(rows).groupingSets(
             [["log_date", "match_id"], ["log_date", "player_id"]],
             *["log_date", "match_id", "player_id"],
         ).agg(
