@@ -1,8 +1,10 @@
 """Keeping the daily boards and the rolling reports current."""
 
+import json
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,7 @@ from fragboard.operators.boards import top_entries
 from fragboard.operators.scores import player_match_totals, tally
 from fragboard.operators.validation import valid_rows
 from fragboard.plans.reporting import publish_reports
+from fragboard.sources.files import Location
 from fragboard.sources.logs import parse_lines
 from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 from fragboard.sources.snapshots import MATCH_SNAPSHOT_SCHEMA, SnapshotStore
@@ -19,6 +22,11 @@ from fragboard.streaming.feeds import batch_table, of_batch, start
 from fragboard.streaming.reserves import RunningBoards
 
 _DAY = ["log_date"]
+_SUMS = ("nb_rows", "total_kills")
+
+# Two sums for each of so many operators stay below the 100 columns that Spark compiles code for.
+_MAX_SLOTS = 32
+_SLOT_NOTE = "slots.json"
 
 
 class LiveOperatorBoards:
@@ -26,6 +34,9 @@ class LiveOperatorBoards:
 
     Spark's state holds the running sums per match and operator. Only those that a batch changed are
     ranked, against the reserves of `RunningBoards`.
+
+    State costs time by the key, so operators share one key per day and match, with a slot each.
+    Slots are given out at the first start. Any operator without one has keys of its own.
     """
 
     def __init__(self, store: SnapshotStore, roster: Roster = DEFAULT_ROSTER):
@@ -35,15 +46,36 @@ class LiveOperatorBoards:
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of log rows; see `feeds.start` for ``every``."""
-        groups = pack_ids(valid_rows(log, self._roster)).groupBy(*_DAY, "operator_id", "match_id")
-        sums = groups.agg(F.count("*").alias("nb_rows"), F.sum("nb_kills").alias("total_kills"))
-        return start(sums, self._refresh, self._root, every, large_state=True)
-
-    def _refresh(self, changed_sums: DataFrame, batch_id: int) -> None:
-        if (boards := self._boards.update(changed_sums, batch_id)) is not None:
+        slots, operator = self._slots(), F.col("operator_id")
+        own_key = F.when(~operator.isin(slots), operator).alias("own_key")
+        groups = pack_ids(valid_rows(log, self._roster)).groupBy(*_DAY, own_key, "match_id")
+        in_slot = [*[operator == slotted for slotted in slots], ~operator.isin(slots)]
+        sums = groups.agg(*[s for slot, rows in enumerate(in_slot) for s in _slot_sums(slot, rows)])
+        return start(sums, partial(self._refresh, slots), self._root, every, large_state=True)
+
+    def _slots(self) -> list[int]:
+        """The operator of each slot, which outlasts any change to the roster, as the state does."""
+        root = Location(self._store.spark, self._root)
+        if not (root / _SLOT_NOTE).exists():
+            slots = [] if (root / "progress").exists() else self._roster.lowest(_MAX_SLOTS)
+            root.write_note(_SLOT_NOTE, json.dumps(list(dict.fromkeys(slots))))
+        return json.loads((root / _SLOT_NOTE).read_note())
+
+    def _refresh(self, slots: list[int], changed_sums: DataFrame, batch_id: int) -> None:
+        entries = [
+            F.struct(operator.alias("operator_id"), *[F.col(f"{s}_{slot}").alias(s) for s in _SUMS])
+            for slot, operator in enumerate([*map(F.lit, slots), F.col("own_key")])
+        ]
+        sums = changed_sums.select(*_DAY, "match_id", F.inline(F.array(*entries)))
+        if (boards := self._boards.update(sums.filter("nb_rows > 0"), batch_id)) is not None:
             self._store.replace_operator_boards(boards)
 
 
+def _slot_sums(slot: int, in_slot: Column) -> list[Column]:
+    kills = F.when(in_slot, F.col("nb_kills"))
+    return [F.count(kills).alias(f"nb_rows_{slot}"), F.sum(kills).alias(f"total_kills_{slot}")]
+
+
 class LiveMatchBoards:
     """Refreshes the match board of each day that a batch of log rows touches.
 

@@ -73,7 +73,9 @@ def _changed_scores(tallies: DataFrame) -> DataFrame:
         "nb_kills": F.when(is_player, total).otherwise(total / F.col("nb_rows")),
         "age": F.when(is_player, total).otherwise(F.col("nb_rows")),
     }
-    return _latest(tallies.withColumns(scores))
+    scored = tallies.withColumns(scores).select(*_LIST, "match_id", *scores)
+    # Only the players of a match share an entry, so without them there is nothing to shuffle for.
+    return _latest(scored) if "player_id" in tallies.columns else scored
 
 
 def _latest(scores: DataFrame, *more_keys: Column) -> DataFrame:
