@@ -18,5 +18,5 @@ def export_sample(
 ) -> DataFrame:
     """Write a random sample of whole matches as one log, and return its rows."""
     sample = materialize(sample_matches(rows, seed, nb_matches))
-    write_log(sample, path)
+    write_log(sample, path, compress=False)
     return sample

@@ -1,5 +1,6 @@
 """The jobs on real files: what they write, and what a rerun or a stop leaves behind."""
 
+import gzip
 import re
 from collections import Counter
 from pathlib import Path
@@ -225,7 +226,8 @@ def test_a_rehearsal_ranks_the_undamaged_lines_of_its_log(store, tmp_path):
     sample = write_text(tmp_path / "sample.log", [*INVALID_LINES, *ODD_VALID_LINES[:2]])
     times = generate.rehearse(store, sample, october(27), nb_matches=80, seed=1)
 
-    lines = b"".join(visible_files(f"{store.root}/rehearsal").values()).decode().splitlines()
+    files = visible_files(f"{store.root}/rehearsal").values()
+    lines = b"".join(map(gzip.decompress, files)).decode().splitlines()
     rows = [cells for cells in map(parse_by_hand, lines) if cells]
     totals, best = Counter(), Counter()
     for player_id, match_id, _, kills in rows:
