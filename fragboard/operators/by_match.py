@@ -7,17 +7,20 @@ grouping within it is local, and its ids take space only once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fragboard.functions.once import with_columns_once
-from fragboard.functions.packing import Operator, pack_raw_ids, text_ids, unpack_raw_ids
+from fragboard.functions.packing import ID_COLUMNS, Operator, pack_raw_ids, text_ids, unpack_raw_ids
 from fragboard.operators import skew
 from fragboard.workspace import materialize_counted
 
 # The share of rows that is looked at to spot huge matches. It decides their route, never a result.
 PROBE_SHARE = 0.001
 
+# A task groups and sorts this many log rows in about 250 MB.
+_ROWS_PER_TASK = 1_000_000
+
 # Limits the files of a day, until its buckets are so large that Spark splits them.
 _BUCKETS = 64
 
@@ -27,24 +30,29 @@ def per_match(
     operator: Operator,
     probe: DataFrame | None = None,
     for_huge: Operator | None = None,
+    presort: bool = False,
 ) -> DataFrame:
     """The result of ``operator``, which treats each match on its own, on all of ``rows``.
 
     Usual matches reach it whole, so that it needs no shuffle of its own. A lobby would overload a
     task that way, so huge matches are read separately and left spread out, for ``for_huge`` if that
     is given. They are spotted in a `PROBE_SHARE` of the rows, which callers that can draw it more
-    cheaply pass as ``probe``.
+    cheaply pass as ``probe``. It also tells how many tasks it takes for none to spill.
+    ``presort`` makes the shuffle of unsorted rows smaller, at the price of a sort.
     """
     probe = rows.sample(PROBE_SHARE, seed=0) if probe is None else probe
+    probed = Observation()
     sizes = probe.groupBy(F.col("match_id").alias("huge_id")).count()
+    sizes = sizes.observe(probed, F.zeroifnull(F.sum("count")).alias("nb_rows"))
     huge, nb_huge = materialize_counted(
         sizes.filter(F.col("count") > skew.ROWS_PER_SHARD * PROBE_SHARE).select("huge_id")
     )
+    nb_rows = round(probed.get["nb_rows"] / PROBE_SHARE)
     if not nb_huge:
-        return operator(rows.repartition("match_id"))
+        return operator(_gathered(rows, nb_rows, presort))
     huge = F.broadcast(huge) if nb_huge <= skew.MAX_BROADCAST_ROWS else huge
     is_listed = F.col("match_id").eqNullSafe(F.col("huge_id"))
-    usual = rows.join(huge, is_listed, "left_anti").repartition("match_id")
+    usual = _gathered(rows.join(huge, is_listed, "left_anti"), nb_rows, presort)
     spread = rows.join(huge, is_listed, "left_semi")
     return operator(usual).unionByName((for_huge or operator)(spread))
 
@@ -58,3 +66,20 @@ def cluster_by_match(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     dealt = packed.withColumn("bucket", bucket).hint("rebalance", *by, "bucket")
     ordered = dealt.sortWithinPartitions(*by, "match_id", "player_id")
     return unpack_raw_ids(ordered.select(rows.columns), ids)
+
+
+def _gathered(rows: DataFrame, nb_rows: int, presort: bool) -> DataFrame:
+    """Deal about ``nb_rows`` rows by match, to tasks that do not grow with the log."""
+    rows = _presorted(rows) if presort else rows
+    nb_tasks = -(-nb_rows // _ROWS_PER_TASK)
+    width, cores = skew.shuffle_width(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if nb_tasks <= min(width, cores):
+        return rows.repartition("match_id")
+    return rows.repartition(max(nb_tasks, width), "match_id")
+
+
+def _presorted(rows: DataFrame) -> DataFrame:
+    """Sort each task's rows by their ids, since a shuffle compresses only repeats that are near."""
+    ordered = rows.sortWithinPartitions(*[name for name in ID_COLUMNS if name in rows.columns])
+    # Spark drops a sort that is followed by a shuffle, unless a generator stands between them.
+    return with_columns_once(ordered, {"match_id": F.col("match_id")}).select(rows.columns)

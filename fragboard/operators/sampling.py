@@ -92,7 +92,10 @@ class _Copies:
     def __init__(self, rows: DataFrame, draws: Draws):
         self._columns, self._ids, self._draws = rows.columns, sorted(text_ids(rows)), draws
         packed = pack_raw_ids(rows, self._ids)
-        counted = per_match(packed, self._count) if "match_id" in self._ids else self._count(packed)
+        if "match_id" in self._ids:
+            counted = per_match(packed, self._count, presort=True)
+        else:
+            counted = self._count(packed)
         first_run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
         stored, self.nb_rows = materialize_measured(
             counted.withColumn("run", first_run), F.zeroifnull(F.sum("nb_copies"))

@@ -8,8 +8,12 @@ from unittest import mock
 
 import pandas as pd
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.support import log_table, physical_plan, row, visible_files
+from fragboard.game import LOG_COLUMNS
+from fragboard.operators.synthetic import SyntheticLog
+from fragboard.workspace import materialize
+from tests.support import log_table, october, physical_plan, row, visible_files
 
 NB_MATCHES = 40
 ROWS = [row(n % 7, n % NB_MATCHES, (14, 24, 30)[n % 3], n % 11 % 5) for n in range(4000)]
@@ -19,6 +23,25 @@ def unsorted_log(spark):
     return log_table(spark, ROWS)
 
 
+def scattered_log(spark):
+    """One file of some 220,000 made-up rows, in which those of a match lie far apart."""
+    rows = SyntheticLog(4000, seed=1).rows(spark)
+    return materialize(rows.select(F.lit(october(1)).alias("log_date"), *LOG_COLUMNS).coalesce(1))
+
+
+def shuffled_bytes(spark, action) -> int:
+    """The bytes that ``action`` writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def stretches(match_ids) -> int:
     """The number of stretches of neighbouring rows that have the same match."""
     ids = pd.Series(list(match_ids))

@@ -1,11 +1,32 @@
 """Damaging a log leaves it in an order that compresses."""
 
 from fragboard.operators.sampling import corrupt_rows
-from tests.support import frame
-from tests.volume.logs import NB_MATCHES, ROWS, stretches, unsorted_log
+from tests.support import bag, frame
+from tests.volume.logs import (
+    NB_MATCHES,
+    ROWS,
+    scattered_log,
+    shuffled_bytes,
+    stretches,
+    unsorted_log,
+)
 
 
 def test_damaged_rows_come_match_by_match(spark):
     rows = frame(corrupt_rows(unsorted_log(spark), seed=1))
     assert (len(rows), rows.fault.count()) == (len(ROWS), 4)
     assert stretches(rows.match_id) == NB_MATCHES
+
+
+def test_repeated_ids_take_little_space_in_the_shuffle(spark):
+    log = scattered_log(spark)
+    assert 0 < shuffled_bytes(spark, lambda: corrupt_rows(log, seed=1)) < 18 * log.count()
+
+
+def test_more_rows_are_counted_in_more_tasks_and_get_the_same_faults(spark, monkeypatch):
+    expected = bag(corrupt_rows(unsorted_log(spark), seed=1, ratio=0.1))
+    monkeypatch.setattr("fragboard.operators.by_match.PROBE_SHARE", 1.0)
+    monkeypatch.setattr("fragboard.operators.by_match._ROWS_PER_TASK", 100)
+    damaged = corrupt_rows(unsorted_log(spark), seed=1, ratio=0.1)
+    assert len(damaged.inputFiles()) > NB_MATCHES / 2
+    assert bag(damaged) == expected
