@@ -24,6 +24,10 @@ _ROWS_PER_TASK = 1_000_000
 # Limits the files of a day, until its buckets are so large that Spark splits them.
 _BUCKETS = 64
 
+# Spark merges small partitions, but splits a large one by where its rows came from, which tears its
+# matches apart. Among this many partitions, few buckets have to share one.
+_MIN_PARTITIONS = 16 * _BUCKETS
+
 
 def per_match(
     rows: DataFrame,
@@ -61,9 +65,11 @@ def cluster_by_match(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The same rows, valid or not, in even tasks, each sorted by ``by``, match and player."""
     ids = text_ids(rows)
     bucket = F.pmod(F.hash("match_id"), F.lit(_BUCKETS))
+    width = max(skew.shuffle_width(rows), _MIN_PARTITIONS)
+    packed = _presorted(pack_raw_ids(rows, ids))
     # Spark leaves a constant out of a sort, and a write partitioned by it then replaces that sort.
-    packed = with_columns_once(pack_raw_ids(rows, ids), {name: F.col(name) for name in by})
-    dealt = packed.withColumn("bucket", bucket).hint("rebalance", *by, "bucket")
+    packed = with_columns_once(packed, {name: F.col(name) for name in by})
+    dealt = packed.withColumn("bucket", bucket).hint("rebalance", width, *by, "bucket")
     ordered = dealt.sortWithinPartitions(*by, "match_id", "player_id")
     return unpack_raw_ids(ordered.select(rows.columns), ids)
 

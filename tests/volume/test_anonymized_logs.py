@@ -1,7 +1,15 @@
 """New match ids do not keep an export from compressing."""
 
 from fragboard.plans.exports import export_anonymized
-from tests.volume.logs import NB_MATCHES, ROWS, stretches, unsorted_log, written_matches
+from tests.volume.logs import (
+    NB_MATCHES,
+    ROWS,
+    scattered_log,
+    shuffled_bytes,
+    stretches,
+    unsorted_log,
+    written_matches,
+)
 
 
 def test_an_anonymized_log_is_compressed_and_ordered_by_its_new_ids(spark, tmp_path):
@@ -9,3 +17,20 @@ def test_an_anonymized_log_is_compressed_and_ordered_by_its_new_ids(spark, tmp_p
     written = written_matches(tmp_path)
     assert (len(written), stretches(written)) == (len(ROWS), NB_MATCHES)
     assert written == sorted(written)
+
+
+def test_repeated_ids_take_little_space_on_their_way_to_the_files(spark, tmp_path):
+    log = scattered_log(spark)
+    shuffled = shuffled_bytes(spark, lambda: export_anonymized(log, str(tmp_path)))
+    assert 0 < shuffled < 18 * log.count()
+
+
+def test_matches_stay_whole_in_a_log_that_outgrows_the_shuffle_partitions(spark, tmp_path):
+    log = scattered_log(spark).repartition(8)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "400k")
+    try:
+        export_anonymized(log, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    written = written_matches(tmp_path)
+    assert (len(written), stretches(written)) == (log.count(), len(set(written)))
