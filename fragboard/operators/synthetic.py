@@ -7,6 +7,7 @@ its own stretch of the log, and a lost task makes the same stretch again.
 """
 
 import json
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -32,7 +33,8 @@ from fragboard.sources.roster import DEFAULT_ROSTER, Roster
 BATCH_MATCHES = 100_000
 MATCHES_PER_PLAYER = 10
 
-_CELLS_PER_TASK = 2_500_000
+# The ids of a task's 20,000 matches fit into a Parquet dictionary of 1 MB.
+_CELLS_PER_TASK = 20_000 * MAX_MATCH_SIZE
 
 # Up to this many batches have their cutoffs written into the plan; more are joined.
 _MAX_LISTED_CUTOFFS = 10_000
@@ -61,6 +63,7 @@ class SyntheticLog:
         """The log's rows, batch after batch, with the numbers and the fault behind each.
 
         If not ``shuffled``, the same rows come match by match, and take far less space in a table.
+        Matches of the same players then follow each other, so that holds for a pool of any size.
         """
         cells = self._cells(spark, shuffled)
         if self.corruption_ratio:
@@ -81,6 +84,10 @@ class SyntheticLog:
     def _nb_batches(self) -> int:
         return max(0, -(-self.nb_matches // self._matches_per_batch))
 
+    @property
+    def _pool_size(self) -> int:
+        return max(SEATS, round(Fraction(self._matches_per_batch, MATCHES_PER_PLAYER)))
+
     def _draws(self, purpose: str) -> Draws:
         return Draws(self.seed, f"synthetic/{purpose}")
 
@@ -98,12 +105,27 @@ class SyntheticLog:
             match_no, row_no = self._draws("order").permuted_cell(
                 match_no, row_no, (per_batch, MAX_MATCH_SIZE), "batch_no"
             )
+        else:
+            match_no = self._match_by_lineup(match_no)
         return (
             with_columns_once(grid, {"match_no": match_no, "row_no": row_no})
             .filter(F.col("batch_no") * per_batch + F.col("match_no") < self.nb_matches)
             .filter(F.col("row_no") < self._match_size())
         )
 
+    def _match_by_lineup(self, position: Column) -> Column:
+        """The match at ``position``, if a batch lists those that seat the same players together."""
+        nb_lineups = self._pool_size // math.gcd(self._pool_size, SEATS)
+        # Lineups take turns, so the first few may play one match more than the others.
+        nb_turns, nb_longer = divmod(self._matches_per_batch, nb_lineups)
+
+        def match_at(place: Column, per_lineup: int) -> Column:
+            return _quotient(place, per_lineup) + place % per_lineup * nb_lineups
+
+        is_in_longer = position < nb_longer * (nb_turns + 1)
+        in_shorter = match_at(position - nb_longer, nb_turns)
+        return F.when(is_in_longer, match_at(position, nb_turns + 1)).otherwise(in_shorter)
+
     def _match_size(self) -> Column:
         noise = self._draws("size").normal("batch_no", "match_no")
         size = F.floor(MATCH_SIZE_MEAN + MATCH_SIZE_STDDEV * noise)
@@ -111,12 +133,11 @@ class SyntheticLog:
 
     def _with_values(self, cells: DataFrame) -> DataFrame:
         cell = ("batch_no", "match_no", "row_no")
-        pool = max(SEATS, round(Fraction(self._matches_per_batch, MATCHES_PER_PLAYER)))
         if self.nb_matches > 0 and not self.roster.size:
             raise ValueError("A log cannot be generated from an empty roster")
         seat = self._draws("seat").below(SEATS, *cell)
         numbers = {
-            "player_no": (SEATS * F.col("match_no") + seat) % pool,
+            "player_no": (SEATS * F.col("match_no") + seat) % self._pool_size,
             "position": 1 + self._draws("operator").below(self.roster.size, *cell),
         }
         kills = MIN_KILLS + self._draws("kills").below(len(KILL_COUNTS), *cell)

@@ -1,6 +1,8 @@
 """A log of many batches takes little space as a file and as a table."""
 
-from fragboard.game import LOG_COLUMNS
+import pytest
+
+from fragboard.game import LOG_COLUMNS, SEATS
 from fragboard.plans.generate import generate_bulk_log
 from fragboard.sources.logs import read_log
 from tests.support import bag, frame, visible_files
@@ -13,3 +15,12 @@ def test_batches_are_written_compressed_and_returned_match_by_match(spark, tmp_p
     assert bag(read_log(spark, str(tmp_path))) == bag(log, *LOG_COLUMNS)
     assert sum(map(len, visible_files(tmp_path).values())) < 45 * len(rows)
     assert stretches(rows[rows.fault.isna()].match_id) == 300
+
+
+@pytest.mark.parametrize(("batch_size", "pool_size"), [(135, 14), (171, 17), (400, 40)])
+def test_matches_of_the_same_players_are_returned_together(spark, tmp_path, batch_size, pool_size):
+    log = generate_bulk_log(spark, str(tmp_path), millions=0.0005, seed=1, batch_size=batch_size)
+    rows = frame(log)
+    lineups = rows.batch_no * pool_size + SEATS * rows.match_no % pool_size
+    assert stretches(lineups) == lineups.nunique()
+    assert bag(read_log(spark, str(tmp_path))) == bag(log, *LOG_COLUMNS)
